@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import ColumnOrName, as_column
 
+MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -25,9 +26,9 @@ def seconds(count: Column | int) -> Column:
     return F.expr("INTERVAL 1 SECOND") * count
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """The seconds from `start` to `end`, with their fraction."""
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The microseconds from `start` to `end`."""
+    return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -22,10 +22,12 @@ class DailyEnergy:
     Both steps can be repeated, so after a stop the same delivery is simply merged again.
     """
 
+    source_table = "sustainability"
+
     def __init__(self, spark: SparkSession, target: str):
         self._spark, self._daily = spark, f"{target}/daily"
         self._readings = Ledger(spark, f"{target}/readings", _READINGS, "reading_id", "reading_date")
-        rejected = f"{SCHEMAS['sustainability'].toDDL()}, reason string, received_date date"
+        rejected = f"{SCHEMAS[self.source_table].toDDL()}, reason string, received_date date"
         self._quarantine = Ledger(spark, f"{target}/quarantine", rejected, "reading_id", "received_date")
 
     def read(self) -> DataFrame:
@@ -38,7 +40,7 @@ class DailyEnergy:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in a delivery, correcting the past dates that it touches and leaving all others as they are."""
-        delivery = conform(delivery, SCHEMAS["sustainability"], "sustainability")
+        delivery = conform(delivery, SCHEMAS[self.source_table], self.source_table)
         reason = F.when(F.isnull("measured_at"), "no_time").when(F.isnull("energy_wh"), "no_energy")
         rejection = {"reason": reason.otherwise("negative_energy"), "received_date": day_of("received_at")}
         self._quarantine.append_new(delivery.where(~is_usable()).withColumns(rejection))

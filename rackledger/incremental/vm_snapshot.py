@@ -24,6 +24,8 @@ class VmSnapshot:
     Batches may overlap, repeat and come in any order: a journal lets each record through exactly once.
     """
 
+    source_table = "vm_info"
+
     def __init__(self, spark: SparkSession, target: str):
         self._table = KeyedTable(spark, f"{target}/vms", _TABLE, ["vm_name"])
         self._journal = Journal(spark, f"{target}/journal", _JOURNAL, "record_id", "export_date")
@@ -34,7 +36,7 @@ class VmSnapshot:
 
     def merge(self, batch: DataFrame) -> None:
         """Insert the batch's new names and update the stored ones; other names are not rewritten."""
-        batch = conform(batch, SCHEMAS["vm_info"], "vm_info")
+        batch = conform(batch, SCHEMAS[self.source_table], self.source_table)
         records = batch.select(name_key("vm_name").alias("vm_name"), *comparables(batch, _STATE), "exported_at")
         new = self._journal.admit(records.withColumn("export_date", day_of("exported_at")), self._table.version())
         seen = [F.col("exported_at").alias("first_seen"), F.col("exported_at").alias("last_seen")]

@@ -1 +1,4 @@
-"""Table operators that know nothing about the estate. Each takes DataFrames and returns one."""
+"""Table operators that know nothing about the estate. Each takes DataFrames and returns one.
+
+Column names that begin with an underscore are reserved for the operators' working columns.
+"""

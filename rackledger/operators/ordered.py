@@ -38,7 +38,10 @@ def _add(left: Column, right: Column) -> Column:
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of `value` over a frame of the row's group, and how two partial results of it merge."""
+    """An aggregate of `value` over a frame of the row's group.
+
+    `merge` combines its result over that frame of the row's own slice with its result over that frame of the slices.
+    """
 
     value: ColumnOrName
     frame: Frame
@@ -53,7 +56,7 @@ def sum_before(value: ColumnOrName) -> Scan:
 
 def sum_overall(value: ColumnOrName) -> Scan:
     """The sum over all rows of the group."""
-    return Scan(value, _all_rows, F.sum, _add)
+    return Scan(value, _all_rows, F.sum, lambda own, carried: F.coalesce(carried, own))
 
 
 def max_before(value: ColumnOrName) -> Scan:

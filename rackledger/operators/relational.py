@@ -1,6 +1,6 @@
 """Projections, filters, deduplication and lookups."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -33,12 +33,16 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def append_columns(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
-    """Keep every column and add the derived ones after them, refusing to replace a column that exists."""
+def require_unused(rows: DataFrame, names: Iterable[str]) -> None:
+    """Fail if `rows` already has a column of one of these names, in any case."""
     existing = {name.lower() for name in rows.columns}
-    clashes = [name for name in derived if name.lower() in existing]
-    if clashes:
+    if clashes := [name for name in names if name.lower() in existing]:
         raise ValueError(f"the input already has columns named {', '.join(clashes)}")
+
+
+def append_columns(rows: DataFrame, derived: Mapping[str, Column]) -> DataFrame:
+    """Keep every column and add the derived ones after them, refusing to replace a column that exists."""
+    require_unused(rows, derived)
     return rows.withColumns(dict(derived))
 
 

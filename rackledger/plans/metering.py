@@ -14,11 +14,12 @@ from rackledger.estate.readings import (
 from rackledger.estate.vms import running_vms
 from rackledger.functions.text import folded
 from rackledger.functions.times import (
+    MICROS_PER_SECOND,
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     hour_of,
+    micros_between,
     seconds,
-    seconds_between,
     time_bucket,
     whole_seconds_between,
 )
@@ -36,16 +37,17 @@ def hourly_energy_profile(spark: SparkSession, source: Source) -> DataFrame:
     """
     sustainability = read_table(spark, source, "sustainability").where(F.col("interval_s").between(1, SECONDS_PER_DAY))
     readings = usable_readings(sustainability, "measured_at", "interval_s").withColumn("first_hour", hour_of("measured_at"))
-    # Seconds are counted from the start of the reading's first hour.
-    timed = readings.withColumn("start", seconds_between("first_hour", "measured_at"))
-    start, end = F.col("start"), F.col("start") + F.col("interval_s")
-    further_hours = F.ceil(end / SECONDS_PER_HOUR) - 1
-    rate = F.col("energy_wh") / F.col("interval_s")
+    # Times are whole microseconds from the start of the reading's first hour.
+    timed = readings.withColumn("start", micros_between("first_hour", "measured_at"))
+    one_hour, length = SECONDS_PER_HOUR * MICROS_PER_SECOND, F.col("interval_s").cast("bigint") * MICROS_PER_SECOND
+    start, end = F.col("start"), F.col("start") + length
+    further_hours = F.ceil(end / one_hour) - 1
+    rate = F.col("energy_wh") / length
     spans = timed.groupBy("first_hour", further_hours.alias("further_hours")).agg(
         F.count("*").alias("readings"),
-        F.sum(rate * F.least("interval_s", SECONDS_PER_HOUR - start)).alias("in_first"),
-        F.sum(rate * SECONDS_PER_HOUR).alias("in_between"),
-        F.sum(rate * (end - further_hours * SECONDS_PER_HOUR)).alias("in_last"),
+        F.sum(rate * F.least(length, one_hour - start)).alias("in_first"),
+        F.sum(rate * one_hour).alias("in_between"),
+        F.sum(rate * (end - further_hours * one_hour)).alias("in_last"),
     )
     hours = spans.select("*", F.explode(F.sequence(F.lit(0), "further_hours")).alias("hour"))
     share = (

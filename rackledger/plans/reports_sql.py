@@ -13,7 +13,7 @@ FROM (SELECT * RENAME (host_name AS vm_host, vm_unshared_mb AS vm_unshared_gb, v
                        vm_provisioned_mb AS vm_provisioned_gb) FROM vm_info)
 """
 
-VM_ENRICHMENT = f"""
+CLOSING_VM_INVENTORY = f"""
 WITH {DETAILS}, {VOLUMES},
 kept AS (
     SELECT *, lower(rtrim(vm_name, ' ')) AS name FROM ({STAGED_VMS})
@@ -114,7 +114,7 @@ FROM bookings b GROUP BY lower(b.lios), site_type
 """
 
 REPORT_SIZES = f"""
-SELECT 'vm_enrichment' AS report, count(*) AS row_count, 53 AS column_count FROM ({VM_ENRICHMENT})
+SELECT 'vm_enrichment' AS report, count(*) AS row_count, 53 AS column_count FROM ({CLOSING_VM_INVENTORY})
 UNION ALL SELECT 'cluster_summary', count(*), 13 FROM ({CLUSTER_SUMMARY})
 UNION ALL SELECT 'hba_pivot', count(*), 1 + 3 * coalesce(max(slots), 0) FROM ({PACKED_HBA_PIVOT})
 UNION ALL SELECT 'service_dedup', count(*), 12 FROM ({SERVICE_DEDUP})

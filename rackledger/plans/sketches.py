@@ -20,7 +20,7 @@ _RANK_ACCURACY = 2000
 # The frequent-items summary keeps this many counters; a count is then off by less than 0.1% of the rows.
 _TRACKED_NAMES = 4000
 _DOMINANT_SHARE = 0.0075
-_JOIN_COLUMNS = {
+JOIN_COLUMNS = {
     "sustainability": ("resource_name",),
     "vm_info": ("vm_name", "cluster_name"),
     "service_records": ("app_name", "child_service_ref"),
@@ -93,7 +93,7 @@ def approx_dominant_names(spark: SparkSession, source: Source) -> DataFrame:
     """
     most = int(1 / _DOMINANT_SHARE) * 2
     summaries = []
-    for table, names in _JOIN_COLUMNS.items():
+    for table, names in JOIN_COLUMNS.items():
         columns = [
             F.struct(
                 F.lit(f"{table}.{name}").alias("source_column"),

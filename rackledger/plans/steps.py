@@ -150,10 +150,10 @@ def match_resources(spark: SparkSession, source: Source, hosting: SharedHosting
     matched = ownership.match_resources(readings, hardware_company(spark, source), server_company(spark, source, hosting))
     return matched.select(
         *readings.columns,
-        F.col("_hardware.company_name").alias("hardware_client"),
-        F.col("_hardware.company_cluster").alias("hardware_cluster"),
-        F.col("_server.company_name").alias("server_client"),
-        F.col("_server.company_cluster").alias("server_cluster"),
+        F.col("hardware.company_name").alias("hardware_client"),
+        F.col("hardware.company_cluster").alias("hardware_cluster"),
+        F.col("server.company_name").alias("server_client"),
+        F.col("server.company_cluster").alias("server_cluster"),
     )
 
 

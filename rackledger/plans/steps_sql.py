@@ -19,7 +19,8 @@ HOST_TOTALS = reports_sql.HOST_TOTALS
 PARTITION_TOTALS = """
 SELECT *, (sum(num_cpu) OVER cluster)::BIGINT AS nb_cpu, (sum(host_memory_mb) OVER cluster)::BIGINT AS memory_mb
 FROM (SELECT record_id, lower(rtrim(host_cluster, ' ')) AS cluster_key,
-             TRY_CAST(regexp_extract(num_cpu, '^ *[+-]?[0-9]+ *$') AS INT) AS num_cpu, host_memory_mb
+             if(trim(num_cpu, ' ') = '', 0, TRY_CAST(regexp_extract(num_cpu, '^ *[+-]?[0-9]+ *$') AS INT)) AS num_cpu,
+             host_memory_mb
       FROM host_info)
 WINDOW cluster AS (PARTITION BY cluster_key)
 """

@@ -14,7 +14,7 @@ from rackledger.estate.readings import is_usable
 from rackledger.functions.text import folded
 from rackledger.functions.times import day_of, seconds, time_bucket
 from rackledger.operators.relational import lookup_join
-from rackledger.plans.energy import read_owners
+from rackledger.plans.energy import resource_ownership
 from rackledger.sources.keyed_table import KeyedTable
 from rackledger.sources.ledger import Journal, Ledger
 from rackledger.sources.sinks import read_partitions, replace_partitions
@@ -39,7 +39,7 @@ class _OwnedReadings(StreamJob):
         self._owners: DataFrame | None = None
 
     def changes(self, source: Source, pace: Pace) -> DataFrame:
-        self._owners = store_table(read_owners(self.spark, source, self._hosting), "owners")
+        self._owners = store_table(resource_ownership(self.spark, source, self._hosting), "owners")
         return self.arrivals(source, "sustainability", pace)
 
     def _with_owners(self, batch: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The Spark session that all tests share."""
+"""The Spark session and the tables that all tests share."""
 
 import pytest
 
+from rackledger.operators.skew import HOT_GROUP_SETTING
 from rackledger.session import build_session
+from tests.messy import MessyEstate
+from tests.support import data_folder, settings, write_estate
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +21,32 @@ def spark(tmp_path_factory):
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def messy_folder(tmp_path_factory):
+    return write_estate(tmp_path_factory.mktemp("messy"), **MessyEstate(7).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_estate(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_folder():
+    return data_folder("sf0.01")
+
+
+@pytest.fixture
+def hot_groups_split(spark):
+    """Treats any group of more than a few rows as too large for one task."""
+    with settings(spark, {HOT_GROUP_SETTING: "4"}):
+        yield
+
+
+@pytest.fixture(params=["whole groups", "split groups"])
+def either_grouping(request):
+    """Runs a test once as usual and once with its larger groups split."""
+    if request.param == "split groups":
+        request.getfixturevalue("hot_groups_split")

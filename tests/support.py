@@ -5,10 +5,13 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from math import isclose, isnan
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +82,26 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(owner, name):
+    """Expect the block to stop when it reaches a function."""
+    with patch.object(owner, name, side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError, match="stopped"):
+        yield
+
+
+@contextmanager
+def stopped_after(owner, name):
+    """Expect a stream started in the block to stop once a method has done its work."""
+    method = getattr(owner, name)
+
+    def finish_and_stop(*arguments):
+        method(*arguments)
+        raise RuntimeError("stopped")
+
+    with patch.object(owner, name, finish_and_stop), pytest.raises(StreamingQueryException, match="RuntimeError: stopped"):
+        yield
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
