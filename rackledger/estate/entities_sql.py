@@ -6,7 +6,8 @@ VM_ROWS = """vm_rows AS (
                                 'os', 'object_id', 'tag_environment', 'tag_customer']), ' ')),
            lower(rtrim(string_split(vm_info.host_name, '.')[1], ' ')) AS host,
            CASE WHEN instr(vm_path, ']') > instr(vm_path, '[')
-                THEN lower(rtrim(vm_path[instr(vm_path, '[') + 1 : instr(vm_path, ']') - 1], ' ')) END AS datastore_name,
+                THEN lower(rtrim(vm_path[instr(vm_path, '[') + 1 : instr(vm_path, ']') - 1], ' '))
+           END AS datastore_name,
            record_id, exported_at, cpus, nics, num_virtual_disks, vm_memory_mb, vm_provisioned_mb
     FROM vm_info
 )"""
@@ -23,7 +24,8 @@ DETAILS = """details AS (
 )"""
 
 REGISTER = """register AS (
-    FROM (SELECT lower(rtrim(COLUMNS(['vm_name', 'hardware_status', 'support_group']), ' ')), checked_out_date, record_id
+    FROM (SELECT lower(rtrim(COLUMNS(['vm_name', 'hardware_status', 'support_group']), ' ')),
+                 checked_out_date, record_id
           FROM server_lifecycle)
     QUALIFY row_number() OVER (PARTITION BY vm_name ORDER BY record_id DESC) = 1
 )"""
@@ -38,9 +40,10 @@ HOSTS = """hosts AS (
 
 HOST_ROWS = """host_rows AS (
     SELECT *, lower(rtrim(host_cluster, ' ')) AS cluster_key, lower(rtrim(host_name, ' ')) AS host_key,
-           coalesce(CASE WHEN regexp_full_match(num_cpu, ' *[+-]?[0-9]+ *') THEN TRY_CAST(num_cpu AS INT) END, 0) AS cpus,
+           if(regexp_full_match(num_cpu, ' *[+-]?[0-9]+ *'), coalesce(TRY_CAST(num_cpu AS INT), 0), 0) AS cpus,
            CASE WHEN lower(manufacturer) NOT LIKE 'vmware%' THEN string_split(manufacturer, ' ')[1] END AS first_word,
-           CASE WHEN lower(host_model) NOT LIKE 'vmware%' THEN string_split(host_model, '-')[-1] END AS last_two_segments
+           CASE WHEN lower(host_model) NOT LIKE 'vmware%'
+                THEN string_split(host_model, '-')[-1] END AS last_two_segments
     FROM host_info
 )"""
 
@@ -69,7 +72,8 @@ ASSETS = """items AS (
     SELECT *, lower(rtrim(item_class, ' ')) AS class, lower(rtrim(item_name, ' ')) AS resource_name,
            coalesce(class = 'server' AND lower(rtrim(environment, ' ')) = 'shared'
                     AND lower(rtrim(company, ' ')) = 'co0001', false) AS overridden,
-           CASE WHEN class = 'hardware' THEN company WHEN overridden THEN user_company ELSE display_company END AS sought
+           CASE WHEN class = 'hardware' THEN company
+                WHEN overridden THEN user_company ELSE display_company END AS sought
     FROM config_items WHERE class IN ('hardware', 'server')
 ),
 assets AS (
@@ -104,7 +108,8 @@ BOOKINGS = r"""all_bookings AS (
                 WHEN regexp_full_match(vm_cpus, ' *[+-]?[0-9]+ *') THEN TRY_CAST(vm_cpus AS INT) END AS cpus,
            CASE WHEN trim(vm_memory_gb, ' ') = '' THEN 0
                 WHEN regexp_full_match(vm_memory_gb, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-                     AND isfinite(TRY_CAST(vm_memory_gb AS DOUBLE)) THEN TRY_CAST(vm_memory_gb AS DOUBLE) END AS memory_gb
+                     AND isfinite(TRY_CAST(vm_memory_gb AS DOUBLE))
+                THEN TRY_CAST(vm_memory_gb AS DOUBLE) END AS memory_gb
     FROM project_vms
 ),
 bookings AS (FROM all_bookings WHERE lower(rtrim(install_status, ' ')) <> 'retired')"""

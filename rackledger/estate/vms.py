@@ -32,10 +32,16 @@ def preference(fold_case: bool = True) -> Column:
     return F.struct(fold("power_state", fold_case).alias("power_state"), "record_id")
 
 
+def _preferred_first(fold_case: bool = True) -> list[Column]:
+    # Sorting by the fields is faster than sorting by the struct.
+    rank = preference(fold_case)
+    return [rank["power_state"].desc(), rank["record_id"].desc()]
+
+
 def keep_preferred_vm(vm_info: DataFrame, *, fold_case: bool = True) -> DataFrame:
     """The preferred export row of each name, unchanged, with the folded name added as `vm_key`."""
     keyed = vm_info.withColumn("vm_key", fold("vm_name", fold_case))
-    return keep_first(keyed, ["vm_key"], [preference(fold_case).desc()])
+    return keep_first(keyed, ["vm_key"], _preferred_first(fold_case))
 
 
 def current_vms(vm_info: DataFrame, *columns: str) -> DataFrame:
@@ -44,7 +50,7 @@ def current_vms(vm_info: DataFrame, *columns: str) -> DataFrame:
     Names that differ only in outer spaces are one VM here, so that nothing is counted twice. Null is one name.
     """
     named = vm_info.withColumn("vm_name", name_key("vm_name"))
-    return keep_first(named, ["vm_name"], [preference().desc()]).select("vm_name", *comparables(vm_info, columns))
+    return keep_first(named, ["vm_name"], _preferred_first()).select("vm_name", *comparables(vm_info, columns))
 
 
 def running_vms(vm_info: DataFrame, *columns: str) -> DataFrame:

@@ -38,9 +38,10 @@ def vote(rows: DataFrame, key: str, label: Column, clues: Sequence[ColumnOrName]
         return F.aggregate(some, F.lit(0.0), lambda so_far, ballot: so_far + ballot.odds)
 
     def tally(ballot: Column) -> Column:
-        return F.struct(odds_of(F.filter(votes, lambda other: other.label == ballot.label)).alias("odds"), ballot.label)
+        agreeing = F.filter(votes, lambda other: other.label == ballot.label)
+        return F.struct(odds_of(agreeing).alias("odds"), ballot.label.alias("label"))
 
-    decided = ballots.withColumn("_winner", F.array_max(F.transform(votes, tally)).cast("struct<odds:double,label:string>"))
+    decided = ballots.withColumn("_winner", F.array_max(F.transform(votes, tally)))
     confidence = or_zero(F.col("_winner.odds") / (odds_of(votes) + 1))
     return decided.select(key, *keep, F.col("_winner.label").alias("prediction"), confidence.alias("confidence"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rackledger.estate.readings import distinct_readings, has_power
 from rackledger.estate.vms import RETIRED, current_vms, register_entries
 from rackledger.functions.identifiers import os_family
+from rackledger.functions.numbers import or_zero, ratio
 from rackledger.functions.text import ColumnOrName
 from rackledger.functions.times import SECONDS_PER_HOUR, moment
 from rackledger.learning.counting import peer_totals, shrunk_mean, vote
@@ -50,7 +51,9 @@ def unmetered_power_estimate(spark: SparkSession, source: Source) -> DataFrame:
     cpus = F.greatest("cpus", F.lit(1))
     clues = {"estate": F.lit(""), "role": _role(), "shape": F.struct(_role(), "cpus", "vm_memory_mb")}
     peers = peer_totals(vms, "record_id", F.log1p(F.col("measured_watts") / cpus), clues, ["measured_watts", "cpus"])
-    level = shrunk_mean("shape", shrunk_mean("role", shrunk_mean("estate", 0.0, 1e-9), 1), 2)
+    estate_level = or_zero(ratio("estate.total", "estate.count"))
+    role_level = shrunk_mean("role", prior=estate_level, prior_weight=1)
+    level = shrunk_mean("shape", prior=role_level, prior_weight=2)
     return peers.select("record_id", "measured_watts", (F.expm1(level) * cpus).alias("estimated_watts"))
 
 
@@ -61,19 +64,21 @@ def vm_retirement_risk(spark: SparkSession, source: Source) -> DataFrame:
     """
     vm_info, lifecycle = read_tables(spark, source, "vm_info", "server_lifecycle")
     labels = register_entries(lifecycle, "hardware_status").withColumn("retired", F.col("hardware_status") == RETIRED)
-    vms = current_vms(vm_info, "record_id", "create_date", "power_state", "tag_environment").join(labels, "vm_name", "left")
+    columns = ("record_id", "create_date", "power_state", "tag_environment")
+    vms = current_vms(vm_info, *columns).join(labels, "vm_name", "left")
     traits = {"age": F.year("create_date"), "power": "power_state", "environment": "tag_environment"}
     peers = peer_totals(vms, "record_id", F.col("retired").cast("int"), {"estate": F.lit(""), **traits}, ["retired"])
 
-    base_rate = shrunk_mean("estate", 0.5, 2)
+    base_rate = shrunk_mean("estate", prior=0.5, prior_weight=2)
     odds = _odds(base_rate)
     for trait in traits:
-        odds *= _odds(shrunk_mean(trait, base_rate, 20)) / _odds(base_rate)
+        odds *= _odds(shrunk_mean(trait, prior=base_rate, prior_weight=20)) / _odds(base_rate)
     return peers.select("record_id", "retired", (odds / (odds + 1)).alias("retirement_score"))
 
 
 def _classify(vms: DataFrame, known: Column, clues: Sequence[ColumnOrName], holdout_from: datetime) -> DataFrame:
-    role = F.when(known.isNull(), "predict").when(F.col("create_date") >= moment(holdout_from), "test").otherwise("train")
+    is_held_out = F.col("create_date") >= moment(holdout_from)
+    role = F.when(known.isNull(), "predict").when(is_held_out, "test").otherwise("train")
     labelled = vms.withColumns({"known": known, "data_role": role})
     label = F.when(F.col("data_role") == "train", F.col("known"))
     return vote(labelled, "record_id", label, clues, ["known", "data_role"])

@@ -142,7 +142,8 @@ def _ranks_ahead_and_behind(edges: DataFrame, attempt: int) -> DataFrame:
         F.max_by(F.struct(*names), "node").alias("ahead"), F.min_by(F.struct(*names), "node").alias("behind")
     )
     ahead, behind = F.col("ahead"), F.col("behind")
-    agreed = [F.when(ahead[name] == behind[name], F.concat_ws(":", F.lit(f"{attempt}{name}"), ahead[name])) for name in names]
+    holders = {name: F.concat_ws(":", F.lit(f"{attempt}{name}"), ahead[name]) for name in names}
+    agreed = [F.when(ahead[name] == behind[name], holder) for name, holder in holders.items()]
     return sides.select("node", F.struct(ahead, behind).alias("ranks"), F.coalesce(*agreed).alias("component"))
 
 

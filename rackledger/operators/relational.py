@@ -61,7 +61,9 @@ def zero_fill(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: or_zero(name) for name in columns})
 
 
-def keep_top(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column], count: int, rank: str) -> DataFrame:
+def keep_top(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column], count: int, rank: str
+) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`. Null is a key like any other.
 
     Spark cuts every group down before the shuffle as well, so a huge group sends only `count` rows per task.
@@ -105,6 +107,15 @@ def share_of_total(rows: DataFrame, name: str, measure: str) -> DataFrame:
     return rows.withColumn(name, F.try_divide(measure, rows.agg(F.sum(measure)).scalar()))
 
 
+def without_match(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is not in `known`, for two tables that have each been reduced to one row per key.
+
+    Spark would push an anti-join beneath that reduction, and so shuffle all raw rows of a hot key into one task.
+    """
+    marked = known.select(key, F.lit(True).alias("_known"))
+    return rows.join(marked, key, "left").where(F.isnull("_known")).drop("_known")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

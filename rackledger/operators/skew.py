@@ -50,18 +50,17 @@ def skew_join(
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if nulls_match:
-        # Structs are equal when their fields are, null fields included.
-        packed = F.struct(*keys)
-        joined = skew_join(rows.withColumn("_key", packed), lookup.withColumn("_key", packed).drop(*keys), "_key", how)
-        return joined.drop("_key")
     row_route = lookup_route = fingerprint(keys)
     if not _splits_skewed_joins(rows.sparkSession) and (hot := hot_groups(rows, keys)):
         salts = F.when(row_route.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
         row_route = F.pmod(F.hash(rows["*"]), salts)
         lookup_route = F.explode(F.sequence(F.lit(0), salts - 1))
     routed, lookup = rows.withColumn("_route", row_route), lookup.withColumn("_route", lookup_route)
-    return routed.join(lookup, ["_route", *keys], how).drop("_route")
+    if not nulls_match:
+        return routed.join(lookup, ["_route", *keys], how).drop("_route")
+    renamed = {name: f"_lookup_{name}" for name in ("_route", *keys)}
+    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return routed.join(lookup.withColumnsRenamed(renamed), equal, how).drop("_route", *renamed.values())
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:

@@ -16,7 +16,8 @@ def one_edit_pairs(names: DataFrame, known: DataFrame) -> DataFrame:
     asked = _edit_places(names, name, _around(name, 1), _around(name, 0), F.xxhash64(F.concat(*_sides(name, 1))))
     at_end = F.col("_place") == F.length(other)
     offered = _edit_places(known, other, F.when(at_end, F.xxhash64(other)).otherwise(_around(other, 1)))
-    candidates = asked.join(offered, "_surroundings").select(name, other).distinct()
+    # Spark's size estimate ignores the explode, so left alone it would broadcast many times more than it expects.
+    candidates = asked.join(offered.hint("merge"), "_surroundings").select(name, other).distinct()
     return candidates.where(F.levenshtein(name, other, 1) == 1)
 
 

@@ -9,7 +9,7 @@ from rackledger.estate.vms import INSTALLED, RETIRED, current_vms, is_detail, ma
 from rackledger.functions.identifiers import ipv4_addresses
 from rackledger.functions.numbers import or_zero, total
 from rackledger.functions.text import differing_fields, fold, folded, name_key
-from rackledger.operators.relational import comparables, keep_first, lookup_join, stack
+from rackledger.operators.relational import comparables, keep_first, lookup_join, stack, without_match
 from rackledger.operators.skew import skew_join
 from rackledger.sources.tables import Source, read_table, read_tables
 
@@ -122,7 +122,7 @@ def _orphans(referrer: str, rows: DataFrame, targets: DataFrame, target_column:
     _, column = referrer.split(".")
     values = rows.where(F.isnotnull(column)).groupBy(fold(column).alias("missing_value")).count()
     known = targets.select(fold(target_column).alias("missing_value")).distinct()
-    missing = values.join(known, "missing_value", "left_anti")
+    missing = without_match(values, known, "missing_value")
     return missing.select(F.lit(referrer).alias("referrer"), "missing_value", F.col("count").alias("row_count"))
 
 

@@ -131,7 +131,8 @@ checks (vm_name, check_name, declared, observed) AS (
            (SELECT count(*) FROM details d WHERE d.vm_name = v.vm_name AND detail_kind = 'disk')
     FROM vms v
     UNION ALL
-    SELECT vm_name, 'nics', nics, (SELECT count(*) FROM details d WHERE d.vm_name = v.vm_name AND detail_kind = 'network')
+    SELECT vm_name, 'nics', nics,
+           (SELECT count(*) FROM details d WHERE d.vm_name = v.vm_name AND detail_kind = 'network')
     FROM vms v
 )
 SELECT * FROM checks WHERE vm_name IS NOT NULL AND declared IS DISTINCT FROM observed

@@ -60,7 +60,9 @@ def host_overcommit(spark: SparkSession, source: Source) -> DataFrame:
     demand = (
         running_vms(vm_info, "host_name", "cpus", "vm_memory_mb")
         .groupBy(host_key("host_name").alias("host_name"))
-        .agg(F.count("*").alias("vm_count"), F.sum("cpus").alias("vm_cpus"), F.sum("vm_memory_mb").alias("vm_memory_mb"))
+        .agg(
+            F.count("*").alias("vm_count"), F.sum("cpus").alias("vm_cpus"), F.sum("vm_memory_mb").alias("vm_memory_mb")
+        )
     )
     measures = ("vm_count", "vm_cpus", "vm_memory_mb")
     return zero_fill(hosts.join(demand, "host_name", "left"), measures).select(

@@ -56,7 +56,8 @@ SELECT CASE grouping(data_center, cluster_name, host)
            WHEN 0 THEN 'host' WHEN 1 THEN 'cluster' WHEN 3 THEN 'data_center' ELSE 'estate' END AS rollup_level,
        data_center, cluster_name, host AS host_name, count(*) AS vm_count,
        count(*) FILTER (power_state = 'poweredon') AS running_vms, coalesce(sum(cpus), 0)::BIGINT AS total_cpu,
-       coalesce(sum(vm_memory_mb), 0)::BIGINT AS memory_mb, coalesce(sum(vm_provisioned_mb), 0)::BIGINT AS provisioned_mb
+       coalesce(sum(vm_memory_mb), 0)::BIGINT AS memory_mb,
+       coalesce(sum(vm_provisioned_mb), 0)::BIGINT AS provisioned_mb
 FROM vms GROUP BY ROLLUP (data_center, cluster_name, host) HAVING count(*) > 0
 """
 

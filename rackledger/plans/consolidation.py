@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackledger.estate.hosts import current_hosts
 from rackledger.estate.readings import distinct_readings, has_load
@@ -37,7 +38,10 @@ class PlacementLimits:
     hosts_per_pod: int = 32
 
 
-def vm_consolidation_plan(spark: SparkSession, source: Source, limits: PlacementLimits = PlacementLimits()) -> DataFrame:
+DEFAULT_LIMITS = PlacementLimits()
+
+
+def vm_consolidation_plan(spark: SparkSession, source: Source, limits: PlacementLimits = DEFAULT_LIMITS) -> DataFrame:
     """Propose VM moves within each cluster that leave whole hosts empty, one row per move.
 
     After all moves, and with every emptied host switched off:
@@ -66,12 +70,13 @@ def vm_consolidation_plan(spark: SparkSession, source: Source, limits: Placement
     movable = placed.where("drainable")
     # Only services that could move into a host matter to it, which bounds both lists by the pod's size.
     contested = skew_join(placed, movable.select(*_POD, "service_id").distinct(), [*_POD, "service_id"], "left_semi")
-    guests = skew_join(vms.drop("cluster_name"), pods.where("drainable"), "host_name", "inner")
+    needs = vms.select("vm_name", "host_name", *[F.col(name).cast("double") for name in packing.RESOURCES])
+    guests = skew_join(needs, pods.where("drainable"), "host_name", "inner")
     members = stack(
         _with_services(hosts, contested, "host_name").withColumn("is_host", F.lit(True)),
         _with_services(guests, movable, "vm_name").withColumn("is_host", F.lit(False)),
     )
-    return members.groupBy(*_POD).applyInPandas(packing.drain_hosts, packing.MOVE_SCHEMA)
+    return members.groupBy(*_POD).applyInArrow(packing.plan_pod, from_arrow_schema(packing.MOVES))
 
 
 def _vm_needs(vm_info: DataFrame, loads: DataFrame, limits: PlacementLimits) -> DataFrame:

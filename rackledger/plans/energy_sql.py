@@ -52,7 +52,9 @@ FROM charged GROUP BY ALL
 HOST_ENERGY_ALLOCATION = f"""
 WITH {HOSTS}, {VMS}, {USABLE_READINGS},
 metered AS (SELECT host, sum(energy_wh) AS wh FROM hosts JOIN usable ON resource_name = host GROUP BY host),
-tenants AS (SELECT host, tag_customer, sum(cpus) AS n FROM vms WHERE power_state = 'poweredon' AND cpus > 0 GROUP BY ALL)
+tenants AS (
+    SELECT host, tag_customer, sum(cpus) AS n FROM vms WHERE power_state = 'poweredon' AND cpus > 0 GROUP BY ALL
+)
 SELECT host AS host_name, tag_customer, coalesce(n, 0)::BIGINT AS cpus,
        wh * coalesce(n / sum(n) OVER (PARTITION BY host), 1) AS energy_wh
 FROM metered LEFT JOIN tenants USING (host)

@@ -53,12 +53,13 @@ def vm_change_history(spark: SparkSession, source: Source, target: str | None =
     states = keep_first(exports, ["object_id", "exported_at"], [F.desc("record_id")]).select(
         "object_id", F.col("exported_at").alias("valid_from"), F.struct(*_VERSIONED).alias("state")
     )
-    compared = scan_groups(states, machine, ["valid_from"], {"before": max_before(F.struct("valid_from", "state"))}, hot)
+    previous = {"before": max_before(F.struct("valid_from", "state"))}
+    compared = scan_groups(states, machine, ["valid_from"], previous, hot)
     changes = compared.where(~F.equal_null("state", "before.state")).drop("before")
     scans = {"earlier_versions": sum_before(F.lit(1)), "valid_to": min_after("valid_from")}
-    history = scan_groups(changes, machine, ["valid_from"], scans, hot).select(
-        "object_id", (F.col("earlier_versions") + 1).cast("int").alias("version_no"), "valid_from", "valid_to", "state.*"
-    )
+    versions = scan_groups(changes, machine, ["valid_from"], scans, hot)
+    number = (F.col("earlier_versions") + 1).cast("int")
+    history = versions.select("object_id", number.alias("version_no"), "valid_from", "valid_to", "state.*")
     return replace_snapshot(history, target or scratch_folder(spark, "vm-history"))
 
 
@@ -71,8 +72,10 @@ def cluster_daily_capacity(
     figures are running sums of these changes, so no machine is ever listed once per day. Neither window holds
     more than one row per reported day.
     """
-    exports = machine_exports(read_table(spark, source, "vm_info"), "power_state", "cluster_name", "cpus", "vm_memory_mb")
-    dated = exports.withColumn("day", F.greatest(day_of("exported_at"), F.lit(first_day))).where(F.col("day") <= last_day)
+    columns = ("power_state", "cluster_name", "cpus", "vm_memory_mb")
+    exports = machine_exports(read_table(spark, source, "vm_info"), *columns)
+    day = F.greatest(day_of("exported_at"), F.lit(first_day))
+    dated = exports.where(day <= last_day).withColumn("day", day)
     states = keep_first(dated, ["object_id", "day"], [F.desc("exported_at"), F.desc("record_id")])
     running = states.withColumn("until", F.lead("day").over(Window.partitionBy("object_id").orderBy("day")))
     ends = running.where(is_running()).select(
@@ -121,4 +124,5 @@ def lifecycle_monthly_fleet(spark: SparkSession, source: Source) -> DataFrame:
         return F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name)
 
     month_start = F.add_months("month", "offset").alias("month_start")
-    return filled.select("support_group", month_start, in_its_month("created"), in_its_month("checked_out"), "in_service")
+    movements = [in_its_month("created"), in_its_month("checked_out")]
+    return filled.select("support_group", month_start, *movements, "in_service")

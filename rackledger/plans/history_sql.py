@@ -24,7 +24,9 @@ WHERE differing IS DISTINCT FROM ''
 
 VM_CHANGE_HISTORY = f"""
 WITH {VM_ROWS},
-states AS (SELECT DISTINCT ON (object_id, exported_at) * FROM vm_rows WHERE object_id IS NOT NULL ORDER BY record_id DESC),
+states AS (
+    SELECT DISTINCT ON (object_id, exported_at) * FROM vm_rows WHERE object_id IS NOT NULL ORDER BY record_id DESC
+),
 changes AS (
     SELECT *, (power_state, cluster_name, host_name, cpus, vm_memory_mb) AS state FROM states
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY object_id ORDER BY exported_at)

@@ -9,13 +9,13 @@ from rackledger.estate.vms import RETIRED, machine_exports, preference
 from rackledger.functions.identifiers import host_key, ipv4_addresses
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import fold, name_key
-from rackledger.functions.times import SECONDS_PER_DAY, day_of, seconds
+from rackledger.functions.times import SECONDS_PER_DAY, seconds
 from rackledger.operators.ordered import as_of_join
-from rackledger.operators.relational import keep_first, stack
-from rackledger.operators.skew import skew_join
+from rackledger.operators.relational import keep_first, stack, without_match
+from rackledger.operators.skew import hot_groups, skew_join
 from rackledger.operators.spelling import one_edit_pairs
-from rackledger.sources.storage import materialize
-from rackledger.sources.tables import Source, read_tables
+from rackledger.sources.storage import materialize, store_table
+from rackledger.sources.tables import Source, read_table, read_tables
 
 # How far each source's spelling of a name is trusted; a name is only ever corrected toward a more trusted one.
 _TRUST = {"vm_info": 3, "server_lifecycle": 2, "config_items": 2, "vm_details": 1, "sustainability": 1}
@@ -38,7 +38,7 @@ def unmatched_resource_suggestions(spark: SparkSession, source: Source) -> DataF
     names = items.where(is_class("hardware", "server")).select(fold("item_name").alias("known_name"))
     known = names.where(F.col("known_name") != "").distinct()
     meters = distinct_readings(sustainability, "resource_name").groupBy(F.col("resource_name").alias("name")).count()
-    unmatched = materialize(meters.where(F.col("name") != "").join(known.toDF("name"), "name", "left_anti"))
+    unmatched = materialize(without_match(meters.where(F.col("name") != ""), known.toDF("name"), "name"))
     return unmatched.join(similar_names(unmatched.select("name"), known), "name", "left").select(
         F.col("name").alias("resource_name"),
         F.col("known_name").alias("suggested_name"),
@@ -54,8 +54,8 @@ def machine_identity_resolution(spark: SparkSession, source: Source, order_lead_
     was linked, by the first rule that applies:
 
     - `object_id`: the record carries it;
-    - `address`: exactly one machine had the record's name and IPv4 address;
-    - `time`: of the several machines that have had the name, this one had it at the record's time;
+    - `address`: of several machines that have had the name, only this one had the record's IPv4 address;
+    - `time`: of several, this one had the name at the record's time, or has it now if the record has no time;
     - `predecessor`: a lifecycle entry that had ended before the name's machines were created, and so stands for an
       earlier machine of its own;
     - `name`: the machine that first had the name;
@@ -67,64 +67,58 @@ def machine_identity_resolution(spark: SparkSession, source: Source, order_lead_
     that have had the name, as a measure of doubt. A meter has one row for each machine that it measured. A machine
     is expected in the export within `order_lead_days` of its lifecycle entry.
     """
-    tables = dict(zip(_TRUST, read_tables(spark, source, *_TRUST)))
-    mentions = materialize(_mentions(tables, order_lead_days))
+    tables = {table: read_table(spark, source, table) for table in _TRUST}
+    records = _record_mentions(tables, order_lead_days)
+    readings = tables["sustainability"].select(fold("resource_name").alias("meter"), "measured_at")
+    meters = materialize(readings.select("meter").dropna().distinct())
+    mentions = stack(records, _mentions("sustainability", meters, "meter", "meter"))
     tenures = materialize(_tenures(tables["vm_info"]))
-    first_holders = tenures.groupBy("name").agg(
-        F.count("*").alias("namesakes"),
-        F.min("created").alias("first_created"),
-        F.min_by("object_id", F.struct("since", "object_id")).alias("first_holder"),
-        F.max("since").alias("last_handover"),
-    )
-    corrected = skew_join(mentions, _corrections(mentions), "name").withColumn("name", F.coalesce("known_name", "name"))
-    described = skew_join(skew_join(corrected, first_holders, "name"), _address_holders(mentions), ["name", "address"])
-    described = materialize(described.withColumn("since", F.coalesce("seen_at", "last_handover")))
-
-    is_contested = F.isnull("object_id") & (or_zero("namesakes") > 1)
-    handovers = keep_first(tenures, ["name", "since"], [F.desc("rank")]).select(
-        "name", "since", F.col("object_id").alias("record_key"), "object_id"
-    )
-    timed = as_of_join(described.where(is_contested), handovers, ["name"], "since", "record_key")
-    linked = stack(timed, described.where(~is_contested)).withColumn("link", _first_link())
+    directory = store_table(_directory(mentions, tenures), "names")
+
+    # Only the few names that several machines have had need addresses and times.
+    needs_choice = F.isnull("object_id") & (or_zero("namesakes") > 1)
+    settled = skew_join(mentions, directory, "spelling").where(~needs_choice)
+    timed = stack(records, _mentions("sustainability", readings, "meter", "meter", seen_at=F.col("measured_at")))
+    contested = materialize(skew_join(timed, directory, "spelling", "inner").where(needs_choice).distinct())
+    linked = stack(settled, _with_likely_holders(contested, records, tenures)).withColumn("link", _first_link())
     return linked.select(
-        "source_table", "record_key", F.col("name").alias("machine_name"), "link.*", or_zero("namesakes").alias("namesakes")
+        "source_table",
+        "record_key",
+        F.col("name").alias("machine_name"),
+        "link.*",
+        or_zero("namesakes").alias("namesakes"),
     ).distinct()
 
 
-def _mentions(tables: dict[str, DataFrame], order_lead_days: int) -> DataFrame:
-    """What each record says about its machine: a name and, where known, an id, an address and a time."""
+def _mentions(table: str, rows: DataFrame, key: str, name: str, **facts: Column) -> DataFrame:
+    return rows.select(
+        F.lit(table).alias("source_table"),
+        F.lit(_TRUST[table]).alias("trust"),
+        F.col(key).cast("string").alias("record_key"),
+        F.nullif(name_key(name), F.lit("")).alias("spelling"),
+        *[fact.alias(label) for label, fact in facts.items()],
+    )
+
+
+def _record_mentions(tables: dict[str, DataFrame], order_lead_days: int) -> DataFrame:
+    """What each record says about its machine: a name's `spelling` and, where known, an id, an address and a time."""
 
-    def mention(table: str, rows: DataFrame, key: str, name: str, **facts: Column) -> DataFrame:
-        return rows.select(
-            F.lit(table).alias("source_table"),
-            F.lit(_TRUST[table]).alias("trust"),
-            F.col(key).cast("string").alias("record_key"),
-            F.nullif(name_key(name), F.lit("")).alias("name"),
-            *[fact.alias(label) for label, fact in facts.items()],
-        )
+    def of_vm(table: str, **facts: Column) -> DataFrame:
+        return _mentions(table, tables[table], "record_id", "vm_name", **facts)
 
-    def address(text: str) -> Column:
+    def first_address(text: str) -> Column:
         return F.get(ipv4_addresses(text), 0)
 
     expected_by = F.col("created_date") + seconds(order_lead_days * SECONDS_PER_DAY)
     checked_out = F.when(F.col("checked_out_date") >= F.col("created_date"), F.col("checked_out_date"))
-    active_at = F.least(expected_by, checked_out)
     has_ended = checked_out.isNotNull() | (fold("hardware_status") == RETIRED)
-    machine_items = tables["config_items"].where(is_class("hardware", "server"))
-    meter_days = (
-        tables["sustainability"]
-        .where(F.isnotnull("resource_name"))
-        .groupBy(fold("resource_name").alias("meter"), day_of("measured_at").alias("day"))
-        .agg(F.max("measured_at").alias("measured_at"))
-    )
-    export_facts = {"object_id": fold("object_id"), "address": address("primary_ip_address")}
+    own_address = first_address("primary_ip_address")
     return stack(
-        mention("vm_info", tables["vm_info"], "record_id", "vm_name", seen_at=F.col("exported_at"), **export_facts),
-        mention("vm_details", tables["vm_details"], "record_id", "vm_name", address=address("ipv4_address")),
-        mention("server_lifecycle", tables["server_lifecycle"], "record_id", "vm_name", seen_at=active_at, ended=has_ended),
-        mention("config_items", machine_items, "sys_id", "item_name"),
-        mention("sustainability", meter_days, "meter", "meter", seen_at=F.col("measured_at")),
-    ).distinct()
+        of_vm("vm_info", object_id=fold("object_id"), address=own_address, seen_at=F.col("exported_at")),
+        of_vm("vm_details", address=first_address("ipv4_address")),
+        of_vm("server_lifecycle", seen_at=F.least(expected_by, checked_out), ended=has_ended),
+        _mentions("config_items", tables["config_items"].where(is_class("hardware", "server")), "sys_id", "item_name"),
+    )
 
 
 def _tenures(vm_info: DataFrame) -> DataFrame:
@@ -140,14 +134,37 @@ def _tenures(vm_info: DataFrame) -> DataFrame:
     return skew_join(names, machines, "object_id").select("name", "object_id", "created", "rank", since.alias("since"))
 
 
-def _address_holders(mentions: DataFrame) -> DataFrame:
-    claims = mentions.dropna(subset=["name", "address", "object_id"]).groupBy("name", "address")
-    return claims.agg(F.when(F.min("object_id") == F.max("object_id"), F.min("object_id")).alias("address_holder"))
+def _directory(mentions: DataFrame, tenures: DataFrame) -> DataFrame:
+    """For each `spelling`, the `name` that it stands for and a summary of the machines that have had that name."""
+    spellings = mentions.dropna(subset="spelling").groupBy(F.col("spelling").alias("name"))
+    names = materialize(spellings.agg(F.max("trust").alias("trust")))
+    corrected = names.join(_corrections(names), "name", "left").select(
+        F.col("name").alias("spelling"), F.coalesce("known_name", "name").alias("name")
+    )
+    holders = tenures.groupBy("name").agg(
+        F.count("*").alias("namesakes"),
+        F.min("created").alias("first_created"),
+        F.min_by("object_id", F.struct("since", "object_id")).alias("first_holder"),
+        F.max("since").alias("last_handover"),
+    )
+    return skew_join(corrected, holders, "name")
+
+
+def _with_likely_holders(contested: DataFrame, records: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Add the only machine with a mention's name and address, and the one that had the name at its time."""
+    claims = records.dropna(subset=["object_id", "address"]).groupBy(F.col("spelling").alias("name"), "address")
+    sole_holder = F.when(F.min("object_id") == F.max("object_id"), F.min("object_id"))
+    addressed = skew_join(contested, claims.agg(sole_holder.alias("address_holder")), ["name", "address"])
+    dated = addressed.withColumn("since", F.coalesce("seen_at", "last_handover"))
+    handovers = keep_first(tenures, ["name", "since"], [F.desc("rank")]).select(
+        "name", "since", F.col("object_id").alias("record_key"), "object_id"
+    )
+    hot = hot_groups(stack(contested, tenures), ["name"])
+    return as_of_join(dated, handovers, ["name"], "since", "record_key", hot)
 
 
-def _corrections(mentions: DataFrame) -> DataFrame:
+def _corrections(names: DataFrame) -> DataFrame:
     """The one more trusted `known_name` that a `name` is a misspelling of."""
-    names = materialize(mentions.where(F.isnotnull("name")).groupBy("name").agg(F.max("trust").alias("trust")))
     doubted = names.where(F.col("trust") < max(_TRUST.values()))
     trusted = names.where(F.col("trust") > min(_TRUST.values())).toDF("known_name", "known_trust")
     pairs = similar_names(doubted.select("name"), trusted.select("known_name"))

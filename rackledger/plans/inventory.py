@@ -21,7 +21,11 @@ def vm_groups(spark: SparkSession, source: Source, medium_from_mb: int = 4096, l
     vm_info, lifecycle = read_tables(spark, source, "vm_info", "server_lifecycle")
     stages = register_entries(lifecycle, "hardware_status")
     memory = F.col("vm_memory_mb")
-    band = F.when(memory < medium_from_mb, "small").when(memory < large_from_mb, "medium").when(memory.isNotNull(), "large")
+    band = (
+        F.when(memory < medium_from_mb, "small")
+        .when(memory < large_from_mb, "medium")
+        .when(memory.isNotNull(), "large")
+    )
     return (
         current_vms(vm_info, "os", "vm_memory_mb")
         .join(stages, "vm_name", "left")

@@ -15,7 +15,9 @@ FROM vms LEFT JOIN register USING (vm_name) GROUP BY ALL
 
 VM_RESOURCE_USAGE = f"""
 WITH {VMS}, {DETAILS},
-disks AS (SELECT vm_name, count(*) AS disks, sum(disk_capacity_mb) AS mb FROM details WHERE detail_kind = 'disk' GROUP BY ALL)
+disks AS (
+    SELECT vm_name, count(*) AS disks, sum(disk_capacity_mb) AS mb FROM details WHERE detail_kind = 'disk' GROUP BY ALL
+)
 SELECT tag_customer, tag_environment, count(*) AS vm_count, coalesce(sum(cpus), 0)::BIGINT AS total_cpu,
        coalesce(sum(vm_memory_mb), 0) / 1024 AS memory_gb, coalesce(sum(vm_provisioned_mb), 0) / 1024 AS provisioned_gb,
        coalesce(sum(disks), 0)::BIGINT AS disk_count, coalesce(sum(mb), 0) / 1024 AS disk_gb
@@ -37,7 +39,8 @@ FROM (SELECT *, unnest(range(len(parts) + 1))::INT AS depth FROM filed) GROUP BY
 RECLAIMABLE_VMS = f"""
 WITH {VMS}, {REGISTER}
 SELECT vm_name,
-       CASE WHEN hardware_status = 'retired' THEN 'retired' WHEN power_state = 'poweredoff' THEN 'powered_off' END AS reason,
+       CASE WHEN hardware_status = 'retired' THEN 'retired'
+            WHEN power_state = 'poweredoff' THEN 'powered_off' END AS reason,
        power_state, cluster_name, cpus, vm_memory_mb, vm_provisioned_mb, support_group, checked_out_date
 FROM vms LEFT JOIN register USING (vm_name)
 WHERE vm_name IS NOT NULL AND template_flag IS DISTINCT FROM 'true' AND reason IS NOT NULL

@@ -36,9 +36,10 @@ def hourly_energy_profile(spark: SparkSession, source: Source) -> DataFrame:
     a first hour, a last hour and a rate in between, and only those sums are spread out.
     """
     sustainability = read_table(spark, source, "sustainability").where(F.col("interval_s").between(1, SECONDS_PER_DAY))
-    readings = usable_readings(sustainability, "measured_at", "interval_s").withColumn("first_hour", hour_of("measured_at"))
+    readings = usable_readings(sustainability, "measured_at", "interval_s")
+    first_hour = hour_of("measured_at")
     # Times are whole microseconds from the start of the reading's first hour.
-    timed = readings.withColumn("start", micros_between("first_hour", "measured_at"))
+    timed = readings.withColumns({"first_hour": first_hour, "start": micros_between(first_hour, "measured_at")})
     one_hour, length = SECONDS_PER_HOUR * MICROS_PER_SECOND, F.col("interval_s").cast("bigint") * MICROS_PER_SECOND
     start, end = F.col("start"), F.col("start") + length
     further_hours = F.ceil(end / one_hour) - 1
@@ -84,7 +85,9 @@ def reading_gaps(spark: SparkSession, source: Source, longer_than_s: int = SECON
     return long_gaps.withColumn("gap_s", whole_seconds_between("gap_start", "gap_end"))
 
 
-def underutilized_vms(spark: SparkSession, source: Source, min_readings: int = 14, below_pct: float = 10.0) -> DataFrame:
+def underutilized_vms(
+    spark: SparkSession, source: Source, min_readings: int = 14, below_pct: float = 10.0
+) -> DataFrame:
     """Identify the running VMs whose 95th percentile of CPU load is so low that they could shrink or go."""
     vm_info, sustainability = read_tables(spark, source, "vm_info", "sustainability")
     vms = running_vms(vm_info, "cluster_name", "cpus", "vm_memory_mb")
@@ -135,7 +138,8 @@ def host_power_model(spark: SparkSession, source: Source) -> DataFrame:
     sustainability, host_info = read_tables(spark, source, "sustainability", "host_info")
     watts = F.col("energy_wh").cast("double") * SECONDS_PER_HOUR / F.col("interval_s")
     measured = sustainability.where(has_power() & has_load()).withColumn("watts", watts)
-    readings = with_metered_host(distinct_readings(measured, "resource_name", "cpu_pct", "watts"), host_info, "host_model")
+    points = distinct_readings(measured, "resource_name", "cpu_pct", "watts")
+    readings = with_metered_host(points, host_info, "host_model")
     has_slope = F.min("cpu_pct") < F.max("cpu_pct")
     return readings.groupBy("host_model").agg(
         F.count_distinct("host_name").alias("host_count"),

@@ -1,55 +1,58 @@
 """Emptying hosts within one small pod of a cluster. This runs inside tasks, once per pod."""
 
-import numpy as np
-import pandas as pd
+from collections import defaultdict
+
+import pyarrow as pa
 
 # What a VM needs and a host offers: megabytes of memory, virtual CPUs, and cores' worth of measured load.
-RESOURCES = ["memory", "vcpus", "load"]
-MOVE_SCHEMA = "cluster_name string, vm_name string, from_host string, to_host string"
+RESOURCES = ("memory", "vcpus", "load")
+MOVES = pa.schema([(name, pa.string()) for name in ("cluster_name", "vm_name", "from_host", "to_host")])
 _MIN_HOSTS = 2
 
 
-def drain_hosts(pod: pd.DataFrame) -> pd.DataFrame:
+def plan_pod(pod: pa.Table) -> pa.Table:
     """The moves that empty as many of a pod's hosts as fit, least loaded first.
 
     A host's row holds what it has left of the `RESOURCES`, its `services`, its `host_memory_mb` and the pod's
     `allowance_mb` of memory that may be switched off; a VM's row holds what it needs and its `services`. A host is
     emptied completely or not at all, and one that has taken in VMs stays, so no VM moves twice.
     """
-    hosts, vms = pod[pod["is_host"]].sort_values(["used_mb", "host_name"], ignore_index=True), pod[~pod["is_host"]]
-    guests = dict(iter(vms.sort_values([*RESOURCES, "vm_name"], ascending=False).groupby("host_name")))
-    room = hosts[RESOURCES].to_numpy(dtype=float)
-    services = [frozenset(names) for names in hosts["services"]]
-    in_service = np.ones(len(hosts), dtype=bool)
-    receivers, moves, freed_mb = set(), [], 0
-    for host in hosts.itertuples():
-        if in_service.sum() <= _MIN_HOSTS:
+    hosts, guests = {}, defaultdict(list)
+    for row in pod.to_pylist():
+        if row["is_host"]:
+            hosts[row["host_name"]] = row | {"services": frozenset(row["services"])}
+        else:
+            guests[row["host_name"]].append(row)
+
+    moves, freed_mb = [], 0
+    for name in sorted(hosts, key=lambda name: (hosts[name]["used_mb"], name)):
+        if len(hosts) <= _MIN_HOSTS:
             break
-        if not host.drainable or host.Index in receivers or freed_mb + host.host_memory_mb > host.allowance_mb:
+        host = hosts[name]
+        if not host["drainable"] or freed_mb + host["host_memory_mb"] > host["allowance_mb"]:
             continue
-        leaving = guests.get(host.host_name, vms.iloc[:0])
-        placement = _place(leaving, room, services, in_service & (hosts.index != host.Index))
-        if placement is not None:
-            targets, room, services = placement
-            in_service[host.Index] = False
-            freed_mb += host.host_memory_mb
-            receivers.update(targets)
-            for vm_name, target in zip(leaving["vm_name"], targets):
-                moves.append((host.cluster_name, vm_name, host.host_name, hosts.at[target, "host_name"]))
-    return pd.DataFrame(moves, columns=["cluster_name", "vm_name", "from_host", "to_host"])
-
-
-def _place(
-    vms: pd.DataFrame, room: np.ndarray, services: list[frozenset], candidates: np.ndarray
-) -> tuple[list[int], np.ndarray, list[frozenset]] | None:
-    """Best fit: each VM's host, and the room and services that result; None if some VM fits nowhere."""
-    targets, room, services = [], room.copy(), list(services)
-    for need, own in zip(vms[RESOURCES].to_numpy(dtype=float), vms["services"]):
-        fits = candidates & (room >= need).all(axis=1) & [running.isdisjoint(own) for running in services]
-        if not fits.any():
+        others = {other: row for other, row in hosts.items() if other != name}
+        if (targets := _place(guests[name], others)) is not None:
+            hosts, freed_mb = others, freed_mb + host["host_memory_mb"]
+            origin = {"cluster_name": host["cluster_name"], "from_host": name}
+            moves += [origin | {"vm_name": vm, "to_host": target} for vm, target in targets.items()]
+    return pa.Table.from_pylist(moves, MOVES)
+
+
+def _place(vms: list[dict], hosts: dict[str, dict]) -> dict[str, str] | None:
+    """Book each VM, largest first, into the fullest of `hosts` that fits it; None if one fits nowhere."""
+    targets = {}
+    for vm in sorted(vms, key=lambda vm: (-vm["memory"], repr(vm["vm_name"]))):
+        fitting = [
+            (host["memory"], name)
+            for name, host in hosts.items()
+            if all(host[kind] >= vm[kind] for kind in RESOURCES) and host["services"].isdisjoint(vm["services"])
+        ]
+        if not fitting:
             return None
-        target = int(np.where(fits, room[:, 0], np.inf).argmin())
-        room[target] -= need
-        services[target] = services[target].union(own)
-        targets.append(target)
-    return targets, room, services
+        _, target = min(fitting)
+        host = hosts[target]
+        left = {kind: host[kind] - vm[kind] for kind in RESOURCES}
+        hosts[target] = host | left | {"services": host["services"].union(vm["services"]), "drainable": False}
+        targets[vm["vm_name"]] = target
+    return targets

@@ -38,7 +38,7 @@ def vm_enrichment(
 
 
 def closing_vm_inventory(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Rebuild the VM inventory stamped with the close of the reporting period, so that every run gives the same rows."""
+    """Rebuild the VM inventory stamped with the close of the reporting period, which makes a run repeatable."""
     return vm_enrichment(spark, source, target, PERIOD_CLOSE)
 
 

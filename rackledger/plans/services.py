@@ -26,9 +26,9 @@ def service_resilience(spark: SparkSession, source: Source) -> DataFrame:
     """Show whether each service's VMs are spread over several hosts, and whether any is on a two-site cluster."""
     records, vm_info, cluster_info = read_tables(spark, source, "service_records", "vm_info", "cluster_info")
     clusters = latest_records(cluster_info, "cluster_name", fold("cluster_name"), ["high_availability"])
-    vms = skew_join(current_vms(vm_info, "host_name", "cluster_name"), clusters, "cluster_name").select(
-        "vm_name", host_key("host_name").alias("host"), F.col("high_availability").eqNullSafe(BISITE_FLAG).alias("bisite")
-    )
+    placed = skew_join(current_vms(vm_info, "host_name", "cluster_name"), clusters, "cluster_name")
+    is_bisite = F.col("high_availability").eqNullSafe(BISITE_FLAG)
+    vms = placed.select("vm_name", host_key("host_name").alias("host"), is_bisite.alias("bisite"))
     servers = (
         records.where(F.isnotnull("service_id"))
         .groupBy(*folded("service_id"), fold("server_name").alias("vm_name"))

@@ -76,7 +76,9 @@ SELECT * FROM labels JOIN (
 
 SERVICE_EFFECTIVE_CRITICALITY = f"""
 WITH RECURSIVE {_GRAPH},
-inherited AS (SELECT dst AS service_id, min(own_level) AS level FROM reach JOIN services ON service_id = src GROUP BY dst)
+inherited AS (
+    SELECT dst AS service_id, min(own_level) AS level FROM reach JOIN services ON service_id = src GROUP BY dst
+)
 SELECT service_id, own_level, least(own_level, level) AS effective_level,
        effective_level IS NOT NULL AND (own_level IS NULL OR own_level > effective_level) AS underrated
 FROM services LEFT JOIN inherited USING (service_id)
@@ -103,7 +105,9 @@ FROM services s
 
 HOST_FAILURE_IMPACT = f"""
 WITH RECURSIVE {_GRAPH}, {VMS},
-direct AS (SELECT DISTINCT host, service_id FROM vms JOIN records ON server_name = vm_name WHERE service_id IS NOT NULL),
+direct AS (
+    SELECT DISTINCT host, service_id FROM vms JOIN records ON server_name = vm_name WHERE service_id IS NOT NULL
+),
 affected AS (FROM direct UNION SELECT host, src FROM direct JOIN reach ON dst = service_id)
 SELECT host AS host_name, count(*) AS vm_count,
        (SELECT count(*) FROM direct d WHERE d.host = v.host) AS direct_services,

@@ -123,13 +123,15 @@ def pivot_max(spark: SparkSession, source: Source) -> DataFrame:
 
 def keep_first(spark: SparkSession, source: Source) -> DataFrame:
     """Show the one lifecycle record that stands for each VM name."""
-    return relational.keep_first(read_table(spark, source, "server_lifecycle"), [fold("vm_name")], [F.desc("record_id")])
+    lifecycle = read_table(spark, source, "server_lifecycle")
+    return relational.keep_first(lifecycle, [fold("vm_name")], [F.desc("record_id")])
 
 
 def effective_company(spark: SparkSession, source: Source, hosting: SharedHosting = DEFAULT_HOSTING) -> DataFrame:
     """Show the company name under which each server is looked up."""
     servers = read_table(spark, source, "config_items").where(ownership.is_class("server"))
-    return ownership.effective_company(servers, hosting).select("sys_id", "item_name", "overridden", "effective_company")
+    resolved = ownership.effective_company(servers, hosting)
+    return resolved.select("sys_id", "item_name", "overridden", "effective_company")
 
 
 def hardware_company(spark: SparkSession, source: Source) -> DataFrame:
@@ -147,9 +149,9 @@ def server_company(spark: SparkSession, source: Source, hosting: SharedHosting =
 def match_resources(spark: SparkSession, source: Source, hosting: SharedHosting = DEFAULT_HOSTING) -> DataFrame:
     """Show each reading with every combination of a hardware owner and a server owner that its name matches."""
     readings = read_table(spark, source, "sustainability").select("reading_id", "resource_name")
-    matched = ownership.match_resources(readings, hardware_company(spark, source), server_company(spark, source, hosting))
-    return matched.select(
-        *readings.columns,
+    hardware, servers = hardware_company(spark, source), server_company(spark, source, hosting)
+    return ownership.match_resources(readings, hardware, servers).select(
+        "fact.*",
         F.col("hardware.company_name").alias("hardware_client"),
         F.col("hardware.company_cluster").alias("hardware_cluster"),
         F.col("server.company_name").alias("server_client"),

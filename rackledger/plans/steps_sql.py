@@ -12,7 +12,8 @@ EXTRACT_VENDOR = f"WITH {HOST_ROWS} SELECT record_id, manufacturer, first_word F
 EXTRACT_MODEL_SUFFIX = f"WITH {HOST_ROWS} SELECT record_id, host_model, last_two_segments FROM host_rows"
 HARDWARE_SIGNATURE = f"""
 WITH {HOST_ROWS}
-SELECT record_id, host_name, concat(first_word, '-', last_two_segments, '-', cpu_num, '-', cpu_core) AS hardware_signature
+SELECT record_id, host_name,
+       concat(first_word, '-', last_two_segments, '-', cpu_num, '-', cpu_core) AS hardware_signature
 FROM host_rows
 """
 HOST_TOTALS = reports_sql.HOST_TOTALS
@@ -104,7 +105,8 @@ LOOKUP_ENRICH = """
 SELECT v.record_id, v.cluster_name,
        billing_function AS cluster_billing_function, high_availability AS cluster_high_availability
 FROM vm_info v
-LEFT JOIN (SELECT DISTINCT ON (name) lower(rtrim(cluster_name, ' ')) AS name, * FROM cluster_info ORDER BY record_id DESC)
+LEFT JOIN (SELECT DISTINCT ON (name) lower(rtrim(cluster_name, ' ')) AS name, *
+           FROM cluster_info ORDER BY record_id DESC)
        ON name = lower(rtrim(v.cluster_name, ' '))
 """
 TRIM_NAMES = "SELECT record_id, trim(vm_name, ' ') AS vm_name FROM vm_info"

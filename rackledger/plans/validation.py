@@ -2,45 +2,59 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.identifiers import datastore_of, lacks_domain, project_id
 from rackledger.functions.numbers import parse_decimal, parse_integer
-from rackledger.operators.relational import is_text, stack
+from rackledger.operators.relational import is_text, stack, zero_fill
 from rackledger.sources.schemas import SCHEMAS
 from rackledger.sources.sinks import replace_snapshot
 from rackledger.sources.storage import scratch_folder
 from rackledger.sources.tables import Source, read_table
 
-_TEXT_PROFILE = """
-    count_if(trim({0}) = '') AS blank_count,
-    count_if(trim({0}) NOT IN ('', {0})) AS padded_count,
-    max(length({0})) AS max_length
-"""
-_NO_TEXT_PROFILE = "bigint(NULL) AS blank_count, bigint(NULL) AS padded_count, int(NULL) AS max_length"
-
 
 class UnparsableInput(ValueError):
     """A delivery checked in strict mode holds a value that the reports cannot parse."""
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: rows, nulls and, for text, blank values, padded values and the greatest length."""
-    profiles = []
-    for name in rows.columns:
-        column = f"`{name}`"
-        text = _TEXT_PROFILE.format(column) if is_text(rows, name) else _NO_TEXT_PROFILE
-        profiles.append(
-            f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count, {text})"
-        )
-    return rows.selectExpr(f"array({', '.join(profiles)}) AS profiles").select(F.inline("profiles"))
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls and, for text, blank values, padded values and the greatest length.
+
+    Each row is spread into its cells, which are summed up before the shuffle. One aggregate per column and figure
+    would make a wide table's plan too large to compile, and several times slower.
+    """
+    text, trimmed = F.col("text"), F.trim("text")
+    cells = stack(*[_cells(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items()])
+    figures = cells.groupBy("table_name", "position").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(text.isNull()).alias("null_count"),
+        F.count_if(trimmed == "").alias("blank_count"),
+        F.count_if((trimmed != "") & (trimmed != text)).alias("padded_count"),
+        F.max(F.length(text)).alias("max_length"),
+    )
+    declared = [
+        {"table_name": table, "position": position, "column_name": name, "is_text": is_text(rows, name)}
+        for table, rows in tables.items()
+        for position, name in enumerate(rows.columns)
+    ]
+    columns = figures.sparkSession.createDataFrame(pa.Table.from_pylist(declared))
+    counts = ("row_count", "null_count", "blank_count", "padded_count")
+    profiles = zero_fill(columns.join(figures, ["table_name", "position"], "left"), counts)
+    of_text = [F.when(F.col("is_text"), F.col(name)).alias(name) for name in (*counts[2:], "max_length")]
+    return profiles.select("table_name", "column_name", *counts[:2], *of_text)
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Every cell's `position` and `text`. Of other types only presence matters, so they become empty text."""
+    cells = [f"`{name}`" if is_text(rows, name) else f"nvl2(`{name}`, '', NULL)" for name in rows.columns]
+    return rows.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, text)")
 
 
 def source_scan_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check every source table against its declared schema and profile each of its columns."""
-    profiles = {table: profile_columns(read_table(spark, source, table)) for table in SCHEMAS}
-    return stack(*[profile.select(F.lit(table).alias("table_name"), "*") for table, profile in profiles.items()])
+    return profile_tables({table: read_table(spark, source, table) for table in SCHEMAS})
 
 
 def parse_failures() -> dict[str, dict[str, Column]]:

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rackledger.operators.relational import without_match
 from rackledger.sources.storage import StoragePath, empty_table
 
+Completion = Callable[[DataFrame], DataFrame]
+
+# The name that Spark gives the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -24,34 +28,32 @@ class Ledger:
         self._schema = StructType.fromDDL(schema)
         self._key, self._day = key, day
 
-    def read(self, days: Sequence[str | None] | None = None) -> DataFrame:
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The records of the given ISO dates, or of all dates."""
         partitions = {name for name in self._folder.names() if name.startswith(f"{self._day}=")}
         if days is not None:
-            partitions &= {f"{self._day}={day or _NULL_PARTITION}" for day in days}
+            partitions &= {f"{self._day}={day}" for day in days}
         if not partitions:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*[(self._folder / name).path for name in sorted(partitions)]).select(*self._schema.names)
 
-    def days_of(self, delivery: DataFrame) -> list[str | None]:
-        """The ISO dates that a delivery touches."""
-        return [day for (day,) in delivery.select(self._day).distinct().select(F.col(self._day).cast("string")).collect()]
-
-    def append_new(
-        self, delivery: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> list[str | None]:
+    def append_new(self, delivery: DataFrame, complete: Completion = lambda rows: rows) -> list[str]:
         """Append the records that the table lacks, and return all dates that the delivery touches.
 
         `complete` adds the table's remaining columns, and sees only the new records.
         """
-        days = self.days_of(delivery)
+        days = self._days_of(delivery)
         self._append(delivery, days, complete)
         return days
 
-    def _append(self, delivery: DataFrame, days: Sequence[str | None], complete: Callable[[DataFrame], DataFrame]) -> None:
+    def _days_of(self, delivery: DataFrame) -> list[str]:
+        days = delivery.select(self._day).distinct().select(F.col(self._day).cast("string"))
+        return [day or _NULL_PARTITION for (day,) in days.collect()]
+
+    def _append(self, delivery: DataFrame, days: Sequence[str], complete: Completion) -> None:
         if days:
-            unseen = delivery.dropDuplicates([self._key]).join(self.read(days), self._key, "left_anti")
+            unseen = without_match(delivery.dropDuplicates([self._key]), self.read(days), self._key)
             new = complete(unseen).select(*self._schema.names).hint("rebalance", self._day)
             new.write.mode("append").partitionBy(self._day).parquet(self._folder.path)
 
@@ -70,8 +72,8 @@ class Journal(Ledger):
         """Append the delivery's new records, and return all that the table at `version` has yet to take in."""
         # The dates are noted first, so that the records of a stopped merge are found without opening every date.
         notes = self._folder / "_open_dates" / str(version)
-        days = self.days_of(delivery)
-        (notes / uuid.uuid4().hex).write_text("\n".join(day or _NULL_PARTITION for day in days))
+        days = self._days_of(delivery)
+        (notes / uuid.uuid4().hex).write_text("\n".join(days))
         self._append(delivery, days, lambda new: new.withColumn("after_version", F.lit(version).cast("bigint")))
         open_days = [day for name in notes.names() for day in (notes / name).read_text().split()]
         return self.read(open_days).where(F.col("after_version") == version).drop("after_version")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from rackledger.sources.storage import StoragePath, empty_table
 from rackledger.sources.tables import catalog_name
 
-_SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "snapshot", "current"
+_SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "report_snapshot", "current"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 def replace_snapshot(rows: DataFrame, target: str) -> DataFrame:
     """Replace a table in full, keeping no history, and return what was written.
 
-    In a folder the rows are the single partition `snapshot=current`. Spark stages a partition and swaps it in
+    In a folder the rows are the one partition `report_snapshot=current`. Spark stages a partition and swaps it in
     only when every task has finished, so a job that fails leaves the earlier snapshot readable, and whatever
     else the folder holds is left alone.
     """
@@ -27,13 +27,20 @@ def replace_snapshot(rows: DataFrame, target: str) -> DataFrame:
     if name := catalog_name(target):
         rows.write.mode("overwrite").saveAsTable(name)
         return spark.table(name)
+    if StoragePath(spark, _snapshot_folder(target)).exists():
+        _swap_snapshot(rows, target)
+    else:
+        rows.write.parquet(_snapshot_folder(target))
+    return spark.read.schema(rows.schema).parquet(_snapshot_folder(target))
+
+
+def _swap_snapshot(rows: DataFrame, target: str) -> None:
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     _overwrite_partitions(counted.select("*", F.lit(_SNAPSHOT_VALUE).alias(_SNAPSHOT_COLUMN)), target, _SNAPSHOT_COLUMN)
     if not written.get["rows"]:
         # An empty result writes no partition, which would leave the earlier rows in place.
         rows.limit(0).write.mode("overwrite").parquet(_snapshot_folder(target))
-    return spark.read.schema(rows.schema).parquet(_snapshot_folder(target))
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:

@@ -53,6 +53,11 @@ class StoragePath:
         system, path = self._resolve()
         system.delete(path, True)
 
+    def delete_on_exit(self) -> None:
+        """Like `delete`, but when the application ends."""
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -86,9 +91,11 @@ def store_table(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet: readers prune its columns, and the optimizer learns its true size."""
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder)
+    StoragePath(rows.sparkSession, folder).delete_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Stands in for a table that is not written yet. The optimizer sees that it is empty and drops joins with it."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -101,9 +101,9 @@ class BusyPeriods(StreamJob):
 
     def changes(self, source: Source, pace: Pace) -> DataFrame:
         readings = self.arrivals(source, "sustainability", pace).dropna(subset=["resource_name", "measured_at"])
-        return readings.where(F.col("cpu_pct").between(self._busy_from_pct, 100)).select(
-            "reading_id", *folded("resource_name"), "measured_at", "cpu_pct", day_of("received_at").alias("received_date")
-        )
+        busy = readings.where(F.col("cpu_pct").between(self._busy_from_pct, 100))
+        received_date = day_of("received_at").alias("received_date")
+        return busy.select("reading_id", *folded("resource_name"), "measured_at", "cpu_pct", received_date)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         new = self._journal.admit(batch, self._periods.version()).select(
@@ -137,5 +137,6 @@ def merge_periods(pieces: DataFrame, max_gap_s: int) -> DataFrame:
     stretches = pieces.groupBy("resource_name", time_bucket("first_at", max_gap_s)).agg(*merged)
     by_start = Window.partitionBy("resource_name").orderBy("first_at")
     reach = F.max("last_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + seconds(max_gap_s)
-    numbered = stretches.withColumn("breaks", F.col("first_at") > reach).withColumn("period", F.count_if("breaks").over(by_start))
+    marked = stretches.withColumn("breaks", F.col("first_at") > reach)
+    numbered = marked.withColumn("period", F.count_if("breaks").over(by_start))
     return numbered.groupBy("resource_name", "period").agg(*merged).drop("period")

@@ -1,8 +1,9 @@
 """Loading delimited inventory exports into the typed VM table."""
 
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.times import day_of
@@ -53,15 +54,15 @@ class ExportFileLoad(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in _EXPORT if field.dataType != TEXT}
-        misfits = [F.when(value.isNull() & (F.isnotnull(name) | (name in _REQUIRED)), name) for name, value in typed.items()]
-        problems = F.array_compact(F.array(F.when(F.isnotnull("malformed_line"), "number of fields"), *misfits))
         accepted = F.size("problems") == 0
-        lines = batch.withColumns({"problems": problems, "load": F.lit(batch_id)}).persist()
+        lines = batch.withColumns({"problems": _problems(typed), "load": F.lit(batch_id)}).persist()
         try:
-            self._records.append_new(lines.where(accepted).withColumns(typed).withColumn("export_date", day_of("exported_at")))
+            records = lines.where(accepted).withColumns(typed)
+            self._records.append_new(records.withColumn("export_date", day_of("exported_at")))
             replace_partitions(lines.where(~accepted), f"{self.target}/quarantine", "load")
-            receipts = lines.groupBy("source_file", typed["record_id"].alias("record_id"), accepted.alias("accepted"), "load")
-            replace_partitions(receipts.agg(F.count("*").alias("lines")), f"{self.target}/receipts", "load")
+            judged = lines.withColumns({"record_id": typed["record_id"], "accepted": accepted})
+            receipts = judged.groupBy("source_file", "record_id", "accepted", "load").agg(F.count("*").alias("lines"))
+            replace_partitions(receipts, f"{self.target}/receipts", "load")
         finally:
             lines.unpersist()
 
@@ -78,3 +79,11 @@ class ExportFileLoad(StreamJob):
         receipts = read_partitions(self.spark, f"{self.target}/receipts", _RECEIPTS).groupBy("record_id")
         records = receipts.agg(F.bool_or("accepted").alias("accepted"), F.sum("lines").alias("copies"))
         return records.join(self.read(), "record_id", "left")
+
+
+def _problems(typed: Mapping[str, Column]) -> Column:
+    """What is wrong with a line: its number of fields, and the columns whose text does not fit their type."""
+    problems = [F.when(F.isnotnull("malformed_line"), "number of fields")]
+    for name, value in typed.items():
+        problems.append(F.when(value.isNull() if name in _REQUIRED else value.isNull() & F.isnotnull(name), name))
+    return F.array_compact(F.array(*problems))

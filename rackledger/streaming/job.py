@@ -24,6 +24,9 @@ class Pace:
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
+CATCH_UP = Pace()
+
+
 class StreamJob(ABC):
     """Applies each micro-batch of `changes` to a table under `target`.
 
@@ -47,7 +50,7 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored table."""
 
-    def start(self, source: Source, pace: Pace = Pace()) -> StreamingQuery:
+    def start(self, source: Source, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow `source`, whose streamed tables must be folders, from where the last run ended."""
         writer = self.changes(source, pace).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)

@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 
 from tests.support import at
 
-ODD_TEXT = [None, None, "", " ", "é", "\U0001f5a5", "～", "x\t", "x ", "x\n", 'a,"b"\\']
+NON_ASCII = ["é", "\N{DESKTOP COMPUTER}", "\N{FULLWIDTH TILDE}"]
+ODD_TEXT = [None, None, "", " ", *NON_ASCII, "x\t", "x\N{NO-BREAK SPACE}", "x\n", 'a,"b"\\']
 VM_NAMES = [f"prd-{role}-{number}" for role in ("web", "db") for number in range(20)] + ["new-machine"] * 10
 HOSTS = [f"hv{number}" for number in range(12)]
 CLUSTERS = [f"CL-{number}" for number in range(9)]
@@ -93,7 +94,7 @@ class MessyEstate(random.Random):
             "object_id": self.text(*[f"obj-{number}" for number in range(45)], *["obj-hot"] * 15),
             "visdk_server": self.text("mgr.example", "mgr"),
             "tag_environment": self.text("Production", "Test"),
-            "tag_monitoring": self.text("a\r\nb", "a\rb", "a\nb", "#note", '"', '""', "\\", "\\N", "﻿x", "a\0b"),
+            "tag_monitoring": self.text("a\r\nb", "a\rb", "a\nb", "#note", '"', '""', "\\", "\\N", "\N{BOM}x", "a\0b"),
             "tag_customer": self.text(*COMPANY_NAMES),
             "vm_unshared_mb": self.size(),
             "vm_memory_mb": self.size(),
@@ -198,7 +199,8 @@ class MessyEstate(random.Random):
         return {"sys_id": sys_id, "company_name": self.text(*COMPANY_NAMES), "company_cluster": cluster}
 
     def reading(self):
-        name = self.text(*VM_NAMES[:10], *HOSTS[:5], *["pool"] * 6, "new-machine", "hv1.lan", "hv2.", "pr-web-1", "hé1")
+        misspelt = ["hv1.lan", "hv2.", "pr-web-1", "hé1"]
+        name = self.text(*VM_NAMES[:10], *HOSTS[:5], *["pool"] * 6, "new-machine", *misspelt)
         measured, is_quiet = self.time(), name and "WEB" in name.upper()
         return {
             "resource_name": name,

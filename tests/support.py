@@ -98,7 +98,8 @@ def stopped_after(owner, name):
         method(*arguments)
         raise RuntimeError("stopped")
 
-    with patch.object(owner, name, finish_and_stop), pytest.raises(StreamingQueryException, match="RuntimeError: stopped"):
+    stream_fails = pytest.raises(StreamingQueryException, match="RuntimeError: stopped")
+    with patch.object(owner, name, finish_and_stop), stream_fails:
         yield
 
 
@@ -113,7 +114,8 @@ def run_sql(sql, folder):
 def assert_matches_sql(result, sql, folder):
     """The result has the columns, types and rows of the SQL; doubles may differ by rounding."""
     cursor = run_sql(sql, folder)
-    assert result.dtypes == [(name, _SQL_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    types = [(name, _SQL_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in cursor.description]
+    assert result.dtypes == types
     expected = sorted(cursor.fetchall(), key=_sort_key)
     actual = sorted(zip(*[column.to_pylist() for column in result.toArrow().columns]), key=_sort_key)
     for found, wanted in zip(actual, expected):

@@ -32,7 +32,8 @@ def test_refresh_takes_the_reports_parameters(spark, source):
 
 
 def test_run_stores_its_result(spark, source):
-    cli.main(["run", "vm_resource_usage", "--source", source, "--by", "data_center", "vm_name", "--output", f"{source}/out"])
+    options = ["--by", "data_center", "vm_name"]
+    cli.main(["run", "vm_resource_usage", "--source", source, "--output", f"{source}/out", *options])
     assert read_snapshot(spark, f"{source}/out").first()[:4] == ("dc", "v", 1, 3)
 
 

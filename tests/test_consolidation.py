@@ -40,9 +40,11 @@ def test_moves_empty_hosts_and_keep_headroom_and_spread(spark, sample_folder, ho
 
 
 def three_hosts(spark, services=(), loads=(), small_vm_mb=10):
-    hosts = [{"host_name": f"h{n}.dc", "host_cluster": "c", "cpu_num": 1, "cpu_core": 8, "host_memory_mb": 100} for n in range(3)]
+    host = {"host_cluster": "c", "cpu_num": 1, "cpu_core": 8, "host_memory_mb": 100}
+    vm = {"cluster_name": "c", "power_state": "poweredOn", "cpus": 2}
+    hosts = [host | {"host_name": f"h{n}.dc"} for n in range(3)]
     vms = [
-        {"vm_name": f"v{n}", "host_name": f"h{n}", "cluster_name": "c", "power_state": "poweredOn", "cpus": 2, "vm_memory_mb": mb}
+        vm | {"vm_name": f"v{n}", "host_name": f"h{n}", "vm_memory_mb": mb}
         for n, mb in enumerate([small_vm_mb, 30, 40])
     ]
     return estate(

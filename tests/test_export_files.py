@@ -41,7 +41,8 @@ def test_bad_lines_are_quarantined_and_no_record_is_loaded_twice(load):
     outcomes = [(1, True, 3, 2), (2, False, 1, None), (3, False, 1, None), (4, False, 1, None), (5, True, 1, None)]
     assert_rows(job.outcomes().select("record_id", "accepted", "copies", "cpus"), outcomes)
     rejected = job.quarantined().selectExpr("record_id", "right(source_file, 5)", "array_join(problems, '; ')")
-    assert_rows(rejected, [("2", "a.csv", "cpus; boot_time"), ("3", "a.csv", "number of fields"), ("4", "b.csv", "exported_at")])
+    problems = [("2", "a.csv", "cpus; boot_time"), ("3", "a.csv", "number of fields"), ("4", "b.csv", "exported_at")]
+    assert_rows(rejected, problems)
 
 
 def test_a_file_with_another_header_fails_the_load(load):

@@ -73,6 +73,7 @@ def test_every_messy_record_is_linked_exactly_once(spark, messy_folder):
     SELECT 'vm_info' AS source_table, record_id::VARCHAR AS record_key FROM vm_info
     UNION SELECT 'vm_details', record_id::VARCHAR FROM vm_details
     UNION SELECT 'server_lifecycle', record_id::VARCHAR FROM server_lifecycle
-    UNION SELECT 'config_items', sys_id FROM config_items WHERE lower(rtrim(item_class, ' ')) IN ('hardware', 'server')"""
+    UNION SELECT 'config_items', sys_id FROM config_items WHERE lower(rtrim(item_class, ' ')) IN ('hardware', 'server')
+    """
     links = machine_identity_resolution(spark, messy_folder).where("source_table <> 'sustainability'")
     assert_matches_sql(links.select("source_table", "record_key"), sql, messy_folder)

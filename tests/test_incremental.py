@@ -47,14 +47,16 @@ def test_daily_energy_corrects_a_past_day_and_leaves_the_others_untouched(spark,
 
     assert_rows(table.read(), [("m", at().date(), 2, 11, at(days=9)), ("m", at(days=1).date(), 1, 20, at(days=2))])
     assert set(second_day.iterdir()) == files
-    assert_rows(table.quarantined().select("reading_id", "reason"), [(3, "no_time"), (4, "negative_energy"), (6, "no_energy")])
+    reasons = [(3, "no_time"), (4, "negative_energy"), (6, "no_energy")]
+    assert_rows(table.quarantined().select("reading_id", "reason"), reasons)
 
 
 def test_a_rerun_of_the_monthly_statement_replaces_its_months(spark, tmp_path):
     def run(*readings):
         rows = [{"measured_at": at(days=day), "energy_wh": energy} for day, energy in readings]
-        return client_energy_monthly(spark, estate(spark, sustainability=rows, config_items=[], companies=[]), str(tmp_path))
+        source = estate(spark, sustainability=rows, config_items=[], companies=[])
+        return client_energy_monthly(spark, source, str(tmp_path))
 
     run((-90, 1), (0, 5), (35, 7))
-    statement = run((0, 5), (35, 7), (36, 1))
-    assert_rows(statement.selectExpr("month(month_start)", "energy_wh", "change_wh"), [(10, 1, None), (1, 5, None), (2, 8, 3)])
+    statement = run((0, 5), (35, 7), (36, 1)).selectExpr("month(month_start)", "energy_wh", "change_wh")
+    assert_rows(statement, [(10, 1, None), (1, 5, None), (2, 8, 3)])

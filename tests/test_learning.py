@@ -31,7 +31,8 @@ def name_of(folder, record_id):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "accuracy"), [(vms.os_family_imputation, "os", 0.85), (vms.customer_tag_suggestion, "tag_customer", 0.7)]
+    ("job", "label", "accuracy"),
+    [(vms.os_family_imputation, "os", 0.85), (vms.customer_tag_suggestion, "tag_customer", 0.7)],
 )
 def test_classifiers_are_right_on_held_out_vms_whose_labels_they_never_see(spark, sample_folder, job, label, accuracy):
     result = by_vm(job(spark, sample_folder))
@@ -93,7 +94,8 @@ def test_scores_of_messy_vms_stay_in_range_beside_their_exact_labels(spark, mess
     watts = f"""
     WITH {VMS}, {READINGS}
     SELECT record_id, 3600 * sum(energy_wh) / sum(interval_s) AS measured_watts
-    FROM vms LEFT JOIN (FROM readings WHERE interval_s > 0 AND energy_wh >= 0) ON resource_name = vm_name GROUP BY ALL"""
+    FROM vms LEFT JOIN (FROM readings WHERE interval_s > 0 AND energy_wh >= 0) ON resource_name = vm_name
+    GROUP BY ALL"""
     retired = f"""
     WITH {VMS}, {REGISTER}
     SELECT vms.record_id, hardware_status = 'retired' AS retired FROM vms LEFT JOIN register USING (vm_name)"""
@@ -129,14 +131,16 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, sample_folder
     assert sum(abs(day.forecast_wh - day.actual_wh) - abs(day.baseline_wh - day.actual_wh) for day in result) < 0
 
     future = F.col("measured_at") >= moment(LAST_WEEK_START)
-    changed = forecast.client_energy_forecast(spark, altered(spark, sample_folder, "sustainability", "energy_wh", future, 1))
-    assert_rows(changed.select("client", "forecast_date", "forecast_wh"), [(*day[:2], day.forecast_wh) for day in result])
+    other_future = altered(spark, sample_folder, "sustainability", "energy_wh", future, 1)
+    changed = forecast.client_energy_forecast(spark, other_future).select("client", "forecast_date", "forecast_wh")
+    assert_rows(changed, [(*day[:2], day.forecast_wh) for day in result])
 
 
 def test_forecast_shows_the_exact_actuals_and_baselines(spark, messy_folder):
     sql = f"""
     WITH {OWNERS}, {USABLE_READINGS},
-    charged AS (SELECT client AS payer, measured_at::DATE AS day, energy_wh FROM usable LEFT JOIN owners USING (resource_name))
+    charged AS (SELECT client AS payer, measured_at::DATE AS day, energy_wh
+                FROM usable LEFT JOIN owners USING (resource_name))
     SELECT client, forecast_date, coalesce(sum(energy_wh) FILTER (day = forecast_date), 0)::BIGINT AS actual_wh,
            coalesce(sum(energy_wh) FILTER (day = forecast_date - 7), 0)::BIGINT AS baseline_wh
     FROM (SELECT DISTINCT payer AS client, DATE '2024-01-25' + unnest(range(7))::INT AS forecast_date
@@ -147,6 +151,7 @@ def test_forecast_shows_the_exact_actuals_and_baselines(spark, messy_folder):
 
 
 def test_a_client_long_silent_is_forecast_at_zero(spark):
-    source = estate(spark, sustainability=[{"measured_at": at(days=-400), "energy_wh": 9}], config_items=[], companies=[])
+    readings = [{"measured_at": at(days=-400), "energy_wh": 9}]
+    source = estate(spark, sustainability=readings, config_items=[], companies=[])
     expected = [(None, LAST_WEEK_START + timedelta(days=day), 0, 0, 0.0) for day in range(7)]
     assert_rows(forecast.client_energy_forecast(spark, source), expected)

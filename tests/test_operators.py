@@ -38,7 +38,8 @@ def test_distinct_rows_choose_each_columns_smallest_spelling(spark):
 
 
 def test_partition_totals_tell_apart_keys_that_differ_in_where_the_null_is(spark):
-    rows = frame(spark, "a string, b string, n int", [("x", None, 1), ("x", None, 2), (None, "x", 4), (None, None, None)])
+    values = [("x", None, 1), ("x", None, 2), (None, "x", 4), (None, None, None)]
+    rows = frame(spark, "a string, b string, n int", values)
     totals = relational.partition_totals(rows, ["a", "b"], {"total": "n"})
     assert_rows(totals.select("n", "total"), [(1, 3), (2, 3), (4, 4), (None, None)])
 
@@ -55,7 +56,8 @@ def test_gigabytes_follow_the_type_of_the_input(spark):
 def test_strict_cleaning_names_the_value_and_accepts_nulls(spark):
     good = frame(spark, "host string, n string", [("a.b", " 4"), (None, None)])
     bad = frame(spark, "host string, n string", [("bare", "4.5")])
-    cleaned = cleaning.coerce_measures(cleaning.shorten_host_names(good, ["host"], strict=True), {"n": "int"}, strict=True)
+    shortened = cleaning.shorten_host_names(good, ["host"], strict=True)
+    cleaned = cleaning.coerce_measures(shortened, {"n": "int"}, strict=True)
     assert_rows(cleaned, [("A", 4), (None, None)])
     with pytest.raises(SparkRuntimeException, match="cannot parse host: 'bare'"):
         cleaning.shorten_host_names(bad, ["host"], strict=True).collect()
@@ -78,7 +80,7 @@ def test_slots_follow_the_order_with_nulls_first(spark, either_grouping):
 def test_a_large_group_of_copies_gets_every_slot_once(spark, hot_groups_split):
     copies = spark.range(25_001).select(F.lit("host").alias("k"), F.lit("same").alias("v"))
     slots = reshape.number_slots(copies, ["k"], ["v"])
-    assert slots.agg(F.count("*"), F.count_distinct("slot"), F.min("slot"), F.max("slot")).first() == (25_001, 25_001, 1, 25_001)
+    assert sorted(row.slot for row in slots.collect()) == list(range(1, 25_002))
 
 
 def test_pivot_and_unpivot_hold_the_same_cells(spark):

@@ -24,14 +24,16 @@ def test_scans_equal_their_definition(spark, either_grouping):
         group = {other: v for k, other, v in rows if k == key and v is not None}
         before = [v for other, v in group.items() if other < position]
         after = [v for other, v in group.items() if other > position]
-        expected.append((key, position, value, sum(before), sum(group.values()), max(before, default=None), min(after, default=None)))
+        scanned = (sum(before), sum(group.values()), max(before, default=None), min(after, default=None))
+        expected.append((key, position, value, *scanned))
     assert_rows(ordered.scan_groups(frame(spark, "k string, n int, v int", rows), ["k"], ["n"], scans), expected)
 
 
 @pytest.mark.parametrize("percent", [50, 95])
 def test_percentiles_are_exact(spark, either_grouping, percent):
     draw = random.Random(percent)
-    histogram = [(draw.choice(KEYS), draw.randrange(40), draw.randrange(1, 6)) for _ in range(120)] + [("two", 1, 1), ("two", 2, 1)]
+    histogram = [(draw.choice(KEYS), draw.randrange(40), draw.randrange(1, 6)) for _ in range(120)]
+    histogram += [("two", 1, 1), ("two", 2, 1)]
     expected = []
     for key in {key for key, _, _ in histogram}:
         values = sorted(value for k, value, weight in histogram if k == key for _ in range(weight))
@@ -43,11 +45,12 @@ def test_percentiles_are_exact(spark, either_grouping, percent):
 def test_as_of_join_takes_the_latest_entry_not_after_the_event(spark, either_grouping):
     draw = random.Random(2)
     events = [(draw.choice(KEYS), draw.choice([None, *range(30)]), number) for number in range(120)]
-    history = [(draw.choice(KEYS), draw.randrange(5, 25), number, draw.choice([None, "x", "y"])) for number in range(50)]
+    history = [(draw.choice(KEYS), draw.randrange(5, 25), n, draw.choice([None, "x", "y"])) for n in range(50)]
     expected = []
     for key, time, number in events:
         earlier = [entry[1:] for entry in history if None not in (key, time) and entry[0] == key and entry[1] <= time]
         expected.append((key, time, number, max(earlier, default=None)))
     schema = "k string, t int, n int"
-    joined = ordered.as_of_join(frame(spark, schema, events), frame(spark, f"{schema}, place string", history), ["k"], "t", "n")
+    entries = frame(spark, f"{schema}, place string", history)
+    joined = ordered.as_of_join(frame(spark, schema, events), entries, ["k"], "t", "n")
     assert_rows(joined, expected)

@@ -83,7 +83,9 @@ def owned_readings(spark):
         ("r3", "server", "c1", "prod", "Gamma", "Beta"),
         ("r4", "server", "c1", "prod", "Gamma", "Nobody"),
     )
-    companies = named("sys_id company_name company_cluster", ("c1", "Alpha", "z1"), ("c2", "Beta", None), ("c3", "Gamma", "z3"))
+    companies = named(
+        "sys_id company_name company_cluster", ("c1", "Alpha", "z1"), ("c2", "Beta", None), ("c3", "Gamma", "z3")
+    )
     readings = [{"resource_name": f"r{number}"} for number in range(1, 7)]
     return estate(spark, sustainability=readings, config_items=items, companies=companies)
 

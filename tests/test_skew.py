@@ -46,7 +46,8 @@ def test_a_hot_join_key_is_split_even_against_a_freshly_reduced_lookup(spark, ad
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_skew_join_equals_a_plain_join(spark, hot_groups_split, adaptive, nulls_match):
-    rows = frame(spark, "k string, v int", [(key, value) for key in ("hot", None) for value in range(9)] + [("b", 1)] * 2)
+    crowded = [(key, value) for key in ("hot", None) for value in range(9)]
+    rows = frame(spark, "k string, v int", crowded + [("b", 1)] * 2)
     lookup = frame(spark, "k string, w int", [("hot", 1), ("hot", 2), (None, 3), ("c", 4)])
     equal = rows.k.eqNullSafe(lookup.k) if nulls_match else rows.k == lookup.k
     with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):

@@ -67,7 +67,8 @@ def test_daily_totals_take_in_a_reading_a_year_late(landing):
 
 
 def test_a_late_reading_joins_two_busy_periods(landing):
-    landing.deliver("sustainability", reading(1, 0), reading(2, 50, cpu_pct=99.0), reading(3, 75.001), reading(4, 25, cpu_pct=255.0))
+    landing.deliver("sustainability", reading(1, 0), reading(2, 50, cpu_pct=99.0))
+    landing.deliver("sustainability", reading(3, 75.001), reading(4, 25, cpu_pct=255.0))
     assert landing.run(BusyPeriods).count() == 3
     landing.deliver("sustainability", reading(5, 25), reading(1, 0))
     landing.run_and_stop(BusyPeriods)
@@ -94,7 +95,8 @@ def test_details_count_before_and_after_their_vm(landing):
     assert_rows(landing.run(EnrichedVms).select("vm_name", "disk_capacity_gb"), [("late", None), (None, None)])
     landing.deliver("vm_details", disk(4, "LATE", 3072), disk(5, "early", 1024))
     landing.deliver("vm_info", {"record_id": 3, "vm_name": "Early "})
-    assert_rows(landing.run(EnrichedVms).select("vm_name", "disk_capacity_gb"), [("early", 2), ("late", 3), (None, None)])
+    enriched = landing.run(EnrichedVms).select("vm_name", "disk_capacity_gb")
+    assert_rows(enriched, [("early", 2), ("late", 3), (None, None)])
 
 
 def test_a_late_export_moves_a_transition(landing, either_grouping):

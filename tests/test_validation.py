@@ -13,7 +13,8 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, messy_folder,
     clean = {table: read_snapshot(spark, f"{tmp_path}/clean/{table}") for table in validation.parse_failures()}
     for table, rows in clean.items():
         quarantined = read_snapshot(spark, f"{tmp_path}/quarantine/{table}").where("size(offences) > 0")
-        assert_rows(rows.union(quarantined.drop("offences")), map(tuple, read_table(spark, messy_folder, table).collect()))
+        delivered = read_table(spark, messy_folder, table).collect()
+        assert_rows(rows.union(quarantined.drop("offences")), map(tuple, delivered))
     assert validation.strict_input_quarantine(spark, clean, strict=True).isEmpty()
 
 
