@@ -1,11 +1,11 @@
 """The storage adapters of each host, in numbered slots."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import fold
 from rackledger.operators.relational import filter_any_present
-from rackledger.operators.reshape import discover_slots, number_slots, pivot_max, unpivot_slots
+from rackledger.operators.reshape import discover_slots, number_slots, spread_slots, unpivot_slots
 
 # The label of each cell of a slot, and the column that fills it.
 ADAPTER_CELLS = {"vhba_device": "device", "vhba_worldwide_name": "worldwide_name", "vhba_status": "adapter_status"}
@@ -33,15 +33,18 @@ def pivot_adapters(host_adapters: DataFrame, slots: int | None = None, *, fold_c
     """One row per host: `host_name` in its smallest spelling, then three columns per slot.
 
     The table is as wide as the best-equipped host needs. Pass `slots` to fix the width; a host that does not fit
-    then fails the call instead of losing adapters.
+    then fails the call instead of losing adapters. A host's adapters are gathered in one aggregation, and are never
+    more than its row of the result holds.
     """
-    needed = discover_slots(described_adapters(host_adapters, fold_case=fold_case), ["host_key"]).first().slots
+    adapters = described_adapters(host_adapters, fold_case=fold_case)
+    needed = discover_slots(adapters, ["host_key"]).first().slots
     if slots is not None and slots < needed:
         raise ValueError(f"a host has {needed} adapters, more than the {slots} slots asked for")
-    smallest_spelling = F.min("host_name").over(Window.partitionBy("host_key"))
-    numbered = number_adapters(host_adapters, fold_case=fold_case).withColumn("host_name", smallest_spelling)
-    wide = pivot_max(numbered, ["host_key", "host_name"], "slot", ADAPTER_CELLS, range(1, (slots or needed) + 1))
-    return wide.drop("host_key")
+    adapter = F.struct(fold("device", fold_case), *ADAPTER_CELLS.values())
+    hosts = adapters.groupBy("host_key").agg(
+        F.min("host_name").alias("host_name"), F.sort_array(F.collect_list(adapter)).alias("adapters")
+    )
+    return spread_slots(hosts.drop("host_key"), "adapters", ADAPTER_CELLS, range(1, (slots or needed) + 1))
 
 
 def pack_slots(wide: DataFrame) -> DataFrame:
@@ -50,5 +53,5 @@ def pack_slots(wide: DataFrame) -> DataFrame:
     return wide.select(
         "host_name",
         F.lit(len(cells) // len(ADAPTER_CELLS)).alias("slots"),
-        F.array(*cells).cast("array<string>").alias("cells"),
+        F.expr(f"array({', '.join(cells)})").cast("array<string>").alias("cells"),
     )

@@ -57,16 +57,16 @@ def _company_columns() -> list[Column | str]:
 def match_resources(facts: DataFrame, hardware: DataFrame, servers: DataFrame, *, fold_case: bool = True) -> DataFrame:
     """Match facts by `resource_name` to the results of `hardware_company` and `server_company`.
 
-    Returns three structs: the whole `fact`, and its `hardware` and `server` owner, each with `company_name` and
-    `company_cluster`. A fact appears once per combination of its matches. The two lists are combined first, and only
-    for names that have facts, so the large table is joined once and no combination is built in vain.
+    Adds the structs `hardware` and `server`, each with `company_name` and `company_cluster`. A fact appears once per
+    combination of its matches. The two lists are combined first, and only for names that have facts, so the large
+    table is joined once and no combination is built in vain.
     """
     resource = fold("resource_name", fold_case).alias("_resource")
     metered = facts.select(resource).distinct()
     for side, items in (("hardware", hardware), ("server", servers)):
         owner = F.struct("company_name", "company_cluster").alias(side)
         metered = lookup_join(metered, items, ("_resource", "item_name"), [owner], fold_case=fold_case)
-    return skew_join(facts.select(F.struct("*").alias("fact"), resource), metered, "_resource").drop("_resource")
+    return skew_join(facts.select("*", resource), metered, "_resource").drop("_resource")
 
 
 def map_clients(
@@ -77,13 +77,16 @@ def map_clients(
     The two are chosen independently and may come from different companies. Duplicate item or company names
     multiply a fact; sum over `resource_owners` instead, which never does.
     """
-    require_unused(facts, ["client", "client_cluster"])
+    added = ("client", "client_cluster")
+    require_unused(facts, added)
+    # The facts' other columns travel under numbers, so that no name of theirs can clash with a working column.
+    numbered = [name if name.lower() == "resource_name" else f"fact{place}" for place, name in enumerate(facts.columns)]
     hardware = hardware_company(config_items, companies, fold_case=fold_case)
     servers = server_company(config_items, companies, hosting, fold_case=fold_case)
-    matched = match_resources(facts, hardware, servers, fold_case=fold_case)
+    matched = match_resources(facts.toDF(*numbered), hardware, servers, fold_case=fold_case)
     matched = prefer_source(matched, "client", "server.company_name", "hardware.company_name")
     matched = prefer_source(matched, "client_cluster", "server.company_cluster", "hardware.company_cluster")
-    return matched.select("fact.*", "client", "client_cluster")
+    return matched.drop("hardware", "server").toDF(*facts.columns, *added)
 
 
 def resource_owners(config_items: DataFrame, companies: DataFrame, hosting: SharedHosting) -> DataFrame:

@@ -50,14 +50,23 @@ def unpivot_slots(numbered: DataFrame, ids: Sequence[str], cells: Mapping[str, s
 def pivot_max(
     rows: DataFrame, keys: Sequence[str], pivot: str, cells: Mapping[str, str], values: Sequence[int]
 ) -> DataFrame:
-    """One row per group with a column `<label>_<value>` for every value of `pivot` and every cell.
+    """One row per group with a column `<label>_<value>` for every given value of `pivot` and every cell.
 
-    A cell holds the greatest of its values, and null when the group has none. The values are given, so Spark runs
-    no job to find them.
+    A cell holds the greatest of its values, and null when the group has none. Spark's own pivot would test every row
+    against every column of text; here a row is looked at once.
     """
+    wanted = F.when(F.col(pivot).isin(list(values)), F.col(pivot)).alias(pivot)
+    greatest = F.struct(*[F.max(name).alias(name) for name in cells.values()]).alias("_cells")
+    entries = F.collect_list(F.when(F.isnotnull(pivot), F.struct(pivot, "_cells")))
+    groups = rows.groupBy(*keys, wanted).agg(greatest).groupBy(*keys).agg(F.map_from_entries(entries).alias("_slots"))
+    return spread_slots(groups, "_slots", cells, values)
+
+
+def spread_slots(rows: DataFrame, slots: str, cells: Mapping[str, str], numbers: Sequence[int]) -> DataFrame:
+    """Replace `slots`, an array of structs or a map from numbers to structs, by a column per number and cell."""
     columns = [
-        F.expr(f"max(CASE WHEN `{pivot}` = {value:d} THEN `{name}` END) AS `{label}_{value}`")
-        for value in values
+        f"try_element_at(`{slots}`, {number:d}).`{name}` AS `{label}_{number}`"
+        for number in numbers
         for label, name in cells.items()
     ]
-    return rows.groupBy(*keys).agg(*columns) if columns else rows.select(*keys).distinct()
+    return rows.selectExpr(f"* EXCEPT (`{slots}`)", *columns)

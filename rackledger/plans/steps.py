@@ -151,7 +151,7 @@ def match_resources(spark: SparkSession, source: Source, hosting: SharedHosting
     readings = read_table(spark, source, "sustainability").select("reading_id", "resource_name")
     hardware, servers = hardware_company(spark, source), server_company(spark, source, hosting)
     return ownership.match_resources(readings, hardware, servers).select(
-        "fact.*",
+        *readings.columns,
         F.col("hardware.company_name").alias("hardware_client"),
         F.col("hardware.company_cluster").alias("hardware_cluster"),
         F.col("server.company_name").alias("server_client"),

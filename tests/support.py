@@ -1,8 +1,9 @@
 """Building small source tables, and comparing results."""
 
+import io
 import os
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from math import isclose, isnan
 from unittest.mock import patch
@@ -103,6 +104,12 @@ def stopped_after(owner, name):
         yield
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()

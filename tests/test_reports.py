@@ -109,7 +109,7 @@ def test_client_mapping_keeps_any_extra_column_but_refuses_a_clash(spark, owned_
         readings = owned_readings["sustainability"].select(*[F.lit(name).alias(name) for name in names], "*")
         return readings, reports.sustainability_mapping(spark, owned_readings | {"sustainability": readings})
 
-    extra = ("company_name", "site.code", "_route", "_match", "_key", "_resource", "_server", "_hardware")
+    extra = ("company_name", "site.code", "_route", "_match", "fact0", "_resource", "server", "hardware")
     readings, mapped = with_columns(*extra)
     assert mapped.columns == [*readings.columns, "client", "client_cluster"]
     assert mapped.first()[: len(extra)] == extra

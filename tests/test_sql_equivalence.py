@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+import re
 
 import pytest
 
 from rackledger.cli import JOBS, STEPS
 from rackledger.plans import refresh, reports_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def stated_jobs():
@@ -23,7 +24,9 @@ pytestmark = pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
 
 
 def test_on_sample_tables(spark, sample_folder, job, sql):
-    assert_matches_sql(job(spark, sample_folder), sql, sample_folder)
+    result = job(spark, sample_folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql, sample_folder)
 
 
 def test_on_messy_tables_with_hot_groups(spark, messy_folder, hot_groups_split, job, sql):
