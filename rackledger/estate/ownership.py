@@ -64,9 +64,14 @@ def match_resources(facts: DataFrame, hardware: DataFrame, servers: DataFrame, *
     resource = fold("resource_name", fold_case).alias("_resource")
     metered = facts.select(resource).distinct()
     for side, items in (("hardware", hardware), ("server", servers)):
-        owner = F.struct("company_name", "company_cluster").alias(side)
-        metered = lookup_join(metered, items, ("_resource", "item_name"), [owner], fold_case=fold_case)
-    return skew_join(facts.select("*", resource), metered, "_resource").drop("_resource")
+        # A name with very many items is reduced to one row per company, and repeated only if it has facts.
+        owners = items.groupBy(fold("item_name", fold_case).alias("_resource"), "company_name", "company_cluster")
+        owner = F.struct("company_name", "company_cluster", "count").alias(side)
+        metered = metered.join(owners.count().select("_resource", owner), "_resource", "left")
+    matched = skew_join(facts.select("*", resource), metered, "_resource")
+    for side in ("hardware", "server"):
+        matched = matched.withColumn("_item", F.explode_outer(F.sequence(F.lit(1), f"{side}.count")))
+    return matched.drop("_resource", "_item")
 
 
 def map_clients(

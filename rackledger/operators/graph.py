@@ -5,7 +5,7 @@ its fixed point, whatever the graph's depth, and shortens the graph as it goes,
 log n passes. Only `shortest_hops`, whose result is the pairs themselves, holds more than a few rows per edge.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import count
 from operator import add, or_
@@ -18,11 +18,13 @@ from rackledger.operators.relational import stack
 from rackledger.operators.skew import hot_group_rows, skew_join
 from rackledger.sources.storage import materialize, store_table
 
+# These trade the number of passes against the size of one. None of them changes a result.
 _PASSES_PER_TABLE = 6
 _HOPS_PER_CONTRACTION = 3
 _RANKINGS = 8
 _JOIN_GROWTH = 4
 _HUBS = 8
+_GROWTH_PER_HUB_CHECK = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -153,14 +155,21 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     With all pairs up to some distance known, those at exactly that distance are extended by known paths. That
     doubles the distance in a sparse graph; in a dense one the join is measured first and a shorter stride taken.
     """
+    *_, (paths, _) = _growing_paths(edges)
+    return paths
+
+
+def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The shortest paths up to ever greater distances, with their number. The last ones are complete."""
     paths, pairs = _end_pass(edges.withColumn("hops", F.lit(1)), 0)
     distance = 1
     for number in count(1):
+        yield paths, pairs
         frontier = paths.where(F.col("hops") == distance).select("src", F.col("dst").alias("via"))
         onward = paths.withColumnRenamed("src", "via")
         stride = _affordable_stride(frontier, onward, _JOIN_GROWTH * pairs)
         if not stride:
-            return paths
+            return
         extended = skew_join(frontier, onward.where(F.col("hops") <= stride), "via", "inner")
         longer = extended.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("hops") + distance)
         paths, pairs = _end_pass(paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")), number)
@@ -185,24 +194,32 @@ def count_reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     `seeds` pairs each group with its `node`s. What lies beyond a hub is counted once for all groups that reach
     the hub; only the rest is listed group by group.
     """
-    marks = _hub_marks(edges, _hubs(seeds, edges))
-    if marks is None:
-        return _reached(seeds, edges).groupBy("group").agg(F.count("*").alias("reached"))
+    checked = 0
+    for paths, pairs in _growing_paths(edges):
+        # A node with few edges turns out to be a hub only once the pairs through it multiply.
+        if pairs > checked * _GROWTH_PER_HUB_CHECK:
+            checked = pairs
+            if hubs := _hubs(seeds, paths):
+                return _count_around_hubs(seeds, edges, _hub_marks(edges, hubs))
+    return _reached(seeds, paths).groupBy("group").agg(F.count("*").alias("reached"))
+
 
+def _count_around_hubs(seeds: DataFrame, edges: DataFrame, marks: DataFrame) -> DataFrame:
     ends = _with_ends(edges, marks.select("node", F.struct("ahead", "behind").alias("hubs")), "hubs", "left")
-    local_edges = ends.where(_no_hub_between("_src.ahead", "_dst.behind")).select("src", "dst")
+    local_paths = shortest_hops(ends.where(_no_hub_between("_src.ahead", "_dst.behind")).select("src", "dst"))
     groups = skew_join(seeds, marks, "node").groupBy("group").agg(or_zero(F.bit_or("ahead")).alias("ahead"))
-    listed = skew_join(skew_join(_reached(seeds, local_edges), marks.drop("ahead"), "node"), groups, "group")
+    listed = skew_join(skew_join(_reached(seeds, local_paths), marks.drop("ahead"), "node"), groups, "group")
     counts = listed.groupBy("group", "ahead").agg(F.count_if(_no_hub_between("ahead", "behind")).alias("listed"))
 
+    # One row per combination of hubs, so at most 2 ** _HUBS.
     sizes = marks.groupBy("behind").count().collect()
     beyond = [sum(size for behind, size in sizes if behind & ahead) for ahead in range(2**_HUBS)]
     return counts.select("group", (F.col("listed") + F.get(F.lit(beyond), "ahead")).alias("reached"))
 
 
-def _reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    paths = skew_join(seeds, shortest_hops(edges).withColumnRenamed("src", "node"), "node", "inner")
-    return stack(seeds, paths.select("group", F.col("dst").alias("node"))).distinct()
+def _reached(seeds: DataFrame, paths: DataFrame) -> DataFrame:
+    onward = skew_join(seeds, paths.withColumnRenamed("src", "node"), "node", "inner")
+    return stack(seeds, onward.select("group", F.col("dst").alias("node"))).distinct()
 
 
 def _hubs(seeds: DataFrame, edges: DataFrame) -> list:
@@ -214,10 +231,8 @@ def _hubs(seeds: DataFrame, edges: DataFrame) -> list:
     return [hub.node for hub in busiest.collect()]
 
 
-def _hub_marks(edges: DataFrame, hubs: Sequence) -> DataFrame | None:
+def _hub_marks(edges: DataFrame, hubs: Sequence) -> DataFrame:
     """Per `node`, the hubs that it reaches (`ahead`) and that reach it (`behind`), one bit each."""
-    if not hubs:
-        return None
     names = [f"hub{position}" for position in range(len(hubs))]
     bits = [F.when(F.col("node") == hub, 2**position).alias(names[position]) for position, hub in enumerate(hubs)]
     own = edges.where(F.col("src").isin(hubs)).select(F.col("src").alias("node")).distinct().select("node", *bits)

@@ -1,13 +1,11 @@
 """Storing all six standing reports in one run that can be resumed."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from rackledger.estate.enrichment import enrich_vms
 from rackledger.estate.ownership import DEFAULT_HOSTING, SharedHosting
@@ -15,10 +13,11 @@ from rackledger.estate.projects import DEFAULT_WEIGHTS, CapacityWeights
 from rackledger.operators.relational import stack
 from rackledger.plans import reports
 from rackledger.plans.period import PERIOD_CLOSE
+from rackledger.session import side_by_side
 from rackledger.sources.schemas import SCHEMAS
 from rackledger.sources.sinks import read_snapshot, replace_snapshot
 from rackledger.sources.storage import StoragePath, scratch_folder
-from rackledger.sources.tables import Source, read_table, read_tables
+from rackledger.sources.tables import Source, read_tables
 
 
 @dataclass(frozen=True)
@@ -59,7 +58,7 @@ def refresh_reports(
     touched and as complete afterwards, so a restart skips what this run finished and redoes the rest. The reports
     run side by side; one that fails lets the others finish and then fails the call.
     """
-    tables = {table: read_table(spark, source, table, keep_extra=True) for table in SCHEMAS}
+    tables = dict(zip(SCHEMAS, read_tables(spark, source, *SCHEMAS, keep_extra=True), strict=True))
     pending = [name for name in names if _progress(spark, target, name) != f"{run} {_COMPLETE}"]
 
     def store(name: str) -> None:
@@ -68,10 +67,7 @@ def refresh_reports(
         replace_snapshot(rows, f"{target}/{name}")
         _marker(spark, target, name).write_text(f"{run} {_COMPLETE}")
 
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(store), name) for name in pending]
-    for write in writes:
-        write.result()
+    side_by_side(spark, store, pending)
     return pending
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from rackledger.functions.identifiers import datastore_of, lacks_domain, project_id
 from rackledger.functions.numbers import parse_decimal, parse_integer
 from rackledger.operators.relational import is_text, stack, zero_fill
+from rackledger.session import side_by_side
 from rackledger.sources.schemas import SCHEMAS
 from rackledger.sources.sinks import replace_snapshot
 from rackledger.sources.storage import scratch_folder
-from rackledger.sources.tables import Source, read_table
+from rackledger.sources.tables import Source, read_table, read_tables
 
 
 class UnparsableInput(ValueError):
@@ -54,7 +55,7 @@ def _cells(rows: DataFrame) -> DataFrame:
 
 def source_scan_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Check every source table against its declared schema and profile each of its columns."""
-    return profile_tables({table: read_table(spark, source, table) for table in SCHEMAS})
+    return profile_tables(dict(zip(SCHEMAS, read_tables(spark, source, *SCHEMAS), strict=True)))
 
 
 def parse_failures() -> dict[str, dict[str, Column]]:
@@ -101,9 +102,12 @@ def strict_input_quarantine(
         for table, (_, offending) in splits.items():
             if offence := offending.select(F.inline("offences")).first():
                 raise UnparsableInput(f"cannot parse {table}.{offence.column_name}: {offence.bad_value!r}")
-    offences = []
-    for table, (clean, offending) in splits.items():
+
+    def store(table: str) -> DataFrame:
+        clean, offending = splits[table]
         replace_snapshot(clean, f"{target}/clean/{table}")
         quarantine = replace_snapshot(offending, f"{target}/quarantine/{table}")
-        offences.append(quarantine.select(F.lit(table).alias("table_name"), F.inline("offences")))
-    return stack(*offences).groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))
+        return quarantine.select(F.lit(table).alias("table_name"), F.inline("offences"))
+
+    offences = stack(*side_by_side(spark, store, splits))
+    return offences.groupBy("table_name", "column_name", "bad_value").agg(F.count("*").alias("row_count"))

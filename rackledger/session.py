@@ -1,8 +1,10 @@
-"""A Spark session with the settings that the jobs run best under."""
+"""A Spark session with the settings that the jobs run best under, and running independent work in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 # No result depends on these settings; the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
@@ -26,3 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """The results of `work` for each item, whose Spark jobs share the cluster. A failure lets the others finish."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [task.result() for task in started]

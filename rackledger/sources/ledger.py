@@ -67,13 +67,23 @@ class Journal(Ledger):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, day: str):
         super().__init__(spark, path, f"{schema}, after_version bigint", key, day)
+        self._own_notes: dict[StoragePath, int] = {}
 
     def admit(self, delivery: DataFrame, version: int) -> DataFrame:
         """Append the delivery's new records, and return all that the table at `version` has yet to take in."""
-        # The dates are noted first, so that the records of a stopped merge are found without opening every date.
-        notes = self._folder / "_open_dates" / str(version)
         days = self._days_of(delivery)
-        (notes / uuid.uuid4().hex).write_text("\n".join(days))
+        open_days = self._note(days, version)
         self._append(delivery, days, lambda new: new.withColumn("after_version", F.lit(version).cast("bigint")))
-        open_days = [day for name in notes.names() for day in (notes / name).read_text().split()]
         return self.read(open_days).where(F.col("after_version") == version).drop("after_version")
+
+    def _note(self, days: Sequence[str], version: int) -> list[str]:
+        """Write down the dates about to be appended to, and return all that any attempt at this version noted."""
+        for note in [note for note, noted_at in self._own_notes.items() if noted_at < version]:
+            note.delete()
+            del self._own_notes[note]
+        notes = self._folder / "_open_dates"
+        note = notes / f"{version}-{uuid.uuid4().hex}"
+        note.write_text("\n".join(days))
+        self._own_notes[note] = version
+        attempts = [notes / name for name in notes.names() if name.startswith(f"{version}-")]
+        return [day for attempt in attempts for day in attempt.read_text().split()]

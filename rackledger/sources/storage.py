@@ -49,7 +49,7 @@ class StoragePath:
             stream.close()
 
     def delete(self) -> None:
-        """Remove a folder with its content. Call this only for a folder that the same run made."""
+        """Remove a file, or a folder with its content. Call this only for what the same run made."""
         system, path = self._resolve()
         system.delete(path, True)
 

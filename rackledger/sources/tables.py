@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rackledger.session import side_by_side
 from rackledger.sources.schemas import SCHEMAS
 
 Source = str | Mapping[str, str | DataFrame]
@@ -72,6 +73,6 @@ def read_table(spark: SparkSession, source: Source, table: str, *, keep_extra: b
     return scan_source(spark, locate(source, table), SCHEMAS[table], table, keep_extra=keep_extra)
 
 
-def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
-    """Read several source tables, in the order named."""
-    return [read_table(spark, source, table) for table in tables]
+def read_tables(spark: SparkSession, source: Source, *tables: str, keep_extra: bool = False) -> list[DataFrame]:
+    """Read several source tables, listing their files side by side, and return them in the order named."""
+    return side_by_side(spark, lambda table: read_table(spark, source, table, keep_extra=keep_extra), tables)

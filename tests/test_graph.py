@@ -7,7 +7,8 @@ from functools import cache
 import pytest
 
 from rackledger.operators import graph
-from tests.support import assert_rows, frame
+from rackledger.operators.skew import HOT_GROUP_SETTING
+from tests.support import assert_rows, frame, settings
 
 
 def shapes():
@@ -92,6 +93,13 @@ def test_count_reached(spark, edges, either_grouping):
     assert_rows(graph.count_reached(rows, edges), expected)
 
 
+def test_count_reached_does_not_list_the_pairs_of_a_huge_loop(spark):
+    ring = spark.range(3000).selectExpr("id AS src", "(id + 1) % 3000 AS dst")
+    with settings(spark, {HOT_GROUP_SETTING: "100"}):
+        reached = graph.count_reached(ring.toDF("group", "node"), ring)
+    assert_rows(reached.groupBy("reached").count(), [(3000, 3000)])
+
+
 def test_a_chain_of_thousands_of_links_is_ordered(spark):
     chain = spark.range(5000).selectExpr("id + 1 AS src", "id AS dst")
     assert graph.longest_path_lengths(chain).where("length = node").count() == 5000
