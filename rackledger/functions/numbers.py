@@ -51,3 +51,14 @@ def total_gb(megabytes: ColumnOrName) -> Column:
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part / whole`, null unless `whole` is positive."""
     return F.when(as_column(whole) > 0, F.try_divide(part, whole))
+
+
+def integer_slope(y: ColumnOrName, x: ColumnOrName) -> Column:
+    """Aggregate: the least-squares slope of integers that are never null; null with fewer than two distinct `x`.
+
+    The sums are exact, so a series without a trend gives 0, where `regr_slope` can leave a rounding error.
+    """
+    y, x, points = as_column(y).cast("decimal(20, 0)"), as_column(x).cast("decimal(10, 0)"), F.count("*")
+    rise = points * F.sum(x * y) - F.sum(x) * F.sum(y)
+    run = points * F.sum(x * x) - F.sum(x) * F.sum(x)
+    return ratio(rise.cast("double"), run.cast("double"))

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.estate.hosts import current_hosts
 from rackledger.estate.ownership import DEFAULT_HOSTING, SharedHosting, effective_company, is_class
 from rackledger.estate.services import SERVICE_KEY, precedence
-from rackledger.estate.vms import INSTALLED, RETIRED, current_vms, is_detail, machine_exports, preference
-from rackledger.functions.identifiers import ipv4_addresses
+from rackledger.estate.vms import INSTALLED, RETIRED, current_vms, is_detail, machine_exports, preference, running_vms
+from rackledger.functions.identifiers import host_key, ipv4_addresses
 from rackledger.functions.numbers import or_zero, total
 from rackledger.functions.text import differing_fields, fold, folded, name_key
-from rackledger.operators.relational import comparables, keep_first, lookup_join, stack, without_match
+from rackledger.operators.relational import comparables, keep_first, latest_records, lookup_join, stack, without_match
 from rackledger.operators.skew import skew_join
 from rackledger.sources.tables import Source, read_table, read_tables
 
@@ -214,3 +215,21 @@ def ip_address_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("vm_count"), F.min("vm_name").alias("first_vm"), F.max("vm_name").alias("last_vm")
     )
     return addresses.where(F.col("vm_count") > 1)
+
+
+def vm_placement_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """List the running VMs whose host is unknown or in another cluster, or whose cluster is registered as retired.
+
+    Such VMs make the reports by host, by cluster and by project disagree with each other.
+    """
+    vm_info, host_info, cluster_info = read_tables(spark, source, "vm_info", "host_info", "cluster_info")
+    vms = running_vms(vm_info, "cluster_name", "host_name").withColumn("host_name", host_key("host_name"))
+    hosts = current_hosts(host_info, "host_cluster").withColumn("is_listed", F.lit(True))
+    clusters = latest_records(cluster_info, "cluster_name", fold("cluster_name"), ["install_status"])
+    finding = (
+        F.when(F.isnull("is_listed"), "unknown_host")
+        .when(~F.equal_null("cluster_name", "host_cluster"), "host_in_other_cluster")
+        .when(F.col("install_status") == RETIRED, "retired_cluster")
+    )
+    placed = skew_join(skew_join(vms, hosts, "host_name"), clusters, "cluster_name").withColumn("finding", finding)
+    return placed.dropna(subset="finding").select("vm_name", "cluster_name", "host_name", "host_cluster", "finding")

@@ -1,6 +1,6 @@
 """The results of `audits`, stated in DuckDB SQL."""
 
-from rackledger.estate.entities_sql import ASSETS, DETAILS, SERVICE_ROWS, VM_ROWS, VMS
+from rackledger.estate.entities_sql import ASSETS, DETAILS, HOSTS, SERVICE_ROWS, VM_ROWS, VMS
 
 SERVICE_DUPLICATE_REPORT = f"""
 WITH {SERVICE_ROWS},
@@ -150,3 +150,17 @@ WHERE ip_address <> '0.0.0.0' AND len(string_split(ip_address, '.')) = 4
   AND list_has_all(range(256)::VARCHAR[], string_split(ip_address, '.'))
 GROUP BY ip_address HAVING vm_count >= 2
 """
+
+VM_PLACEMENT_AUDIT = f"""
+WITH {VMS}, {HOSTS},
+clusters AS (
+    SELECT DISTINCT ON (name) lower(rtrim(cluster_name, ' ')) AS name, lower(rtrim(install_status, ' ')) AS status
+    FROM cluster_info ORDER BY record_id DESC
+)
+SELECT vm_name, cluster_name, v.host AS host_name, host_cluster,
+       CASE WHEN h.host IS NULL THEN 'unknown_host'
+            WHEN host_cluster IS DISTINCT FROM cluster_name THEN 'host_in_other_cluster'
+            WHEN status = 'retired' THEN 'retired_cluster' END AS finding
+FROM vms v LEFT JOIN hosts h ON h.host = v.host LEFT JOIN clusters ON name = cluster_name
+WHERE power_state = 'poweredon' AND finding IS NOT NULL
+"""

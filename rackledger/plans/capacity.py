@@ -1,5 +1,7 @@
 """What hosts and clusters have, and what has been promised to their VMs."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,12 @@ from rackledger.estate.hosts import current_hosts
 from rackledger.estate.projects import DEFAULT_WEIGHTS, CapacityWeights
 from rackledger.estate.vms import current_vms, is_running, running_vms
 from rackledger.functions.identifiers import host_key, model_suffix, vendor
-from rackledger.functions.numbers import or_zero, parse_integer, ratio, total, whole_gb
+from rackledger.functions.numbers import integer_slope, or_zero, parse_integer, ratio, total, whole_gb
 from rackledger.functions.text import fold, folded
 from rackledger.operators.relational import share_of_total, zero_fill
 from rackledger.operators.skew import skew_join
+from rackledger.plans.history import cluster_daily_capacity
+from rackledger.plans.period import LAST_DAY
 from rackledger.sources.tables import Source, read_table, read_tables
 
 
@@ -128,3 +132,20 @@ def cluster_capacity_coefficient(
     )
     weighted = clusters.withColumn("weighted_capacity", weights.weigh("total_cpu", "total_memory_gb"))
     return share_of_total(weighted, "coefficient", "weighted_capacity")
+
+
+def cluster_capacity_runway(
+    spark: SparkSession, source: Source, last_day: date = LAST_DAY, trend_days: int = 56
+) -> DataFrame:
+    """Estimate in how many days each cluster's growth uses up its failover headroom, to time hardware orders.
+
+    Growth is the least-squares slope of the running VMs' memory over those of the `trend_days` up to `last_day` on
+    which the cluster ran any. `days_left` is 0 for a cluster that is already short, and null for one that is not
+    growing.
+    """
+    daily = cluster_daily_capacity(spark, source, last_day - timedelta(days=trend_days - 1), last_day)
+    slope = integer_slope("memory_mb", F.datediff("report_date", F.lit(last_day)))
+    trends = daily.groupBy("cluster_name").agg(slope.alias("growth_mb_per_day"))
+    clusters = cluster_failover_headroom(spark, source).join(trends, "cluster_name", "left")
+    days_left = F.when(F.col("survives"), ratio("headroom_mb", "growth_mb_per_day")).otherwise(0.0)
+    return clusters.select("cluster_name", "headroom_mb", "growth_mb_per_day", days_left.alias("days_left"))

@@ -1,6 +1,7 @@
 """The results of `capacity`, stated in DuckDB SQL."""
 
 from rackledger.estate.entities_sql import HOST_ROWS, HOSTS, VMS
+from rackledger.plans.history_sql import CLUSTER_DAILY_CAPACITY
 
 CLUSTER_HOST_TOTALS = f"""
 WITH {HOST_ROWS}
@@ -71,3 +72,15 @@ FROM (
     FROM vms GROUP BY cluster_name
 )
 """
+
+CLUSTER_CAPACITY_RUNWAY = f"""
+SELECT cluster_name, headroom_mb, growth_mb_per_day,
+       CASE WHEN NOT survives THEN 0 WHEN growth_mb_per_day > 0 THEN headroom_mb / growth_mb_per_day END AS days_left
+FROM ({CLUSTER_FAILOVER_HEADROOM})
+LEFT JOIN (
+    SELECT cluster_name, (count(*) * sum(x * y) - sum(x) * sum(y))
+                         / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) AS growth_mb_per_day
+    FROM (SELECT cluster_name, report_date - DATE '2024-01-31' AS x, memory_mb AS y FROM ({CLUSTER_DAILY_CAPACITY}))
+    WHERE x > -56 GROUP BY cluster_name
+) USING (cluster_name)
+"""

@@ -89,14 +89,26 @@ def underutilized_vms(
     spark: SparkSession, source: Source, min_readings: int = 14, below_pct: float = 10.0
 ) -> DataFrame:
     """Identify the running VMs whose 95th percentile of CPU load is so low that they could shrink or go."""
+    return _vm_loads(spark, source, min_readings).where(F.col("p95_cpu_pct") < below_pct)
+
+
+def vm_rightsizing(spark: SparkSession, source: Source, min_readings: int = 14, target_pct: float = 70.0) -> DataFrame:
+    """Suggest more or fewer CPUs for running VMs: the fewest that keep their 95th percentile of load on target."""
+    vms = _vm_loads(spark, source, min_readings).where(F.col("cpus") > 0)
+    suggested = F.greatest(F.ceil(F.col("cpus") * F.col("p95_cpu_pct") / target_pct), F.lit(1))
+    sized = vms.select("vm_name", "cluster_name", "cpus", "p95_cpu_pct", suggested.alias("suggested_cpus"))
+    return sized.where("suggested_cpus <> cpus")
+
+
+def _vm_loads(spark: SparkSession, source: Source, min_readings: int) -> DataFrame:
+    """The running VMs with enough load readings, and the mean and exact 95th percentile of those."""
     vm_info, sustainability = read_tables(spark, source, "vm_info", "sustainability")
     vms = running_vms(vm_info, "cluster_name", "cpus", "vm_memory_mb")
     loads = distinct_readings(sustainability.where(has_load()), "resource_name", "cpu_pct")
     histogram = materialize(loads.groupBy(F.col("resource_name").alias("vm_name"), "cpu_pct").count())
     sums = histogram.groupBy("vm_name").agg(F.sum(F.col("cpu_pct") * F.col("count")).alias("load_sum"))
-    peaks = exact_percentile(histogram, ["vm_name"], "cpu_pct", "count", 95)
-    quiet = peaks.where((F.col("count") >= min_readings) & (F.col("cpu_pct") < below_pct))
-    return vms.join(quiet.join(sums, "vm_name"), "vm_name").select(
+    peaks = exact_percentile(histogram, ["vm_name"], "cpu_pct", "count", 95).where(F.col("count") >= min_readings)
+    return vms.join(peaks.join(sums, "vm_name"), "vm_name").select(
         *vms.columns,
         F.col("count").alias("readings"),
         (F.col("load_sum") / F.col("count")).alias("mean_cpu_pct"),

@@ -27,14 +27,21 @@ SELECT resource_name, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_star
 FROM levels WHERE covering = 0 AND gap_end > gap_start + INTERVAL 1 HOUR
 """
 
-UNDERUTILIZED_VMS = f"""
+_VM_LOADS = f"""
 WITH {VMS}, {READINGS}
 SELECT * FROM (
     SELECT vm_name, cluster_name, cpus, vm_memory_mb, count(*) AS readings, avg(cpu_pct) AS mean_cpu_pct,
            list(cpu_pct ORDER BY cpu_pct)[(95 * count(*) + 99) // 100] AS p95_cpu_pct
     FROM vms JOIN readings ON resource_name = vm_name
     WHERE power_state = 'poweredon' AND cpu_pct BETWEEN 0 AND 100 GROUP BY ALL
-) WHERE readings >= 14 AND p95_cpu_pct < 10
+) WHERE readings >= 14
+"""
+
+UNDERUTILIZED_VMS = f"SELECT * FROM ({_VM_LOADS}) WHERE p95_cpu_pct < 10"
+
+VM_RIGHTSIZING = f"""
+SELECT vm_name, cluster_name, cpus, p95_cpu_pct, greatest(ceil(cpus * p95_cpu_pct / 70), 1)::BIGINT AS suggested_cpus
+FROM ({_VM_LOADS}) WHERE cpus > 0 AND suggested_cpus <> cpus
 """
 
 ENERGY_OUTLIERS = f"""

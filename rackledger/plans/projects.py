@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rackledger.estate.projects import active_bookings
 from rackledger.estate.readings import resource_energy
-from rackledger.functions.numbers import total
+from rackledger.estate.vms import current_vms
+from rackledger.functions.numbers import MB_PER_GB, total
 from rackledger.functions.text import fold, folded
 from rackledger.operators.relational import distinct_rows, partition_totals
 from rackledger.operators.skew import skew_join
@@ -35,3 +36,27 @@ def project_energy(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("lios")
         .agg(F.count("*").alias("vm_count"), F.count("share").alias("metered_vms"), total("share").alias("energy_wh"))
     )
+
+
+def project_booking_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per project how far the booked sizes, on which its capacity score rests, are from its VMs' actual sizes.
+
+    `extra_cpus` and `extra_memory_gb` are what the VMs have beyond their bookings, over the bookings for which both
+    figures are known. `unknown_vms` counts the bookings whose VM is not in the inventory.
+    """
+    project_vms, vm_info = read_tables(spark, source, "project_vms", "vm_info")
+    booked = active_bookings(project_vms).select(*folded("vm_name", "lios"), "cpus", "memory_gb")
+    actual = current_vms(vm_info, "record_id", "cpus", "vm_memory_mb").withColumnRenamed("cpus", "vm_cpus")
+    extra_cpus = F.col("vm_cpus").cast("bigint") - F.col("cpus")
+    extra_memory = F.col("vm_memory_mb") / MB_PER_GB - F.col("memory_gb")
+    return (
+        skew_join(booked, actual, "vm_name")
+        .groupBy("lios")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.count_if(F.isnull("record_id")).alias("unknown_vms"),
+            F.count_if((extra_cpus != 0) | (extra_memory != 0)).alias("resized"),
+            total(extra_cpus).alias("extra_cpus"),
+            total(extra_memory).alias("extra_memory_gb"),
+        )
+    )

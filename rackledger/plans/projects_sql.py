@@ -1,6 +1,6 @@
 """The results of `projects`, stated in DuckDB SQL."""
 
-from rackledger.estate.entities_sql import BOOKINGS, USABLE_READINGS
+from rackledger.estate.entities_sql import BOOKINGS, USABLE_READINGS, VMS
 
 PROJECT_PARTITION_TOTALS = f"""
 WITH {BOOKINGS}
@@ -25,3 +25,12 @@ shares AS (
 SELECT lios, count(*) AS vm_count, count(share) AS metered_vms, coalesce(sum(share), 0) AS energy_wh
 FROM shares GROUP BY lios
 """
+
+PROJECT_BOOKING_DRIFT = f"""
+WITH {BOOKINGS}, {VMS}
+SELECT lower(lios) AS lios, count(*) AS bookings, count(*) - count(record_id) AS unknown_vms,
+       count(*) FILTER (v.cpus <> b.cpus OR vm_memory_mb <> memory_gb * 1024) AS resized,
+       coalesce(sum(v.cpus::BIGINT - b.cpus), 0)::BIGINT AS extra_cpus,
+       coalesce(sum(vm_memory_mb / 1024 - memory_gb), 0) AS extra_memory_gb
+FROM bookings b LEFT JOIN vms v ON v.vm_name = lower(rtrim(b.vm_name, ' ')) GROUP BY ALL
+"""

@@ -148,6 +148,7 @@ class MessyEstate(random.Random):
             "cluster_name": self.text(*CLUSTERS, "CL-planned"),
             "billing_function": self.text("Shared", "Dedicated"),
             "high_availability": self.text("0", "1", "yes"),
+            "install_status": self.text("Installed", "Retired"),
         }
 
     def entry(self):

@@ -53,7 +53,7 @@ def estate(spark, **tables):
 def write_estate(folder, **tables):
     """Write all twelve tables to a folder, empty unless given."""
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet", row_group_size=100)
     return str(folder)
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rackledger.operators import cleaning, relational, reshape
+from rackledger.plans import steps
 from tests.support import assert_rows, frame
 
 
@@ -90,3 +91,12 @@ def test_pivot_and_unpivot_hold_the_same_cells(spark):
     assert wide.columns == ["k", "left_1", "right_1", "left_2", "right_2"]
     long = reshape.unpivot_slots(numbered, ["k"], cells)
     assert dict(long.select("cell_name", "cell_value").collect()) == wide.drop("k").first().asDict()
+
+
+def test_the_status_pivot_of_messy_adapters_holds_every_slot(spark, messy_folder):
+    wide = steps.pivot_max(spark, messy_folder)
+    expected = {}
+    for adapter in steps.number_slots(spark, messy_folder).collect():
+        cells = expected.setdefault(adapter.host_key, [None] * (len(wide.columns) - 1))
+        cells[adapter.slot - 1] = adapter.adapter_status
+    assert_rows(wide, [(host, *cells) for host, cells in expected.items()])

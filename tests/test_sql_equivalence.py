@@ -3,35 +3,57 @@
 import importlib
 import importlib.util
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rackledger.cli import JOBS, STEPS
+from rackledger.operators.skew import HOT_GROUP_SETTING
 from rackledger.plans import refresh, reports_sql
 from tests.support import assert_matches_sql, physical_plan
 
+# The tables to compare on, and the settings of the session that reads them.
+SITUATIONS = {
+    "sample_folder": {},
+    "messy_folder": {HOT_GROUP_SETTING: "4", "spark.sql.files.maxPartitionBytes": "16k"},
+    "empty_folder": {},
+}
+
 
 def stated_jobs():
     """Each job with the constant of its name in the SQL module beside it."""
-    yield pytest.param(refresh.refresh_with_restart, reports_sql.REPORT_SIZES, id="refresh_with_restart")
+    yield refresh.refresh_with_restart, reports_sql.REPORT_SIZES
     for name, job in (JOBS | STEPS).items():
-        if importlib.util.find_spec(f"{job.__module__}_sql"):
-            if sql := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None):
-                yield pytest.param(job, sql, id=name)
+        module = f"{job.__module__}_sql"
+        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
+            yield job, sql
 
 
-pytestmark = pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
+STATEMENTS = dict(stated_jobs())
 
 
-def test_on_sample_tables(spark, sample_folder, job, sql):
-    result = job(spark, sample_folder)
+def compare(spark, settings, folder, job):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    result = job(session, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, sql, sample_folder)
+    assert_matches_sql(result, STATEMENTS[job], folder)
 
 
-def test_on_messy_tables_with_hot_groups(spark, messy_folder, hot_groups_split, job, sql):
-    assert_matches_sql(job(spark, messy_folder), sql, messy_folder)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Runs the selected comparisons a few at a time, since a small job leaves most cores idle."""
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            job, tables = test.callspec.params["job"], test.callspec.params["tables"]
+            started[job, tables] = pool.submit(compare, spark, SITUATIONS[tables], request.getfixturevalue(tables), job)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_folder, job, sql):
-    assert_matches_sql(job(spark, empty_folder), sql, empty_folder)
+@pytest.mark.parametrize("tables", SITUATIONS)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
