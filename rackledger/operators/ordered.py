@@ -1,6 +1,6 @@
 """Work that follows an order within groups: running totals, neighbours, exact percentiles and as-of joins.
 
-A window puts each group into one task. `scan_groups` does that only for groups of ordinary size. It cuts a hot
+A window puts each group into one task. `per_group` does that only for groups of ordinary size. It cuts a hot
 group into consecutive slices, scans the slices side by side, and carries one summary per slice across.
 """
 
@@ -69,74 +69,78 @@ def min_after(value: ColumnOrName) -> Scan:
     return Scan(value, _later_rows, F.min, F.least)
 
 
-def scan_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    scans: Mapping[str, Scan],
-    hot: Sequence[int] | None = None,
-) -> DataFrame:
-    """Add one column per scan, taken over each group in ascending `order`, nulls first.
+class Groups:
+    """Ordered operations on groups that each fit into one task. A chain of them needs no further shuffle."""
 
-    Rows that tie in `order` stay in one slice, so merge or order them fully first. `hot` names the groups to
-    slice, as `hot_groups` finds them; it affects only speed. Without it `rows` is measured, which computes it an
-    extra time, so pass it when a cheaper table shows the same groups.
-    """
-    hot = hot_groups(rows, keys) if hot is None else list(hot)
-    if not hot:
-        return _scan_whole(rows, keys, order, scans)
-    is_hot = fingerprint(keys).isin(hot)
-    ordinary = _scan_whole(rows.where(~is_hot), keys, order, scans)
-    return ordinary.unionByName(_scan_sliced(rows.where(is_hot), keys, order, scans))
+    def __init__(self, keys: Sequence[str]):
+        self.keys = list(keys)
 
+    def scan(self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        """Add one column per scan, taken over each group in ascending `order`, nulls first.
 
-def _scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-    return rows.withColumns({name: _scanned(scan, keys, order, F.lit(None)) for name, scan in scans.items()})
+        Rows that tie in `order` cannot be spread over tasks, so merge them or order them fully first.
+        """
+        return rows.withColumns({name: _scanned(scan, self.keys, order, F.lit(None)) for name, scan in scans.items()})
 
+    def with_percentile(self, rows: DataFrame, name: str, value: str, percent: int, min_rows: int = 1) -> DataFrame:
+        """Add to every row its group's k-th smallest `value`, k being `percent` of the group's size rounded up.
 
-def _scan_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-    # Range boundaries come from a sample; storing the slices fixes them for both readers and for any retry.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.struct(*keys, F.spark_partition_id().alias("_number"))))
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
-    )
-    group = Window.partitionBy(*keys)
-    across = [scan.aggregate(name).over(scan.frame(group, ["_slice"])).alias(name) for name, scan in scans.items()]
-    # One row per slice of a hot group: fewer than twice the number of shuffle partitions.
-    carried = F.broadcast(summaries.select("_slice", F.struct(*across).alias("_carried")))
-    results = {name: _scanned(scan, ["_slice"], order, F.col("_carried")[name]) for name, scan in scans.items()}
-    return sliced.join(carried, "_slice").withColumns(results).drop("_slice", "_carried")
+        At 50 percent that is the median, the lower one for an even size. It is null in a group below `min_rows`.
+        """
+        ascending = Window.partitionBy(*self.keys).orderBy(value)
+        size = F.count("*").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        reaches_rank = F.row_number().over(ascending).cast("bigint") * 100 >= size * percent
+        candidates = rows.withColumn(name, F.when(reaches_rank & (size >= min_rows), F.col(value)))
+        return candidates.withColumn(name, F.min(name).over(Window.partitionBy(*self.keys)))
+
+
+class _HotGroups(Groups):
+    """The same operations on the few groups, at most one per shuffle partition, that no task should hold whole."""
+
+    def scan(self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        # Range boundaries come from a sample; storing the slices fixes them for both readers and for any retry.
+        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.struct(*self.keys, F.spark_partition_id().alias("_number"))))
+        summaries = sliced.groupBy(*self.keys, "_slice").agg(
+            *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
+        )
+        group = Window.partitionBy(*self.keys)
+        across = [scan.aggregate(name).over(scan.frame(group, ["_slice"])).alias(name) for name, scan in scans.items()]
+        # One row per slice of a hot group: fewer than twice the number of shuffle partitions.
+        carried = F.broadcast(summaries.select("_slice", F.struct(*across).alias("_carried")))
+        results = {name: _scanned(scan, ["_slice"], order, F.col("_carried")[name]) for name, scan in scans.items()}
+        return sliced.join(carried, "_slice").withColumns(results).drop("_slice", "_carried")
+
+    def with_percentile(self, rows: DataFrame, name: str, value: str, percent: int, min_rows: int = 1) -> DataFrame:
+        histogram = rows.groupBy(*self.keys, value).agg(F.count("*").alias("_rows"))
+        ranked = self.scan(histogram, [value], {"_below": sum_before("_rows"), "_size": sum_overall("_rows")})
+        reaches_rank = (F.col("_below") + F.col("_rows")) * 100 >= F.col("_size") * percent
+        candidates = ranked.where(reaches_rank & (F.col("_size") >= min_rows))
+        group = F.struct(*self.keys).alias("_group")
+        # One row per hot group.
+        percentiles = F.broadcast(candidates.groupBy(group).agg(F.min(value).alias(name)))
+        return rows.select("*", group).join(percentiles, "_group", "left").drop("_group")
 
 
 def _scanned(scan: Scan, keys: Sequence[str], order: Sequence[str], carried: Column) -> Column:
     return scan.merge(scan.aggregate(scan.value).over(scan.frame(Window.partitionBy(*keys), order)), carried)
 
 
-def exact_percentile(
-    histogram: DataFrame, keys: Sequence[str], value: str, weight: str, percent: int, hot: Sequence[int] | None = None
-) -> DataFrame:
-    """Per group, the k-th smallest value, k being `percent` of the group's size rounded up.
+def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+    """Run `work` on the rows of the ordinary groups and on those of the hot ones, and return both results.
 
-    Each histogram row stands for `weight` occurrences of `value`. The result has the keys, the percentile in
-    `value` and the group's size in `weight`. At 50 percent it is the median, the lower one for an even size.
+    `work` receives the `Groups` that suits its rows. The ordinary groups are shuffled once, after which anything
+    that `work` does within groups stays in place. Finding the hot ones reads the keys of `rows` an extra time, so
+    pass rows as they come from the source and leave deduplication to `work`.
     """
-    scans = {"_below": sum_before(weight), "_size": sum_overall(weight)}
-    scanned = scan_groups(histogram, keys, [value], scans, hot)
-    wanted = F.col("_size") * percent
-    holds_rank = (F.col("_below") * 100 < wanted) & ((F.col("_below") + F.col(weight)) * 100 >= wanted)
-    return scanned.where(holds_rank).select(*keys, value, F.col("_size").alias(weight))
-
-
-def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    sequence: str,
-    hot: Sequence[int] | None = None,
-) -> DataFrame:
-    """Add to each event, as the struct `as_of`, the latest history row of its key at or before its time.
+    hot = hot_groups(rows, keys)
+    is_hot = fingerprint(keys).isin(hot)
+    result = work(rows.where(~is_hot).repartition(*keys), Groups(keys))
+    return result.unionByName(work(rows.where(is_hot), _HotGroups(keys))) if hot else result
+
+
+def as_of_join(events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, sequence: str) -> DataFrame:
+    """Each distinct event with, as the struct `as_of`, the latest history row of its key at or before its time.
 
     Both tables have the keys, `time` and `sequence`, which tells rows of equal time apart; the highest wins among
     history rows. `as_of` is null when there is no such row, and null keys or times match nothing. The tables are
@@ -146,6 +150,9 @@ def as_of_join(
     entries = history.dropna(subset=[*keys, time]).select(
         *keys, time, sequence, F.struct(time, sequence, *payload).alias("_entry"), F.lit(False).alias("_is_event")
     )
-    timeline = stack(events.withColumn("_is_event", F.lit(True)), entries)
-    scanned = scan_groups(timeline, keys, [time, "_is_event", sequence], {"as_of": max_before("_entry")}, hot)
-    return scanned.where("_is_event").drop("_entry", "_is_event")
+
+    def look_back(timeline: DataFrame, groups: Groups) -> DataFrame:
+        scanned = groups.scan(timeline.distinct(), [time, "_is_event", sequence], {"as_of": max_before("_entry")})
+        return scanned.where("_is_event").drop("_entry", "_is_event")
+
+    return per_group(stack(events.withColumn("_is_event", F.lit(True)), entries), keys, look_back)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.numbers import or_zero
-from rackledger.operators.ordered import scan_groups, sum_before
-from rackledger.operators.skew import hot_groups
+from rackledger.operators.ordered import Groups, per_group, sum_before
 
 _COPIES_PER_RUN = 10_000
 
@@ -18,11 +17,13 @@ def number_slots(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Ties are broken by the remaining columns, and identical rows take consecutive slots.
     """
     order = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    hot = hot_groups(rows, keys)
-    runs = _runs_of_copies(rows) if hot else rows.withColumns({"_run": F.lit(0), "_copies": F.lit(1)})
-    scanned = scan_groups(runs, keys, [*order, "_run"], {"_taken": sum_before("_copies")}, hot)
-    first, last = F.col("_taken") + 1, F.col("_taken") + F.col("_copies")
-    return scanned.select(*rows.columns, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("slot"))
+
+    def number(part: DataFrame, groups: Groups) -> DataFrame:
+        runs = groups.scan(_runs_of_copies(part), [*order, "_run"], {"_taken": sum_before("_copies")})
+        first, last = F.col("_taken") + 1, F.col("_taken") + F.col("_copies")
+        return runs.select(*rows.columns, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("slot"))
+
+    return per_group(rows, keys, number)
 
 
 def _runs_of_copies(rows: DataFrame) -> DataFrame:

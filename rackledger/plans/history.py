@@ -9,9 +9,8 @@ from rackledger.estate.vms import is_running, machine_exports, preference
 from rackledger.functions.numbers import total
 from rackledger.functions.text import differing_fields, folded, name_key
 from rackledger.functions.times import day_of, moment, month_of
-from rackledger.operators.ordered import max_before, min_after, scan_groups, sum_before
+from rackledger.operators.ordered import Groups, max_before, min_after, per_group, sum_before
 from rackledger.operators.relational import comparables, keep_first
-from rackledger.operators.skew import hot_groups
 from rackledger.plans.period import FIRST_DAY, LAST_DAY, PERIOD_CLOSE, PREVIOUS_CLOSE
 from rackledger.sources.sinks import replace_snapshot
 from rackledger.sources.storage import scratch_folder
@@ -49,18 +48,20 @@ def vm_snapshot_diff(
 def vm_change_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store one validity period for each placement, size and power state of each machine, and return the table."""
     exports = machine_exports(read_table(spark, source, "vm_info"), *_VERSIONED)
-    machine, hot = ["object_id"], hot_groups(exports, ["object_id"])
+    history = per_group(exports, ["object_id"], _versions)
+    return replace_snapshot(history, target or scratch_folder(spark, "vm-history"))
+
+
+def _versions(exports: DataFrame, machines: Groups) -> DataFrame:
     states = keep_first(exports, ["object_id", "exported_at"], [F.desc("record_id")]).select(
         "object_id", F.col("exported_at").alias("valid_from"), F.struct(*_VERSIONED).alias("state")
     )
-    previous = {"before": max_before(F.struct("valid_from", "state"))}
-    compared = scan_groups(states, machine, ["valid_from"], previous, hot)
+    compared = machines.scan(states, ["valid_from"], {"before": max_before(F.struct("valid_from", "state"))})
     changes = compared.where(~F.equal_null("state", "before.state")).drop("before")
     scans = {"earlier_versions": sum_before(F.lit(1)), "valid_to": min_after("valid_from")}
-    versions = scan_groups(changes, machine, ["valid_from"], scans, hot)
+    versions = machines.scan(changes, ["valid_from"], scans)
     number = (F.col("earlier_versions") + 1).cast("int")
-    history = versions.select("object_id", number.alias("version_no"), "valid_from", "valid_to", "state.*")
-    return replace_snapshot(history, target or scratch_folder(spark, "vm-history"))
+    return versions.select("object_id", number.alias("version_no"), "valid_from", "valid_to", "state.*")
 
 
 def cluster_daily_capacity(

@@ -12,7 +12,7 @@ from rackledger.functions.text import fold, name_key
 from rackledger.functions.times import SECONDS_PER_DAY, seconds
 from rackledger.operators.ordered import as_of_join
 from rackledger.operators.relational import keep_first, stack, without_match
-from rackledger.operators.skew import hot_groups, skew_join
+from rackledger.operators.skew import skew_join
 from rackledger.operators.spelling import one_edit_pairs
 from rackledger.sources.storage import materialize, store_table
 from rackledger.sources.tables import Source, read_table, read_tables
@@ -79,7 +79,7 @@ def machine_identity_resolution(spark: SparkSession, source: Source, order_lead_
     needs_choice = F.isnull("object_id") & (or_zero("namesakes") > 1)
     settled = skew_join(mentions, directory, "spelling").where(~needs_choice)
     timed = stack(records, _mentions("sustainability", readings, "meter", "meter", seen_at=F.col("measured_at")))
-    contested = materialize(skew_join(timed, directory, "spelling", "inner").where(needs_choice).distinct())
+    contested = skew_join(timed, directory, "spelling", "inner").where(needs_choice)
     linked = stack(settled, _with_likely_holders(contested, records, tenures)).withColumn("link", _first_link())
     return linked.select(
         "source_table",
@@ -159,8 +159,7 @@ def _with_likely_holders(contested: DataFrame, records: DataFrame, tenures: Data
     handovers = keep_first(tenures, ["name", "since"], [F.desc("rank")]).select(
         "name", "since", F.col("object_id").alias("record_key"), "object_id"
     )
-    hot = hot_groups(stack(contested, tenures), ["name"])
-    return as_of_join(dated, handovers, ["name"], "since", "record_key", hot)
+    return as_of_join(materialize(dated), handovers, ["name"], "since", "record_key")
 
 
 def _corrections(names: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rackledger.estate.vms import POWERED_OFF, RETIRED, current_vms, is_detail,
 from rackledger.functions.identifiers import os_family, version_numbers
 from rackledger.functions.numbers import total, total_gb
 from rackledger.functions.text import fold, folded
-from rackledger.operators.ordered import scan_groups, sum_before, sum_overall
+from rackledger.operators.ordered import per_group, sum_before, sum_overall
 from rackledger.operators.relational import latest_records
 from rackledger.operators.skew import skew_join
 from rackledger.sources.storage import materialize
@@ -112,8 +112,9 @@ def tools_version_lag(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("cluster_name", version_numbers("tools_version").alias("version"))
         .agg(F.count("*").alias("vm_count"))
     )
-    versions = installed.select("version").dropna().distinct()
-    ranked = scan_groups(versions, [], ["version"], {"older": sum_before(F.lit(1)), "in_use": sum_overall(F.lit(1))})
+    versions = installed.select("version").dropna().distinct().withColumn("estate", F.lit(True))
+    scans = {"older": sum_before(F.lit(1)), "in_use": sum_overall(F.lit(1))}
+    ranked = per_group(versions, ["estate"], lambda rows, estate: estate.scan(rows, ["version"], scans))
     return skew_join(installed, ranked, "version").select(
         "cluster_name",
         F.array_join(F.col("version").cast("array<string>"), ".").alias("tools_version"),

@@ -12,7 +12,7 @@ from rackledger.estate.readings import (
     with_metered_host,
 )
 from rackledger.estate.vms import running_vms
-from rackledger.functions.text import folded
+from rackledger.functions.text import fold, folded
 from rackledger.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -23,9 +23,7 @@ from rackledger.functions.times import (
     time_bucket,
     whole_seconds_between,
 )
-from rackledger.operators.ordered import exact_percentile
-from rackledger.operators.skew import hot_groups, skew_join
-from rackledger.sources.storage import materialize
+from rackledger.operators.ordered import Groups, per_group
 from rackledger.sources.tables import Source, read_table, read_tables
 
 
@@ -104,45 +102,34 @@ def _vm_loads(spark: SparkSession, source: Source, min_readings: int) -> DataFra
     """The running VMs with enough load readings, and the mean and exact 95th percentile of those."""
     vm_info, sustainability = read_tables(spark, source, "vm_info", "sustainability")
     vms = running_vms(vm_info, "cluster_name", "cpus", "vm_memory_mb")
-    loads = distinct_readings(sustainability.where(has_load()), "resource_name", "cpu_pct")
-    histogram = materialize(loads.groupBy(F.col("resource_name").alias("vm_name"), "cpu_pct").count())
-    sums = histogram.groupBy("vm_name").agg(F.sum(F.col("cpu_pct") * F.col("count")).alias("load_sum"))
-    peaks = exact_percentile(histogram, ["vm_name"], "cpu_pct", "count", 95).where(F.col("count") >= min_readings)
-    return vms.join(peaks.join(sums, "vm_name"), "vm_name").select(
-        *vms.columns,
-        F.col("count").alias("readings"),
-        (F.col("load_sum") / F.col("count")).alias("mean_cpu_pct"),
-        F.col("cpu_pct").alias("p95_cpu_pct"),
-    )
+    loads = sustainability.where(has_load()).select("reading_id", fold("resource_name").alias("vm_name"), "cpu_pct")
+
+    def summarize(readings: DataFrame, resources: Groups) -> DataFrame:
+        ranked = resources.with_percentile(readings.distinct(), "p95", "cpu_pct", 95)
+        return ranked.groupBy("vm_name").agg(
+            F.count("*").alias("readings"), F.avg("cpu_pct").alias("mean_cpu_pct"), F.max("p95").alias("p95_cpu_pct")
+        )
+
+    return vms.join(per_group(loads, ["vm_name"], summarize).where(F.col("readings") >= min_readings), "vm_name")
 
 
 def energy_outliers(spark: SparkSession, source: Source, min_readings: int = 14, deviations: int = 10) -> DataFrame:
     """Flag the readings that lie far from the median of their resource's readings of the same length.
 
     Far means more than `deviations` times the median absolute deviation, taken as at least 1 Wh. Both medians are
-    exact and come from a histogram of each group's values.
+    exact.
     """
-    sustainability = read_table(spark, source, "sustainability").where(F.isnotnull("resource_name"))
-    group = ["resource_name", "interval_s"]
-    histogram = materialize(usable_readings(sustainability, *group).groupBy(*group, "energy_wh").count())
-    hot = hot_groups(histogram, group)
-    medians = materialize(
-        exact_percentile(histogram, group, "energy_wh", "count", 50, hot)
-        .where(F.col("count") >= min_readings)
-        .select(*group, F.col("energy_wh").alias("median_wh"))
-    )
-    distance = F.abs(F.col("energy_wh") - F.col("median_wh"))
-    distances = skew_join(histogram, medians, group, "inner", nulls_match=True).withColumn("deviation_wh", distance)
-    spreads = exact_percentile(distances, group, "deviation_wh", "count", 50, hot)
-    norms = skew_join(medians, spreads, group, nulls_match=True)
+    named = read_table(spark, source, "sustainability").where(is_usable() & F.isnotnull("resource_name"))
+    readings = named.select("reading_id", *folded("resource_name"), "measured_at", "energy_wh", "interval_s")
 
-    readings = sustainability.where(is_usable()).select(
-        "reading_id", *folded("resource_name"), "interval_s", "measured_at", "energy_wh"
-    )
-    tolerated = F.try_multiply(F.greatest("deviation_wh", F.lit(1)), F.lit(deviations))
-    outliers = skew_join(readings, norms, group, "inner", nulls_match=True).where(distance > tolerated)
-    shown = ("reading_id", "resource_name", "measured_at", "energy_wh", "median_wh", "deviation_wh")
-    return outliers.select(*shown).distinct()
+    def flag(rows: DataFrame, series: Groups) -> DataFrame:
+        centred = series.with_percentile(rows.distinct(), "median_wh", "energy_wh", 50, min_readings)
+        distances = centred.withColumn("distance", F.abs(F.col("energy_wh") - F.col("median_wh")))
+        spread = series.with_percentile(distances, "deviation_wh", "distance", 50)
+        tolerated = F.try_multiply(F.greatest("deviation_wh", F.lit(1)), F.lit(deviations))
+        return spread.where(F.col("distance") > tolerated).drop("distance", "interval_s")
+
+    return per_group(readings, ["resource_name", "interval_s"], flag)
 
 
 def host_power_model(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rackledger.estate.services import SERVICE_KEY, precedence
 from rackledger.estate.vms import detail_summary, machine_exports, preference
 from rackledger.functions.text import folded
-from rackledger.operators.ordered import max_before, scan_groups
+from rackledger.operators.ordered import Groups, max_before, per_group
 from rackledger.operators.relational import stack
 from rackledger.sources.keyed_table import KeyedTable
 from rackledger.sources.tables import Source
@@ -89,15 +89,18 @@ class PowerTransitions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self._steps.read_matching(batch, "object_id").withColumn("is_stored", F.lit(True))
-        steps = (
-            stack(stored, batch)
-            .groupBy("record_id", "object_id", "changed_at", "to_state")
-            .agg(F.max("is_stored").alias("is_stored"), F.max("from_state").alias("stored_from"))
-        )
-        order = ["changed_at", "record_id"]
-        linked = scan_groups(steps, ["object_id"], order, {"before": max_before(F.struct(*order, "to_state"))})
-        linked = linked.withColumn("from_state", F.col("before.to_state"))
+        linked = per_group(stack(stored, batch), ["object_id"], _link_steps)
         self._steps.upsert(linked.where(F.isnull("is_stored") | ~F.equal_null("from_state", "stored_from")))
 
     def read(self) -> DataFrame:
         return self._steps.read().where("from_state <> to_state")
+
+
+def _link_steps(steps: DataFrame, machines: Groups) -> DataFrame:
+    """Each record once, with the state that now precedes it beside the one that was stored."""
+    records = steps.groupBy("record_id", "object_id", "changed_at", "to_state").agg(
+        F.max("is_stored").alias("is_stored"), F.max("from_state").alias("stored_from")
+    )
+    order = ["changed_at", "record_id"]
+    linked = machines.scan(records, order, {"before": max_before(F.struct(*order, "to_state"))})
+    return linked.withColumn("from_state", F.col("before.to_state"))

@@ -26,20 +26,24 @@ def test_scans_equal_their_definition(spark, either_grouping):
         after = [v for other, v in group.items() if other > position]
         scanned = (sum(before), sum(group.values()), max(before, default=None), min(after, default=None))
         expected.append((key, position, value, *scanned))
-    assert_rows(ordered.scan_groups(frame(spark, "k string, n int, v int", rows), ["k"], ["n"], scans), expected)
+    table = frame(spark, "k string, n int, v int", rows)
+    assert_rows(ordered.per_group(table, ["k"], lambda part, groups: groups.scan(part, ["n"], scans)), expected)
 
 
-@pytest.mark.parametrize("percent", [50, 95])
-def test_percentiles_are_exact(spark, either_grouping, percent):
+@pytest.mark.parametrize(("percent", "min_rows"), [(50, 1), (95, 1), (50, 40)])
+def test_percentiles_are_exact(spark, either_grouping, percent, min_rows):
     draw = random.Random(percent)
-    histogram = [(draw.choice(KEYS), draw.randrange(40), draw.randrange(1, 6)) for _ in range(120)]
-    histogram += [("two", 1, 1), ("two", 2, 1)]
+    rows = [(draw.choice(KEYS), draw.randrange(40)) for _ in range(300)] + [("two", 1), ("two", 2)]
     expected = []
-    for key in {key for key, _, _ in histogram}:
-        values = sorted(value for k, value, weight in histogram if k == key for _ in range(weight))
-        expected.append((key, values[(percent * len(values) + 99) // 100 - 1], len(values)))
-    rows = frame(spark, "k string, v int, n bigint", histogram)
-    assert_rows(ordered.exact_percentile(rows, ["k"], "v", "n", percent), expected)
+    for key, value in rows:
+        values = sorted(v for k, v in rows if k == key)
+        percentile = values[(percent * len(values) + 99) // 100 - 1]
+        expected.append((key, value, percentile if len(values) >= min_rows else None))
+
+    def add_percentile(part, groups):
+        return groups.with_percentile(part, "p", "v", percent, min_rows)
+
+    assert_rows(ordered.per_group(frame(spark, "k string, v int", rows), ["k"], add_percentile), expected)
 
 
 def test_as_of_join_takes_the_latest_entry_not_after_the_event(spark, either_grouping):
@@ -52,5 +56,5 @@ def test_as_of_join_takes_the_latest_entry_not_after_the_event(spark, either_gro
         expected.append((key, time, number, max(earlier, default=None)))
     schema = "k string, t int, n int"
     entries = frame(spark, f"{schema}, place string", history)
-    joined = ordered.as_of_join(frame(spark, schema, events), entries, ["k"], "t", "n")
+    joined = ordered.as_of_join(frame(spark, schema, events + events[:9]), entries, ["k"], "t", "n")
     assert_rows(joined, expected)

@@ -44,6 +44,10 @@ def test_inputs_keyed_by_vm_name_are_each_shuffled_once_and_nothing_is_broadcast
     assert "Broadcast" not in plan
 
 
+def test_outliers_of_ordinary_meters_take_a_single_shuffle(spark, sample_folder):
+    assert physical_plan(metering.energy_outliers(spark, sample_folder)).count("Exchange") == 1
+
+
 def test_orphans_are_counted_before_they_are_joined(spark, sample_folder):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plan = physical_plan(audits.orphan_reference_audit(spark, sample_folder))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rackledger.operators.ordered import scan_groups, sum_before
+from rackledger.operators.ordered import per_group, sum_before
 from rackledger.operators.skew import HOT_GROUP_SETTING, hot_groups, skew_join
 from tests.support import assert_rows, frame, settings
 
@@ -64,6 +64,7 @@ def test_only_oversized_groups_are_hot(spark):
 
 def test_a_running_total_over_a_hot_group_is_split(spark):
     with settings(spark, LARGE_TABLES):
-        scanned = scan_groups(skewed(spark, -1), ["k"], ["id"], {"before": sum_before(F.lit(1))}).checkpoint()
+        scans = {"before": sum_before(F.lit(1))}
+        scanned = per_group(skewed(spark, -1), ["k"], lambda rows, keys: keys.scan(rows, ["id"], scans)).checkpoint()
         assert largest_share(scanned) < 1 / 10
         assert scanned.where("k = -1 AND before * 3 <> id").isEmpty()
