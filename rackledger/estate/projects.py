@@ -56,12 +56,11 @@ def active_bookings(project_vms: DataFrame, *, strict: bool = False) -> DataFram
 
 def project_totals(project_vms: DataFrame, *, fold_case: bool = True, strict: bool = False) -> DataFrame:
     """CPUs and memory per project, shown in its smallest spelling, and site type."""
-    totals = (
-        active_bookings(project_vms, strict=strict)
-        .groupBy(fold("lios", fold_case), "site_type")
-        .agg(F.min("lios").alias("lios"), F.sum("cpus").alias("total_cpu"), F.sum("memory_gb").alias("total_memory_gb"))
-    )
-    return totals.select("lios", "site_type", "total_cpu", "total_memory_gb")
+    sums = [F.sum(name).alias(name) for name in ("cpus", "memory_gb")]
+    # A minimum of text makes Spark sort its input, so the bookings are first hash-aggregated by exact spelling.
+    spellings = active_bookings(project_vms, strict=strict).groupBy("lios", "site_type").agg(*sums)
+    totals = spellings.groupBy(fold("lios", fold_case), "site_type").agg(F.min("lios").alias("lios"), *sums)
+    return totals.selectExpr("lios", "site_type", "cpus AS total_cpu", "memory_gb AS total_memory_gb")
 
 
 def capacity_score(totals: DataFrame, weights: CapacityWeights) -> DataFrame:

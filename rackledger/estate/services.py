@@ -21,7 +21,9 @@ def precedence(fold_case: bool = True) -> Column:
 
 def deduplicate_services(service_records: DataFrame, *, fold_case: bool = True) -> DataFrame:
     """One unchanged record per server, application and service name. Null is a name of its own."""
-    return keep_first(service_records, [fold(name, fold_case) for name in SERVICE_KEY], [precedence(fold_case)])
+    keys = [fold(name, fold_case) for name in SERVICE_KEY]
+    # Server names share long prefixes; with a hash in front, the sort seldom has to compare them.
+    return keep_first(service_records, [F.xxhash64(*keys), *keys], [precedence(fold_case)])
 
 
 def join_offerings(service_records: DataFrame, config_items: DataFrame, *, fold_case: bool = True) -> DataFrame:

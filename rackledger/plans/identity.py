@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.estate.ownership import is_class
-from rackledger.estate.readings import distinct_readings
 from rackledger.estate.vms import RETIRED, machine_exports, preference
 from rackledger.functions.identifiers import host_key, ipv4_addresses
 from rackledger.functions.numbers import or_zero
@@ -37,9 +36,10 @@ def unmatched_resource_suggestions(spark: SparkSession, source: Source) -> DataF
     sustainability, items = read_tables(spark, source, "sustainability", "config_items")
     names = items.where(is_class("hardware", "server")).select(fold("item_name").alias("known_name"))
     known = names.where(F.col("known_name") != "").distinct()
-    meters = distinct_readings(sustainability, "resource_name").groupBy(F.col("resource_name").alias("name")).count()
-    unmatched = materialize(without_match(meters.where(F.col("name") != ""), known.toDF("name"), "name"))
-    return unmatched.join(similar_names(unmatched.select("name"), known), "name", "left").select(
+    readings = sustainability.select(fold("resource_name").alias("name"), "reading_id").where(F.col("name") != "")
+    unmatched = store_table(without_match(readings.select("name").distinct(), known.toDF("name"), "name"), "unmatched")
+    counted = skew_join(readings, unmatched, "name", "inner").distinct().groupBy("name").count()
+    return counted.join(similar_names(unmatched, known), "name", "left").select(
         F.col("name").alias("resource_name"),
         F.col("known_name").alias("suggested_name"),
         "reason",
