@@ -2,7 +2,7 @@
 
 `edges` always holds distinct pairs of a non-null `src` and a different, non-null `dst`. Every algorithm runs to
 its fixed point, whatever the graph's depth, and shortens the graph as it goes, so a chain of n links takes about
-log n passes. Only `shortest_hops`, whose result is the pairs themselves, holds more than a few rows per edge.
+log n passes. Only `shortest_hops` and `count_reached` list reachable pairs; the others hold a few rows per edge.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -1,9 +1,8 @@
 """Building small source tables, and comparing results."""
 
-import io
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from math import isclose, isnan
 from unittest.mock import patch
@@ -105,9 +104,8 @@ def stopped_after(owner, name):
 
 
 def physical_plan(result):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    """The text that `explain` prints, which threads could not capture side by side."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql, folder):
