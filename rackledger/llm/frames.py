@@ -1,10 +1,12 @@
 """Small pieces of DataFrame plumbing that the operators share."""
 
 import json
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,6 +56,19 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code. A worker unpacks it once for all its tasks."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self.packed = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.packed,)
+
+
 def derive(
     rows: DataFrame, kept: Sequence[Column | str], inputs: Sequence[Column | str], function: Callable, schema: str
 ) -> DataFrame:
