@@ -126,17 +126,22 @@ def _scanned(scan: Scan, keys: Sequence[str], order: Sequence[str], carried: Col
     return scan.merge(scan.aggregate(scan.value).over(scan.frame(Window.partitionBy(*keys), order)), carried)
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+def per_group(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame], *, distinct: bool = False
+) -> DataFrame:
     """Run `work` on the rows of the ordinary groups and on those of the hot ones, and return both results.
 
-    `work` receives the `Groups` that suits its rows. The ordinary groups are shuffled once, after which anything
-    that `work` does within groups stays in place. Finding the hot ones reads the keys of `rows` an extra time, so
-    pass rows as they come from the source and leave deduplication to `work`.
+    `work` receives the `Groups` that suits its rows, without repeats if `distinct`. The ordinary groups are shuffled
+    once, after which anything that `work` does within groups stays in place. The hot ones are stored once. Finding
+    them reads the keys an extra time, so `rows` is read twice, or three times with a hot group, whatever `work` does.
     """
     hot = hot_groups(rows, keys)
     is_hot = fingerprint(keys).isin(hot)
-    result = work(rows.where(~is_hot).repartition(*keys), Groups(keys))
-    return result.unionByName(work(rows.where(is_hot), _HotGroups(keys))) if hot else result
+    ordinary, oversized = rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
+    if distinct:
+        ordinary, oversized = ordinary.distinct(), oversized.distinct()
+    result = work(ordinary, Groups(keys))
+    return result.unionByName(work(materialize(oversized), _HotGroups(keys))) if hot else result
 
 
 def as_of_join(events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, sequence: str) -> DataFrame:
@@ -152,7 +157,7 @@ def as_of_join(events: DataFrame, history: DataFrame, keys: Sequence[str], time:
     )
 
     def look_back(timeline: DataFrame, groups: Groups) -> DataFrame:
-        scanned = groups.scan(timeline.distinct(), [time, "_is_event", sequence], {"as_of": max_before("_entry")})
+        scanned = groups.scan(timeline, [time, "_is_event", sequence], {"as_of": max_before("_entry")})
         return scanned.where("_is_event").drop("_entry", "_is_event")
 
-    return per_group(stack(events.withColumn("_is_event", F.lit(True)), entries), keys, look_back)
+    return per_group(stack(events.withColumn("_is_event", F.lit(True)), entries), keys, look_back, distinct=True)

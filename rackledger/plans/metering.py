@@ -24,6 +24,8 @@ from rackledger.functions.times import (
     whole_seconds_between,
 )
 from rackledger.operators.ordered import Groups, per_group
+from rackledger.operators.skew import skew_join
+from rackledger.sources.storage import store_table
 from rackledger.sources.tables import Source, read_table, read_tables
 
 
@@ -101,16 +103,18 @@ def vm_rightsizing(spark: SparkSession, source: Source, min_readings: int = 14,
 def _vm_loads(spark: SparkSession, source: Source, min_readings: int) -> DataFrame:
     """The running VMs with enough load readings, and the mean and exact 95th percentile of those."""
     vm_info, sustainability = read_tables(spark, source, "vm_info", "sustainability")
-    vms = running_vms(vm_info, "cluster_name", "cpus", "vm_memory_mb")
-    loads = sustainability.where(has_load()).select("reading_id", fold("resource_name").alias("vm_name"), "cpu_pct")
+    vms = store_table(running_vms(vm_info, "cluster_name", "cpus", "vm_memory_mb"), "vms")
+    metered = sustainability.where(has_load()).select("reading_id", fold("resource_name").alias("vm_name"), "cpu_pct")
+    loads = store_table(skew_join(metered, vms.select("vm_name"), "vm_name", "left_semi"), "loads")
 
     def summarize(readings: DataFrame, resources: Groups) -> DataFrame:
-        ranked = resources.with_percentile(readings.distinct(), "p95", "cpu_pct", 95)
+        ranked = resources.with_percentile(readings, "p95", "cpu_pct", 95)
         return ranked.groupBy("vm_name").agg(
             F.count("*").alias("readings"), F.avg("cpu_pct").alias("mean_cpu_pct"), F.max("p95").alias("p95_cpu_pct")
         )
 
-    return vms.join(per_group(loads, ["vm_name"], summarize).where(F.col("readings") >= min_readings), "vm_name")
+    summaries = per_group(loads, ["vm_name"], summarize, distinct=True)
+    return vms.join(summaries.where(F.col("readings") >= min_readings), "vm_name")
 
 
 def energy_outliers(spark: SparkSession, source: Source, min_readings: int = 14, deviations: int = 10) -> DataFrame:
@@ -123,13 +127,13 @@ def energy_outliers(spark: SparkSession, source: Source, min_readings: int = 14,
     readings = named.select("reading_id", *folded("resource_name"), "measured_at", "energy_wh", "interval_s")
 
     def flag(rows: DataFrame, series: Groups) -> DataFrame:
-        centred = series.with_percentile(rows.distinct(), "median_wh", "energy_wh", 50, min_readings)
+        centred = series.with_percentile(rows, "median_wh", "energy_wh", 50, min_readings)
         distances = centred.withColumn("distance", F.abs(F.col("energy_wh") - F.col("median_wh")))
         spread = series.with_percentile(distances, "deviation_wh", "distance", 50)
         tolerated = F.try_multiply(F.greatest("deviation_wh", F.lit(1)), F.lit(deviations))
         return spread.where(F.col("distance") > tolerated).drop("distance", "interval_s")
 
-    return per_group(readings, ["resource_name", "interval_s"], flag)
+    return per_group(readings, ["resource_name", "interval_s"], flag, distinct=True)
 
 
 def host_power_model(spark: SparkSession, source: Source) -> DataFrame:
