@@ -1,9 +1,12 @@
 """Freeing whole hosts by moving their VMs within the cluster."""
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+from operator import and_
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -12,30 +15,31 @@ from rackledger.estate.readings import distinct_readings, has_load
 from rackledger.estate.services import service_servers
 from rackledger.estate.vms import current_vms, is_running
 from rackledger.functions.identifiers import host_key
-from rackledger.functions.numbers import or_zero, ratio, total
+from rackledger.functions.numbers import or_zero
+from rackledger.operators.ordered import per_group, sum_before
 from rackledger.operators.relational import stack, zero_fill
 from rackledger.operators.skew import skew_join
 from rackledger.plans import packing
-from rackledger.sources.storage import materialize
+from rackledger.plans.packing import RESOURCES
+from rackledger.sources.storage import materialize, store_table
 from rackledger.sources.tables import Source, read_tables
 
 # The packing code travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(packing)
 
-_POD = ["cluster_name", "pod"]
+_MIN_HOSTS = 2
+_LOAD_PER_CORE = 1000
 
 
 @dataclass(frozen=True)
 class PlacementLimits:
-    """How full a host may become, and how much upheaval emptying one is worth."""
+    """How full a host may become, and how many hosts one task packs."""
 
     memory_fill: float = 0.9
     vcpus_per_core: float = 4.0
     cpu_load: float = 0.8
     unmetered_vm_load: float = 0.25
-    # A host with more VMs and service instances than this is too disruptive to empty.
-    workloads_per_host: int = 500
-    hosts_per_pod: int = 32
+    hosts_per_pod: int = 128
 
 
 DEFAULT_LIMITS = PlacementLimits()
@@ -51,8 +55,8 @@ def vm_consolidation_plan(spark: SparkSession, source: Source, limits: Placement
     - no VM has joined another VM of one of its services, so every service is on as many hosts as before.
 
     Only running VMs need room; the others just move along. A host of unknown size, or with a running VM of unknown
-    size, is left alone. A large cluster is dealt into pods of a few dozen hosts that are packed side by side, each
-    with its share of the cluster's spare memory.
+    size, is left alone. A large cluster is packed in pods side by side, and planning goes on until no further host
+    can be emptied into any hosts of its cluster.
     """
     vm_info, host_info, sustainability, records = read_tables(
         spark, source, "vm_info", "host_info", "sustainability", "service_records"
@@ -61,31 +65,21 @@ def vm_consolidation_plan(spark: SparkSession, source: Source, limits: Placement
     # A decimal mean does not depend on the order of summing, so the same data always gives the same plan.
     mean_load = (F.avg(F.col("cpu_pct").cast("decimal(5, 2)")) / 100).cast("double").alias("measured")
     loads = materialize(readings.groupBy("resource_name").agg(mean_load))
-    vms = materialize(_vm_needs(vm_info, loads, limits))
-    instances = materialize(skew_join(service_servers(records), vms.select("vm_name", "host_name"), "vm_name", "inner"))
-    hosts = materialize(_in_pods(materialize(_host_room(host_info, vms, instances, loads, limits)), vms, limits))
-
-    pods = hosts.select("host_name", "drainable", *_POD)
-    placed = skew_join(instances, pods, "host_name", "inner")
-    movable = placed.where("drainable")
-    # Only services that could move into a host matter to it, which bounds both lists by the pod's size.
-    contested = skew_join(placed, movable.select(*_POD, "service_id").distinct(), [*_POD, "service_id"], "left_semi")
-    needs = vms.select("vm_name", "host_name", *[F.col(name).cast("double") for name in packing.RESOURCES])
-    guests = skew_join(needs, pods.where("drainable"), "host_name", "inner")
-    members = stack(
-        _with_services(hosts, contested, "host_name").withColumn("is_host", F.lit(True)),
-        _with_services(guests, movable, "vm_name").withColumn("is_host", F.lit(False)),
-    )
-    return members.groupBy(*_POD).applyInArrow(packing.plan_pod, from_arrow_schema(packing.MOVES))
+    vms = materialize(_with_spread_services(materialize(_vm_needs(vm_info, loads, limits)), records))
+    hosts = materialize(_with_reserves(materialize(_host_room(host_info, vms, loads, limits)), vms))
+    emptied = _empty_hosts(store_table(_with_guests(hosts, vms), "hosts"), limits.hosts_per_pod)
+
+    moves = emptied.select("cluster_name", "host_name", F.inline("moves"))
+    rest = moves.where("is_rest").select("cluster_name", "host_name", "to_host")
+    along = skew_join(vms.where(_needs_nothing()).select("vm_name", "host_name"), rest, "host_name", "inner")
+    planned = stack(moves.where(~F.col("is_rest")), along)
+    return planned.select("cluster_name", "vm_name", F.col("host_name").alias("from_host"), "to_host")
 
 
 def _vm_needs(vm_info: DataFrame, loads: DataFrame, limits: PlacementLimits) -> DataFrame:
     vms = current_vms(vm_info, "host_name", "cluster_name", "power_state", "cpus", "vm_memory_mb")
-    needs = {
-        "memory": F.col("vm_memory_mb"),
-        "vcpus": F.col("cpus"),
-        "load": (F.col("cpus") * F.coalesce("measured", F.lit(limits.unmetered_vm_load))).cast("decimal(14, 3)"),
-    }
+    load = F.col("cpus") * F.coalesce("measured", F.lit(limits.unmetered_vm_load)) * _LOAD_PER_CORE
+    needs = {"memory": F.col("vm_memory_mb"), "vcpus": F.col("cpus").cast("bigint"), "load": F.ceil(load)}
     is_sized = F.coalesce((F.col("cpus") > 0) & (F.col("vm_memory_mb") > 0), F.lit(False))
     return vms.join(loads.withColumnRenamed("resource_name", "vm_name"), "vm_name", "left").select(
         "vm_name",
@@ -96,56 +90,152 @@ def _vm_needs(vm_info: DataFrame, loads: DataFrame, limits: PlacementLimits) ->
     )
 
 
-def _host_room(
-    host_info: DataFrame, vms: DataFrame, instances: DataFrame, loads: DataFrame, limits: PlacementLimits
-) -> DataFrame:
-    """What each host of a cluster can still take in, and whether it may be emptied."""
+def _with_spread_services(vms: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each VM's `services` that have another VM as well. No other service can stand in the way of a move."""
+    instances = service_servers(records)
+    spread = instances.groupBy("service_id").count().where("count > 1")
+    listed = skew_join(instances, spread, "service_id", "inner").groupBy("vm_name")
+    named = vms.join(listed.agg(F.collect_set("service_id").alias("services")), "vm_name", "left")
+    return named.withColumn("services", F.coalesce("services", F.array()))
+
+
+def _needs_nothing() -> Column:
+    return F.greatest(*RESOURCES, F.size("services")) == 0
+
+
+def _host_room(host_info: DataFrame, vms: DataFrame, loads: DataFrame, limits: PlacementLimits) -> DataFrame:
+    """What each host of a cluster can still take in, and what its VMs have `used`."""
     used = vms.groupBy("host_name").agg(
-        F.count("*").alias("vms"),
-        F.count_if("unsized").alias("unsized"),
-        *[F.sum(name).alias(name) for name in packing.RESOURCES],
+        F.count_if("unsized").alias("unsized"), *[F.sum(name).alias(name) for name in RESOURCES]
     )
     hosts = (
         current_hosts(host_info, "host_cluster", "cpu_num", "cpu_core", "host_memory_mb")
         .where(F.isnotnull("host_cluster"))
         .join(used, "host_name", "left")
-        .join(instances.groupBy("host_name").agg(F.count("*").alias("instances")), "host_name", "left")
         .join(loads.withColumnRenamed("resource_name", "host_name"), "host_name", "left")
     )
     hosts = zero_fill(hosts, [name for name in hosts.columns if name not in ("host_name", "host_cluster")])
     cores = F.col("cpu_num").cast("double") * F.col("cpu_core")
+    full_load = cores * _LOAD_PER_CORE
     return hosts.select(
         "host_name",
         "host_memory_mb",
         F.col("host_cluster").alias("cluster_name"),
-        F.col("memory").alias("used_mb"),
+        F.struct(*RESOURCES).alias("used"),
         ((F.least("cpu_num", "cpu_core", "host_memory_mb") > 0) & (F.col("unsized") == 0)).alias("plannable"),
-        (F.col("vms") + F.col("instances") <= limits.workloads_per_host).alias("drainable"),
-        (F.col("host_memory_mb") * limits.memory_fill - F.col("memory")).alias("memory"),
-        (cores * limits.vcpus_per_core - F.col("vcpus")).alias("vcpus"),
-        (cores * limits.cpu_load - F.greatest(cores * F.col("measured"), "load")).alias("load"),
+        F.floor(F.col("host_memory_mb") * limits.memory_fill - F.col("memory")).alias("memory"),
+        F.floor(cores * limits.vcpus_per_core - F.col("vcpus")).alias("vcpus"),
+        F.floor(full_load * limits.cpu_load - F.greatest(full_load * F.col("measured"), "load")).alias("load"),
     )
 
 
-def _in_pods(hosts: DataFrame, vms: DataFrame, limits: PlacementLimits) -> DataFrame:
-    """The plannable hosts with their `pod` and its `allowance_mb`, a share of the cluster's failover headroom."""
+def _with_reserves(hosts: DataFrame, vms: DataFrame) -> DataFrame:
+    """The plannable hosts with their cluster's `headroom_mb` and `spare_hosts`.
+
+    A host is `drainable` unless its VMs need more of a resource than all other hosts together have left.
+    """
     claimed = vms.groupBy("cluster_name").agg(F.sum("memory").alias("claimed_mb"))
+    room = {name: F.when(F.col("plannable"), F.greatest(name, F.lit(0)).cast("decimal(28, 0)")) for name in RESOURCES}
     supply = hosts.groupBy("cluster_name").agg(
-        F.ceil(F.count("*") / limits.hosts_per_pod).alias("pods"),
+        (F.count_if("plannable") - _MIN_HOSTS).alias("spare_hosts"),
         (F.sum("host_memory_mb") - F.max("host_memory_mb")).alias("surviving_mb"),
-        F.sum("used_mb").alias("hosted_mb"),
-        total(F.when(F.col("plannable") & (F.col("memory") > 0), F.floor("memory"))).alias("cluster_room_mb"),
+        F.sum("used.memory").alias("hosted_mb"),
+        F.struct(*[F.sum(left).alias(name) for name, left in room.items()]).alias("free"),
     )
     # A VM may name one cluster and sit on a host of another; both must keep room for it.
     headroom = F.col("surviving_mb") - F.greatest("hosted_mb", "claimed_mb")
     clusters = supply.join(claimed, "cluster_name", "left").withColumn("headroom_mb", headroom).where("headroom_mb > 0")
-    members = skew_join(hosts.where("plannable"), clusters, "cluster_name", "inner")
-    members = members.withColumn("pod", F.pmod(F.xxhash64("host_name"), "pods"))
-    pod_room = F.sum(F.greatest(F.floor("memory"), F.lit(0))).over(Window.partitionBy(*_POD))
-    allowance = F.floor(F.col("headroom_mb") * or_zero(ratio(pod_room, "cluster_room_mb")))
-    return members.select(*hosts.columns, "pod", allowance.alias("allowance_mb"))
+    drainable = reduce(and_, [F.col("used")[name] <= F.col("free")[name] - left for name, left in room.items()])
+    return skew_join(hosts.where("plannable"), clusters, "cluster_name", "inner").select(
+        *("cluster_name", "headroom_mb", "spare_hosts", "host_name", "host_memory_mb", *RESOURCES),
+        F.col("used.memory").alias("used_mb"),
+        drainable.alias("drainable"),
+    )
+
+
+def _with_guests(hosts: DataFrame, vms: DataFrame) -> DataFrame:
+    """Add each host's `services` and, if it is drainable, its `guests`. One guest stands for all that need nothing."""
+    movable = skew_join(vms, hosts.where("drainable").select("host_name"), "host_name", "inner")
+    name = F.when(~_needs_nothing(), F.col("vm_name")).alias("vm_name")
+    guest = F.struct(name, _needs_nothing().alias("is_rest"), "services", *RESOURCES)
+    guests = movable.groupBy("host_name").agg(F.collect_set(guest).alias("guests"))
+    running = vms.select("host_name", F.explode("services").alias("service")).groupBy("host_name")
+    listed = hosts.join(guests, "host_name", "left").join(
+        running.agg(F.collect_set("service").alias("services")), "host_name", "left"
+    )
+    filled = {
+        "guests": F.when(F.col("drainable"), F.coalesce("guests", F.array())),
+        "services": F.coalesce("services", F.array()),
+    }
+    return listed.withColumns(filled).drop("drainable")
+
 
+def _empty_hosts(hosts: DataFrame, hosts_per_pod: int) -> DataFrame:
+    """The accepted proposals.
 
-def _with_services(rows: DataFrame, instances: DataFrame, key: str) -> DataFrame:
-    listed = instances.groupBy(key).agg(F.collect_set("service_id").alias("services"))
-    return rows.join(listed, key, "left").withColumn("services", F.coalesce("services", F.array()))
+    A cluster that fits one pod is finished in one pass. The others are dealt afresh, with what is left of their
+    reserves, for as long as that empties a host. When it no longer does, each remaining host asks every pod for room.
+    """
+    accepted = []
+    for number in count():
+        pods = hosts.groupBy("cluster_name").agg(F.ceil(F.count("*") / hosts_per_pod).alias("pods"))
+        pod = F.pmod(F.xxhash64("host_name", F.lit(number)), "pods")
+        dealt = materialize(skew_join(hosts, pods, "cluster_name").withColumn("pod", pod))
+        accepted.append(_within_reserves(_propose(dealt, "cluster_name", "pod")))
+        unfinished = dealt.where("pods > 1")
+        candidates = unfinished.where("guests IS NOT NULL AND spare_hosts > 0 AND host_memory_mb <= headroom_mb")
+        if candidates.isEmpty():
+            break
+        if accepted[-1].isEmpty():
+            accepted.append(_within_reserves(_propose_across_pods(candidates, unfinished)))
+            if accepted[-1].isEmpty():
+                break
+        hosts = store_table(_carry_out(accepted[-1], unfinished.drop("pod", "pods")), "hosts")
+    return stack(*accepted)
+
+
+def _propose(hosts: DataFrame, *pod: str) -> DataFrame:
+    return materialize(hosts.groupBy(*pod).applyInArrow(packing.plan_pod, from_arrow_schema(packing.PROPOSALS)))
+
+
+def _propose_across_pods(candidates: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Pack each candidate with hosts from its whole cluster that fit its VMs. The least loaded wins a shared host."""
+    home, every_pod = F.col("pod").alias("home"), F.explode(F.sequence(F.lit(0), F.col("pods") - 1))
+    asking = candidates.select("cluster_name", home, every_pod.alias("pod"), "host_name", "guests")
+    asked = hosts.select("cluster_name", every_pod.alias("home"), "pod", "host_name", "services", *RESOURCES)
+    sides = [side.toDF(*side.columns).groupBy("cluster_name", "home", "pod") for side in (asking, asked)]
+    offers = sides[0].cogroup(sides[1]).applyInArrow(packing.offer_hosts, from_arrow_schema(packing.OFFERS))
+    choice = F.row_number().over(Window.partitionBy("candidate", "guest").orderBy(F.xxhash64("candidate", "host_name")))
+    chosen = offers.withColumn("choice", choice).where("choice <= guests")
+    members = chosen.select("candidate", F.explode(F.array("candidate", "host_name")).alias("host_name")).distinct()
+    own_guests = F.when(F.col("host_name") == F.col("candidate"), F.col("guests"))
+    proposals = _propose(skew_join(members, hosts, "host_name", "inner").withColumn("guests", own_guests), "candidate")
+
+    involved = F.explode(F.array_append("moves.to_host", F.col("host_name"))).alias("involved")
+    claims = proposals.select("host_name", "used_mb", involved)
+    winners = claims.groupBy("involved").agg(F.min_by("host_name", F.struct("used_mb", "host_name")).alias("winner"))
+    outbid = skew_join(claims, winners, "involved").where("winner <> host_name")
+    return materialize(proposals.join(outbid.select("host_name"), "host_name", "left_anti"))
+
+
+def _within_reserves(proposals: DataFrame) -> DataFrame:
+    """Accept each cluster's proposals, least loaded host first, while its headroom and spare hosts last."""
+    scans = {"freed_mb": sum_before("host_memory_mb"), "freed_hosts": sum_before(F.lit(1))}
+    summed = per_group(proposals, ["cluster_name"], lambda rows, each: each.scan(rows, ["used_mb", "host_name"], scans))
+    return materialize(summed.where("freed_mb + host_memory_mb <= headroom_mb AND freed_hosts < spare_hosts"))
+
+
+def _carry_out(accepted: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The hosts that remain after the accepted moves, with the room and the reserves that are left."""
+    freed = accepted.groupBy("cluster_name").agg(F.sum("host_memory_mb").alias("mb"), F.count("*").alias("hosts"))
+    gained = [F.sum(name).alias(name) for name in RESOURCES] + [F.flatten(F.collect_set("services")).alias("services")]
+    receivers = accepted.select(F.inline("moves")).groupBy(F.col("to_host").alias("host_name"))
+    staying = hosts.join(accepted.select("host_name"), "host_name", "left_anti")
+    changed = staying.join(receivers.agg(F.struct(*gained).alias("gained")), "host_name", "left")
+    after = {name: F.col(name) - or_zero(f"gained.{name}") for name in RESOURCES} | {
+        "services": F.coalesce(F.array_union("services", "gained.services"), "services"),
+        "guests": F.when(F.isnull("gained"), F.col("guests")),
+        "headroom_mb": F.col("headroom_mb") - or_zero("mb"),
+        "spare_hosts": F.col("spare_hosts") - or_zero("hosts"),
+    }
+    return skew_join(changed, freed, "cluster_name").withColumns(after).select(*hosts.columns)

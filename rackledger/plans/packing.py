@@ -1,58 +1,81 @@
-"""Emptying hosts within one small pod of a cluster. This runs inside tasks, once per pod."""
+"""Emptying hosts within one pod, a bounded part of a cluster. This runs inside tasks.
 
-from collections import defaultdict
+A host's row holds what it has left of the `RESOURCES`, its `services` and, if it may be emptied, its `guests`: what
+each of its VMs needs, and its `services`.
+"""
+
+from zlib import crc32
 
 import pyarrow as pa
 
-# What a VM needs and a host offers: megabytes of memory, virtual CPUs, and cores' worth of measured load.
+# What a VM needs and a host offers: megabytes of memory, virtual CPUs, and thousandths of a core of measured load.
 RESOURCES = ("memory", "vcpus", "load")
-MOVES = pa.schema([(name, pa.string()) for name in ("cluster_name", "vm_name", "from_host", "to_host")])
-_MIN_HOSTS = 2
+_MOVE = pa.struct(
+    {"vm_name": pa.string(), "is_rest": pa.bool_(), "to_host": pa.string(), "services": pa.list_(pa.string())}
+    | dict.fromkeys(RESOURCES, pa.int64())
+)
+PROPOSALS = pa.schema(
+    dict.fromkeys(("cluster_name", "host_name"), pa.string())
+    | dict.fromkeys(("host_memory_mb", "used_mb", "headroom_mb", "spare_hosts"), pa.int64())
+    | {"moves": pa.list_(_MOVE)}
+)
+OFFERS = pa.schema({"candidate": pa.string(), "guest": pa.int64(), "guests": pa.int64(), "host_name": pa.string()})
 
 
 def plan_pod(pod: pa.Table) -> pa.Table:
-    """The moves that empty as many of a pod's hosts as fit, least loaded first.
+    """Propose to empty as many of a pod's hosts as fit, least loaded first, within the cluster's reserves.
 
-    A host's row holds what it has left of the `RESOURCES`, its `services`, its `host_memory_mb` and the pod's
-    `allowance_mb` of memory that may be switched off; a VM's row holds what it needs and its `services`. A host is
-    emptied completely or not at all, and one that has taken in VMs stays, so no VM moves twice.
+    A host is emptied completely or not at all, and one that has taken in VMs stays. So no VM moves twice, and any
+    proposal can be turned down without spoiling the others.
     """
-    hosts, guests = {}, defaultdict(list)
-    for row in pod.to_pylist():
-        if row["is_host"]:
-            hosts[row["host_name"]] = row | {"services": frozenset(row["services"])}
-        else:
-            guests[row["host_name"]].append(row)
-
-    moves, freed_mb = [], 0
+    hosts = {row["host_name"]: row for row in _hosts(pod)}
+    proposals, freed_mb = [], 0
     for name in sorted(hosts, key=lambda name: (hosts[name]["used_mb"], name)):
-        if len(hosts) <= _MIN_HOSTS:
-            break
         host = hosts[name]
-        if not host["drainable"] or freed_mb + host["host_memory_mb"] > host["allowance_mb"]:
+        is_needed = len(proposals) >= host["spare_hosts"] or freed_mb + host["host_memory_mb"] > host["headroom_mb"]
+        if host["guests"] is None or is_needed:
             continue
         others = {other: row for other, row in hosts.items() if other != name}
-        if (targets := _place(guests[name], others)) is not None:
+        if (moves := _place(host["guests"], others)) is not None:
             hosts, freed_mb = others, freed_mb + host["host_memory_mb"]
-            origin = {"cluster_name": host["cluster_name"], "from_host": name}
-            moves += [origin | {"vm_name": vm, "to_host": target} for vm, target in targets.items()]
-    return pa.Table.from_pylist(moves, MOVES)
+            proposals.append(host | {"moves": moves})
+    return pa.Table.from_pylist(proposals, PROPOSALS)
+
+
+def offer_hosts(candidates: pa.Table, pod: pa.Table) -> pa.Table:
+    """For each guest of each candidate, hosts of the pod that fit it.
+
+    As many as the candidate has guests are enough: the other guests cannot use them all up.
+    """
+    hosts, offers = _hosts(pod), []
+    for candidate in candidates.to_pylist():
+        name, guests = candidate["host_name"], candidate["guests"]
+        # Each candidate tries the hosts in an order of its own, so that few compete for the same ones.
+        hosts.sort(key=lambda host: crc32(f"{host['host_name']} {name}".encode()))
+        for number, vm in enumerate(guests):
+            fitting = [host["host_name"] for host in hosts if host["host_name"] != name and _fits(vm, host)]
+            offers += [dict(zip(OFFERS.names, (name, number, len(guests), host))) for host in fitting[: len(guests)]]
+    return pa.Table.from_pylist(offers, OFFERS)
+
+
+def _hosts(pod: pa.Table) -> list[dict]:
+    return [row | {"services": frozenset(row["services"])} for row in pod.to_pylist()]
+
+
+def _fits(vm: dict, host: dict) -> bool:
+    return all(host[kind] >= vm[kind] for kind in RESOURCES) and host["services"].isdisjoint(vm["services"])
 
 
-def _place(vms: list[dict], hosts: dict[str, dict]) -> dict[str, str] | None:
+def _place(vms: list[dict], hosts: dict[str, dict]) -> list[dict] | None:
     """Book each VM, largest first, into the fullest of `hosts` that fits it; None if one fits nowhere."""
-    targets = {}
-    for vm in sorted(vms, key=lambda vm: (-vm["memory"], repr(vm["vm_name"]))):
-        fitting = [
-            (host["memory"], name)
-            for name, host in hosts.items()
-            if all(host[kind] >= vm[kind] for kind in RESOURCES) and host["services"].isdisjoint(vm["services"])
-        ]
+    moves = []
+    for vm in sorted(vms, key=lambda vm: (-vm["memory"], vm["is_rest"], repr(vm["vm_name"]))):
+        fitting = [(host["memory"], name) for name, host in hosts.items() if _fits(vm, host)]
         if not fitting:
             return None
         _, target = min(fitting)
         host = hosts[target]
         left = {kind: host[kind] - vm[kind] for kind in RESOURCES}
-        hosts[target] = host | left | {"services": host["services"].union(vm["services"]), "drainable": False}
-        targets[vm["vm_name"]] = target
-    return targets
+        hosts[target] = host | left | {"services": host["services"].union(vm["services"]), "guests": None}
+        moves.append(vm | {"to_host": target})
+    return moves

@@ -73,6 +73,32 @@ def test_what_holds_a_move_back(spark, situation, expected):
     assert_rows(plan.select("vm_name", "from_host", "to_host"), expected)
 
 
+def test_a_vm_with_very_many_services_still_moves(spark):
+    records = [{"service_id": f"s{n}", "server_name": name} for n in range(1800) for name in (f"v{n % 3}", "other")]
+    plan = vm_consolidation_plan(spark, three_hosts(spark) | estate(spark, service_records=records))
+    assert_rows(plan.select("vm_name", "from_host", "to_host"), [("v0", "h0", "h2")])
+
+
+def test_a_host_is_freed_whose_vms_fit_only_into_two_hosts_of_other_pods(spark):
+    def host(name, cores, memory):
+        return {"host_name": name, "host_cluster": "c", "cpu_num": 1, "cpu_core": cores, "host_memory_mb": memory}
+
+    def vm(name, on, cpus, memory, state="poweredOn"):
+        return {"vm_name": name, "host_name": on, "cpus": cpus, "vm_memory_mb": memory, "power_state": state}
+
+    # The other hosts have no CPUs left, and their own VMs fit nowhere else.
+    hosts = [host(f"full{n}", 100, 1000) for n in range(20)]
+    vms = [vm(f"big{n}", f"full{n}", 400, 10) for n in range(20)]
+    hosts += [host("leaving", 100, 1000), host("has-cpus", 130, 100), host("has-memory", 101, 1000)]
+    vms += [vm("stays1", "has-cpus", 400, 10), vm("stays2", "has-memory", 400, 10)]
+    vms += [vm("wide", "leaving", 100, 1), vm("deep", "leaving", 1, 800), vm("off", "leaving", 9, 9, "poweredOff")]
+    source = estate(spark, host_info=hosts, vm_info=vms, service_records=[], sustainability=[])
+    plan = vm_consolidation_plan(spark, source, PlacementLimits(unmetered_vm_load=0.0, hosts_per_pod=2))
+    moves = {move.vm_name: move.to_host for move in plan.collect()}
+    assert moves.pop("off") != "leaving"
+    assert moves == {"wide": "has-cpus", "deep": "has-memory"}
+
+
 @pytest.mark.parametrize("tables", ["messy_folder", "empty_folder"])
 def test_odd_estates_get_a_consistent_plan(spark, request, tables):
     moves = vm_consolidation_plan(spark, request.getfixturevalue(tables)).collect()
