@@ -2,20 +2,19 @@
 
 `edges` always holds distinct pairs of a non-null `src` and a different, non-null `dst`. Every algorithm runs to
 its fixed point, whatever the graph's depth, and shortens the graph as it goes, so a chain of n links takes about
-log n passes. Only `shortest_hops` and `count_reached` list reachable pairs; the others hold a few rows per edge.
+log n passes. Only `shortest_hops` lists reachable pairs; the others hold a few rows per edge.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rackledger.functions.numbers import or_zero
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import hot_group_rows, skew_join
+from rackledger.operators.skew import skew_join
 from rackledger.sources.storage import materialize, store_table
 
 # These trade the number of passes against the size of one. None of them changes a result.
@@ -23,8 +22,6 @@ _PASSES_PER_TABLE = 6
 _HOPS_PER_CONTRACTION = 3
 _RANKINGS = 8
 _JOIN_GROWTH = 4
-_HUBS = 8
-_GROWTH_PER_HUB_CHECK = 8
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -154,26 +151,21 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     With all pairs up to some distance known, those at exactly that distance are extended by known paths. That
     doubles the distance in a sparse graph; in a dense one the join is measured first and a shorter stride taken.
+    Each pass stores only the pairs that it adds.
     """
-    *_, (paths, _) = _growing_paths(edges)
-    return paths
-
-
-def _growing_paths(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """The shortest paths up to ever greater distances, with their number. The last ones are complete."""
     paths, pairs = _end_pass(edges.withColumn("hops", F.lit(1)), 0)
-    distance = 1
+    newest, distance = paths, 1
     for number in count(1):
-        yield paths, pairs
-        frontier = paths.where(F.col("hops") == distance).select("src", F.col("dst").alias("via"))
+        frontier = newest.where(F.col("hops") == distance).select("src", F.col("dst").alias("via"))
         onward = paths.withColumnRenamed("src", "via")
         stride = _affordable_stride(frontier, onward, _JOIN_GROWTH * pairs)
         if not stride:
-            return
+            return paths
         extended = skew_join(frontier, onward.where(F.col("hops") <= stride), "via", "inner")
         longer = extended.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("hops") + distance)
-        paths, pairs = _end_pass(paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops")), number)
-        distance += stride
+        shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        newest, added = _end_pass(shortest.where(F.col("hops") > distance), number)
+        paths, pairs, distance = paths.union(newest), pairs + added, distance + stride
 
 
 def _affordable_stride(frontier: DataFrame, onward: DataFrame, budget: int) -> int:
@@ -188,68 +180,10 @@ def _affordable_stride(frontier: DataFrame, onward: DataFrame, budget: int) -> i
     return stride
 
 
-def count_reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per `group`, the number of distinct nodes `reached` from its seeds, which count too.
-
-    `seeds` pairs each group with its `node`s. What lies beyond a hub is counted once for all groups that reach
-    the hub; only the rest is listed group by group.
-    """
-    checked = 0
-    for paths, pairs in _growing_paths(edges):
-        # A node with few edges turns out to be a hub only once the pairs through it multiply.
-        if pairs > checked * _GROWTH_PER_HUB_CHECK:
-            checked = pairs
-            if hubs := _hubs(seeds, paths):
-                return _count_around_hubs(seeds, edges, _hub_marks(edges, hubs))
-    return _reached(seeds, paths).groupBy("group").agg(F.count("*").alias("reached"))
-
-
-def _count_around_hubs(seeds: DataFrame, edges: DataFrame, marks: DataFrame) -> DataFrame:
-    ends = _with_ends(edges, marks.select("node", F.struct("ahead", "behind").alias("hubs")), "hubs", "left")
-    local_paths = shortest_hops(ends.where(_no_hub_between("_src.ahead", "_dst.behind")).select("src", "dst"))
-    groups = skew_join(seeds, marks, "node").groupBy("group").agg(or_zero(F.bit_or("ahead")).alias("ahead"))
-    listed = skew_join(skew_join(_reached(seeds, local_paths), marks.drop("ahead"), "node"), groups, "group")
-    counts = listed.groupBy("group", "ahead").agg(F.count_if(_no_hub_between("ahead", "behind")).alias("listed"))
-
-    # One row per combination of hubs, so at most 2 ** _HUBS.
-    sizes = marks.groupBy("behind").count().collect()
-    beyond = [sum(size for behind, size in sizes if behind & ahead) for ahead in range(2**_HUBS)]
-    return counts.select("group", (F.col("listed") + F.get(F.lit(beyond), "ahead")).alias("reached"))
-
-
-def _reached(seeds: DataFrame, paths: DataFrame) -> DataFrame:
-    onward = skew_join(seeds, paths.withColumnRenamed("src", "node"), "node", "inner")
-    return stack(seeds, onward.select("group", F.col("dst").alias("node"))).distinct()
-
-
-def _hubs(seeds: DataFrame, edges: DataFrame) -> list:
-    """The few nodes through which the most pairs run, if those pairs are too many for one task."""
-    arrivals = stack(seeds.select("node"), edges.select(F.col("dst").alias("node"))).withColumn("arrives", F.lit(True))
-    ends = stack(arrivals, edges.select(F.col("src").alias("node"), F.lit(False).alias("arrives")))
-    pairs = ends.groupBy("node").agg((F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))).alias("n"))
-    busiest = pairs.where(F.col("n") > hot_group_rows(edges.sparkSession)).orderBy(F.desc("n")).limit(_HUBS)
-    return [hub.node for hub in busiest.collect()]
-
-
-def _hub_marks(edges: DataFrame, hubs: Sequence) -> DataFrame:
-    """Per `node`, the hubs that it reaches (`ahead`) and that reach it (`behind`), one bit each."""
-    names = [f"hub{position}" for position in range(len(hubs))]
-    bits = [F.when(F.col("node") == hub, 2**position).alias(names[position]) for position, hub in enumerate(hubs)]
-    own = edges.where(F.col("src").isin(hubs)).select(F.col("src").alias("node")).distinct().select("node", *bits)
-    mask = reduce(add, map(or_zero, names))
-    ahead = smallest_reachable(edges, own).select("node", mask.alias("ahead"))
-    behind = smallest_reachable(reverse(edges), own).select("node", mask.alias("behind"))
-    return store_table(ahead.join(behind, "node", "full").fillna(0, ["ahead", "behind"]), "hubs")
-
-
-def _no_hub_between(ahead: str, behind: str) -> Column:
-    return or_zero(F.col(ahead).bitwiseAND(F.col(behind))) == 0
-
-
-def _with_ends(edges: DataFrame, nodes: DataFrame, column: str, how: str = "inner") -> DataFrame:
+def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add to each edge, as `_src` and `_dst`, what `column` of `nodes` holds for its two ends."""
     for end in ("src", "dst"):
-        edges = skew_join(edges, nodes.select(F.col("node").alias(end), F.col(column).alias(f"_{end}")), end, how)
+        edges = skew_join(edges, nodes.select(F.col("node").alias(end), F.col(column).alias(f"_{end}")), end, "inner")
     return edges
 
 

@@ -9,6 +9,7 @@ from rackledger.functions.identifiers import BISITE_FLAG, criticality_level, hos
 from rackledger.functions.numbers import or_zero, total
 from rackledger.functions.text import fold, folded
 from rackledger.operators import graph
+from rackledger.operators.reach import count_reached
 from rackledger.operators.relational import latest_records, stack, zero_fill
 from rackledger.operators.skew import skew_join
 from rackledger.sources.storage import materialize
@@ -131,7 +132,7 @@ def host_failure_impact(spark: SparkSession, source: Source) -> DataFrame:
     vms = placed.select("vm_name", host_key("host_name").alias("group"))
     hosted = skew_join(service_servers(records), vms, "vm_name", "inner")
     direct = materialize(hosted.select("group", F.col("service_id").alias("node")).distinct())
-    affected = graph.count_reached(direct, materialize(graph.reverse(dependency_links(records))))
+    affected = count_reached(direct, materialize(graph.reverse(dependency_links(records))))
     hosts = (
         vms.groupBy("group")
         .agg(F.count("*").alias("vm_count"))

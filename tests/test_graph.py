@@ -6,9 +6,8 @@ from functools import cache
 
 import pytest
 
-from rackledger.operators import graph
-from rackledger.operators.skew import HOT_GROUP_SETTING
-from tests.support import assert_rows, frame, settings
+from rackledger.operators import graph, reach
+from tests.support import assert_rows, frame
 
 
 def shapes():
@@ -90,14 +89,39 @@ def test_count_reached(spark, edges, either_grouping):
     seeds = {f"g{number}": draw.sample([*NODES, "alone"], 3) for number in range(60)} | {"h": ["hub"], "a": ["alone"]}
     expected = [(group, len({node for seed in nodes for node in distances(seed)})) for group, nodes in seeds.items()]
     rows = frame(spark, "group string, node string", [(group, node) for group in seeds for node in seeds[group]])
-    assert_rows(graph.count_reached(rows, edges), expected)
+    assert_rows(reach.count_reached(rows, edges), expected)
 
 
-def test_count_reached_does_not_list_the_pairs_of_a_huge_loop(spark):
-    ring = spark.range(3000).selectExpr("id AS src", "(id + 1) % 3000 AS dst")
-    with settings(spark, {HOT_GROUP_SETTING: "100"}):
-        reached = graph.count_reached(ring.toDF("group", "node"), ring)
-    assert_rows(reached.groupBy("reached").count(), [(3000, 3000)])
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The number of rows of every intermediate table."""
+    sizes = []
+
+    def counting(store):
+        def store_and_count(*arguments):
+            stored = store(*arguments)
+            sizes.append(stored.count())
+            return stored
+
+        return store_and_count
+
+    for module in (graph, reach):
+        for name in ("materialize", "store_table"):
+            monkeypatch.setattr(module, name, counting(getattr(module, name)))
+    return sizes
+
+
+def test_count_reached_stores_no_pairs_for_chains_a_loop_and_many_hubs(spark, stored_sizes):
+    edges = [(f"chain{n}", f"chain{n + 1}") for n in range(800)]
+    edges += [(f"ring{n}", f"ring{(n + 1) % 500}") for n in range(500)]
+    for hub in range(12):
+        edges += [(f"in{hub}.{n}", f"hub{hub}") for n in range(100)]
+        edges += [(f"hub{hub}", f"out{pair % 12}.{n}") for n in range(100) for pair in (hub, hub + 1)]
+    expected = [(f"chain{n}", 801 - n) for n in range(801)] + [(f"ring{n}", 500) for n in range(500)]
+    expected += [(f"in{hub}.{n}", 202) for hub in range(12) for n in range(100)]
+    seeds = frame(spark, "group string, node string", [(node, node) for node, _ in expected])
+    assert_rows(reach.count_reached(seeds, frame(spark, "src string, dst string", edges)), expected)
+    assert max(stored_sizes) < 2 * len(edges)
 
 
 def test_a_chain_of_thousands_of_links_is_ordered(spark):
