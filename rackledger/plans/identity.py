@@ -54,7 +54,7 @@ def machine_identity_resolution(spark: SparkSession, source: Source, order_lead_
     was linked, by the first rule that applies:
 
     - `object_id`: the record carries it;
-    - `address`: of several machines that have had the name, only this one had the record's IPv4 address;
+    - `address`: of several machines that have had the name, the record's IPv4 addresses single out this one;
     - `time`: of several, this one had the name at the record's time, or has it now if the record has no time;
     - `predecessor`: a lifecycle entry that had ended before the name's machines were created, and so stands for an
       earlier machine of its own;
@@ -101,21 +101,18 @@ def _mentions(table: str, rows: DataFrame, key: str, name: str, **facts: Column)
 
 
 def _record_mentions(tables: dict[str, DataFrame], order_lead_days: int) -> DataFrame:
-    """What each record says about its machine: a name's `spelling` and, where known, an id, an address and a time."""
+    """What each record says about its machine: a name's `spelling` and, where known, an id, addresses and a time."""
 
     def of_vm(table: str, **facts: Column) -> DataFrame:
         return _mentions(table, tables[table], "record_id", "vm_name", **facts)
 
-    def first_address(text: str) -> Column:
-        return F.get(ipv4_addresses(text), 0)
-
     expected_by = F.col("created_date") + seconds(order_lead_days * SECONDS_PER_DAY)
     checked_out = F.when(F.col("checked_out_date") >= F.col("created_date"), F.col("checked_out_date"))
     has_ended = checked_out.isNotNull() | (fold("hardware_status") == RETIRED)
-    own_address = first_address("primary_ip_address")
+    own_addresses = ipv4_addresses("primary_ip_address")
     return stack(
-        of_vm("vm_info", object_id=fold("object_id"), address=own_address, seen_at=F.col("exported_at")),
-        of_vm("vm_details", address=first_address("ipv4_address")),
+        of_vm("vm_info", object_id=fold("object_id"), addresses=own_addresses, seen_at=F.col("exported_at")),
+        of_vm("vm_details", addresses=ipv4_addresses("ipv4_address")),
         of_vm("server_lifecycle", seen_at=F.least(expected_by, checked_out), ended=has_ended),
         _mentions("config_items", tables["config_items"].where(is_class("hardware", "server")), "sys_id", "item_name"),
     )
@@ -151,10 +148,18 @@ def _directory(mentions: DataFrame, tenures: DataFrame) -> DataFrame:
 
 
 def _with_likely_holders(contested: DataFrame, records: DataFrame, tenures: DataFrame) -> DataFrame:
-    """Add the only machine with a mention's name and address, and the one that had the name at its time."""
-    claims = records.dropna(subset=["object_id", "address"]).groupBy(F.col("spelling").alias("name"), "address")
+    """Add the one machine that a mention's addresses point to, and the one that had its name at its time.
+
+    An address points to a machine if no other machine of that name has had it.
+    """
+    address = F.explode("addresses").alias("address")
+    claims = records.dropna(subset="object_id").select(F.col("spelling").alias("name"), address, "object_id")
     sole_holder = F.when(F.min("object_id") == F.max("object_id"), F.min("object_id"))
-    addressed = skew_join(contested, claims.agg(sole_holder.alias("address_holder")), ["name", "address"])
+    owners = claims.groupBy("name", "address").agg(sole_holder.alias("object_id"))
+    record = ["source_table", "record_key"]
+    listed = contested.where(F.isnotnull("addresses")).select(*record, "name", address)
+    pointed = skew_join(listed, owners, ["name", "address"]).groupBy(*record).agg(sole_holder.alias("address_holder"))
+    addressed = skew_join(contested.drop("addresses"), pointed, record)
     dated = addressed.withColumn("since", F.coalesce("seen_at", "last_handover"))
     handovers = keep_first(tenures, ["name", "since"], [F.desc("rank")]).select(
         "name", "since", F.col("object_id").alias("record_key"), "object_id"

@@ -68,6 +68,24 @@ def test_renames_reused_names_standbys_and_misspellings(spark, either_grouping):
     assert_rows(links.select("source_table", "record_key", "machine_id", "matched_by"), expected)
 
 
+def test_every_address_of_a_list_counts_in_any_order(spark):
+    lists = ["192.0.2.1, 198.51.100.9", "198.51.100.9, 192.0.2.1", "192.0.2.3", "192.0.2.1,192.0.2.2", "192.0.2.7"]
+    source = estate(
+        spark,
+        vm_info=[
+            export("a", "x", -9, primary_ip_address="192.0.2.7, 192.0.2.1, 192.0.2.3"),
+            export("b", "x", -8, primary_ip_address="192.0.2.2, 192.0.2.7"),
+        ],
+        vm_details=[{"detail_kind": "network", "vm_name": "x", "ipv4_address": text} for text in lists],
+        server_lifecycle=[],
+        config_items=[],
+        sustainability=[],
+    )
+    links = machine_identity_resolution(spark, source).where("source_table = 'vm_details'")
+    expected = [(key, "a", "address") for key in "123"] + [(key, "b", "time") for key in "45"]
+    assert_rows(links.select("record_key", "machine_id", "matched_by"), expected)
+
+
 def test_every_messy_record_is_linked_exactly_once(spark, messy_folder):
     sql = """
     SELECT 'vm_info' AS source_table, record_id::VARCHAR AS record_key FROM vm_info
