@@ -13,9 +13,9 @@ OS_FLAGS = ("os_windows", "os_linux", "os_others")
 CLUSTER_COUNTS = ("nb_cpu", "nb_hosts", "nb_vm", "os_total", *OS_FLAGS)
 
 
-def flag_os_family(vms: DataFrame) -> DataFrame:
+def flag_os_family(vms: DataFrame, *, fold_case: bool = True) -> DataFrame:
     """Add the three `OS_FLAGS`. An `os` that names two systems sets two flags, and a null one leaves all null."""
-    windows, linux = is_windows("os"), is_linux("os")
+    windows, linux = is_windows("os", fold_case), is_linux("os", fold_case)
     return vms.withColumns({"os_windows": windows, "os_linux": linux, "os_others": ~(windows | linux)})
 
 
@@ -27,7 +27,7 @@ def cluster_vm_counts(vm_info: DataFrame, *, fold_case: bool = True) -> DataFram
     """
     keys = [fold("cluster_name", fold_case).alias("cluster_key"), fold("vm_name", fold_case).alias("vm_key")]
     names = (
-        flag_os_family(vm_info)
+        flag_os_family(vm_info, fold_case=fold_case)
         .groupBy(*keys)
         .agg(F.count("os").alias("os_total"), *[F.bool_or(flag).alias(flag) for flag in OS_FLAGS])
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rackledger.estate.vms import current_vms
 from rackledger.functions.identifiers import datastore_of, storage_bay
-from rackledger.functions.numbers import whole_gb
 from rackledger.functions.text import failing_on, fold
+from rackledger.operators.cleaning import in_gb
 from rackledger.operators.relational import latest_records, lookup_enrich
 
 
@@ -26,8 +26,8 @@ def datastore_enrich(vms: DataFrame, datastores: DataFrame, *, fold_case: bool =
     """Add address, size, free space and bay from the latest record of each VM's `datastore_name`."""
     columns = [
         F.col("address").alias("datastore_address"),
-        whole_gb("capacity_mb").alias("datastore_capacity_gb"),
-        whole_gb("free_space_mb").alias("datastore_free_space_gb"),
+        in_gb(datastores, "capacity_mb").alias("datastore_capacity_gb"),
+        in_gb(datastores, "free_space_mb").alias("datastore_free_space_gb"),
         F.col("free_pct").alias("datastore_free_pct"),
         "bay",
     ]

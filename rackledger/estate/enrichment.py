@@ -30,6 +30,15 @@ LOOKUP_COLUMNS = (
     "server_created_date",
     "server_support_group",
 )
+# The sizes of the inventory. Each is whole or fractional, as the type of its source is.
+SIZE_COLUMNS = (
+    "vm_unshared_gb",
+    "vm_memory_gb",
+    "vm_provisioned_gb",
+    "disk_capacity_gb",
+    "datastore_capacity_gb",
+    "datastore_free_space_gb",
+)
 _UNPUBLISHED = ("record_id", "exported_at", "vm_key", "datastore_name")
 
 
@@ -68,7 +77,7 @@ def enrich_vms(
     """
     vms = stage_vm_base(keep_preferred_vm(vm_info, fold_case=fold_case), strict=strict)
     vm_key = fold("vm_name", fold_case).alias("vm_key")
-    details = vm_details.groupBy(vm_key).agg(*detail_summary())
+    details = vm_details.groupBy(vm_key).agg(*detail_summary(vm_details))
     entries = keep_first(server_lifecycle.select("*", vm_key), ["vm_key"], [F.desc("record_id")])
     entry_columns = ("checked_out_date", "hardware_status", "created_date", "support_group")
     lifecycle = entries.select("vm_key", *[F.col(name).alias(f"server_{name}") for name in entry_columns])

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.estate.vms import RETIRED
 from rackledger.functions.identifiers import BISITE, MONOSITE, project_id, site_type
 from rackledger.functions.text import failing_on, fold
 from rackledger.operators.cleaning import coerce_measures
 
+# The status of a cluster that is out of service.
+RETIRED_STATUS = "Retired"
+
 
 @dataclass(frozen=True)
 class CapacityWeights:
@@ -28,10 +30,10 @@ class CapacityWeights:
 DEFAULT_WEIGHTS = CapacityWeights()
 
 
-def exclude_retired(project_vms: DataFrame, *, keep_unknown: bool = False) -> DataFrame:
+def exclude_retired(project_vms: DataFrame, *, keep_unknown: bool = False, fold_case: bool = True) -> DataFrame:
     """Drop the bookings on retired clusters and, unless `keep_unknown`, on clusters without a status."""
-    status = fold("install_status")
-    return project_vms.where(~status.eqNullSafe(RETIRED) if keep_unknown else status != RETIRED)
+    status, retired = fold("install_status", fold_case), fold(F.lit(RETIRED_STATUS), fold_case)
+    return project_vms.where(~status.eqNullSafe(retired) if keep_unknown else status != retired)
 
 
 def extract_project_id(project_vms: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -45,9 +47,9 @@ def classify_site(rows: DataFrame) -> DataFrame:
     return rows.withColumn("site_type", site_type("high_availability"))
 
 
-def active_bookings(project_vms: DataFrame, *, strict: bool = False) -> DataFrame:
+def active_bookings(project_vms: DataFrame, *, fold_case: bool = True, strict: bool = False) -> DataFrame:
     """The bookings on clusters in service, with project, site type and their sizes as numbers."""
-    bookings = classify_site(extract_project_id(exclude_retired(project_vms), strict=strict))
+    bookings = classify_site(extract_project_id(exclude_retired(project_vms, fold_case=fold_case), strict=strict))
     sized = coerce_measures(bookings, {"vm_cpus": "int", "vm_memory_gb": "double"}, strict=strict)
     return sized.select(
         "vm_name", "lios", "site_type", F.col("vm_cpus").alias("cpus"), F.col("vm_memory_gb").alias("memory_gb")
@@ -58,7 +60,7 @@ def project_totals(project_vms: DataFrame, *, fold_case: bool = True, strict: bo
     """CPUs and memory per project, shown in its smallest spelling, and site type."""
     sums = [F.sum(name).alias(name) for name in ("cpus", "memory_gb")]
     # A minimum of text makes Spark sort its input, so the bookings are first hash-aggregated by exact spelling.
-    spellings = active_bookings(project_vms, strict=strict).groupBy("lios", "site_type").agg(*sums)
+    spellings = active_bookings(project_vms, fold_case=fold_case, strict=strict).groupBy("lios", "site_type").agg(*sums)
     totals = spellings.groupBy(fold("lios", fold_case), "site_type").agg(F.min("lios").alias("lios"), *sums)
     return totals.selectExpr("lios", "site_type", "cpus AS total_cpu", "memory_gb AS total_memory_gb")
 

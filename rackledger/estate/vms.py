@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.numbers import whole_gb
 from rackledger.functions.text import fold, name_key
+from rackledger.operators.cleaning import in_gb
 from rackledger.operators.relational import comparables, keep_first, latest_records
 
 POWERED_ON = "poweredon"
@@ -69,14 +69,14 @@ def register_entries(server_lifecycle: DataFrame, *columns: str) -> DataFrame:
     return latest_records(server_lifecycle, "vm_name", fold("vm_name"), columns)
 
 
-def detail_summary() -> list[Column]:
+def detail_summary(vm_details: DataFrame) -> list[Column]:
     """Aggregates that reduce a VM's detail rows to its largest disk and its latest cpu, network and tools record."""
 
     def latest(kind: str, name: str) -> Column:
         return F.max_by(name, F.when(is_detail(kind), F.col("record_id")))
 
     return [
-        whole_gb(F.max(F.when(is_detail("disk"), F.col("disk_capacity_mb")))).alias("disk_capacity_gb"),
+        F.max(F.when(is_detail("disk"), in_gb(vm_details, "disk_capacity_mb"))).alias("disk_capacity_gb"),
         latest("cpu", "cores_per_socket").alias("cpu_cores_per_socket"),
         latest("cpu", "sockets").alias("cpu_sockets"),
         latest("network", "ipv4_address").alias("network_ip"),

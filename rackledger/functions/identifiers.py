@@ -8,8 +8,8 @@ from rackledger.functions.text import ColumnOrName, as_column, fold, matches_who
 # A maker or model that starts with this text marks a host that is itself a virtual machine.
 NESTED_HOST_PREFIX = "vmware"
 # What an operating system's name contains when it belongs to a family.
-WINDOWS_MARKER = "windows"
-LINUX_MARKER = "red hat"
+WINDOWS_MARKER = "Windows"
+LINUX_MARKER = "Red Hat"
 # The site type that each value of a cluster's high-availability flag stands for.
 MONOSITE_FLAG, MONOSITE = "0", "Monosite"
 BISITE_FLAG, BISITE = "1", "Bisite"
@@ -80,14 +80,14 @@ def site_type(high_availability: ColumnOrName) -> Column:
     return F.when(flag == MONOSITE_FLAG, MONOSITE).when(flag == BISITE_FLAG, BISITE)
 
 
-def is_windows(os: ColumnOrName) -> Column:
-    """Whether an operating system's name mentions Windows, in any case."""
-    return F.lower(os).contains(WINDOWS_MARKER)
+def is_windows(os: ColumnOrName, fold_case: bool = True) -> Column:
+    """Whether an operating system's name mentions Windows, by default in any case."""
+    return fold(os, fold_case).contains(fold(F.lit(WINDOWS_MARKER), fold_case))
 
 
-def is_linux(os: ColumnOrName) -> Column:
-    """Whether an operating system's name mentions the supported Linux distribution, in any case."""
-    return F.lower(os).contains(LINUX_MARKER)
+def is_linux(os: ColumnOrName, fold_case: bool = True) -> Column:
+    """Whether an operating system's name mentions the supported Linux distribution, by default in any case."""
+    return fold(os, fold_case).contains(fold(F.lit(LINUX_MARKER), fold_case))
 
 
 def os_family(os: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
@@ -24,12 +24,15 @@ def shorten_host_names(rows: DataFrame, columns: Sequence[str], *, strict: bool
     return rows.withColumns(shortened)
 
 
+def in_gb(rows: DataFrame, name: str) -> Column:
+    """A column of megabytes in gigabytes. Integers are truncated toward zero; fractions are kept."""
+    is_fractional = isinstance(rows.schema[name].dataType, FractionalType)
+    return F.col(name) / MB_PER_GB if is_fractional else whole_gb(F.col(name).try_cast("bigint"))
+
+
 def convert_mb_to_gb(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each `<size>_mb` column by `<size>_gb`. Integers are truncated toward zero; fractions are kept."""
-    converted = {}
-    for name in columns:
-        is_fractional = isinstance(rows.schema[name].dataType, FractionalType)
-        converted[name] = F.col(name) / MB_PER_GB if is_fractional else whole_gb(F.col(name).try_cast("bigint"))
+    """Replace each `<size>_mb` column by `<size>_gb`, as `in_gb` gives it."""
+    converted = {name: in_gb(rows, name) for name in columns}
     return rows.withColumns(converted).withColumnsRenamed({name: f"{name.removesuffix('_mb')}_gb" for name in columns})
 
 
