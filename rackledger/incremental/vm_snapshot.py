@@ -42,7 +42,7 @@ class VmSnapshot:
         seen = [F.col("exported_at").alias("first_seen"), F.col("exported_at").alias("last_seen")]
         sightings = new.select("vm_name", *_STATE, *seen, F.lit(1).alias("records"))
         merged = (
-            sightings.unionByName(self._table.read_matching(new, "vm_name"))
+            sightings.unionByName(self._table.read_matching(new))
             .groupBy("vm_name")
             .agg(
                 F.max_by(F.struct(*_STATE), preference()).alias("state"),

@@ -1,91 +1,170 @@
-"""A Parquet table whose rows are replaced by key."""
+"""A Parquet table whose rows are replaced by key, at a cost that follows the batch and not the table."""
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackledger.operators.skew import skew_join
 from rackledger.sources.storage import StoragePath, empty_table
 
-_VERSION = "table_version"
+_VERSION, _BUCKET = "table_version", "key_bucket"
 _COMMIT_MARKER = "_COMMITTED"
-_FULL, _CHANGES = "full", "changes"
+_CHANGES, _MERGED = "changes", "merged"
+_HASH_BITS = 40
+
+
+class _Run(NamedTuple):
+    """The folder that one upsert wrote for one bucket."""
+
+    version: int
+    kind: str
+    bucket: int
+    size: int
 
 
 class KeyedTable:
-    """A table with one writer, kept as numbered folders of changed rows; a key's newest folder holds its rows.
+    """A table with one writer, divided into buckets by a hash of the `lookup` columns, which default to the keys.
 
-    An upsert writes only its own rows and counts once its marker is written, so a stop at any moment leaves the
-    previous table readable. Every `compact_after` upserts the whole table is written instead, which bounds what a
-    reader merges.
+    A bucket is a few folders of changed rows, and a key's newest folder holds its rows. An upsert writes only its own
+    rows, and counts once its marker, which lists the folders of the table, is written. So a stop at any moment leaves
+    the previous table readable. A bucket with more than `max_runs` folders has its small recent ones merged; its base
+    is rewritten only when the changes reach half its size, and is then split if it exceeds `bucket_bytes`. Buckets
+    that a batch does not touch are neither read nor written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 16):
-        self._spark, self._folder = spark, StoragePath(spark, path)
-        self._schema, self._keys, self._compact_after = StructType.fromDDL(schema), list(keys), compact_after
-        self._written_here: list[int] = []
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        lookup: Sequence[str] = (),
+        max_runs: int = 16,
+        bucket_bytes: int = 64 << 20,
+    ):
+        self._spark, self._folder, self._schema = spark, StoragePath(spark, path), StructType.fromDDL(schema)
+        self._keys, self._lookup = list(keys), list(lookup or keys)
+        self._max_runs, self._bucket_bytes = max_runs, bucket_bytes
+        self._last_needed: dict[int, int] = {}
 
     def version(self) -> int:
         """The number of the last finished upsert, 0 before the first."""
-        return max(self._live_versions(), default=0)
+        return self._committed()[0]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        versions = self._live_versions()
-        stored = self._stored(versions)
-        return self._newest(stored) if len(versions) > 1 else stored.drop(_VERSION)
-
-    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The current rows whose `column`, which must never change for a key, has a value found in `rows`."""
-        stored, wanted = self._stored(self._live_versions()), rows.select(column).distinct()
-        return self._newest(skew_join(stored, wanted, column, "left_semi", nulls_match=True))
+        runs = self._committed()[1]
+        stored = self._stored(runs)
+        return self._newest(stored) if len(runs) > len({run.bucket for run in runs}) else stored.drop(_VERSION)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose `lookup` columns, which must never change for a key, have values found in `rows`."""
+        runs, wanted = self._committed()[1], rows.select(*self._lookup).distinct()
+        if len(buckets := {run.bucket for run in runs}) > 1:
+            touched = {bucket for (bucket,) in rows.select(self._bucket_of(buckets)).distinct().collect()}
+            runs = [run for run in runs if run.bucket in touched]
+        return self._newest(skew_join(self._stored(runs), wanted, self._lookup, "left_semi", nulls_match=True))
 
     def upsert(self, rows: DataFrame) -> None:
         """For each key in `rows`, replace all its stored rows with those given."""
-        live, version = self._live_versions(), max(self._numbers(), default=0) + 1
-        rows = rows.select(*self._schema.names)
-        compact = len(live) >= self._compact_after
-        if compact:
-            rows = self._newest(self._stored(live).unionByName(rows.withColumn(_VERSION, F.lit(version))))
-        rows.write.parquet(self._version_folder(version).path)
-        (self._version_folder(version) / _COMMIT_MARKER).write_text(_FULL if compact or not live else _CHANGES)
-        self._written_here.append(version)
-        # The versions just compacted stay for readers that are under way; older ones that this object wrote go.
-        while compact and self._written_here[0] < min(live):
-            self._version_folder(self._written_here.pop(0)).delete()
+        runs, version = self._committed()[1], max(self._numbers(), default=0) + 1
+        changes = self._write(rows.select(*self._schema.names), version, _CHANGES, {run.bucket for run in runs} or {1})
+        runs = self._compact(runs + [run for run in changes if run.size], version)
+        (self._version_folder(version) / _COMMIT_MARKER).write_text(json.dumps(runs))
+        self._remove_own_leftovers(version, {run.version for run in runs if run.size})
 
     def superseded(self) -> list[str]:
         """The folders that no longer belong to the table, for the storage's retention rules to expire."""
-        live = self._live_versions()
-        stale = [number for number in self._numbers() if number not in live and number < max(live, default=0)]
-        return [self._version_folder(number).path for number in stale]
+        version, runs = self._committed()
+        older = [(number, kind) for number in self._numbers() if number <= version for kind in (_CHANGES, _MERGED)]
+        written = {run for folder in older for run in self._runs_in(*folder)}
+        return [self._run_folder(run).path for run in sorted(written - set(runs))]
+
+    def _compact(self, runs: list[_Run], version: int) -> list[_Run]:
+        """Merge the runs that are due in the buckets that this version changed, and return the table's runs."""
+        by_bucket, due, targets = defaultdict(list), set(), set()
+        for run in runs:
+            by_bucket[run.bucket].append(run)
+        for bucket, (*older, newest) in by_bucket.items():
+            crowded = len(older) >= self._max_runs
+            recent = [newest, older.pop()] if crowded else [newest]
+            while older and older[-1].size <= 2 * sum(run.size for run in recent):
+                recent.append(older.pop())
+            halvings = 0 if older else (sum(run.size for run in recent) // self._bucket_bytes).bit_length()
+            halvings = min(halvings, _HASH_BITS + 1 - bucket.bit_length())
+            if newest.version == version and (crowded or halvings):
+                due.update(recent)
+                targets.update(range(bucket << halvings, (bucket + 1) << halvings))
+        if not due:
+            return runs
+        merged = self._write(self._newest(self._stored(due)), version, _MERGED, targets)
+        return [run for run in runs if run not in due] + merged
+
+    def _write(self, rows: DataFrame, version: int, kind: str, buckets: Collection[int]) -> list[_Run]:
+        """Write rows to their buckets. A bucket that gets none has a run of size 0."""
+        routed = rows.withColumn(_BUCKET, self._bucket_of(buckets))
+        gathered = routed.hint("rebalance", _BUCKET) if len(buckets) > 1 else routed
+        in_order = gathered.sortWithinPartitions(_BUCKET, *self._lookup)
+        in_order.write.partitionBy(_BUCKET).parquet((self._version_folder(version) / f"run={kind}").path)
+        written = {run.bucket: run for run in self._runs_in(version, kind)}
+        return [written.get(bucket, _Run(version, kind, bucket, 0)) for bucket in buckets]
+
+    def _bucket_of(self, buckets: Iterable[int]) -> Column:
+        """A row's bucket. In binary, a bucket's number is a 1 followed by the leading bits of its rows' hashes."""
+        hashed = F.shiftrightunsigned(F.xxhash64(*self._lookup), 64 - _HASH_BITS) + (1 << _HASH_BITS)
+        by_shift = defaultdict(list)
+        for bucket in buckets:
+            by_shift[_HASH_BITS + 1 - bucket.bit_length()].append(bucket)
+        *rare, usual = sorted(by_shift, key=lambda shift: len(by_shift[shift]))
+        prefixes = {shift: F.shiftright(hashed, shift) for shift in by_shift}
+        return F.coalesce(*[F.when(prefixes[at].isin(by_shift[at]), prefixes[at]) for at in rare], prefixes[usual])
+
+    def _remove_own_leftovers(self, version: int, needed: set[int]) -> None:
+        """Remove versions that this object wrote, once readers have had `max_runs` upserts to finish with them."""
+        self._last_needed[version] = version
+        for number, last_needed in list(self._last_needed.items()):
+            if number in needed:
+                self._last_needed[number] = version
+            elif version - last_needed > self._max_runs:
+                self._version_folder(number).delete()
+                del self._last_needed[number]
+
+    def _committed(self) -> tuple[int, list[_Run]]:
+        for number in reversed(self._numbers()):
+            marker = self._version_folder(number) / _COMMIT_MARKER
+            listing = marker.read_text() if marker.exists() else ""
+            # A marker whose writing was interrupted lacks its last bracket.
+            if listing.endswith(("]]", "[]")):
+                return number, [_Run(*run) for run in json.loads(listing)]
+        return 0, []
 
     def _numbers(self) -> list[int]:
         names = self._folder.names()
         return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_VERSION}="))
 
-    def _live_versions(self) -> list[int]:
-        live = []
-        for number in reversed(self._numbers()):
-            marker = self._version_folder(number) / _COMMIT_MARKER
-            kind = marker.read_text() if marker.exists() else None
-            if kind in (_FULL, _CHANGES):
-                live.append(number)
-            if kind == _FULL:
-                break
-        return live
+    def _runs_in(self, version: int, kind: str) -> list[_Run]:
+        folder = self._version_folder(version) / f"run={kind}"
+        names = [name for name in folder.names() if name.startswith(f"{_BUCKET}=")]
+        return [_Run(version, kind, int(name.partition("=")[2]), (folder / name).size()) for name in names]
 
     def _version_folder(self, number: int) -> StoragePath:
         return self._folder / f"{_VERSION}={number}"
 
-    def _stored(self, versions: Sequence[int]) -> DataFrame:
+    def _run_folder(self, run: _Run) -> StoragePath:
+        return self._version_folder(run.version) / f"run={run.kind}" / f"{_BUCKET}={run.bucket}"
+
+    def _stored(self, runs: Iterable[_Run]) -> DataFrame:
         schema = StructType(list(self._schema.fields)).add(_VERSION, "long")
-        if not versions:
+        if not (paths := [self._run_folder(run).path for run in runs if run.size]):
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*[self._version_folder(number).path for number in versions])
+        return reader.parquet(*paths).select(*schema.names)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))

@@ -69,11 +69,12 @@ class Journal(Ledger):
         super().__init__(spark, path, f"{schema}, after_version bigint", key, day)
         self._own_notes: dict[StoragePath, int] = {}
 
-    def admit(self, delivery: DataFrame, version: int) -> DataFrame:
+    def admit(self, delivery: DataFrame, version: int, complete: Completion = lambda rows: rows) -> DataFrame:
         """Append the delivery's new records, and return all that the table at `version` has yet to take in."""
         days = self._days_of(delivery)
         open_days = self._note(days, version)
-        self._append(delivery, days, lambda new: new.withColumn("after_version", F.lit(version).cast("bigint")))
+        stamp = F.lit(version).cast("bigint")
+        self._append(delivery, days, lambda new: complete(new).withColumn("after_version", stamp))
         return self.read(open_days).where(F.col("after_version") == version).drop("after_version")
 
     def _note(self, days: Sequence[str], version: int) -> list[str]:

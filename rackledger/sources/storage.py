@@ -30,6 +30,11 @@ class StoragePath:
         system, path = self._resolve()
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         """The content of a small text file."""
         system, path = self._resolve()

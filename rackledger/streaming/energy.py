@@ -17,14 +17,13 @@ from rackledger.operators.relational import lookup_join
 from rackledger.plans.energy import resource_ownership
 from rackledger.sources.keyed_table import KeyedTable
 from rackledger.sources.ledger import Journal, Ledger
-from rackledger.sources.sinks import read_partitions, replace_partitions
 from rackledger.sources.storage import store_table
 from rackledger.sources.tables import Source
 from rackledger.streaming.job import Pace, StreamJob
 
 _ATTRIBUTED = """reading_id bigint, resource_name string, measured_at timestamp_ntz, energy_wh bigint, co2_g double,
     client string, client_cluster string, received_date date"""
-_CHARGED = "reading_id bigint, client string, energy_wh bigint, is_late boolean, reading_date date"
+_CHARGED = "reading_id bigint, client string, energy_wh bigint, is_late boolean, reading_date date, received_date date"
 _CLIENT_DAYS = "client string, reading_date date, readings bigint, energy_wh bigint, late_readings bigint"
 _BUSY = "reading_id bigint, resource_name string, measured_at timestamp_ntz, cpu_pct double, received_date date"
 _PERIODS = "resource_name string, first_at timestamp_ntz, last_at timestamp_ntz, readings bigint, peak_cpu_pct double"
@@ -62,32 +61,32 @@ class AttributedReadings(_OwnedReadings):
 
 
 class ClientDailyEnergy(_OwnedReadings):
-    """Keep each client's daily energy up to date, recomputing the dates that a batch touches."""
+    """Keep each client's daily energy up to date, adding the new readings of each batch to the stored totals."""
 
     def __init__(
         self, spark: SparkSession, target: str, hosting: SharedHosting = DEFAULT_HOSTING, late_after_hours: int = 48
     ):
         super().__init__(spark, target, hosting)
         self._late_after = timedelta(hours=late_after_hours)
-        self._readings = Ledger(spark, f"{target}/readings", _CHARGED, "reading_id", "reading_date")
+        self._totals = KeyedTable(spark, f"{target}/daily", _CLIENT_DAYS, ["client", "reading_date"])
+        self._journal = Journal(spark, f"{target}/journal", _CHARGED, "reading_id", "received_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.col("received_at") > F.col("measured_at") + self._late_after
-        readings = batch.where(is_usable()).withColumns({"is_late": is_late, "reading_date": day_of("measured_at")})
-        days = self._readings.append_new(readings, self._with_owners)
-        totals = (
-            self._readings.read(days)
-            .groupBy("client", "reading_date")
-            .agg(
-                F.count("*").alias("readings"),
-                F.sum("energy_wh").alias("energy_wh"),
-                F.count_if("is_late").alias("late_readings"),
-            )
+        timing = {
+            "is_late": F.col("received_at") > F.col("measured_at") + self._late_after,
+            "reading_date": day_of("measured_at"),
+            "received_date": day_of("received_at"),
+        }
+        readings = batch.where(is_usable()).withColumns(timing)
+        new = self._journal.admit(readings, self._totals.version(), self._with_owners).selectExpr(
+            "client", "reading_date", "1 AS readings", "energy_wh", "int(is_late) AS late_readings"
         )
-        replace_partitions(totals, f"{self.target}/daily", "reading_date")
+        sums = [F.sum(name).alias(name) for name in ("readings", "energy_wh", "late_readings")]
+        days = new.unionByName(self._totals.read_matching(new)).groupBy("client", "reading_date")
+        self._totals.upsert(days.agg(*sums))
 
     def read(self) -> DataFrame:
-        return read_partitions(self.spark, f"{self.target}/daily", _CLIENT_DAYS)
+        return self._totals.read()
 
 
 class BusyPeriods(StreamJob):
@@ -113,7 +112,7 @@ class BusyPeriods(StreamJob):
             F.lit(1).alias("readings"),
             F.col("cpu_pct").alias("peak_cpu_pct"),
         )
-        pieces = new.unionByName(self._periods.read_matching(new, "resource_name"))
+        pieces = new.unionByName(self._periods.read_matching(new))
         self._periods.upsert(merge_periods(pieces, self._max_gap_s))
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ from rackledger.functions.text import folded
 from rackledger.operators.ordered import Groups, max_before, per_group
 from rackledger.operators.relational import stack
 from rackledger.sources.keyed_table import KeyedTable
+from rackledger.sources.storage import materialize
 from rackledger.sources.tables import Source
 from rackledger.streaming.job import Pace, StreamJob
 
@@ -62,7 +63,7 @@ class EnrichedVms(StreamJob):
         )
         details = self.arrivals(source, "vm_details", pace).where(F.isnotnull("vm_name"))
         names = stack(exports, details).groupBy(*folded("vm_name"))
-        known = names.agg(F.max_by("export", "preference").alias("export"), *detail_summary())
+        known = names.agg(F.max_by("export", "preference").alias("export"), *detail_summary(details))
         return known.where(F.isnotnull("export")).select("*", "export.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,15 +82,15 @@ class PowerTransitions(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self._steps = KeyedTable(spark, f"{target}/steps", _STEPS, ["record_id"])
+        self._steps = KeyedTable(spark, f"{target}/steps", _STEPS, ["record_id"], lookup=["object_id"])
 
     def changes(self, source: Source, pace: Pace) -> DataFrame:
         exports = machine_exports(self.arrivals(source, "vm_info", pace), "power_state").dropna()
         return exports.withColumnsRenamed({"exported_at": "changed_at", "power_state": "to_state"})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._steps.read_matching(batch, "object_id").withColumn("is_stored", F.lit(True))
-        linked = per_group(stack(stored, batch), ["object_id"], _link_steps)
+        stored = self._steps.read_matching(batch).withColumn("is_stored", F.lit(True))
+        linked = per_group(materialize(stack(stored, batch)), ["object_id"], _link_steps)
         self._steps.upsert(linked.where(F.isnull("is_stored") | ~F.equal_null("from_state", "stored_from")))
 
     def read(self) -> DataFrame:

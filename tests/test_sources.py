@@ -90,17 +90,56 @@ def test_a_keyed_table_replaces_whole_keys_and_ignores_a_failed_upsert(spark, tm
     assert table.version() == 1
     table.upsert(frame(spark, schema, [("a", 5), (None, 6)]))
     assert_rows(table.read(), [("a", 5), (None, 6), ("b", 4)])
-    assert_rows(table.read_matching(frame(spark, "k string", [(None,), ("c",)]), "k"), [(None, 6)])
+    assert_rows(table.read_matching(frame(spark, "k string", [(None,), ("c",)])), [(None, 6)])
 
 
 def test_compaction_keeps_the_rows_and_removes_only_what_the_same_run_wrote(spark, tmp_path):
     schema = "k int, v int"
     KeyedTable(spark, str(tmp_path), schema, ["k"]).upsert(frame(spark, schema, [(9, 9)]))
-    table = KeyedTable(spark, str(tmp_path), schema, ["k"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], max_runs=1)
     for value in range(4):
         table.upsert(frame(spark, schema, [(value % 2, value)]))
     assert_rows(table.read(), [(9, 9), (0, 2), (1, 3)])
-    assert [Path(folder).name for folder in table.superseded()] == [f"table_version={number}" for number in (1, 3, 4)]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == [f"table_version={number}" for number in (1, 4, 5)]
+    stale = [Path(folder).parent.relative_to(tmp_path).as_posix() for folder in table.superseded()]
+    kinds = [(1, "changes"), (4, "changes"), (4, "merged"), (5, "changes")]
+    assert stale == [f"table_version={number}/run={kind}" for number, kind in kinds]
+
+
+def test_small_batches_neither_read_nor_rewrite_other_buckets_or_their_own_base(spark, tmp_path):
+    def files():
+        return {file.as_uri().replace("%3D", "=") for file in tmp_path.rglob("*.parquet")}
+
+    def buckets(names):
+        return {Path(name).parent.name for name in names}
+
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v string", ["k"], max_runs=3, bucket_bytes=200_000)
+    rows = spark.range(30_000).select(F.col("id").alias("k"), F.md5(F.col("id").cast("string")).alias("v"))
+    table.upsert(rows)
+    bases, before = set(table.read().inputFiles()), files()
+    assert len(buckets(bases)) == 8
+    for value in "abcde":
+        batch = frame(spark, "k bigint, v string", [(7, value)])
+        table.upsert(batch)
+    matching = table.read_matching(batch)
+    assert_rows(matching, [(7, "e")])
+    assert len(buckets(matching.inputFiles()) | buckets(files() - before)) == 1
+    assert len(matching.inputFiles()) <= 3
+    assert bases < set(table.read().inputFiles())
+
+    table.upsert(rows.withColumn("k", F.col("k") + 20_000))
+    assert len(buckets(table.read().inputFiles())) == 16
+    assert_rows(table.read().agg(F.count("*"), F.count_distinct("k")), [(50_000, 50_000)])
+    assert_rows(table.read_matching(batch), [(7, "e")])
+
+
+def test_a_marker_that_was_cut_short_does_not_count(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k int", ["k"])
+    for rows in ([], [(1,)], [(2,)]):
+        table.upsert(frame(spark, "k int", rows))
+    marker = storage.StoragePath(spark, str(tmp_path / "table_version=3" / "_COMMITTED"))
+    marker.write_text(marker.read_text()[:-1])
+    assert (table.version(), table.read().collect()) == (2, [(1,)])
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

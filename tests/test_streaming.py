@@ -66,6 +66,16 @@ def test_daily_totals_take_in_a_reading_a_year_late(landing):
     assert_rows(landing.run(ClientDailyEnergy), expected)
 
 
+def test_a_late_reading_is_added_to_its_day_without_the_readings_before_it(landing):
+    landing.deliver("sustainability", reading(1, 0), reading(2, 3))
+    landing.run(ClientDailyEnergy)
+    # The stored readings are spoilt on purpose: reading them again would fail.
+    [stored] = (landing.folder / "target" / "journal").rglob("*.parquet")
+    stored.write_text("not Parquet")
+    landing.deliver("sustainability", reading(3, 5, received_at=at(days=9)))
+    assert_rows(landing.run(ClientDailyEnergy), [("alpha", at().date(), 3, 30, 1)])
+
+
 def test_a_late_reading_joins_two_busy_periods(landing):
     landing.deliver("sustainability", reading(1, 0), reading(2, 50, cpu_pct=99.0))
     landing.deliver("sustainability", reading(3, 75.001), reading(4, 25, cpu_pct=255.0))
