@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import fold
-from rackledger.operators.relational import lookup_enrich, lookup_join, prefer_source, require_unused
+from rackledger.operators.relational import lookup_enrich, lookup_join, prefer_source, require_unused, stack
 from rackledger.operators.skew import skew_join
 
 
@@ -58,18 +58,19 @@ def match_resources(facts: DataFrame, hardware: DataFrame, servers: DataFrame, *
     """Match facts by `resource_name` to the results of `hardware_company` and `server_company`.
 
     Adds the structs `hardware` and `server`, each with `company_name` and `company_cluster`. A fact appears once per
-    combination of its matches. The two lists are combined first, and only for names that have facts, so the large
-    table is joined once and no combination is built in vain.
+    combination of its matches. Both lists are first reduced to one row per name, with at most one entry per company.
+    So the facts are read and joined once, and combinations are built only for names that have facts.
     """
-    resource = fold("resource_name", fold_case).alias("_resource")
-    metered = facts.select(resource).distinct()
-    for side, items in (("hardware", hardware), ("server", servers)):
-        # A name with very many items is reduced to one row per company, and repeated only if it has facts.
-        owners = items.groupBy(fold("item_name", fold_case).alias("_resource"), "company_name", "company_cluster")
-        owner = F.struct("company_name", "company_cluster", "count").alias(side)
-        metered = metered.join(owners.count().select("_resource", owner), "_resource", "left")
-    matched = skew_join(facts.select("*", resource), metered, "_resource")
-    for side in ("hardware", "server"):
+    sides = {"hardware": hardware, "server": servers}
+    owner = F.struct("company_name", "company_cluster", "count")
+    listed = []
+    for side, items in sides.items():
+        counted = items.groupBy(fold("item_name", fold_case).alias("_resource"), "company_name", "company_cluster")
+        listed.append(counted.count().select("_resource", owner.alias(side)))
+    owners = stack(*listed).groupBy("_resource").agg(*[F.collect_list(side).alias(side) for side in sides])
+    matched = skew_join(facts.select("*", fold("resource_name", fold_case).alias("_resource")), owners, "_resource")
+    for side in sides:
+        matched = matched.withColumn(side, F.explode_outer(side))
         matched = matched.withColumn("_item", F.explode_outer(F.sequence(F.lit(1), f"{side}.count")))
     return matched.drop("_resource", "_item")
 

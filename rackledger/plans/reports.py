@@ -5,15 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.estate.adapters import pack_slots, pivot_adapters
+from rackledger.estate.client_view import client_view_definition
 from rackledger.estate.clusters import summarize_clusters
 from rackledger.estate.enrichment import enrich_vms
 from rackledger.estate.ownership import DEFAULT_HOSTING, SharedHosting, map_clients
 from rackledger.estate.projects import DEFAULT_WEIGHTS, CapacityWeights, capacity_score, project_totals
 from rackledger.estate.services import deduplicate_services
 from rackledger.plans.period import PERIOD_CLOSE
-from rackledger.sources.sinks import publish_view, replace_snapshot
+from rackledger.sources.sinks import define_view, publish_view, replace_snapshot
 from rackledger.sources.storage import scratch_folder
-from rackledger.sources.tables import Source, read_table, read_tables
+from rackledger.sources.tables import Source, catalog_name, read_table, read_tables, sql_name
 
 INVENTORY_TABLES = ("vm_info", "vm_details", "datastores", "cluster_info", "server_lifecycle")
 
@@ -71,15 +72,21 @@ def publish_client_mapping(
     *,
     fold_case: bool = True,
 ) -> DataFrame:
-    """Publish the view that adds a client and client cluster to every reading, whatever columns it has."""
+    """Publish the view that adds a client and client cluster to every reading, whatever columns it has.
+
+    A `view` named as `catalog:<name>` is stored in the catalog and outlives the session.
+    """
     readings = read_table(spark, source, "sustainability", keep_extra=True)
     config_items, companies = read_tables(spark, source, "config_items", "companies")
+    if name := catalog_name(view):
+        tables = [sql_name(source, table) for table in ("sustainability", "config_items", "companies")]
+        return define_view(spark, client_view_definition(*tables, hosting, fold_case=fold_case), name)
     return publish_view(map_clients(readings, config_items, companies, hosting, fold_case=fold_case), view)
 
 
-def sustainability_mapping(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the client mapping for the estate's own provider and shared environment."""
-    return publish_client_mapping(spark, source, DEFAULT_HOSTING)
+def sustainability_mapping(spark: SparkSession, source: Source, view: str = "sustainability_clients") -> DataFrame:
+    """Publish the client mapping for the estate's own provider; for good if `view` is named as `catalog:<name>`."""
+    return publish_client_mapping(spark, source, DEFAULT_HOSTING, view)
 
 
 def project_resource_summary(

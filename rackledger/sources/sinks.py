@@ -11,11 +11,17 @@ _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "report_snapshot", "current"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Expose a result to SQL under a name, recomputed on each read, and return the view."""
+    """Expose a result to SQL under a name for this session, recomputed on each read, and return the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
 
+def define_view(spark: SparkSession, query: str, name: str) -> DataFrame:
+    """Store a query in the catalog as a view that outlives the session, and return the view."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
+
+
 def replace_snapshot(rows: DataFrame, target: str) -> DataFrame:
     """Replace a table in full, keeping no history, and return what was written.
 

@@ -37,6 +37,14 @@ def locate(source: Source, table: str) -> str | DataFrame:
     return f"{source}.{table}" if catalog_name(source) else f"{source.rstrip('/')}/{table}.parquet"
 
 
+def sql_name(source: Source, table: str) -> str:
+    """How SQL in any session refers to one table of a source."""
+    location = locate(source, table)
+    if not isinstance(location, str):
+        raise ValueError(f"{table} must be stored in a folder or the catalog, since a DataFrame ends with its session")
+    return catalog_name(location) or "parquet.`" + location.replace("`", "``") + "`"
+
+
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """The declared columns of `rows`, in their declared order. Extra columns are accepted and left out."""
     found = {field.name.lower(): field.dataType for field in rows.schema}

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from rackledger.estate.enrichment import enrich_vms
+from rackledger.operators.skew import HOT_GROUP_SETTING
 from rackledger.plans import audits, capacity, metering, reports
-from rackledger.sources.tables import read_tables
+from rackledger.sources.tables import read_table, read_tables
 from tests.support import physical_plan, settings
 
 
@@ -26,11 +27,27 @@ def test_filters_reach_the_scan(spark, sample_folder):
     assert "GreaterThanOrEqual(energy_wh,0)" in physical_plan(metering.hourly_energy_profile(spark, sample_folder))
 
 
-def test_a_filter_on_the_client_view_reaches_the_scan(spark, sample_folder):
-    view = reports.sustainability_mapping(spark, sample_folder)
+@pytest.mark.parametrize("name", ["clients", "catalog:default.lasting_clients"])
+def test_the_client_view_scans_the_readings_once_with_its_filter(spark, sample_folder, name):
+    view = reports.sustainability_mapping(spark, sample_folder, name)
     plan = physical_plan(view.where("energy_wh > 500").select("energy_wh", "client"))
-    assert "GreaterThan(energy_wh,500)" in plan
+    [scan] = re.findall(r"FileScan.*sustainability\.parquet.*", plan)
+    assert "GreaterThan(energy_wh,500)" in scan
     assert "cpu_pct" not in plan
+    assert plan.rindex("Generate explode") < plan.index("Join")
+
+
+def test_readings_are_read_at_most_three_times_however_many_percentiles_a_hot_meter_needs(spark, sample_folder):
+    readings, seen = read_table(spark, sample_folder, "sustainability"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    with settings(spark, {HOT_GROUP_SETTING: "500"}):
+        metering.energy_outliers(spark, {"sustainability": readings.mapInArrow(counted, readings.schema)}).collect()
+    assert seen.value == 3 * readings.count()
 
 
 def test_duplicates_are_dropped_before_the_only_shuffle(spark, sample_folder):
