@@ -102,6 +102,17 @@ def partition_totals(rows: DataFrame, keys: Sequence[str], measures: Mapping[str
     return skew_join(rows, totals, keys, nulls_match=True)
 
 
+def rollup_with_total(rows: DataFrame, keys: Sequence[str], count: str, *aggregates: Column) -> DataFrame:
+    """A rollup with the number of rows as `count`, whose grand total is there even without rows.
+
+    One row of nulls is added to bring that about, so the other aggregates must ignore nulls.
+    """
+    padded = stack(rows.withColumn("_real", F.lit(True)), rows.sparkSession.range(1, numPartitions=1).drop("id"))
+    is_total = (F.grouping(keys[0]) == 1).alias("_is_total")
+    groups = padded.rollup(*keys).agg(F.count("_real").alias(count), *aggregates, is_total)
+    return groups.where((F.col(count) > 0) | F.col("_is_total")).drop("_is_total")
+
+
 def share_of_total(rows: DataFrame, name: str, measure: str) -> DataFrame:
     """Add each row's share of the measure's sum over all rows; null when that sum is 0."""
     return rows.withColumn(name, F.try_divide(measure, rows.agg(F.sum(measure)).scalar()))

@@ -11,10 +11,10 @@ from rackledger.estate.vms import current_vms, is_running, running_vms
 from rackledger.functions.identifiers import host_key, model_suffix, vendor
 from rackledger.functions.numbers import integer_slope, or_zero, parse_integer, ratio, total, whole_gb
 from rackledger.functions.text import fold, folded
-from rackledger.operators.relational import share_of_total, zero_fill
+from rackledger.functions.times import day_of
+from rackledger.operators.relational import rollup_with_total, share_of_total, zero_fill
 from rackledger.operators.skew import skew_join
 from rackledger.plans.history import cluster_daily_capacity
-from rackledger.plans.period import LAST_DAY
 from rackledger.sources.tables import Source, read_table, read_tables
 
 
@@ -81,6 +81,12 @@ def host_overcommit(spark: SparkSession, source: Source) -> DataFrame:
 def cluster_failover_headroom(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether each cluster's running VMs still fit in memory after it loses its largest host."""
     host_info, vm_info = read_tables(spark, source, "host_info", "vm_info")
+    running = running_vms(vm_info, "cluster_name", "vm_memory_mb").groupBy("cluster_name")
+    return _headroom(host_info, running.agg(F.sum("vm_memory_mb").alias("demand_mb")))
+
+
+def _headroom(host_info: DataFrame, demand: DataFrame) -> DataFrame:
+    """Set each cluster's `demand_mb` against the memory of all its hosts but the largest."""
     supply = (
         current_hosts(host_info, "host_cluster", "host_memory_mb")
         .groupBy(F.col("host_cluster").alias("cluster_name"))
@@ -90,8 +96,7 @@ def cluster_failover_headroom(spark: SparkSession, source: Source) -> DataFrame:
             F.max(or_zero("host_memory_mb")).alias("reserve_mb"),
         )
     )
-    demand = running_vms(vm_info, "cluster_name", "vm_memory_mb").groupBy("cluster_name")
-    clusters = supply.join(demand.agg(F.sum("vm_memory_mb").alias("demand_mb")), "cluster_name", "full")
+    clusters = supply.join(demand, "cluster_name", "full")
     return (
         zero_fill(clusters.dropna(subset="cluster_name"), ("host_count", "host_memory_mb", "reserve_mb", "demand_mb"))
         .withColumn("headroom_mb", F.col("host_memory_mb") - F.col("reserve_mb") - F.col("demand_mb"))
@@ -109,8 +114,10 @@ def capacity_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.grouping("host_name") == 1, "cluster")
         .otherwise("host")
     )
-    totals = vms.rollup("data_center", "cluster_name", "host_name").agg(
-        F.count("*").alias("vm_count"),
+    totals = rollup_with_total(
+        vms,
+        ["data_center", "cluster_name", "host_name"],
+        "vm_count",
         F.count_if(is_running()).alias("running_vms"),
         total("cpus").alias("total_cpu"),
         total("vm_memory_mb").alias("memory_mb"),
@@ -135,17 +142,22 @@ def cluster_capacity_coefficient(
 
 
 def cluster_capacity_runway(
-    spark: SparkSession, source: Source, last_day: date = LAST_DAY, trend_days: int = 56
+    spark: SparkSession, source: Source, last_day: date | None = None, trend_days: int = 56
 ) -> DataFrame:
     """Estimate in how many days each cluster's growth uses up its failover headroom, to time hardware orders.
 
-    Growth is the least-squares slope of the running VMs' memory over those of the `trend_days` up to `last_day` on
-    which the cluster ran any. `days_left` is 0 for a cluster that is already short, and null for one that is not
-    growing.
+    Both come from one daily series of the memory of running machines, which ends on `last_day`, by default the date
+    of the latest export. Headroom is taken on that day. Growth is the least-squares slope over those of the
+    `trend_days` up to it on which the cluster ran any. `days_left` is 0 for a cluster that is already short, and null
+    for one that is not growing.
     """
-    daily = cluster_daily_capacity(spark, source, last_day - timedelta(days=trend_days - 1), last_day)
-    slope = integer_slope("memory_mb", F.datediff("report_date", F.lit(last_day)))
-    trends = daily.groupBy("cluster_name").agg(slope.alias("growth_mb_per_day"))
-    clusters = cluster_failover_headroom(spark, source).join(trends, "cluster_name", "left")
-    days_left = F.when(F.col("survives"), ratio("headroom_mb", "growth_mb_per_day")).otherwise(0.0)
-    return clusters.select("cluster_name", "headroom_mb", "growth_mb_per_day", days_left.alias("days_left"))
+    host_info, vm_info = read_tables(spark, source, "host_info", "vm_info")
+    last_day = last_day or vm_info.agg(day_of(F.max("exported_at"))).first()[0] or date.today()
+    daily = cluster_daily_capacity(spark, {"vm_info": vm_info}, last_day - timedelta(days=trend_days - 1), last_day)
+    offset = F.datediff("report_date", F.lit(last_day))
+    trends = daily.groupBy("cluster_name").agg(
+        F.sum(F.when(offset == 0, F.col("memory_mb"))).alias("demand_mb"),
+        integer_slope("memory_mb", offset).alias("growth_mb_per_day"),
+    )
+    days_left = F.when(F.col("survives"), ratio("headroom_mb", "growth_mb_per_day")).otherwise(0.0).alias("days_left")
+    return _headroom(host_info, trends).select("cluster_name", "headroom_mb", "growth_mb_per_day", days_left)

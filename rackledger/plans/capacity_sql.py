@@ -1,7 +1,6 @@
 """The results of `capacity`, stated in DuckDB SQL."""
 
-from rackledger.estate.entities_sql import HOST_ROWS, HOSTS, VMS
-from rackledger.plans.history_sql import CLUSTER_DAILY_CAPACITY
+from rackledger.estate.entities_sql import HOST_ROWS, HOSTS, VM_ROWS, VMS
 
 CLUSTER_HOST_TOTALS = f"""
 WITH {HOST_ROWS}
@@ -59,7 +58,7 @@ SELECT CASE grouping(data_center, cluster_name, host)
        count(*) FILTER (power_state = 'poweredon') AS running_vms, coalesce(sum(cpus), 0)::BIGINT AS total_cpu,
        coalesce(sum(vm_memory_mb), 0)::BIGINT AS memory_mb,
        coalesce(sum(vm_provisioned_mb), 0)::BIGINT AS provisioned_mb
-FROM vms GROUP BY ROLLUP (data_center, cluster_name, host) HAVING count(*) > 0
+FROM vms GROUP BY ROLLUP (data_center, cluster_name, host)
 """
 
 CLUSTER_CAPACITY_COEFFICIENT = f"""
@@ -74,13 +73,29 @@ FROM (
 """
 
 CLUSTER_CAPACITY_RUNWAY = f"""
-SELECT cluster_name, headroom_mb, growth_mb_per_day,
-       CASE WHEN NOT survives THEN 0 WHEN growth_mb_per_day > 0 THEN headroom_mb / growth_mb_per_day END AS days_left
-FROM ({CLUSTER_FAILOVER_HEADROOM})
-LEFT JOIN (
-    SELECT cluster_name, (count(*) * sum(x * y) - sum(x) * sum(y))
-                         / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) AS growth_mb_per_day
-    FROM (SELECT cluster_name, report_date - DATE '2024-01-31' AS x, memory_mb AS y FROM ({CLUSTER_DAILY_CAPACITY}))
-    WHERE x > -56 GROUP BY cluster_name
-) USING (cluster_name)
+WITH {HOSTS}, {VM_ROWS},
+states AS (
+    SELECT DISTINCT ON (x, object_id) x, cluster_name, power_state, vm_memory_mb
+    FROM range(-55, 1) days(x)
+    JOIN vm_rows ON exported_at::DATE <= (SELECT max(exported_at)::DATE FROM vm_info) + x::INT
+    WHERE object_id IS NOT NULL ORDER BY exported_at DESC, record_id DESC
+),
+daily AS (
+    SELECT cluster_name, x, coalesce(sum(vm_memory_mb), 0) AS y FROM states WHERE power_state = 'poweredon' GROUP BY ALL
+),
+trends AS (
+    SELECT cluster_name, sum(y) FILTER (x = 0) AS demand_mb,
+           (count(*) * sum(x * y) - sum(x) * sum(y))
+           / nullif(count(*) * sum(x * x) - sum(x) * sum(x), 0) AS growth_mb_per_day
+    FROM daily GROUP BY cluster_name
+),
+supply AS (
+    SELECT host_cluster AS cluster_name, count(*) AS host_count,
+           sum(coalesce(host_memory_mb, 0)) - max(coalesce(host_memory_mb, 0)) AS surviving_mb
+    FROM hosts GROUP BY host_cluster
+)
+SELECT cluster_name, (coalesce(surviving_mb, 0) - coalesce(demand_mb, 0))::BIGINT AS headroom_mb, growth_mb_per_day,
+       CASE WHEN coalesce(host_count, 0) < 2 OR headroom_mb < 0 THEN 0
+            WHEN growth_mb_per_day > 0 THEN headroom_mb / growth_mb_per_day END AS days_left
+FROM supply FULL JOIN trends USING (cluster_name) WHERE cluster_name IS NOT NULL
 """

@@ -8,7 +8,7 @@ from rackledger.estate.readings import distinct_readings, has_load, with_metered
 from rackledger.functions.numbers import total
 from rackledger.functions.text import ColumnOrName, fold, folded
 from rackledger.functions.times import day_of
-from rackledger.operators.relational import stack
+from rackledger.operators.relational import rollup_with_total, stack
 from rackledger.sources.sinks import read_partitions, replace_partitions
 from rackledger.sources.storage import scratch_folder
 from rackledger.sources.tables import Source, read_table, read_tables
@@ -48,11 +48,9 @@ def approx_cluster_cpu_percentiles(spark: SparkSession, source: Source) -> DataF
     loads = distinct_readings(sustainability.where(has_load()), "resource_name", "cpu_pct")
     percents = (50, 95, 99)
     estimates = F.percentile_approx("cpu_pct", [percent / 100 for percent in percents], _RANK_ACCURACY)
-    groups = (
-        with_metered_host(loads, host_info, "host_cluster")
-        .rollup("host_cluster")
-        .agg((F.grouping("host_cluster") == 1).alias("is_total"), F.count("*").alias("readings"), estimates.alias("at"))
-    )
+    is_total = (F.grouping("host_cluster") == 1).alias("is_total")
+    metered = with_metered_host(loads, host_info, "host_cluster")
+    groups = rollup_with_total(metered, ["host_cluster"], "readings", is_total, estimates.alias("at"))
     percentiles = [F.col("at")[position].alias(f"p{percent}") for position, percent in enumerate(percents)]
     return groups.select("is_total", "host_cluster", "readings", *percentiles)
 

@@ -49,12 +49,15 @@ def test_cpu_percentiles(spark, folder):
     WITH {HOSTS}, {READINGS}
     SELECT grouping(host_cluster) = 1, host_cluster, list(cpu_pct ORDER BY cpu_pct)
     FROM hosts JOIN readings ON resource_name = host WHERE cpu_pct BETWEEN 0 AND 100
-    GROUP BY ROLLUP (host_cluster) HAVING count(*) > 0"""
-    exact = {row[:2]: row[2] for row in run_sql(sql, folder).fetchall()}
+    GROUP BY ROLLUP (host_cluster)"""
+    exact = {row[:2]: row[2] or [] for row in run_sql(sql, folder).fetchall()}
     estimates = sketches.approx_cluster_cpu_percentiles(spark, folder).collect()
     assert {row[:2]: row.readings for row in estimates} == {key: len(loads) for key, loads in exact.items()}
     for row in estimates:
         loads, slack = exact[row[:2]], 0.005 * row.readings + 1
+        if not loads:
+            assert row == (True, None, 0, None, None, None)
+            continue
         for value, share in ((row.p50, 0.5), (row.p95, 0.95), (row.p99, 0.99)):
             assert value in loads
             assert bisect_left(loads, value) + 1 - slack <= share * len(loads) <= bisect_right(loads, value) + slack
