@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from rackledger.session import side_by_side
 from rackledger.sources.schemas import SCHEMAS
 from rackledger.sources.sinks import read_snapshot, replace_snapshot
 from rackledger.sources.storage import StoragePath, scratch_folder
-from rackledger.sources.tables import Source, read_tables
+from rackledger.sources.tables import Source, locate, read_tables
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a run computes. Starting an equal one again resumes it; any other rebuilds every report."""
+    """What a run computes. An equal one on the same source resumes it; any other rebuilds every report."""
 
     run_id: str
     hosting: SharedHosting = DEFAULT_HOSTING
@@ -59,13 +60,14 @@ def refresh_reports(
     run side by side; one that fails lets the others finish and then fails the call.
     """
     tables = dict(zip(SCHEMAS, read_tables(spark, source, *SCHEMAS, keep_extra=True), strict=True))
-    pending = [name for name in names if _progress(spark, target, name) != f"{run} {_COMPLETE}"]
+    attempt = f"{run} from {_origins(source)}"
+    pending = [name for name in names if _progress(spark, target, name) != f"{attempt} {_COMPLETE}"]
 
     def store(name: str) -> None:
         rows = REPORTS[name](spark, tables, run)
-        _marker(spark, target, name).write_text(f"{run} {_STARTED}")
+        _marker(spark, target, name).write_text(f"{attempt} {_STARTED}")
         replace_snapshot(rows, f"{target}/{name}")
-        _marker(spark, target, name).write_text(f"{run} {_COMPLETE}")
+        _marker(spark, target, name).write_text(f"{attempt} {_COMPLETE}")
 
     side_by_side(spark, store, pending)
     return pending
@@ -97,6 +99,16 @@ def refresh_with_restart(spark: SparkSession, source: Source, target: str | None
     return report_sizes(spark, target)
 
 
+def _origins(source: Source) -> list[str]:
+    """Where each table comes from: its location or, for a DataFrame, a digest of its files or else of its plan."""
+
+    def digest(rows: DataFrame) -> str:
+        return sha256(repr(sorted(rows.inputFiles()) or rows.semanticHash()).encode()).hexdigest()
+
+    locations = [locate(source, table) for table in SCHEMAS]
+    return [location if isinstance(location, str) else digest(location) for location in locations]
+
+
 def _marker(spark: SparkSession, target: str, name: str) -> StoragePath:
     return StoragePath(spark, target) / "_progress" / name
 

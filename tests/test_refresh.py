@@ -31,6 +31,12 @@ def test_a_restart_redoes_only_the_report_that_failed(spark, tables, messy_folde
     assert_matches_sql(refresh.read_report(spark, target, "service_dedup"), reports_sql.SERVICE_DEDUP, messy_folder)
 
 
+def test_the_same_run_on_another_source_is_not_taken_for_complete(spark, messy_folder, empty_folder, tmp_path):
+    for source in (messy_folder, empty_folder):
+        assert refresh.refresh_reports(spark, source, str(tmp_path), RUN, ["service_dedup"]) == ["service_dedup"]
+    assert refresh.read_report(spark, str(tmp_path), "service_dedup").isEmpty()
+
+
 def test_nothing_is_written_when_any_schema_is_broken(spark, tables, tmp_path):
     with pytest.raises(SchemaError):
         refresh.refresh_reports(spark, tables | {"companies": spark.range(1)}, str(tmp_path), RUN)
