@@ -16,6 +16,8 @@ from rackledger.learning import forecast, sizes, vms
 from rackledger.plans import (
     audits,
     capacity,
+    catalog,
+    chargeback,
     consolidation,
     energy,
     history,
@@ -25,6 +27,7 @@ from rackledger.plans import (
     projects,
     refresh,
     reports,
+    sensitivity,
     services,
     sketches,
     steps,
@@ -54,7 +57,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 JOBS = {
     **jobs_in(reports, validation, audits, identity, capacity, consolidation, inventory, history, storage),
-    **jobs_in(projects, energy, metering, services, sketches, vms, sizes, forecast),
+    **jobs_in(projects, energy, metering, services, sketches, vms, sizes, forecast, catalog, chargeback, sensitivity),
 }
 STEPS = jobs_in(steps)
 MERGES = {"vm_snapshot": VmSnapshot, "daily_energy": DailyEnergy}
