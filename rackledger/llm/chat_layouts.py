@@ -123,7 +123,7 @@ def _convert(layout: Layout, declared: set[str]) -> Column:
 
     def messages(turn: Turn) -> Column:
         if turn.each:
-            return F.array_compact(F.transform(_field(record, turn.each), lambda element: message(element, turn)))
+            return F.transform(F.array_compact(_field(record, turn.each)), lambda element: message(element, turn))
         single = F.array(message(record, turn))
         return F.filter(single, lambda found: found["text"].isNotNull()) if turn.role else single
 
