@@ -26,6 +26,7 @@ from rackledger.plans import (
     metering,
     projects,
     refresh,
+    renames,
     reports,
     sensitivity,
     services,
@@ -35,7 +36,7 @@ from rackledger.plans import (
     validation,
 )
 from rackledger.session import build_session
-from rackledger.sources.schemas import SCHEMAS
+from rackledger.sources.schemas import ALL_SCHEMAS
 from rackledger.sources.sinks import replace_snapshot
 from rackledger.sources.tables import SchemaError, Source, locate, read_table
 from rackledger.streaming.energy import AttributedReadings, BusyPeriods, ClientDailyEnergy
@@ -56,7 +57,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
 
 
 JOBS = {
-    **jobs_in(reports, validation, audits, identity, capacity, consolidation, inventory, history, storage),
+    **jobs_in(reports, validation, audits, identity, capacity, consolidation, inventory, history, storage, renames),
     **jobs_in(projects, energy, metering, services, sketches, vms, sizes, forecast, catalog, chargeback, sensitivity),
 }
 STEPS = jobs_in(steps)
@@ -75,7 +76,7 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(argv)
-    source = {table: locate(options.source, table) for table in SCHEMAS} | dict(options.locations)
+    source = {table: locate(options.source, table) for table in ALL_SCHEMAS} | dict(options.locations)
     try:
         options.command(build_session(options.master), source, options)
     except (SchemaError, validation.UnparsableInput) as problem:
@@ -151,8 +152,8 @@ def _add_job(commands, name: str, job: Callable, command: Callable, summary: str
 
 def _table_location(text: str) -> tuple[str, str]:
     table, _, location = text.partition("=")
-    if table not in SCHEMAS or not location:
-        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(SCHEMAS)}")
+    if table not in ALL_SCHEMAS or not location:
+        raise argparse.ArgumentTypeError(f"expected TABLE=LOCATION with one of {', '.join(ALL_SCHEMAS)}")
     return table, location
 
 

@@ -1,4 +1,4 @@
-"""The declared schemas of the twelve source tables.
+"""The declared schemas of the source tables.
 
 Sizes are in megabytes and times have no zone. `record_id` and `reading_id` number a record within its table;
 a record that is delivered again repeats the whole row, number included.
@@ -154,3 +154,9 @@ SCHEMAS: dict[str, StructType] = {
         cpu_pct=DOUBLE,
     ),
 }
+
+# Also the tables that a source needs only for the jobs that read them.
+ALL_SCHEMAS: dict[str, StructType] = SCHEMAS | {
+    # The names that renamed machines have borne; valid_to is null while a machine bears the name.
+    "vm_name_history": _table(record_id=BIGINT, object_id=TEXT, vm_name=TEXT, valid_from=TIME, valid_to=TIME),
+}

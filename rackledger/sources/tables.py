@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rackledger.session import side_by_side
-from rackledger.sources.schemas import SCHEMAS
+from rackledger.sources.schemas import ALL_SCHEMAS
 
 Source = str | Mapping[str, str | DataFrame]
 
@@ -77,8 +77,8 @@ def scan_source(
 
 
 def read_table(spark: SparkSession, source: Source, table: str, *, keep_extra: bool = False) -> DataFrame:
-    """Read one of the twelve source tables."""
-    return scan_source(spark, locate(source, table), SCHEMAS[table], table, keep_extra=keep_extra)
+    """Read one of the source tables."""
+    return scan_source(spark, locate(source, table), ALL_SCHEMAS[table], table, keep_extra=keep_extra)
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str, keep_extra: bool = False) -> list[DataFrame]:

@@ -44,6 +44,7 @@ class MessyEstate(random.Random):
             "config_items": [self.item(number) for number in range(130)],
             "companies": [self.company(sys_id) for sys_id in COMPANY_IDS],
             "sustainability": self.records(1500, self.reading, number="reading_id"),
+            "vm_name_history": self.records(150, self.naming),
         }
 
     def records(self, count, make, number="record_id"):
@@ -102,6 +103,14 @@ class MessyEstate(random.Random):
             "exported_at": self.time(),
         }
 
+    def naming(self):
+        return {
+            "object_id": self.text(*[f"obj-{number}" for number in range(10, 50)], *["obj-hot"] * 15),
+            "vm_name": self.text(*VM_NAMES),
+            "valid_from": self.one(None, at(), self.time(), self.time()),
+            "valid_to": self.one(None, at(), self.time(), self.time()),
+        }
+
     def detail(self):
         addresses = ["192.0.2.1", "192.0.2.1 , 192.0.2.2", "192.0.2.02", "192.0.2.256", "0.0.0.0", "192.0.2.3\n"]
         return {

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rackledger.sources.schemas import SCHEMAS
+from rackledger.sources.schemas import ALL_SCHEMAS
 
 START = datetime(2024, 1, 1)
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
@@ -36,14 +36,14 @@ def arrow_table(table, rows):
     """Rows given as dicts. Required columns that a row leaves out are filled in, and all others are null."""
     filled = []
     for number, row in enumerate(rows, start=1):
-        assert set(row) <= set(SCHEMAS[table].names)
+        assert set(row) <= set(ALL_SCHEMAS[table].names)
         required = {"record_id": number, "reading_id": number, "sys_id": f"id{number:04}"}
         filled.append({**required, "exported_at": START, "received_at": START, **row})
-    return pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[table]))
+    return pa.Table.from_pylist(filled, to_arrow_schema(ALL_SCHEMAS[table]))
 
 
 def source_table(spark, table, rows):
-    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(table, rows), ALL_SCHEMAS[table])
 
 
 def estate(spark, **tables):
@@ -52,8 +52,8 @@ def estate(spark, **tables):
 
 
 def write_estate(folder, **tables):
-    """Write all twelve tables to a folder, empty unless given."""
-    for table in SCHEMAS:
+    """Write all tables to a folder, empty unless given."""
+    for table in ALL_SCHEMAS:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet", row_group_size=100)
     return str(folder)
 
@@ -113,7 +113,7 @@ def physical_plan(result):
 def run_sql(sql, folder):
     """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
+    for table in ALL_SCHEMAS:
         connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection.execute(sql)
 

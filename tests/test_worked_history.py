@@ -3,9 +3,9 @@
 from datetime import date
 from functools import partial
 
-from rackledger.plans import chargeback, history, projects
+from rackledger.plans import chargeback, history, projects, renames
 from tests.support import at
-from tests.worked import assert_job, booking, export, reading, twice, vm
+from tests.worked import assert_job, booking, entry, export, item, reading, twice, vm
 
 
 def test_vm_snapshot_diff(spark):
@@ -51,6 +51,38 @@ def test_lifecycle_monthly_fleet(spark):
     assert_job(spark, history.lifecycle_monthly_fleet, expected, server_lifecycle=register)
 
 
+def naming(machine, name, start, end=None):
+    times = [None if day is None else at(days=day) for day in (start, end)]
+    return {"object_id": machine, "vm_name": name, "valid_from": times[0], "valid_to": times[1]}
+
+
+def test_stale_name_references(spark):
+    names = [naming("m", "Old", 1, 5), naming("m", "new", 5), naming("n", "old", None, 1), naming("n", "reused", 1, 2)]
+    names += [naming("n", "new", 2, 3), naming("n", "other", 3)]
+    expected = [("project_vms.vm_name", "old", "m", "new", 2), ("sustainability.resource_name", "old", "m", "new", 1)]
+    assert_job(
+        spark,
+        renames.stale_name_references,
+        expected,
+        vm_name_history=names,
+        vm_info=[export("M", 4, "old"), export("x", 1, "old"), export("x", 9, "reused")],
+        project_vms=[booking(name, None) for name in (" OLD", "old", "new", "reused", "unknown")],
+        sustainability=[reading("old")],
+        config_items=[item("1", "offering", "old")],
+        server_lifecycle=[entry("reused", None)],
+        service_records=[],
+    )
+
+
+def test_name_history_audit(spark, either_grouping):
+    periods = [(None, 1), (1, 2), (2, 4), (3, 4), (5, None), (6, 5), (7, 8)]
+    names = [naming("m", f"name{start}", start, end) for start, end in periods]
+    names += [*twice(naming("n", "fine", 0), record_id=8), naming(None, "lost", 0)]
+    findings = {1: "no_start", 3: "overlap", 4: "gap", 5: "never_closed", 6: "ends_before_start", 7: "no_successor"}
+    expected = [(number, "m", names[number - 1]["vm_name"].lower(), finding) for number, finding in findings.items()]
+    assert_job(spark, renames.name_history_audit, [*expected, (10, None, "lost", "no_machine")], vm_name_history=names)
+
+
 def test_customer_chargeback_monthly(spark, either_grouping):
     sized = {"tag_customer": "A", "cluster_name": "c", "cpus": 2, "vm_memory_mb": 4096, "vm_provisioned_mb": 102_400}
     exports = [
