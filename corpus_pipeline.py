@@ -35,7 +35,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     mixed = queries.standard_mix(docs).documents()
     if "n_chars" not in docs.columns:
         return mixed
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
