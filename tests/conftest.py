@@ -1,12 +1,21 @@
-"""The Spark session and the tables that all tests share."""
+"""The Spark session and the tables that all tests share, and running small tests side by side."""
+
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rackledger.operators.skew import HOT_GROUP_SETTING
 from rackledger.session import build_session
+from rackledger.sources.storage import shared_folder
 from tests.messy import MessyEstate
 from tests.support import data_folder, settings, write_estate
 
+FOLDERS = ("sample_folder", "messy_folder", "empty_folder")
+# Treats any group of more than a few rows as too large for one task.
+SPLIT_GROUPS = {HOT_GROUP_SETTING: "4"}
+_TESTS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, on which the JVM's optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any job that lets the session's zone touch its times.
@@ -22,6 +33,7 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)
     return session
 
 
@@ -40,15 +52,57 @@ def sample_folder():
     return data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folders(request):
+    return {name: request.getfixturevalue(name) for name in FOLDERS}
+
+
 @pytest.fixture
 def hot_groups_split(spark):
-    """Treats any group of more than a few rows as too large for one task."""
-    with settings(spark, {HOT_GROUP_SETTING: "4"}):
+    with settings(spark, SPLIT_GROUPS):
         yield
 
 
-@pytest.fixture(params=["whole groups", "split groups"])
-def either_grouping(request):
+@pytest.fixture(params=[{}, SPLIT_GROUPS], ids=["whole groups", "split groups"])
+def either_grouping(spark, request):
     """Runs a test once as usual and once with its larger groups split."""
-    if request.param == "split groups":
-        request.getfixturevalue("hot_groups_split")
+    with settings(spark, request.param):
+        yield
+
+
+@pytest.fixture(scope="session")
+def started_tests(request, spark, folders):
+    """Starts all `side_by_side` tests, each in a session of its own, since a small job leaves most cores idle."""
+
+    def run(test):
+        given = {**folders, **_parameters(test), "folders": folders, "spark": spark.newSession()}
+        with settings(given["spark"], given.get("either_grouping", {})):
+            test.function(*[given[name] for name in inspect.signature(test.function).parameters])
+
+    pool = ThreadPoolExecutor(_TESTS_AT_ONCE)
+    yield {test: pool.submit(run, test) for test in request.session.items if _runs_side_by_side(test)}
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """The other tests come afterwards, because they may patch the library."""
+    items.sort(key=_runs_side_by_side, reverse=True)
+    for test in filter(_runs_side_by_side, items):
+        test.fixturenames.append("started_tests")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if _runs_side_by_side(pyfuncitem):
+        pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+        return True
+    return None
+
+
+def _runs_side_by_side(test):
+    """Whether a test is marked so, and needs nothing but a session, the shared tables and its parameters."""
+    needs = set(inspect.signature(test.function).parameters) - {*FOLDERS, "folders", *_parameters(test)}
+    return needs == {"spark"} and test.get_closest_marker("side_by_side") is not None
+
+
+def _parameters(test):
+    return test.callspec.params if hasattr(test, "callspec") else {}

@@ -6,6 +6,8 @@ from rackledger.estate.entities_sql import HOSTS, SERVICE_ROWS, VMS
 from rackledger.plans.consolidation import PlacementLimits, vm_consolidation_plan
 from tests.support import assert_rows, estate, run_sql
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.mark.parametrize("hosts_per_pod", [32, 6])
 def test_moves_empty_hosts_and_keep_headroom_and_spread(spark, sample_folder, hosts_per_pod):
@@ -100,6 +102,6 @@ def test_a_host_is_freed_whose_vms_fit_only_into_two_hosts_of_other_pods(spark):
 
 
 @pytest.mark.parametrize("tables", ["messy_folder", "empty_folder"])
-def test_odd_estates_get_a_consistent_plan(spark, request, tables):
-    moves = vm_consolidation_plan(spark, request.getfixturevalue(tables)).collect()
+def test_odd_estates_get_a_consistent_plan(spark, folders, tables):
+    moves = vm_consolidation_plan(spark, folders[tables]).collect()
     assert not {move.from_host for move in moves} & {move.to_host for move in moves}

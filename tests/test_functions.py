@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rackledger.functions import identifiers, numbers, text, times
 from tests.support import frame
 
+pytestmark = pytest.mark.side_by_side
+
 TEXT_CASES = {
     text.fold: {"Ab  ": "ab", " Ab": " ab", "É\t": "é\t", "": "", None: None},
     text.name_key: {" Ab ": "ab", "\tAb": "\tab"},

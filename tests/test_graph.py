@@ -9,6 +9,8 @@ import pytest
 from rackledger.operators import graph, reach
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def shapes():
     draw = random.Random(3)
@@ -46,50 +48,52 @@ def groups_of(labels):
     return {frozenset(group) for group in groups.values() if len(group) > 1}
 
 
-@pytest.fixture
-def edges(spark):
+def edges_in(spark):
     return frame(spark, "src string, dst string", EDGES)
 
 
-def test_shortest_hops(edges):
+def test_shortest_hops(spark):
     expected = [(src, dst, hops) for src in NODES for dst, hops in distances(src).items() if hops]
-    assert_rows(graph.shortest_hops(edges), expected)
+    assert_rows(graph.shortest_hops(edges_in(spark)), expected)
 
 
-def test_connected_components(edges):
-    assert groups_of(graph.connected_components(edges)) == {frozenset(distances(node, False)) for node in NODES}
+def test_connected_components(spark):
+    expected = {frozenset(distances(node, False)) for node in NODES}
+    assert groups_of(graph.connected_components(edges_in(spark))) == expected
 
 
-def test_strong_components(edges):
-    assert groups_of(graph.strong_components(edges)) == {circle_of(node) for node in NODES if len(circle_of(node)) > 1}
+def test_strong_components(spark):
+    expected = {circle_of(node) for node in NODES if len(circle_of(node)) > 1}
+    assert groups_of(graph.strong_components(edges_in(spark))) == expected
 
 
-def test_smallest_reachable(spark, edges):
+def test_smallest_reachable(spark):
     draw = random.Random(4)
     values = {node: draw.choice([None] * 5 + [draw.randrange(1, 99)]) for node in [*NODES, "alone"]} | {"chain70": 0}
     expected = [
         (node, min((values[other] for other in distances(node) if values[other] is not None), default=None))
         for node in values
     ]
-    assert_rows(graph.smallest_reachable(edges, frame(spark, "node string, v int", values.items())), expected)
+    given = frame(spark, "node string, v int", values.items())
+    assert_rows(graph.smallest_reachable(edges_in(spark), given), expected)
 
 
-def test_longest_path_lengths(edges):
+def test_longest_path_lengths(spark):
     @cache
     def longest(node):
         return max((longest(dst) + 1 for src, dst in EDGES if src == node), default=0)
 
     looping = {node for node in NODES if len(circle_of(node)) > 1}
     expected = {(src, None if looping & distances(src).keys() else longest(src)) for src, _ in EDGES}
-    assert_rows(graph.longest_path_lengths(edges), expected)
+    assert_rows(graph.longest_path_lengths(edges_in(spark)), expected)
 
 
-def test_count_reached(spark, edges, either_grouping):
+def test_count_reached(spark, either_grouping):
     draw = random.Random(5)
     seeds = {f"g{number}": draw.sample([*NODES, "alone"], 3) for number in range(60)} | {"h": ["hub"], "a": ["alone"]}
     expected = [(group, len({node for seed in nodes for node in distances(seed)})) for group, nodes in seeds.items()]
     rows = frame(spark, "group string, node string", [(group, node) for group in seeds for node in seeds[group]])
-    assert_rows(reach.count_reached(rows, edges), expected)
+    assert_rows(reach.count_reached(rows, edges_in(spark)), expected)
 
 
 @pytest.fixture

@@ -1,8 +1,12 @@
 """Linking records to machines."""
 
+import pytest
+
 from rackledger.plans.identity import machine_identity_resolution
 from tests.support import assert_matches_sql, assert_rows, at, estate
 
+pytestmark = pytest.mark.side_by_side
+
 
 def export(object_id, name, created, exported=0, **more):
     times = {"create_date": at(days=created), "exported_at": at(days=exported)}

@@ -15,6 +15,8 @@ from rackledger.sources.schemas import SCHEMAS
 from rackledger.sources.tables import locate, read_table
 from tests.support import assert_matches_sql, assert_rows, at, estate, run_sql, settings
 
+pytestmark = pytest.mark.side_by_side
+
 
 def altered(spark, folder, table, column, where, value):
     """The folder's tables, with one column overwritten in some rows."""

@@ -10,6 +10,8 @@ from rackledger.operators import cleaning, relational, reshape
 from rackledger.plans import steps
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_keep_first_groups_nulls_and_can_be_repeated(spark):
     rows = frame(spark, "k string, v int", [("a", 2), ("a", 1), ("a", 1), (None, 5), (None, None), ("", 3)])

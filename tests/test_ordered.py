@@ -7,6 +7,8 @@ import pytest
 from rackledger.operators import ordered
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 KEYS = ["hot"] * 6 + [None, None, "", "rare"]
 
 

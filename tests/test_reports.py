@@ -10,6 +10,8 @@ from rackledger.estate.projects import CapacityWeights
 from rackledger.plans import reports, steps
 from tests.support import START, assert_rows, estate
 
+pytestmark = pytest.mark.side_by_side
+
 
 def named(columns, *rows):
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]

@@ -2,9 +2,13 @@
 
 import random
 
+import pytest
+
 from rackledger.operators.spelling import one_edit_pairs
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def is_one_edit(left, right):
     if len(left) == len(right):

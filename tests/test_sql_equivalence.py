@@ -3,14 +3,15 @@
 import importlib
 import importlib.util
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rackledger.cli import JOBS, STEPS
 from rackledger.operators.skew import HOT_GROUP_SETTING
 from rackledger.plans import refresh, reports_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, settings
+
+pytestmark = pytest.mark.side_by_side
 
 # The tables to compare on, and the settings of the session that reads them.
 SITUATIONS = {
@@ -32,28 +33,10 @@ def stated_jobs():
 STATEMENTS = dict(stated_jobs())
 
 
-def compare(spark, settings, folder, job):
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    result = job(session, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, STATEMENTS[job], folder)
-
-
-@pytest.fixture(scope="module")
-def comparisons(spark, request):
-    """Runs the selected comparisons a few at a time, since a small job leaves most cores idle."""
-    pool, started = ThreadPoolExecutor(4), {}
-    for test in request.session.items:
-        if test.module is request.module:
-            job, tables = test.callspec.params["job"], test.callspec.params["tables"]
-            started[job, tables] = pool.submit(compare, spark, SITUATIONS[tables], request.getfixturevalue(tables), job)
-    yield started
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", SITUATIONS)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(comparisons, job, tables):
-    comparisons[job, tables].result()
+def test_job_matches_its_sql(spark, folders, job, tables):
+    with settings(spark, SITUATIONS[tables]):
+        result = job(spark, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_matches_sql(result, STATEMENTS[job], folders[tables])

@@ -7,6 +7,8 @@ from rackledger.sources.sinks import read_snapshot
 from rackledger.sources.tables import read_table
 from tests.support import assert_rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, messy_folder, tmp_path):
     validation.strict_input_quarantine(spark, messy_folder, str(tmp_path))

@@ -1,11 +1,15 @@
 """The audits, on examples worked by hand."""
 
+import pytest
+
 from rackledger.estate.enrichment import SIZE_COLUMNS
 from rackledger.plans import audits, identity, sensitivity, validation
 from rackledger.sources.schemas import SCHEMAS
 from tests.support import assert_rows, estate
 from tests.worked import assert_job, booking, detail, entry, export, host, item, reading, stopped, twice, vm
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_source_scan_validation(spark):
     companies = [{"company_name": name} for name in (None, "", "  ", " a", "é😀b ", "a\t")]

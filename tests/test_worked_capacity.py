@@ -3,10 +3,14 @@
 from datetime import date
 from functools import partial
 
+import pytest
+
 from rackledger.plans import capacity, inventory, storage
 from tests.support import at
 from tests.worked import assert_job, detail, entry, export, host, stopped, twice, vm
 
+pytestmark = pytest.mark.side_by_side
+
 HOSTS = [
     host("h1.old", "elsewhere", host_memory_mb=1),
     host("H1.dc", "C", cpu_num=2, cpu_core=4, host_memory_mb=100),

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 import pytest
 
@@ -10,6 +11,8 @@ from rackledger.plans import catalog, energy, metering, reports
 from tests.support import at
 from tests.worked import assert_job, export, host, item, reading, stopped, twice, vm
 
+pytestmark = pytest.mark.side_by_side
+
 OWNERSHIP = {
     "companies": [
         {"sys_id": "co0001", "company_name": "Provider", "company_cluster": "North", "company_code": "P"},
@@ -60,8 +63,9 @@ def test_catalog_view_deployment_can_be_repeated_and_leaves_a_view(spark):
 @pytest.mark.parametrize("hosting", [SharedHosting("Shared", "co0001"), SharedHosting("it's", "{back}\\")])
 def test_the_lasting_view_equals_the_session_view_when_case_matters(spark, messy_folder, hosting):
     publish = partial(reports.publish_client_mapping, spark, messy_folder, hosting, fold_case=False)
-    publish("catalog:default.cased_clients")
-    lasting = spark.newSession().table("default.cased_clients").collect()
+    name = f"default.clients_{uuid4().hex}"
+    publish(f"catalog:{name}")
+    lasting = spark.newSession().table(name).collect()
     # Rows compare as text, because some hold NaN.
     assert sorted(map(repr, lasting)) == sorted(map(repr, publish("passing").collect()))
 

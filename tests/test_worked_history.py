@@ -3,10 +3,14 @@
 from datetime import date
 from functools import partial
 
+import pytest
+
 from rackledger.plans import chargeback, history, projects, renames
 from tests.support import at
 from tests.worked import assert_job, booking, entry, export, item, reading, twice, vm
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_vm_snapshot_diff(spark):
     exports = [

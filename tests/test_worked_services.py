@@ -1,8 +1,12 @@
 """Service jobs, on examples worked by hand."""
 
+import pytest
+
 from rackledger.plans import services
 from tests.worked import assert_job, item, stopped, twice, vm
 
+pytestmark = pytest.mark.side_by_side
+
 # The shop needs x, which forms a loop with y; y and the report need the db, and the db needs the disk.
 LINKED = [
     {"service_id": "X", "parent_service_ref": "shop", "child_service_ref": "y", "server_name": "a"},
