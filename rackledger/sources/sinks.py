@@ -12,6 +12,8 @@ _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "report_snapshot", "current"
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under a name for this session, recomputed on each read, and return the view."""
+    if catalog_name(name):
+        raise ValueError("the catalog stores a view as SQL text, not as a DataFrame: use define_view")
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
 
