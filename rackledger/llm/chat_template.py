@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.llm.frames import bind
+from rackledger.operators.relational import stack
 
 _ESCAPE = "\\"
 
@@ -66,11 +67,11 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render turns as `conv_id`, `part`, the `formatted` text and its `loss_spans`.
+    """Render turns as `conv_id`, `part`, the `formatted` text, its `loss_spans` and a flag `whole`.
 
     The spans cover the assistant's texts, in UTF-8 bytes from `start` to before `end`. A part holds the turns of one
     stretch of `turns_per_part` numbers, so an ordinary conversation is one row and a huge one is spread over tasks.
-    Its parts, in ascending order with null last, add up to the whole text.
+    Its parts, in ascending order with null last, add up to its text. Part 0 is `whole` if there is no other.
 
     Turns are ordered by `turn`, null last, then by role and text. Null roles and texts are empty, and long texts stay
     whole. Repeated rows are all rendered. Rows with a null `conv_id` are one conversation. Other columns are ignored.
@@ -78,15 +79,23 @@ def format_conversations(
     """
     filled = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     parts = filled.withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    # A row without a text tells part 0 that there are other parts.
+    notices = parts.where(~F.col("part").eqNullSafe(0)).select("conv_id", F.lit(0).alias("part")).distinct()
     text = template.escape(F.col("text"))
     rendered = F.concat(
         F.lit(template.start), template.escape(F.col("role")), F.lit(template.body), text, F.lit(template.end)
     )
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
     written = F.sum(F.octet_length(rendered)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    placed = parts.withColumn("end", (written - len(template.end.encode())).cast("int"))
+    placed = stack(parts, notices).withColumn("end", (written - len(template.end.encode())).cast("int"))
     span = F.when(F.col("role") == "assistant", F.struct((F.col("end") - F.octet_length(text)).alias("start"), "end"))
     listed = F.sort_array(F.collect_list(F.struct("end", rendered.alias("rendered"), span.alias("span"))))
-    gathered = placed.groupBy("conv_id", "part").agg(listed.alias("turns"))
-    formatted = F.array_join("turns.rendered", "").alias("formatted")
-    return gathered.select("conv_id", "part", formatted, F.array_compact("turns.span").alias("loss_spans"))
+    whole = (F.col("part").eqNullSafe(0) & (F.count("text") == F.count("*"))).alias("whole")
+    gathered = placed.groupBy("conv_id", "part").agg(listed.alias("turns"), whole, F.count("text").alias("texts"))
+    return gathered.where(F.col("texts") > 0).select(
+        "conv_id",
+        "part",
+        F.array_join("turns.rendered", "").alias("formatted"),
+        F.array_compact("turns.span").alias("loss_spans"),
+        "whole",
+    )

@@ -78,31 +78,28 @@ def exact_copies(spark: SparkSession, source: Source) -> DataFrame:
 def conversation_digests(records: DataFrame) -> DataFrame:
     """Format chat records of any known layout, and digest the turns and the loss text read back from the output.
 
-    The parts of a conversation are formatted and read back separately. They meet only for the digests, since SHA-256
-    has to see a text from end to end.
+    A whole conversation is digested where it was formatted. The parts of a longer one are formatted and read back
+    separately, and meet only for the digests, since SHA-256 has to see a text from end to end.
     """
+
+    def digests(turns: Column, loss: Column) -> Column:
+        sizes = F.length(loss).cast("long").alias("loss_chars")
+        return F.struct(F.sha2(turns, 256).alias("turns_sha256"), sizes, F.sha2(loss, 256).alias("loss_sha256"))
+
     template, formatted = ChatTemplate(), F.col("formatted")
     parts = format_conversations(canonical_turns(records), template).withColumn("turns", template.read_turns(formatted))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.struct(
-        F.isnull("part"),
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join(template.read_spans(formatted, F.col("loss_spans")), "").alias("loss"),
-    )
-    whole = parts.groupBy("conv_id").agg(
+    loss = template.read_spans(formatted, F.col("loss_spans"))
+    read = parts.withColumns({"lines": F.array_join(lines, ""), "loss": F.array_join(loss, "")})
+    unfinished = F.when(~F.col("whole"), F.struct(F.isnull("part"), "part", "lines", "loss"))
+    gathered = read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
-    )
-    return whole.withColumn("loss", F.array_join("texts.loss", "")).select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.max(F.when(F.col("whole"), digests(F.col("lines"), F.col("loss")))).alias("digests"),
+        F.sort_array(F.collect_list(unfinished)).alias("parts"),
     )
+    finished = F.coalesce("digests", digests(F.array_join("parts.lines", ""), F.array_join("parts.loss", "")))
+    return gathered.withColumn("digests", finished).select("conv_id", "n_turns", "digests.*", "formatted_chars")
 
 
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:

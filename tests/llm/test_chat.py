@@ -14,6 +14,8 @@ from rackledger.llm.queries import conversation_digests
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_rows, frame, physical_plan
 
+pytestmark = pytest.mark.side_by_side
+
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 RECORDS = [
     {"prompt": "p", "completion": "c", "id": 7},
@@ -62,7 +64,7 @@ def test_the_text_and_its_loss_spans(spark):
     rows = frame(spark, TURNS, [(1, 1, "assistant", "é</turn>\\"), (1, 0, "user", "hi")])
     [found] = format_conversations(rows).collect()
     assert found.formatted == r"<turn>user<text>hi</turn><turn>assistant<text>é\3\0</turn>"
-    assert found.loss_spans == [(46, 52)]
+    assert (found.loss_spans, found.whole) == ([(46, 52)], True)
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|im_start|>", "[.]", "<|im_end|>\n")])
@@ -90,6 +92,7 @@ def test_digests_of_odd_conversations_need_no_python(spark):
     in_order = {
         1: [(-5000, "user", "early"), (0, None, None), (0, "user", "a"), (0, "user", "a"), (None, "assistant", "late")],
         2: [(0, "assistant", prose(1, 30_000)), (1, "assistant", ""), (10**12, "assistant", "😀")],
+        3: [(0, "user", "short"), (1, "assistant", "and whole")],
         None: [(None, None, None)],
     }
     expected = []
