@@ -20,92 +20,120 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     smaller = _is_smaller(symbols)
     is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
     leftmost = np.flatnonzero(is_leftmost)
+    # Inducing the smaller suffixes mirrors inducing the larger ones. The last has no successor, so it stays a seed.
+    smaller[-1] = False
+    is_seed = ~smaller
+    upwards = _Induction(symbols, np.append(is_seed[:-1], False))
+    downwards = _Induction(symbols.max() - symbols, smaller)
+
+    def induce_all(seeds: np.ndarray) -> np.ndarray:
+        larger = upwards.sort(seeds)
+        return downwards.sort(larger.compress(is_seed.take(larger))[::-1])[::-1]
+
     # Inducing from the leftmost-smaller suffixes in any order sorts the substrings from each to the next.
-    rough = _induce_all(symbols, smaller, leftmost[symbols[leftmost].argsort(kind="stable")])
-    ranked = rough[is_leftmost[rough]]
-    numbers = (np.cumsum(is_leftmost) - 1)[ranked]
+    rough = induce_all(leftmost[symbols[leftmost].argsort(kind="stable")])
+    ranked = rough.compress(is_leftmost.take(rough))
+    number_at = np.empty(len(symbols), np.int32)
+    number_at[leftmost] = np.arange(len(leftmost))
+    numbers = number_at.take(ranked)
     lengths = np.diff(leftmost, append=leftmost[-1]) + 1
-    names = np.cumsum(_differs_from_previous(symbols, ranked, lengths[numbers])) - 1
+    names = np.cumsum(_differs_from_previous(symbols, ranked, lengths.take(numbers))) - 1
     if names[-1] + 1 < len(names):
         reduced = np.empty(len(names), np.min_scalar_type(names[-1]))
         reduced[numbers] = names
-        ranked = leftmost[_sort_suffixes(reduced)]
-    return _induce_all(symbols, smaller, ranked)
+        ranked = leftmost.take(_sort_suffixes(reduced))
+    return induce_all(ranked)
 
 
 def _is_smaller(symbols: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. A run of equal symbols takes the answer of its last."""
-    run_ends = np.flatnonzero(symbols[:-1] != symbols[1:])
-    return np.append(np.repeat(symbols[run_ends] < symbols[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
+    smaller = np.append(symbols[:-1] < symbols[1:], True)
+    tied = np.flatnonzero(symbols[:-1] == symbols[1:])
+    run_ends = np.flatnonzero(np.diff(tied, append=-1) != 1)
+    smaller[tied] = np.repeat(smaller[tied[run_ends] + 1], np.diff(run_ends, prepend=-1))
+    return smaller
 
 
 def _differs_from_previous(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    differs = np.append(True, lengths[1:] != lengths[:-1])
-    undecided, offset = np.flatnonzero(~differs), 0
-    while len(undecided):
-        unequal = symbols[offset:][starts[undecided]] != symbols[offset:][starts[undecided - 1]]
-        differs[undecided[unequal]] = True
-        offset += 1
-        undecided = undecided[~unequal & (lengths[undecided] > offset)]
+    """Whether each of some substrings differs from the one before it."""
+    width = symbols.itemsize
+    alike = np.flatnonzero(lengths[1:] == lengths[:-1])
+    limits = lengths.take(alike) * width
+    shared = _matching_bytes(symbols.tobytes(), starts.take(alike) * width, starts.take(alike + 1) * width, limits)
+    differs = np.ones(len(starts), bool)
+    differs[alike + 1] = shared < limits
     return differs
 
 
-def _induce_all(symbols: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
-    """Induce the larger suffixes from `leftmost`, then the smaller ones from those, which is the mirror image."""
-    upwards = _induce(symbols, ~smaller, leftmost)
-    # The last suffix has no successor to induce it, so it stays among the seeds.
-    wanted = np.append(smaller[:-1], False)
-    return _induce(symbols.max() - symbols, wanted, upwards[~wanted[upwards]][::-1])[::-1]
-
-
-def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order the `wanted` suffixes, each from the one after it. In each symbol's bucket they precede the `seeds`.
-
-    The scan goes in waves. Everything up to the first empty slot is final, so its predecessors are placed at once.
-    """
-    seed_symbols, alphabet = symbols[seeds], int(symbols.max()) + 1
-    wanted_counts = np.bincount(symbols[wanted], minlength=alphabet)
-    sizes = wanted_counts + np.bincount(seed_symbols, minlength=alphabet)
-    heads = np.cumsum(sizes) - sizes
-    order = np.full(sizes.sum(), -1)
-    counting = np.arange(len(order))
-    order[np.cumsum(wanted_counts)[seed_symbols] + counting[: len(seeds)]] = seeds
-    induces = np.append(False, wanted[:-1])
-    done, reach = 0, _MIN_WAVE
-    while done < len(order):
-        wave = order[done : done + reach]
-        if wave[gap := wave.argmin()] < 0:
-            wave = wave[:gap]
-        done, reach = done + len(wave), reach // 2 + 2 * len(wave) + _MIN_WAVE
-        earlier = wave.compress(induces.take(wave)) - 1
-        buckets = symbols.take(earlier)
-        by_bucket = buckets.argsort(kind="stable")
-        buckets = buckets.take(by_bucket).astype(np.intp)
-        slots = heads.take(buckets) + counting[: len(buckets)] - buckets.searchsorted(buckets)
-        order[slots] = earlier.take(by_bucket)
-        heads[buckets] = slots + 1
-    return order
+class _Induction:
+    """Orders the `wanted` suffixes, each from the one after it. In each symbol's bucket they precede the seeds."""
+
+    def __init__(self, symbols: np.ndarray, wanted: np.ndarray):
+        self.symbols, self.induces = symbols, np.append(False, wanted[:-1])
+        self.counts = np.bincount(symbols.compress(wanted), minlength=int(symbols.max()) + 1)
+
+    def sort(self, seeds: np.ndarray) -> np.ndarray:
+        """The wanted suffixes merged with the sorted `seeds`.
+
+        The scan goes in waves. Everything up to the first empty slot is final, so its predecessors are placed at once.
+        """
+        seed_counts = np.bincount(self.symbols.take(seeds), minlength=len(self.counts))
+        wanted_through = self.counts.cumsum()
+        heads = wanted_through - self.counts + seed_counts.cumsum() - seed_counts
+        order = np.full(wanted_through[-1] + len(seeds), -1)
+        order[wanted_through.repeat(seed_counts) + np.arange(len(seeds))] = seeds
+        done, reach = 0, _MIN_WAVE
+        while done < len(order):
+            wave = order[done : done + reach]
+            if wave[gap := wave.argmin()] < 0:
+                wave = wave[:gap]
+            done, reach = done + len(wave), reach // 2 + len(wave) + _MIN_WAVE
+            earlier = wave.compress(self.induces.take(wave)) - 1
+            buckets = self.symbols.take(earlier)
+            by_bucket = buckets.argsort(kind="stable")
+            # The slots come from counting if the alphabet is small against the wave, and else from searching.
+            if len(heads) < len(buckets):
+                arrivals = np.bincount(buckets, minlength=len(heads))
+                heads += arrivals
+                slots = (heads - arrivals.cumsum()).repeat(arrivals) + np.arange(len(buckets))
+            else:
+                buckets = buckets.take(by_bucket).astype(np.intp)
+                slots = heads.take(buckets) - buckets.searchsorted(buckets) + np.arange(len(buckets))
+                heads[buckets] = slots + 1
+            order[slots] = earlier.take(by_bucket)
+        return order
 
 
 def permuted_common_prefixes(data: bytes, order: np.ndarray) -> np.ndarray:
     """For each position of `data`, the bytes that its suffix shares with the one before it in `order`.
 
     If both suffixes follow the same byte, the answer is one less than at the previous position. Only the others are
-    compared, eight bytes at a time.
+    compared.
     """
-    size = len(data)
-    letters = np.frombuffer(data, np.uint8)
-    words = np.ndarray(size + 1, "<u8", data + bytes(8), strides=1).copy()
-    positions, partner = np.arange(size), np.empty(size, np.intp)
-    partner[order] = np.append(size, order)[:-1]
-    follows = (letters[positions - 1] == letters[partner - 1]) & (positions > 0) & (partner > 0) & (partner < size)
-    ends = positions.copy()
-    comparing = np.flatnonzero(~follows)
-    here, there = comparing, partner[comparing]
-    while len(comparing):
-        difference = words[here] ^ words[there]
-        equal_bytes = np.minimum(np.bitwise_count(~difference & (difference - 1)) >> 3, size - np.maximum(here, there))
-        ends[comparing] = here + equal_bytes
-        going = np.flatnonzero(equal_bytes == 8)
-        comparing, here, there = comparing[going], here[going] + 8, there[going] + 8
-    return np.maximum.accumulate(ends) - positions
+    preceding = np.append(np.int16(-1), np.frombuffer(data, np.uint8)).take(order)
+    irreducible = np.flatnonzero(preceding[1:] != preceding[:-1])
+    here, there = order.take(irreducible + 1), order.take(irreducible)
+    ends = np.arange(len(data), dtype=np.int32)
+    ends[here] = here + _matching_bytes(data, here, there, len(data) - np.maximum(here, there))
+    return np.maximum.accumulate(ends) - np.arange(len(data), dtype=np.int32)
+
+
+def _matching_bytes(data: bytes, here: np.ndarray, there: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For how many bytes, up to its limit, each pair of positions agrees. Pairs that go on are read in longer steps."""
+    words = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    matched = _equal_bytes(words[here] ^ words[there]).astype(np.intp)
+    going, step = np.flatnonzero((matched == 8) & (limits > 8)), 32
+    while len(going):
+        offsets = matched[going, None] + np.arange(0, step, 8)
+        left, right = (words[np.minimum(starts[going, None] + offsets, len(data))] for starts in (here, there))
+        unequal = left != right
+        unequal[:, -1] = True
+        stop = np.arange(len(going)), unequal.argmax(axis=1)
+        gained = 8 * stop[1] + _equal_bytes(left[stop] ^ right[stop])
+        matched[going] += gained
+        going, step = going[(gained == step) & (matched[going] < limits[going])], 2 * step
+    return np.minimum(matched, limits)
+
+
+def _equal_bytes(difference: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(~difference & (difference - 1)) >> 3
