@@ -6,18 +6,20 @@ some shorter length, and equal windows have equal anchors. Consecutive windows w
 pieces of an anchor go to one shard. No repeat is lost at a border, and hashes only route: the bytes decide.
 
 An anchor that occurs once cannot belong to a repeat, so its piece is never shipped. Identical pieces are shipped as
-one, with their number. If an anchor still has too much text for one shard, as inside a common passage that comes in
-many surroundings, its pieces are cut again with longer anchors, in the end as long as the windows themselves.
+one, with their number. An anchor may still have too much text for one shard, as inside a common passage that comes in
+many surroundings. Its pieces are then dealt over several shards, each of which settles its own repeats and passes on
+one of every distinct window. Those are searched as a corpus of their own, with longer anchors, which in the end are as
+long as the windows themselves.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rackledger.llm.documents import document_key, text_bytes
 from rackledger.llm.frames import bind, derive, settle
@@ -28,6 +30,8 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = (1 << 24) - 1
 _WINDOWS_AT_ONCE = 1 << 14
 _REFINEMENT = 20
+_ALLOCATOR_HINT_BYTES = 24 << 20
+_SPANS = pa.schema({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32(), "data": pa.binary()})
 
 
 def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
@@ -42,33 +46,51 @@ def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 400, shard_byt
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("data"))
-    pieces = _shardable_pieces(texts.withColumn("offset", F.lit(0)), min_bytes, shard_bytes)
-    distinct = pieces.groupBy("anchor", "data").agg((F.count("*") > 1).alias("has_copies"))
-    by_anchor = distinct.repartition(shuffle_partitions(docs.sparkSession), "anchor").sortWithinPartitions("anchor")
-    search = partial(_search_shards, min_bytes=min_bytes, shard_bytes=shard_bytes)
-    found = by_anchor.mapInArrow(search, "digest binary, start long, end long")
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies"))
+    spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, shard_bytes)
+    marked = texts.join(spans, "key", "left").withColumn("removed", F.coalesce("spans", F.array()))
 
-    located = skew_join(pieces.select("key", "offset", "digest"), found, "digest", "inner")
-    span = F.array(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-    spans = settle(located.groupBy("key").agg(F.collect_set(span).alias("spans")), "spans")
-    schema = "kept binary, removed array<struct<start: long, end: long>>"
-    return derive(texts.join(spans, "key", "left"), ["key.doc_id"], ["data", "spans"], _cut_out, schema)
+    def rest_of(data: Column) -> Column:
+        starts, ends = F.array_prepend("removed.end", 0), F.array_append("removed.start", F.length(data))
+        gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+        return F.array_join(gaps, "").cast("binary")
+
+    return marked.select("key.doc_id", bind(F.col("data"), rest_of).alias("kept"), "removed")
 
 
-def _shardable_pieces(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """Pieces that hold every window that may be repeated, with at most `shard_bytes` of distinct text per anchor."""
-    finished, slack = [], min_bytes * 3 // 4
+def _repeated_spans(texts: DataFrame, min_bytes: int, slack: int, shard_bytes: int) -> DataFrame:
+    """The `spans` that repeated windows cover in the `data` of each `key`, of which the corpus holds `copies`."""
     pieces = _recurring_pieces(texts, min_bytes, slack)
-    while slack:
-        sizes = pieces.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("size"))
-        crowded = settle(sizes.where(F.col("size") > shard_bytes).select("anchor"), "anchors")
-        if crowded.isEmpty():
-            break
-        finished.append(skew_join(pieces, crowded, "anchor", "left_anti"))
-        slack //= _REFINEMENT
-        pieces = _recurring_pieces(skew_join(pieces, crowded, "anchor", "left_semi"), min_bytes, slack)
-    return reduce(DataFrame.unionByName, finished, pieces)
+    distinct = pieces.groupBy("anchor", "digest", "data").agg(F.sum("copies").alias("copies"))
+    loads = pieces.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("load"))
+    parts = F.ceil(F.col("load") / shard_bytes).alias("parts")
+    crowded = settle(loads.select("anchor", parts).where((F.col("parts") > 1) & F.lit(slack > 0)), "anchors")
+    dealt = skew_join(distinct, crowded, "anchor").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+    searched = settle(_search(dealt, min_bytes, shard_bytes), "windows")
+    found = searched.where(F.isnull("data")).drop("data")
+    if not crowded.isEmpty():
+        passed_on = searched.select(F.struct("digest", "start").alias("key"), "data", F.lit(1).alias("copies"))
+        across = _repeated_spans(passed_on, min_bytes, slack // _REFINEMENT, shard_bytes)
+        shifted = [F.col("key.start") + F.col(side) for side in ("start", "end")]
+        found = found.union(across.select("key", F.inline("spans")).select("key.digest", *shifted))
+
+    located = skew_join(pieces.select("key", "offset", "digest"), found, "digest", "inner")
+    span = F.struct(*((F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")))
+    return settle(located.groupBy("key").agg(_unite(F.collect_set(span)).alias("spans")), "spans")
+
+
+def _unite(spans: Column) -> Column:
+    """Join spans that overlap or touch. With starts and ends sorted apart, a gap is a start beyond the previous end."""
+
+    def unite(paired: Column) -> Column:
+        first = F.filter(paired, lambda span, at: F.coalesce(F.get(paired, at - 1)["end"] < span["start"], F.lit(True)))
+        last = F.filter(paired, lambda span, at: F.coalesce(span["end"] < F.get(paired, at + 1)["start"], F.lit(True)))
+        return pair(first["start"], last["end"])
+
+    def pair(starts: Column, ends: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return bind(pair(F.sort_array(spans["start"]), F.sort_array(spans["end"])), unite)
 
 
 def _recurring_pieces(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame:
@@ -76,20 +98,19 @@ def _recurring_pieces(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame
 
     Anchors are counted without their text, which is then fetched for the recurring ones only.
     """
-    texts = texts.select("key", "offset", "data").where(F.length("data") >= min_bytes)
-    schema = "anchor array<long>, start array<int>, size array<int>, occurrences array<int>"
-    listed = settle(derive(texts, ["key", "offset"], ["data"], _Anchoring(min_bytes, slack), schema), "anchors")
-    marks = listed.select("key", "offset", F.inline(F.arrays_zip("anchor", "start", "size", "occurrences")))
-    recurring = marks.groupBy("anchor").agg(F.sum("occurrences").alias("times")).where("times > 1").select("anchor")
-    wanted = skew_join(marks, recurring, "anchor", "left_semi").groupBy("key", "offset")
-    cuts = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("cuts"))
+    texts = texts.select("key", "data", "copies").where(F.length("data") >= min_bytes)
+    schema = "anchor array<long>, offset array<int>, size array<int>, occurrences array<int>"
+    listed = settle(derive(texts, ["key", "copies"], ["data"], _Anchoring(min_bytes, slack), schema), "anchors")
+    marks = listed.select("key", "copies", F.inline(F.arrays_zip("anchor", "offset", "size", "occurrences")))
+    recurring = marks.groupBy("anchor").agg(F.expr("sum(occurrences * copies) AS times")).where("times > 1")
+    wanted = skew_join(marks, recurring.select("anchor"), "anchor", "left_semi").groupBy("key")
+    cuts = wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts"))
 
     def cut_all(data: Column) -> Column:
-        return F.transform("cuts", lambda cut: cut.withField("data", F.substring(data, cut["start"] + 1, cut["size"])))
+        return F.transform("cuts", lambda cut: cut.withField("data", F.substring(data, cut["offset"] + 1, cut["size"])))
 
-    pieces = texts.join(cuts, ["key", "offset"]).select("key", "offset", F.inline(bind(F.col("data"), cut_all)))
-    placed = {"offset": F.col("offset") + F.col("start"), "digest": F.unhex(F.sha2("data", 256))}
-    return settle(pieces.withColumns(placed).drop("start"), "pieces")
+    pieces = texts.join(cuts, "key").select("key", "copies", F.inline(bind(F.col("data"), cut_all)))
+    return settle(pieces.withColumn("digest", F.unhex(F.sha2("data", 256))), "pieces")
 
 
 class _Anchoring:
@@ -130,49 +151,48 @@ def _run_bounds(values: np.ndarray) -> np.ndarray:
     return bounds.nonzero()[0]
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], min_bytes: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Fill shards from a stream of pieces, never parting those of one anchor, and search each."""
-    shard, filled, last_anchor = [], 0, None
-    for batch in batches:
-        for anchor, data, has_copies in zip(*(values.to_pylist() for values in batch.columns)):
-            if filled >= shard_bytes and anchor != last_anchor:
-                yield _repeated_spans(*zip(*shard), min_bytes)
-                shard, filled = [], 0
-            shard.append((data, has_copies))
-            filled, last_anchor = filled + len(data), anchor
-    if shard:
-        yield _repeated_spans(*zip(*shard), min_bytes)
+def _search(pieces: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """Fill shards with distinct pieces, keeping those of one anchor and `part` together, and search each."""
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Once it has freed one large block, the C allocator keeps smaller ones for reuse instead of unmapping them.
+        np.empty(_ALLOCATOR_HINT_BYTES, np.uint8)
+        shard, filled, last_group = [], 0, None
+        for batch in batches:
+            for anchor, part, data, copies in zip(*(values.to_pylist() for values in batch.columns)):
+                if filled >= shard_bytes and (anchor, part) != last_group:
+                    yield from _search_shard(*zip(*shard), min_bytes)
+                    shard, filled = [], 0
+                shard.append((data, copies, part is not None))
+                filled, last_group = filled + len(data), (anchor, part)
+        if shard:
+            yield from _search_shard(*zip(*shard), min_bytes)
+
+    group = ["anchor", "part"]
+    dealt = pieces.select(*group, "data", "copies").repartition(shuffle_partitions(pieces.sparkSession), *group)
+    return dealt.sortWithinPartitions(*group).mapInArrow(search_shards, from_arrow_schema(_SPANS))
 
 
-def _repeated_spans(pieces: tuple[bytes, ...], has_copies: tuple[bool, ...], min_bytes: int) -> pa.RecordBatch:
-    """The spans that the repeated windows of a shard cover, by the digest of their piece."""
+def _search_shard(pieces: tuple, copies: tuple, is_crowded: tuple, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The spans of a shard's repeated windows, and then with their `data` those of the windows to pass on."""
     data, sizes = b"".join(pieces), np.array([len(piece) for piece in pieces])
-    ends = sizes.cumsum()
-    # How many windows of the corpus start at each position: none where a window would run into the next piece.
-    windows = np.repeat(np.add(has_copies, 1), sizes) * (np.arange(len(data)) + min_bytes <= np.repeat(ends, sizes))
     order = suffix_array(data)
-    same_window = np.cumsum(permuted_common_prefixes(data, order)[order] < min_bytes)
-    repeated = np.empty(len(data), bool)
-    repeated[order] = (np.bincount(same_window, windows[order]) > 1)[same_window]
-
-    owners = np.where(repeated & (windows > 0), np.repeat(np.arange(len(pieces)), sizes), -1)
-    bounds = _run_bounds(owners)
-    runs = np.flatnonzero(owners[bounds[:-1]] >= 0)
-    owner = owners[bounds[runs]]
-    origin = (ends - sizes)[owner]
-    digests = pa.array([sha256(pieces[at]).digest() for at in owner], pa.binary())
-    return pa.record_batch(
-        {"digest": digests, "start": bounds[runs] - origin, "end": bounds[runs + 1] - origin + min_bytes - 1}
-    )
-
-
-def _cut_out(data: bytes, spans: list[list[int]] | None) -> tuple[bytes, list[tuple[int, int]]]:
-    kept, removed, done = [], [], 0
-    for start, end in sorted(spans or []):
-        if removed and start <= done:
-            start = removed.pop()[0]
-        else:
-            kept.append(data[done:start])
-        done = max(done, end)
-        removed.append((start, done))
-    return b"".join([*kept, data[done:]]), removed
+    same_window = np.empty(len(data), np.int32)
+    same_window[order] = (permuted_common_prefixes(data, order) < min_bytes).take(order).cumsum(dtype=np.int32)
+
+    # Only the windows that lie within one piece count, each as often as the corpus holds that piece.
+    owners = np.arange(len(pieces)).repeat(sizes - min_bytes + 1)
+    starts = np.arange(len(owners)) + owners * (min_bytes - 1)
+    windows, origins = same_window.take(starts), sizes.cumsum() - sizes
+    repeated = np.bincount(windows, np.take(copies, owners)).take(windows) > 1
+    crowded, passed_on = np.flatnonzero(np.take(is_crowded, owners)), np.zeros(len(owners), bool)
+    passed_on[crowded[np.unique(windows[crowded], return_index=True)[1]]] = True
+
+    for chosen in (repeated, passed_on):
+        bounds = _run_bounds(np.where(chosen, owners, -1))
+        runs = np.flatnonzero(chosen[bounds[:-1]])
+        owner = owners[bounds[runs]]
+        start, end = starts[bounds[runs]] - origins[owner], starts[bounds[runs + 1] - 1] - origins[owner] + min_bytes
+        cuts = [pieces[at][low:high] if chosen is passed_on else None for at, low, high in zip(owner, start, end)]
+        columns = [[sha256(pieces[at]).digest() for at in owner], start, end, cuts]
+        yield pa.record_batch(list(map(pa.array, columns, _SPANS.types)), _SPANS)
