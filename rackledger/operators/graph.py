@@ -36,11 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for number in count():
-        merged, _ = _end_pass(_best_ranked_nearby(edges, seed=number), number)
+        merged, _ = end_pass(_best_ranked_nearby(edges, seed=number), number)
         merges.append(merged)
         ends = _with_ends(edges, merged, "component").where(F.col("_src") != F.col("_dst"))
         shrunk = ends.select(F.least("_src", "_dst").alias("src"), F.greatest("_src", "_dst").alias("dst"))
-        edges, remaining = _end_pass(shrunk.distinct(), number)
+        edges, remaining = end_pass(shrunk.distinct(), number)
         if not remaining:
             break
     labels = merges.pop()
@@ -117,7 +117,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     numbers = materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
-    edges, remaining = _end_pass(_with_ends(edges, numbers, "number").select("_src", "_dst").toDF("src", "dst"), 0)
+    edges, remaining = end_pass(_with_ends(edges, numbers, "number").select("_src", "_dst").toDF("src", "dst"), 0)
     found = numbers.select("number", F.lit("").alias("component")).limit(0)
     for attempt in count():
         if not remaining:
@@ -125,7 +125,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         ranks = store_table(_ranks_ahead_and_behind(edges, attempt), "ranks")
         found = stack(found, ranks.where(F.isnotnull("component")).select(F.col("node").alias("number"), "component"))
         undecided = _with_ends(edges, ranks.where(F.isnull("component")), "ranks")
-        edges, remaining = _end_pass(undecided.where(F.col("_src") == F.col("_dst")).select("src", "dst"), attempt)
+        edges, remaining = end_pass(undecided.where(F.col("_src") == F.col("_dst")).select("src", "dst"), attempt)
 
 
 def _ranks_ahead_and_behind(edges: DataFrame, attempt: int) -> DataFrame:
@@ -151,9 +151,9 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     With all pairs up to some distance known, those at exactly that distance are extended by known paths. That
     doubles the distance in a sparse graph; in a dense one the join is measured first and a shorter stride taken.
-    Each pass stores only the pairs that it adds.
+    Each pass stores only the pairs that it adds; now and then they are gathered, to keep the plans small.
     """
-    paths, pairs = _end_pass(edges.withColumn("hops", F.lit(1)), 0)
+    paths, pairs = end_pass(edges.withColumn("hops", F.lit(1)), 0)
     newest, distance = paths, 1
     for number in count(1):
         frontier = newest.where(F.col("hops") == distance).select("src", F.col("dst").alias("via"))
@@ -164,8 +164,10 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         extended = skew_join(frontier, onward.where(F.col("hops") <= stride), "via", "inner")
         longer = extended.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("hops") + distance)
         shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        newest, added = _end_pass(shortest.where(F.col("hops") > distance), number)
+        newest, added = end_pass(shortest.where(F.col("hops") > distance), number)
         paths, pairs, distance = paths.union(newest), pairs + added, distance + stride
+        if number % (2 * _PASSES_PER_TABLE) == 0:
+            paths = newest = store_table(paths, "paths")
 
 
 def _affordable_stride(frontier: DataFrame, onward: DataFrame, budget: int) -> int:
@@ -189,14 +191,14 @@ def _with_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 def _until_settled(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Repeat `step` until it marks no row with `_progress`."""
-    rows, progress = _end_pass(rows, 0)
+    rows, progress = end_pass(rows, 0)
     for number in count(1):
         if not progress:
             return rows
-        rows, progress = _end_pass(step(rows), number, F.col("_progress"))
+        rows, progress = end_pass(step(rows), number, F.col("_progress"))
 
 
-def _end_pass(rows: DataFrame, number: int, counted: Column | None = None) -> tuple[DataFrame, int]:
+def end_pass(rows: DataFrame, number: int, counted: Column | None = None) -> tuple[DataFrame, int]:
     """Store a pass's rows in the shared folder and, in the same job, count them or those where `counted` holds.
 
     A checkpoint inherits the size estimate of its plan, and estimates multiply at every join until planning

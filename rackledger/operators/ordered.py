@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import ColumnOrName
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import fingerprint, hot_groups, shuffle_partitions
+from rackledger.operators.skew import fingerprint, hot_group_rows, hot_groups, shuffle_partitions
 from rackledger.sources.storage import materialize
 
 Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
@@ -127,15 +127,21 @@ def _scanned(scan: Scan, keys: Sequence[str], order: Sequence[str], carried: Col
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame], *, distinct: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[DataFrame, Groups], DataFrame],
+    *,
+    distinct: bool = False,
+    largest: int | None = None,
 ) -> DataFrame:
     """Run `work` on the rows of the ordinary groups and on those of the hot ones, and return both results.
 
     `work` receives the `Groups` that suits its rows, without repeats if `distinct`. The ordinary groups are shuffled
     once, after which anything that `work` does within groups stays in place. The hot ones are stored once. Finding
     them reads the keys an extra time, so `rows` is read twice, or three times with a hot group, whatever `work` does.
+    That search is spared if the caller knows the `largest` that a group can be, and that is not hot.
     """
-    hot = hot_groups(rows, keys)
+    hot = hot_groups(rows, keys) if largest is None or largest > hot_group_rows(rows.sparkSession) else []
     is_hot = fingerprint(keys).isin(hot)
     ordinary, oversized = rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
     if distinct:

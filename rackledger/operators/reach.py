@@ -5,14 +5,14 @@ reaches is then a few ranges: a chain, a tree or the dependents of a hub are one
 edges outside the forest have to be followed, and each pass follows all that leave a group's ranges.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import ColumnOrName, as_column
-from rackledger.operators.graph import longest_path_lengths, smallest_reachable
+from rackledger.operators.graph import end_pass, longest_path_lengths, smallest_reachable
 from rackledger.operators.ordered import Groups, max_before, min_after, per_group
 from rackledger.operators.relational import stack
 from rackledger.operators.skew import skew_join
@@ -29,13 +29,17 @@ def count_reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     nodes = stack(seeds.select("node"), edges.select(F.explode(F.array("src", "dst")).alias("node"))).distinct()
     ranges = store_table(_subtree_ranges(store_table(_spanning_forest(nodes, edges), "forest")), "ranges")
-    exits = store_table(_exits(edges, ranges), "exits")
-    covered = _merged(skew_join(seeds, ranges, "node").select("group", "low", "high"), ["group"])
-    while not (frontier := covered.where("is_new")).isEmpty():
-        sources = frontier.select("group", F.struct("low", "high").alias("source"))
-        onward = _merged(_leaving(sources.select("source").distinct(), exits), ["source"])
-        found = skew_join(sources, onward, "source", "inner").select("group", "low", "high")
-        covered = _merged(stack(covered.withColumn("is_new", F.lit(False)), found), ["group"])
+    size = ranges.count() + edges.count()
+    exits = store_table(_exits(edges, ranges, size), "exits")
+    found = skew_join(seeds, ranges, "node").select("group", "low", "high", F.lit(True).alias("is_new"))
+    for number in count():
+        covered, growing = end_pass(_merged(found, "group", size), number, F.col("is_new"))
+        if not growing:
+            break
+        sources = covered.where("is_new").select("group", F.struct("low", "high").alias("source"))
+        onward = _merged(_leaving(sources.select("source").distinct(), exits), "source", size)
+        reached = skew_join(sources, onward, "source", "inner").drop("source")
+        found = stack(covered.withColumn("is_new", F.lit(False)), reached)
     return covered.groupBy("group").agg(F.expr("sum(high - low + 1) div 2").alias("reached"))
 
 
@@ -75,11 +79,11 @@ def _subtree_ranges(forest: DataFrame) -> DataFrame:
     return forest.drop("kin").join(visits.groupBy("node").agg(low, F.max("length").alias("high")), "node")
 
 
-def _exits(edges: DataFrame, ranges: DataFrame) -> DataFrame:
+def _exits(edges: DataFrame, ranges: DataFrame, size: int) -> DataFrame:
     """For each edge outside the forest, its start's `position` and its end's range, in one `cell` per `level`."""
     ends = skew_join(edges, ranges.withColumnRenamed("node", "dst"), "dst").where(~F.equal_null("src", "parent"))
     placed = skew_join(ends, ranges.select(F.col("node").alias("src"), F.col("low").alias("position")), "src")
-    levels = list(range(0, (2 * ranges.count()).bit_length() + 1, _LEVEL_BITS))
+    levels = list(range(0, (2 * size).bit_length() + 1, _LEVEL_BITS))
     leveled = placed.select("position", "low", "high", F.explode(F.lit(levels)).alias("level"))
     return leveled.withColumn("cell", F.expr("shiftright(position, level)"))
 
@@ -90,22 +94,24 @@ def _leaving(sources: DataFrame, exits: DataFrame) -> DataFrame:
     cells = F.expr("sequence(shiftright(source.low, level), shiftright(source.high, level))")
     asking = sources.withColumn("level", level).withColumn("cell", F.explode(cells))
     inside = skew_join(exits, asking, ["level", "cell"], "inner").where("position BETWEEN source.low AND source.high")
-    return inside.where("low < source.low OR high > source.high").select("source", "low", "high")
+    outside = inside.where("low < source.low OR high > source.high")
+    return outside.select("source", "low", "high", F.lit(True).alias("is_new"))
 
 
-def _merged(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join each key's ranges that overlap or touch. A result `is_new` unless it came in whole with that flag false."""
+def _merged(ranges: DataFrame, key: str, size: int) -> DataFrame:
+    """Join the ranges of each `key` that overlap or touch. A result `is_new` unless it came in whole as not new.
+
+    A key never has more ranges than the `size` of the graph, its nodes and edges together.
+    """
 
     def merge(rows: DataFrame, groups: Groups) -> DataFrame:
         order = ["low", "high", "is_new"]
         reaching = groups.scan(rows, order, {"reach": max_before("high")})
         opening = F.when(F.isnull("reach") | (F.col("low") > F.col("reach") + 1), F.col("low"))
         runs = groups.scan(reaching.withColumn("opening", opening), order, {"opened": max_before("opening")})
-        known = F.max(F.when(~F.col("is_new"), F.col("high") - F.col("low")))
-        merged = runs.groupBy(*keys, F.coalesce("opening", "opened").alias("start"))
-        ended = merged.agg(F.max("high").alias("high"), known.alias("known")).withColumnRenamed("start", "low")
-        is_new = ~F.equal_null("known", F.col("high") - F.col("low"))
-        return ended.select(*keys, "low", "high", is_new.alias("is_new"))
-
-    flagged = ranges if "is_new" in ranges.columns else ranges.withColumn("is_new", F.lit(True))
-    return store_table(per_group(flagged, keys, merge, distinct=True), "ranges")
+        known_length = F.max(F.when(~F.col("is_new"), F.col("high") - F.col("low")))
+        is_new = ~F.equal_null(known_length, F.max("high") - F.min("low"))
+        merged = runs.groupBy(key, F.coalesce("opening", "opened").alias("start"))
+        return merged.agg(F.max("high").alias("high"), is_new.alias("is_new")).withColumnRenamed("start", "low")
+
+    return per_group(ranges, [key], merge, distinct=True, largest=size)
