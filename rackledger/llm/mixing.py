@@ -99,7 +99,9 @@ def mix_sources(
         return (schedule.slots(shard) for batch in batches for shard in batch["id"].to_pylist())
 
     shards = spark.range(0, schedule.shards, 1, max(1, min(schedule.shards, shuffle_partitions(spark))))
-    return Mixture(docs, placed, _join_blocks(placed, shards.mapInArrow(fill, SLOTS), block_words))
+    # Spark would take the slots for as small as the list of shards, and broadcast them.
+    slots = shards.mapInArrow(fill, SLOTS).hint("merge")
+    return Mixture(docs, placed, _join_blocks(placed, slots, block_words))
 
 
 def _plan_sources(sized: DataFrame, weights: Weights, share: float, max_epochs: float) -> pa.Table:
