@@ -18,7 +18,10 @@ from rackledger.operators.skew import shuffle_partitions, skew_join
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _SAMPLES_PER_SHARD = 256
-_MAX_SAMPLE = 1 << 22
+_MAX_SAMPLE = 1 << 21
+# A walk through the trees costs about as much for many fingerprints as for few, so several batches share one.
+_BATCHES_PER_WALK = 32
+_SHARDS_PER_BATCH = 1024
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -68,22 +71,26 @@ def spanning_links(signed: DataFrame, max_distance: int, *, shard_rows: int = 1
     """Edges `src`, `dst` that connect exactly the values of `fingerprint` that chains of close pairs connect.
 
     Equal fingerprints are collapsed first. Trees fitted to a sample (at most half the fingerprints, and at most about
-    four million) send all of them to overlapping shards of about `shard_rows`; the sample affects only the balance.
-    Each shard finds its pairs with trees of its own and reports one edge per fingerprint, not the pairs.
+    two million) send all of them to overlapping shards; the sample affects only the balance. A shard has about
+    `shard_rows` fingerprints, or one in 8,192 if that is more. It finds its pairs with trees of its own, and reports
+    one edge per fingerprint instead of the pairs.
     """
     if not 0 <= max_distance <= 64:
         raise ValueError("max_distance must be from 0 to 64")
     spark, distinct = signed.sparkSession, signed.select("fingerprint").distinct()
     stride = max(2, shard_rows // _SAMPLES_PER_SHARD, -(-signed.count() // _MAX_SAMPLE))
     sample = _unsigned(distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0).toArrow())
-    leaf_size = max(shard_rows // stride, _SAMPLES_PER_SHARD // 8)
+    leaf_size = min(_SAMPLES_PER_SHARD, -(-shard_rows // 2))
     forest = share(spark, VantageForest(np.sort(sample), max_distance, leaf_size))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            shards, members = zip(*forest.value.cells(_unsigned(batch)))
-            routed = batch.take(np.concatenate(members))
-            yield routed.append_column("shard", pa.array(np.repeat(shards, list(map(len, members)))))
+        while gathered := list(islice(batches, _BATCHES_PER_WALK)):
+            points = _unsigned(pa.Table.from_batches(gathered))
+            cells = forest.value.cells(points)
+            while reached := list(islice(cells, _SHARDS_PER_BATCH)):
+                shards, members = zip(*reached)
+                routed = points[np.concatenate(members)].view(np.int64)
+                yield pa.record_batch({"fingerprint": routed, "shard": np.repeat(shards, list(map(len, members)))})
 
     def link(shard: pa.Table) -> pa.Table:
         points = np.sort(_unsigned(shard))
@@ -95,5 +102,5 @@ def spanning_links(signed: DataFrame, max_distance: int, *, shard_rows: int = 1
     return shards.groupBy("shard").applyInArrow(link, "src long, dst long").distinct()
 
 
-def _unsigned(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _unsigned(rows: pa.Table) -> np.ndarray:
     return rows["fingerprint"].to_numpy().view(np.uint64)

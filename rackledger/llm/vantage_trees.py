@@ -89,11 +89,11 @@ def link_close(points: np.ndarray, max_distance: int) -> np.ndarray:
     """For each fingerprint of one shard, the first index that it reaches in steps of at most `max_distance` bits."""
     parents = np.arange(len(points))
     for _, members in VantageForest(points, max_distance, _COMPARED_AT_ONCE, interleaved=True).cells(points):
-        cell = points[members]
-        close = np.flatnonzero(np.bitwise_count(cell[:, None] ^ cell) <= max_distance)
-        if len(close) == len(members):
-            continue
-        ends = _roots(parents, members)[np.array(np.divmod(close, len(members)))]
+        cell, roots = points[members], _roots(parents, members)
+        # Members that are connected already need no comparing with each other, which spares most of a dense cluster.
+        outside = roots != np.sort(roots)[len(roots) // 2 :][:1]
+        close = np.flatnonzero(np.bitwise_count(cell[outside, None] ^ cell) <= max_distance)
+        ends = np.array([roots[outside][close // len(cell)], roots[close % len(cell)]])
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
             ends = _roots(parents, ends)
