@@ -11,19 +11,21 @@ from rackledger.llm.frames import settle
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import frame
 
+pytestmark = pytest.mark.side_by_side
+
 CLEAN = [(number, prose(number, 150), f"source{number % 4}") for number in range(10, 160)] + [(160, prose(0, 3000), "")]
 JUNK = [(number, "!! ".join(prose(number, 80).upper().split()), "source0") for number in range(200, 280)]
 COPIES = [(300, CLEAN[0][1].replace(" ", ""), "source1"), (301, CLEAN[-1][1] + " more", "source1")]
 
 
-@pytest.fixture
-def corpus(spark):
+def small_corpus(spark):
     labels = [(row[0], 1) for row in CLEAN[:120]] + [(row[0], 0) for row in JUNK[:60]]
     docs = documents(spark, CLEAN + JUNK + COPIES + odd_rows()).withColumn("n_chars", F.length("text").cast("long"))
     return {"documents": docs, "labels": frame(spark, "doc_id bigint, quality int", labels)}
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
+def test_each_stage_acts_on_what_the_one_before_kept(spark):
+    corpus = small_corpus(spark)
     docs, results = corpus["documents"], []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == corpus["documents"].dtypes
@@ -42,5 +44,6 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert Counter((row.doc_id, *row.token_ids) for row in results[4]) == encoded
 
 
-def test_an_empty_corpus_runs_through(spark, corpus):
+def test_an_empty_corpus_runs_through(spark):
+    corpus = small_corpus(spark)
     assert corpus_pipeline.run(spark, corpus | {"documents": corpus["documents"].limit(0)}).isEmpty()

@@ -1,6 +1,7 @@
 """SimHash and its trees against comparing all pairs."""
 
 import re
+from functools import cache
 
 import numpy as np
 import pytest
@@ -11,6 +12,8 @@ from rackledger.llm.vantage_trees import VantageForest, link_close
 from tests.llm.support import documents, odd_rows, prose, with_extras
 from tests.support import assert_rows, frame
 
+pytestmark = pytest.mark.side_by_side
+
 BASE = prose(1, 900).split()
 ROWS = [
     *odd_rows(),
@@ -74,22 +77,22 @@ def test_overlapping_shards_lose_no_link_and_report_few_edges(spark):
     assert len(edges) < close(points, 4).sum() / 10
 
 
-@pytest.fixture(scope="module")
+@cache
 def components():
     rows = sorted(ROWS, key=lambda row: (row[0] is None, row[0]))
     prints = np.array([slow_fingerprint(text) for _, text, _ in rows], np.uint64)
     return rows, prints.tolist(), first_reached(close(prints, 4))
 
 
-def test_documents_get_their_fingerprint_and_smallest_reachable_id(spark, components):
-    rows, prints, firsts = components
+def test_documents_get_their_fingerprint_and_smallest_reachable_id(spark):
+    rows, prints, firsts = components()
     assert len(set(firsts)) < len(set(prints))
-    expected = [(row[0], f"{value:016x}", rows[first][0]) for row, value, first in zip(*components)]
+    expected = [(row[0], f"{value:016x}", rows[first][0]) for row, value, first in zip(rows, prints, firsts)]
     assert_rows(queries.near_copies(spark, {"documents": documents(spark, ROWS)}), expected)
 
 
-def test_one_unchanged_row_of_each_component_stays(spark, components):
-    rows, _, firsts = components
+def test_one_unchanged_row_of_each_component_stays(spark):
+    rows, _, firsts = components()
     assert_rows(simhash.drop_near_copies(documents(spark, ROWS)), with_extras(rows[first] for first in set(firsts)))
 
 
