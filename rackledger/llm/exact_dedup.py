@@ -49,15 +49,18 @@ def _groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_runs(docs: DataFrame) -> DataFrame:
-    """Each row's `run` of equal texts within its `range`. Only the first and last row of a range keep `content`."""
-    normalised = docs.select(
+def _normalised(docs: DataFrame) -> DataFrame:
+    return docs.select(
         document_key().alias("key"),
         (-F.char_length(whole_text())).alias("shortness"),
         F.regexp_replace(whole_text(), BLANKS, "").cast("binary").alias("content"),
     ).withColumns({"head": F.substring("content", 1, _SPLITTER_BYTES), "text_sha256": F.sha2("content", 256)})
-    ranged = normalised.withColumn("range", range_number(normalised, F.struct("head", "text_sha256", "key")))
 
+
+def _sorted_runs(docs: DataFrame) -> DataFrame:
+    """Each row's `run` of equal texts within its `range`. Only the first and last row of a range keep `content`."""
+    between_splitters = range_number(docs, F.struct("head", "text_sha256", "key"), _normalised)
+    ranged = _normalised(docs).withColumn("range", between_splitters)
     by_content = Window.partitionBy("range").orderBy("head", "text_sha256", "content", "key")
     previous, is_last = F.lag("content").over(by_content), F.lead("head").over(by_content).isNull()
     compared = ranged.withColumns(

@@ -1,5 +1,6 @@
 """Ordering a whole table without passing it through one task: sampled splitters cut it into ranges."""
 
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,14 +14,15 @@ _RANGES_PER_TASK = 8
 _SAMPLES_PER_RANGE = 16
 
 
-def range_number(rows: DataFrame, key: Column) -> Column:
+def range_number(rows: DataFrame, key: Column, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Column:
     """The range of a row: a number that never falls as the struct `key` rises, and that about as many rows share.
 
     The splitters are sampled once and become constants of the plan, so a task that is run again routes its rows as
-    before. Their number follows `spark.sql.shuffle.partitions`, not the size of the table.
+    before. Their number follows `spark.sql.shuffle.partitions`, not the size of the table. If `key` needs columns
+    that `prepare` derives row by row, they are derived only for the sample here.
     """
     wanted = _RANGES_PER_TASK * _SAMPLES_PER_RANGE * shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    sample = prepare(rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0))
     spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: (at + 1) % _SAMPLES_PER_RANGE == 0)
     chosen = sample.agg(spaced.alias("splitters"))
     written, count = chosen.select(F.to_json("splitters"), F.size("splitters")).first()
