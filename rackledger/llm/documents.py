@@ -21,7 +21,9 @@ def text_bytes() -> Column:
 
 def document_key(*details: Column) -> Column:
     """A short key by which a decision finds its document again, even if ids are null or shared by several texts."""
-    return F.struct("doc_id", F.xxhash64(whole_text(), *details).alias("version"))
+    # Nullable, like a stored key. Otherwise a join with one needs a cast, and the cast a shuffle of its own.
+    version = F.nullif(F.xxhash64(whole_text(), *details), F.lit(0))
+    return F.struct("doc_id", version.alias("version"))
 
 
 def join_documents(docs: DataFrame, decisions: DataFrame, key: Column) -> tuple[DataFrame, str]:

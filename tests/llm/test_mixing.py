@@ -10,7 +10,9 @@ from rackledger.llm import queries
 from rackledger.llm.mixing import mix_sources
 from rackledger.llm.mixing_plan import BlockSchedule, capped_targets
 from tests.llm.support import documents, odd_rows
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
+
+pytestmark = pytest.mark.side_by_side
 
 # Every word names its document and its place, so that it can be traced through the mix.
 ROWS = [(n, " ".join(f"{n}:{at}" for at in range(n % 41)), ["hot", "hot", "b", None, "off"][n % 5]) for n in range(300)]
@@ -67,6 +69,12 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark):
     assert set(map(tuple, mix(spark, seed=1).usage().collect())) != set(first)
 
 
+def test_the_slots_are_never_broadcast_and_texts_are_shuffled_once(spark):
+    assert "SortMergeJoin [source_number" in physical_plan(mix(spark).usage())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning(cast(" not in physical_plan(mix(spark).documents())
+
+
 def test_odd_rows_are_all_taken_twice_by_a_mix_of_two_epochs(spark):
     docs = documents(spark, odd_rows())
     mixture = mix_sources(docs, lambda sources: [1] * len(sources), share=2, max_epochs=2)
