@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 400, shard_byt
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("data"), F.lit(1).alias("copies"))
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("data"))
     spans = _repeated_spans(texts, min_bytes, min_bytes * 3 // 4, shard_bytes)
     marked = texts.join(spans, "key", "left").withColumn("removed", F.coalesce("spans", F.array()))
 
@@ -59,9 +59,9 @@ def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 400, shard_byt
 
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, slack: int, shard_bytes: int) -> DataFrame:
-    """The `spans` that repeated windows cover in the `data` of each `key`, of which the corpus holds `copies`."""
+    """The `spans` that repeated windows cover in the `data` of each `key`."""
     pieces = _recurring_pieces(texts, min_bytes, slack)
-    distinct = pieces.groupBy("anchor", "digest", "data").agg(F.sum("copies").alias("copies"))
+    distinct = pieces.groupBy("anchor", "digest", "data").agg(F.count("*").alias("copies"))
     loads = pieces.select("anchor", "digest", "size").distinct().groupBy("anchor").agg(F.sum("size").alias("load"))
     parts = F.ceil(F.col("load") / shard_bytes).alias("parts")
     crowded = settle(loads.select("anchor", parts).where((F.col("parts") > 1) & F.lit(slack > 0)), "anchors")
@@ -69,7 +69,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, slack: int, shard_bytes: i
     searched = settle(_search(dealt, min_bytes, shard_bytes), "windows")
     found = searched.where(F.isnull("data")).drop("data")
     if not crowded.isEmpty():
-        passed_on = searched.select(F.struct("digest", "start").alias("key"), "data", F.lit(1).alias("copies"))
+        passed_on = searched.select(F.struct("digest", "start").alias("key"), "data")
         across = _repeated_spans(passed_on, min_bytes, slack // _REFINEMENT, shard_bytes)
         shifted = [F.col("key.start") + F.col(side) for side in ("start", "end")]
         found = found.union(across.select("key", F.inline("spans")).select("key.digest", *shifted))
@@ -98,18 +98,18 @@ def _recurring_pieces(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame
 
     Anchors are counted without their text, which is then fetched for the recurring ones only.
     """
-    texts = texts.select("key", "data", "copies").where(F.length("data") >= min_bytes)
+    texts = texts.where(F.length("data") >= min_bytes)
     schema = "anchor array<long>, offset array<int>, size array<int>, occurrences array<int>"
-    listed = settle(derive(texts, ["key", "copies"], ["data"], _Anchoring(min_bytes, slack), schema), "anchors")
-    marks = listed.select("key", "copies", F.inline(F.arrays_zip("anchor", "offset", "size", "occurrences")))
-    recurring = marks.groupBy("anchor").agg(F.expr("sum(occurrences * copies) AS times")).where("times > 1")
+    listed = settle(derive(texts, ["key"], ["data"], _Anchoring(min_bytes, slack), schema), "anchors")
+    marks = listed.select("key", F.inline(F.arrays_zip("anchor", "offset", "size", "occurrences")))
+    recurring = marks.groupBy("anchor").agg(F.sum("occurrences").alias("times")).where("times > 1")
     wanted = skew_join(marks, recurring.select("anchor"), "anchor", "left_semi").groupBy("key")
     cuts = wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts"))
 
     def cut_all(data: Column) -> Column:
         return F.transform("cuts", lambda cut: cut.withField("data", F.substring(data, cut["offset"] + 1, cut["size"])))
 
-    pieces = texts.join(cuts, "key").select("key", "copies", F.inline(bind(F.col("data"), cut_all)))
+    pieces = texts.join(cuts, "key").select("key", F.inline(bind(F.col("data"), cut_all)))
     return settle(pieces.withColumn("digest", F.unhex(F.sha2("data", 256))), "pieces")
 
 
