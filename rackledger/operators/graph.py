@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import skew_join
+from rackledger.operators.skew import hot_group_rows, skew_join
 from rackledger.sources.storage import materialize, store_table
 
 # These trade the number of passes against the size of one. None of them changes a result.
@@ -151,7 +151,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 
     With all pairs up to some distance known, those at exactly that distance are extended by known paths. That
     doubles the distance in a sparse graph; in a dense one the join is measured first and a shorter stride taken.
-    Each pass stores only the pairs that it adds; now and then they are gathered, to keep the plans small.
+    A pass stores only the pairs that it adds. To keep plans small, all are gathered while few, and now and then.
     """
     paths, pairs = end_pass(edges.withColumn("hops", F.lit(1)), 0)
     newest, distance = paths, 1
@@ -164,10 +164,10 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         extended = skew_join(frontier, onward.where(F.col("hops") <= stride), "via", "inner")
         longer = extended.where(F.col("src") != F.col("dst")).select("src", "dst", F.col("hops") + distance)
         shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
-        newest, added = end_pass(shortest.where(F.col("hops") > distance), number)
-        paths, pairs, distance = paths.union(newest), pairs + added, distance + stride
-        if number % (2 * _PASSES_PER_TABLE) == 0:
-            paths = newest = store_table(paths, "paths")
+        gather = pairs <= hot_group_rows(edges.sparkSession) or (number + 1) % (2 * _PASSES_PER_TABLE) == 0
+        newest, stored = end_pass(shortest if gather else shortest.where(F.col("hops") > distance), number)
+        paths, pairs = (newest, stored) if gather else (paths.union(newest), pairs + stored)
+        distance += stride
 
 
 def _affordable_stride(frontier: DataFrame, onward: DataFrame, budget: int) -> int:

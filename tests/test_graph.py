@@ -52,7 +52,7 @@ def edges_in(spark):
     return frame(spark, "src string, dst string", EDGES)
 
 
-def test_shortest_hops(spark):
+def test_shortest_hops(spark, either_grouping):
     expected = [(src, dst, hops) for src in NODES for dst, hops in distances(src).items() if hops]
     assert_rows(graph.shortest_hops(edges_in(spark)), expected)
 
