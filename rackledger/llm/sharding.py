@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.feistel import permute
-from rackledger.llm.frames import spare_name
+from rackledger.llm.frames import settle, sortable_columns, spare_name
 from rackledger.llm.ranges import total_before
+from rackledger.operators.skew import hot_groups
 
 
 def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
@@ -14,15 +15,16 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 
     Rows are numbered in the order of `doc_id`, and a Feistel permutation turns each number into a position, whose
     remainder is the shard and whose quotient is the slot. The result depends on the rows and the seed alone, not
-    on partitioning, and a different number of shards deals out the same shuffled sequence. It takes one shuffle.
+    on partitioning, and a different number of shards deals out the same shuffled sequence. Texts are shuffled once.
 
-    Null ids come first, and the other columns order rows of one id. Repeated rows get a slot each. Texts are only
-    carried along, whatever they hold. Existing `shard` and `slot` columns are replaced. No rows give no rows.
+    Null ids come first, and a hash of their content orders rows of one id. Repeated rows get a slot each, and are
+    spread over tasks if they are many. Texts stay as they are, whatever they hold. Existing `shard` and `slot` columns
+    are replaced. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     position = spare_name(docs, "position")
-    numbered, count = total_before(docs, F.struct("doc_id"), F.lit(1), position)
+    numbered, count = _number_rows(docs, position)
 
     @F.arrow_udf("long")
     def shuffled(numbers: pa.Array) -> pa.Array:
@@ -32,6 +34,18 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     return numbered.withColumn(position, shuffled(position)).withColumns(place).drop(position)
 
 
+def _number_rows(docs: DataFrame, name: str) -> tuple[DataFrame, int]:
+    content, copy = spare_name(docs, "content"), spare_name(docs, "copy")
+    values = sortable_columns(docs)
+    # As the first column, the hash breaks ties in the same way whether or not it is part of the key.
+    hashed, key = docs.select(F.xxhash64(*values, *map(F.isnull, values)).alias(content), "*"), ["doc_id"]
+    if hot_groups(docs, key):
+        # Stored numbers let a splitter fall between equal rows. Which of them gets which number cannot be seen.
+        hashed, key = settle(hashed.withColumn(copy, F.monotonically_increasing_id()), "rows"), [*key, content, copy]
+    numbered, count = total_before(hashed, F.struct(*key), F.lit(1), name)
+    return numbered.drop(content, copy), count
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write the result of `assign_shards` to a new folder, as Parquet in one subfolder `shard=<n>` for each shard.
 

@@ -12,6 +12,7 @@ from rackledger.llm import queries
 from rackledger.llm.feistel import permute
 from rackledger.llm.ranges import range_number
 from rackledger.llm.sharding import assign_shards, write_shards
+from rackledger.operators.skew import HOT_GROUP_SETTING
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_rows, settings
 
@@ -54,6 +55,16 @@ def test_odd_rows_fill_even_gapless_shards(spark):
     assert assign_shards(documents(spark, []), 24).isEmpty()
 
 
+def test_a_crowded_id_and_a_much_repeated_row_are_spread_without_changing_the_result(spark):
+    rows = ROWS + [(None, f"nameless {number}", None) for number in range(1500)] + [ROWS[7]] * 1500
+    expected = assign_shards(documents(spark, rows), 5).collect()
+    spread = {HOT_GROUP_SETTING: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, spread):
+        sharded = assign_shards(documents(spark, rows[::-1]), 5)
+        assert_rows(sharded, expected)
+        assert max(size for _, size in sharded.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()) < 1000
+
+
 def test_ranges_are_even_when_a_third_of_the_keys_begin_alike(spark):
     rows = spark.range(30_000).withColumn("source", F.when(F.col("id") % 3 > 0, F.col("id") % 100))
     sizes = rows.groupBy(range_number(rows, F.struct("source", "id"))).count()
