@@ -47,7 +47,7 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The `words` in each `shard` and `slot`, with their `source`."""
-        cuts = self.spans.groupBy("key").agg(_listed("first_word", "words", "shard", "slot", "start"))
+        cuts = self.spans.groupBy("key", "start").agg(_listed("first_word", "words", "shard", "slot", "start"))
         joined, found = join_documents(self.docs.select("doc_id", "text", "source"), cuts, _key())
         pieces = joined.select("source", F.inline(_cut_words(F.col(found)["cuts"])))
         in_order = F.sort_array(F.collect_list(F.struct("start", "words")))["words"]
@@ -86,14 +86,17 @@ def mix_sources(
     """
     spark, source = docs.sparkSession, F.col("source").cast("string").cast("binary").alias("source")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = settle(docs.select(_key().alias("key"), source, size), "sizes")
+    # The stored number only tells repeated rows apart, so that they need not be laid out by one task.
+    copy = F.monotonically_increasing_id().alias("copy")
+    sized = settle(docs.select(_key().alias("key"), copy, source, size), "sizes")
     sources = _plan_sources(sized, weights, share, max_epochs)
     sizes, targets = sources["source_size"].to_numpy(), sources["target"].to_numpy()
     schedule = BlockSchedule(sizes, targets.round().astype(np.int64), block_words, shard_blocks, seed)
 
     numbered = sized.join(F.broadcast(spark.createDataFrame(sources)), F.col("source").eqNullSafe(F.col("name")))
-    placed, _ = total_before(numbered.drop("source", "name"), F.struct("source_number", "key"), F.col("size"), "start")
-    placed = settle(placed, "placed")
+    order = F.struct("source_number", "key", "copy")
+    placed, _ = total_before(numbered.drop("source", "name"), order, F.col("size"), "start")
+    placed = settle(placed.drop("copy"), "placed")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (schedule.slots(shard) for batch in batches for shard in batch["id"].to_pylist())
