@@ -17,7 +17,8 @@ from rackledger.llm.quality import QualityModel, train_quality_model
 from rackledger.llm.sharding import assign_shards
 from rackledger.llm.simhash import find_near_copies
 from rackledger.llm.top_k import quantize, top_inner_products
-from rackledger.llm.url_filter import UrlRule, count_page_words, judge_urls, label_by_words, train_url_model
+from rackledger.llm.url_filter import count_page_words, judge_urls, label_by_words, train_url_model
+from rackledger.llm.url_rules import UrlRule
 from rackledger.sources.tables import Source, locate, scan_source
 
 QUALITY_THRESHOLD = 0.3

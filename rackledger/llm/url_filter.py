@@ -1,16 +1,16 @@
 """Judging URLs: by rules where one fits, and otherwise by naive Bayes over the words of host and path."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from math import log
 from string import ascii_lowercase, ascii_uppercase
-from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.frames import settle
 from rackledger.llm.segmentation import count_words, names_in, segment_names
+from rackledger.llm.url_rules import Rules, with_fitting_rule
 from rackledger.operators.skew import skew_join
 
 # Words that mark gambling, drug, adult and advertising sites.
@@ -20,14 +20,6 @@ SPAM_WORDS = (
 )
 
 
-class UrlRule(NamedTuple):
-    """A verdict for a host and all its subdomains, on the paths that start with `path`."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-
 def url_host() -> Column:
     """What follows the first `://` of `url` up to `/`, `?` or `#`, with A-Z lower-cased; empty without `://`."""
     return F.translate(_url_part(1), ascii_uppercase, ascii_lowercase)
@@ -93,7 +85,7 @@ def train_url_model(labelled: DataFrame, word_counts: DataFrame, *, smoothing: f
     return UrlModel(word_counts, by_word.select("word", weight.alias("weight")), log((urls.bad + 1) / (urls.good + 1)))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules, model: UrlModel) -> DataFrame:
     """Each row's `page_id`, `host`, `path`, `rule`, `verdict`, and the model's `log_odds` of being blocked.
 
     The longest rule that fits decides, and of equal rules the one that blocks. Otherwise the model blocks if the log
@@ -113,14 +105,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
     by_url = skew_join(uses, by_name, "name", "inner").groupBy("digest").agg(F.sum("weight").alias("weight"))
 
     log_odds = F.coalesce(F.col("weight").cast("double"), F.lit(0.0)) + model.prior
-    judged = skew_join(urls, by_url, "digest").withColumns({"log_odds": log_odds, "fit": _fitting_rule(rules)})
+    judged = skew_join(with_fitting_rule(urls, rules), by_url, "digest").withColumn("log_odds", log_odds)
     verdict = F.coalesce("fit.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict")
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "log_odds")
-
-
-def _fitting_rule(rules: Sequence[UrlRule]) -> Column:
-    fits = []
-    for verdict, host, path in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True):
-        fitting = F.concat(F.lit("."), "host").endswith(f".{host}") & F.col("path").startswith(path)
-        fits.append(F.when(fitting, F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))

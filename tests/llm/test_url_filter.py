@@ -1,5 +1,6 @@
 """URL rules, name segmentation and naive Bayes. All addresses here are made up for the tests."""
 
+import random
 from itertools import product
 from math import log
 
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from rackledger.llm import queries
 from rackledger.llm.segmentation import likeliest_words, segment_names, word_cost
-from rackledger.llm.url_filter import UrlRule, judge_urls, train_url_model
+from rackledger.llm.url_filter import judge_urls, train_url_model
+from rackledger.llm.url_rules import UrlRule, with_fitting_rule
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, frame
 
@@ -17,6 +19,7 @@ pytestmark = pytest.mark.side_by_side
 
 PAGES = "page_id bigint, url string, html string"
 WORDS = "word string, count bigint"
+RULES = "verdict string, host string, path string"
 
 
 def all_splits(name):
@@ -86,5 +89,32 @@ def test_rules_come_first_and_odd_urls_get_a_verdict(spark):
     assert_rows(found.drop("log_odds"), [(at, *case[1:]) for at, case in numbered])
 
 
+def test_a_table_of_rules_and_a_list_of_them_equal_trying_every_rule(spark):
+    hosts = [".".join(labels) for count in (1, 2, 3) for labels in product(["a", "ba", ""], repeat=count)]
+    paths = ["", "/", "/a", "/a/", "/a/é😀", "/b/a"]
+    possible = list(map(UrlRule._make, product(["allow", "block"], hosts[:12], paths)))
+    rules, urls = random.Random(1).choices(possible, k=40), [*product(hosts, paths), ("a.a", "/a"), ("x." * 3000, "/")]
+
+    def longest(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        best = max(fitting, key=lambda rule: (len(rule.host + rule.path), rule), default=None)
+        return (best.host + best.path, best.verdict) if best else (None, None)
+
+    for given in (rules, with_clashes(frame(spark, RULES, rules))):
+        found = with_fitting_rule(frame(spark, "host string, path string", urls), given)
+        assert_rows(found.select("host", "path", "fit.*"), [(*url, *longest(*url)) for url in urls])
+
+
+def test_a_site_with_very_many_rules_and_pages_and_odd_or_no_rules(spark):
+    model = train_url_model(frame(spark, "url string, blocked boolean", []), frame(spark, WORDS, []))
+    pages = spark.range(30_000).selectExpr("id AS page_id", "concat('http://www.site.test/', id, '/x') AS url")
+    blocked = spark.range(0, 30_000, 3).selectExpr("'block'", "'site.test'", "concat('/', id, '/')")
+    odd = frame(spark, RULES, [("allow", "test", None), (None, "www.site.test", "/"), ("block", None, "/")])
+    counted = judge_urls(pages, odd.union(blocked), model).selectExpr("page_id % 3 = 0", "rule = 'test/'", "verdict")
+    expected = [(True, False, "block", 10_000), (False, True, "allow", 20_000)]
+    assert_rows(counted.groupBy(1, 2, 3).count(), expected)
+    assert_rows(judge_urls(pages.limit(1), odd.limit(0), model).select("rule", "verdict"), [(None, "allow")])
+
+
 def test_no_pages(spark):
     assert queries.url_verdicts(spark, {"pages": frame(spark, PAGES, [])}).isEmpty()
