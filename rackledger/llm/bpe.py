@@ -64,12 +64,12 @@ class MergeTable:
 
 
 class _WordCache(dict):
-    """The results of a function for short words. When full it forgets the later half: common words come early."""
+    """The results of a function for short stretches. When full it forgets the later half: common ones come early."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         self.compute = compute
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         result = self.compute(word)
         if len(self) >= _CACHED_WORDS:
             for _ in range(_CACHED_WORDS // 2):
@@ -91,22 +91,23 @@ class BytePairCodec:
         _refuse_unsupported(spec)
         model = spec["model"]
         self._split = WordSplitter(spec)
-        self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
+        ids, alphabet = model["vocab"], to_letters(bytes(range(256)))
+        self._inner_ids = [ids.get(letter) for letter in alphabet]
+        self._final_ids = [ids.get(letter + (model.get("end_of_word_suffix") or "")) for letter in alphabet]
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})")
 
         self._decodes_bytes = bool(spec["decoder"])
-        special = {to_letters(token) if self._decodes_bytes else token: at for token, at in self._special.items()}
-        tokens = ids | special
+        spelt = {to_letters(token.encode()): at for token, at in self._special.items()}
+        tokens = ids | (spelt if self._decodes_bytes else self._special)
         self._strings = np.full(max(tokens.values()) + 1, "", object)
         self._strings[list(tokens.values())] = np.array(list(tokens), object)
         self._known = self._strings != ""
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable(((ids[a], ids[b], ids[a + b]) for a, b in pairs), len(self._strings))
-        self._cache = _WordCache(self._encode_word)
+        self._cache = _WordCache(self._encode_stretch)
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
@@ -115,7 +116,7 @@ class BytePairCodec:
             if at % 2:
                 packed.append(array("i", [self._special[part]]).tobytes())
             else:
-                packed += map(self._cache.__getitem__, self._split(part))
+                packed += map(self._cache.__getitem__, self._split.stretches(part))
         return np.frombuffer(b"".join(packed), np.intc)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -124,11 +125,11 @@ class BytePairCodec:
         strings = self._strings[ids[self._known[ids]]].tolist()
         return from_letters("".join(strings)) if self._decodes_bytes else " ".join(strings)
 
-    def _encode_word(self, word: str) -> bytes:
-        letters = list(to_letters(word))
-        letters[-1] += self._word_end
-        symbols = [symbol for symbol in map(self._ids.get, letters) if symbol is not None]
-        return array("i", self._merges.merge(symbols)).tobytes()
+    def _encode_stretch(self, stretch: bytes) -> bytes:
+        if (words := self._split.words(stretch)) != [stretch]:
+            return b"".join(map(self._cache.__getitem__, words))
+        symbols = [*map(self._inner_ids.__getitem__, stretch[:-1]), self._final_ids[stretch[-1]]]
+        return array("i", self._merges.merge([symbol for symbol in symbols if symbol is not None])).tobytes()
 
 
 def _refuse_unsupported(spec: dict) -> None:

@@ -15,14 +15,16 @@ _BYTE_OF_LETTER = dict(enumerate(_HIDDEN_BYTES, start=0x100))
 _LETTER_OF_BYTE = {byte: letter for letter, byte in _BYTE_OF_LETTER.items()}
 # The pattern by which a byte-level step splits when the file names none.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The pattern of tokenizers that mark word ends. No word of it holds white space, and none splits any further.
+_BLANKLESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Anything but Latin, Greek, Cyrillic and general punctuation, which all Unicode versions in use treat alike.
 _VERSION_DEPENDENT = re.compile(r"[^\x00-\u052f\u2000-\u2064]")
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
-def to_letters(word: str) -> str:
-    """Spell the UTF-8 of a word in the byte-level alphabet."""
-    return word.encode().decode("latin-1").translate(_LETTER_OF_BYTE)
+def to_letters(word: bytes) -> str:
+    """Spell bytes in the byte-level alphabet."""
+    return word.decode("latin-1").translate(_LETTER_OF_BYTE)
 
 
 def from_letters(letters: str) -> str:
@@ -31,28 +33,41 @@ def from_letters(letters: str) -> str:
 
 
 class WordSplitter:
-    """Turns a text into the words that a byte-level tokenizer merges one by one.
+    """Turns a text into the words, in UTF-8, that a byte-level tokenizer merges one by one.
 
-    Which newer characters are letters, or combine, depends on the Unicode tables at hand. A text that may hold any
-    is therefore split by the `tokenizers` package, which is exact by definition but several times slower.
+    Which newer characters are letters, or combine, depends on the Unicode tables at hand. Text that may hold any
+    is therefore normalised and split by the `tokenizers` package, which is exact by definition but slower.
     """
 
     def __init__(self, spec: dict):
         steps = Tokenizer.from_str(json.dumps(spec))
         self._exact_normalizer, self._exact_splitter = steps.normalizer, steps.pre_tokenizer
         self._words = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-        spaces_matter = bool(self._words.search(" \t\n"))
-        normalizers = _steps(spec["normalizer"], "normalizers")
-        self._normalizers = [_normalizer(step) for step in normalizers if spaces_matter or step != _COLLAPSE_SPACES]
-
-    def __call__(self, text: str) -> list[str]:
-        if not text.isascii() and _VERSION_DEPENDENT.search(text):
-            if self._exact_normalizer is not None:
-                text = self._exact_normalizer.normalize_str(text)
-            return [from_letters(word) for word, _ in self._exact_splitter.pre_tokenize_str(text)]
-        for normalize in self._normalizers:
-            text = normalize(text)
-        return self._words.findall(text, concurrent=False)
+        self._keeps_blanks = self._words.pattern != _BLANKLESS_WORDS
+        listed = _steps(spec["normalizer"], "normalizers")
+        self._normalizers = [_normalizer(step) for step in listed if self._keeps_blanks or step != _COLLAPSE_SPACES]
+
+    def stretches(self, text: str) -> list[bytes]:
+        """The normalised text in stretches of whole words. Cutting at blanks, where that is exact, is the quickest."""
+        if _is_settled(text):
+            for normalize in self._normalizers:
+                text = normalize(text)
+        elif self._exact_normalizer is not None:
+            text = self._exact_normalizer.normalize_str(text)
+        return self._split(text) if self._keeps_blanks else text.encode().split()
+
+    def words(self, stretch: bytes) -> list[bytes]:
+        """The words of one of the `stretches`. Each of them is a stretch too."""
+        return [stretch] if self._keeps_blanks or stretch.isalpha() else self._split(stretch.decode())
+
+    def _split(self, text: str) -> list[bytes]:
+        if _is_settled(text):
+            return list(map(str.encode, self._words.findall(text, concurrent=False)))
+        return [from_letters(word).encode() for word, _ in self._exact_splitter.pre_tokenize_str(text)]
+
+
+def _is_settled(text: str) -> bool:
+    return text.isascii() or not _VERSION_DEPENDENT.search(text)
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:

@@ -25,6 +25,7 @@ AWKWARD = [
     "a<|endoftext|>b <|startoftext|><|ENDOFTEXT|> <|endoftext|",
     "x\x1c\x1f y\x85\xa0\u2028z\u200b  \n\n \t end  ",
     "日本語 😀\u200d👩 \U00011f00 \u1ac0\u0301 한",
+    "plain 語,word it's'll ''s .'s \u0301a J\u030c \xa0 \u3000 a\u2003b <\n\u0338 10,5",
     "a" * 5000 + " " + "ab" * 3000,
 ]
 
@@ -90,6 +91,13 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
     assert_rows(bpe.decode_documents(rows, both(FILES[0])[0]), [(1, ""), (2, "a</w> <|endoftext|>")])
 
 
+def test_a_pattern_whose_words_begin_with_a_space_keeps_it(tmp_path):
+    spec = json.loads(Path(os.environ["TOKENIZER_DIR"], FILES[0]).read_bytes())
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": r" ?\p{L}+"}
+    (tmp_path / "spaced.json").write_text(json.dumps(spec))
+    assert_agrees(str(tmp_path / "spaced.json"), "one two\nthree \t four")
+
+
 def test_a_file_that_needs_more_is_refused(tmp_path):
     spec = json.loads(Path(os.environ["TOKENIZER_DIR"], FILES[0]).read_bytes())
     (tmp_path / "other.json").write_text(json.dumps(spec | {"pre_tokenizer": {"type": "Whitespace"}}))
