@@ -105,6 +105,6 @@ def judge_urls(pages: DataFrame, rules: Rules, model: UrlModel) -> DataFrame:
     by_url = skew_join(uses, by_name, "name", "inner").groupBy("digest").agg(F.sum("weight").alias("weight"))
 
     log_odds = F.coalesce(F.col("weight").cast("double"), F.lit(0.0)) + model.prior
-    judged = skew_join(with_fitting_rule(urls, rules), by_url, "digest").withColumn("log_odds", log_odds)
+    judged = with_fitting_rule(skew_join(urls, by_url, "digest"), rules).withColumn("log_odds", log_odds)
     verdict = F.coalesce("fit.verdict", F.when(F.col("log_odds") > 0, "block").otherwise("allow")).alias("verdict")
     return judged.select("page_id", "host", "path", "fit.rule", verdict, "log_odds")

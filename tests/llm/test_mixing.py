@@ -83,6 +83,13 @@ def test_odd_rows_are_all_taken_twice_by_a_mix_of_two_epochs(spark):
     assert_rows(mixture.documents(), [tuple(row) for row in docs.collect() if row.text and row.text.strip()] * 2)
 
 
+def test_every_copy_of_a_much_repeated_row_gives_its_words(spark):
+    rows = ROWS + [(7, "one two three", "hot")] * 2000
+    mixture = mix_sources(documents(spark, rows), lambda sources: [1] * len(sources), block_words=16)
+    taken = Counter(word for block in mixture.blocks().collect() for word in block.words)
+    assert taken == Counter(word for _, text, _ in rows for word in text.split())
+
+
 def test_no_documents_or_no_words(spark):
     assert mix(spark, []).usage().isEmpty()
     assert_rows(mix(spark, [(1, None, "b")]).usage(), [(1, 0, 0, 0.0, 0)])
