@@ -20,6 +20,7 @@ from rackledger.sources.storage import materialize, store_table
 # These trade the number of passes against the size of one. None of them changes a result.
 _PASSES_PER_TABLE = 6
 _HOPS_PER_CONTRACTION = 3
+_JUMPS_PER_PASS = 3
 _RANKINGS = 8
 _JOIN_GROWTH = 4
 
@@ -96,6 +97,20 @@ def longest_path_lengths(edges: DataFrame) -> DataFrame:
     return _until_settled(known, step).groupBy(F.col("src").alias("node")).agg(length.alias("length"))
 
 
+def chain_lengths(edges: DataFrame) -> DataFrame:
+    """`longest_path_lengths` for edges that form chains without forks or loops, in half the passes and no grouping."""
+
+    def step(rows: DataFrame) -> DataFrame:
+        ahead = rows.select("src", "dst", "length").toDF("dst", "_onward", "_beyond")
+        jumped = [F.col("_onward").alias("dst"), (F.col("length") + F.zeroifnull("_beyond")).alias("length")]
+        for _ in range(_JUMPS_PER_PASS):
+            rows = skew_join(rows, ahead, "dst").select("src", *jumped)
+        return rows.withColumn("_progress", F.isnotnull("dst"))
+
+    settled = _until_settled(edges.withColumn("length", F.lit(1).cast("bigint")), step)
+    return settled.select(F.col("src").alias("node"), "length")
+
+
 def _look_ahead(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """Add to each row a summary of the rows of its `dst`, and `_onward`, the node that it still has to follow.
 

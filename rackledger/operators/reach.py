@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import ColumnOrName, as_column
-from rackledger.operators.graph import end_pass, longest_path_lengths, smallest_reachable
+from rackledger.operators.graph import chain_lengths, end_pass, smallest_reachable
 from rackledger.operators.ordered import Groups, max_before, min_after, per_group
 from rackledger.operators.relational import stack
 from rackledger.operators.skew import skew_join
@@ -74,7 +74,7 @@ def _subtree_ranges(forest: DataFrame) -> DataFrame:
     onward = F.coalesce(visit("sibling.node", True), visit("parent", False))
     steps = [F.struct(visit("node", way).alias("src"), to.alias("dst")) for way, to in ((True, down), (False, onward))]
     walk = in_rows.join(eldest, "node", "left").select(F.inline(F.array(*steps))).where(F.isnotnull("dst"))
-    visits = longest_path_lengths(walk).select("node.*", "length")
+    visits = chain_lengths(walk).select("node.*", "length")
     low = or_zero(F.max(F.when(~F.col("entering"), F.col("length")))).alias("low")
     return forest.drop("kin").join(visits.groupBy("node").agg(low, F.max("length").alias("high")), "node")
 

@@ -88,6 +88,13 @@ def test_longest_path_lengths(spark):
     assert_rows(graph.longest_path_lengths(edges_in(spark)), expected)
 
 
+def test_chain_lengths(spark):
+    places = [(size, place) for size in (1, 2, 4, 5, 300) for place in range(1, size + 1)]
+    links = frame(spark, "src string, dst string", [(f"{size}.{at}", f"{size}.{at - 1}") for size, at in places])
+    assert_rows(graph.chain_lengths(links), [(f"{size}.{at}", at) for size, at in places])
+    assert graph.chain_lengths(links.limit(0)).isEmpty()
+
+
 def test_count_reached(spark, either_grouping):
     draw = random.Random(5)
     seeds = {f"g{number}": draw.sample([*NODES, "alone"], 3) for number in range(60)} | {"h": ["hub"], "a": ["alone"]}
