@@ -1,9 +1,12 @@
 """What all operators mean by a document: a row with a `doc_id` and a `text`, where a null text is empty."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackledger.llm.frames import sortable_columns, spare_name
+from rackledger.operators.skew import fingerprint, shuffle_partitions
 
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,16 +29,32 @@ def document_key(*details: Column) -> Column:
     return F.struct("doc_id", version.alias("version"))
 
 
-def join_documents(docs: DataFrame, decisions: DataFrame, key: Column) -> tuple[DataFrame, str]:
+def join_documents(
+    docs: DataFrame, decisions: DataFrame, key: Column, hot: Sequence[int] = ()
+) -> tuple[DataFrame, str]:
     """Pair each row of `decisions` with the document that has its `key`; of repeated rows, with just one.
 
-    Returns the documents' columns plus one struct that holds the decision, and the name of that struct.
+    Returns the documents' columns plus one struct that holds the decision, and the name of that struct. `hot` lists
+    the `hot_groups` of keys with very many decisions, which are spread over all tasks.
     """
     keyed, copy, decision = (spare_name(docs, name) for name in ("key", "copy", "decision"))
     copies = Window.partitionBy(keyed).orderBy(*sortable_columns(docs))
     single = docs.withColumn(keyed, key).withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
     packed = decisions.select(F.col("key").alias(keyed), F.struct("*").alias(decision))
-    return single.join(packed, keyed).drop(keyed, copy), decision
+    is_hot = fingerprint([keyed]).isin(list(hot))
+    joined = single.where(~is_hot).join(packed.where(~is_hot), keyed)
+    if hot:
+        joined = joined.union(_salted_join(single.where(is_hot), packed.where(is_hot), keyed))
+    return joined.drop(keyed, copy), decision
+
+
+def _salted_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """An inner join that deals `many` over all tasks and gives each task a copy of `few`."""
+    salt, tasks = spare_name(few, "salt"), shuffle_partitions(few.sparkSession)
+    copied = few.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    dealt = many.withColumn(salt, F.pmod(F.xxhash64(*many.columns), F.lit(tasks)).cast("int"))
+    # The number is fixed, or Spark would gather the small rows of `many` again before texts are added to them.
+    return copied.join(dealt.repartition(tasks, key, salt), [key, salt]).drop(salt)
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from rackledger.llm.documents import WORD, document_key, join_documents, whole_t
 from rackledger.llm.frames import bind, settle
 from rackledger.llm.mixing_plan import SLOTS, BlockSchedule, capped_targets
 from rackledger.llm.ranges import total_before
-from rackledger.operators.skew import shuffle_partitions, skew_join
+from rackledger.operators.skew import hot_groups, shuffle_partitions, skew_join
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -48,7 +48,7 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """The `words` in each `shard` and `slot`, with their `source`."""
         cuts = self.spans.groupBy("key", "start").agg(_listed("first_word", "words", "shard", "slot", "start"))
-        joined, found = join_documents(self.docs.select("doc_id", "text", "source"), cuts, _key())
+        joined, found = self._fetch(self.docs.select("doc_id", "text", "source"), cuts)
         pieces = joined.select("source", F.inline(_cut_words(F.col(found)["cuts"])))
         in_order = F.sort_array(F.collect_list(F.struct("start", "words")))["words"]
         return pieces.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("words"))
@@ -60,10 +60,13 @@ class Mixture:
         """
         whole = (F.sum("words") == F.col("size")).alias("whole")
         cuts = self.spans.groupBy("key", "start", "size", "epoch").agg(whole, _listed("first_word", "words"))
-        joined, found = join_documents(self.docs, cuts, _key())
+        joined, found = self._fetch(self.docs, cuts)
         excerpt = F.array_join(F.flatten(_cut_words(F.col(found)["cuts"])["words"]), " ")
         return joined.withColumn("text", F.when(F.col(found)["whole"], F.col("text")).otherwise(excerpt)).drop(found)
 
+    def _fetch(self, docs: DataFrame, cuts: DataFrame) -> tuple[DataFrame, str]:
+        return join_documents(docs, cuts, _key(), hot_groups(self.placed, ["key"]))
+
 
 def mix_sources(
     docs: DataFrame,

@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 CLASHING = (
     "key", "copy", "decision", "position", "position_range", "range", "run", "place", "content", "data", "offset",
     "size", "start", "shard", "slot", "fingerprint", "component", "score", "label", "norm", "block", "name", "host",
-    "part", "layout", "token_ids", "c0", "a.b", "back`tick",
+    "part", "layout", "token_ids", "salt", "_route", "c0", "a.b", "back`tick",
 )
 
 

@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rackledger.llm import queries
 from rackledger.llm.mixing import mix_sources
 from rackledger.llm.mixing_plan import BlockSchedule, capped_targets
-from tests.llm.support import documents, odd_rows
+from rackledger.operators.skew import HOT_GROUP_SETTING
+from tests.llm.support import documents, odd_rows, with_extras
 from tests.support import assert_rows, physical_plan, settings
 
 pytestmark = pytest.mark.side_by_side
@@ -83,13 +85,22 @@ def test_odd_rows_are_all_taken_twice_by_a_mix_of_two_epochs(spark):
     assert_rows(mixture.documents(), [tuple(row) for row in docs.collect() if row.text and row.text.strip()] * 2)
 
 
-def test_every_copy_of_a_much_repeated_row_gives_its_words(spark):
+def test_every_copy_of_a_much_repeated_row_gives_its_words(spark, either_grouping):
     rows = ROWS + [(7, "one two three", "hot")] * 2000
     mixture = mix_sources(documents(spark, rows), lambda sources: [1] * len(sources), block_words=16)
     taken = Counter(word for block in mixture.blocks().collect() for word in block.words)
     assert taken == Counter(word for _, text, _ in rows for word in text.split())
 
 
+def test_the_copies_of_a_much_repeated_row_get_their_text_in_several_tasks(spark):
+    rows = ROWS + [(None, "one two three", "hot")] * 2000
+    with settings(spark, {HOT_GROUP_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = mix_sources(documents(spark, rows), lambda sources: [1] * len(sources)).documents()
+        found = mixed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(with_extras(row for row in rows if row[1]))
+    assert max(Counter(row.task for row in found).values()) < 1200
+
+
 def test_no_documents_or_no_words(spark):
     assert mix(spark, []).usage().isEmpty()
     assert_rows(mix(spark, [(1, None, "b")]).usage(), [(1, 0, 0, 0.0, 0)])
