@@ -109,7 +109,7 @@ def _recurring_pieces(texts: DataFrame, min_bytes: int, slack: int) -> DataFrame
     def cut_all(data: Column) -> Column:
         return F.transform("cuts", lambda cut: cut.withField("data", F.substring(data, cut["offset"] + 1, cut["size"])))
 
-    pieces = texts.join(cuts, "key").select("key", F.inline(bind(F.col("data"), cut_all)))
+    pieces = skew_join(texts, cuts, "key", "inner").select("key", F.inline(bind(F.col("data"), cut_all)))
     return settle(pieces.withColumn("digest", F.unhex(F.sha2("data", 256))), "pieces")
 
 
