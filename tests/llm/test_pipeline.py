@@ -44,6 +44,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter((row.doc_id, *row.token_ids) for row in results[4]) == encoded
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.drop_exact_copies, [-3, -4, -5, -6, -6, None, 2**62]),
+        (corpus_pipeline.drop_near_copies, [-3, -4, -5, -6, -6, None, 2**62]),
+        (corpus_pipeline.encode_tokens, [row[0] for row in odd_rows()]),
+    ],
+    ids=["exact copies", "near copies", "tokens"],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, stage, ids):
+    result = stage(spark, documents(spark, odd_rows()), small_corpus(spark))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
+def test_the_mix_of_odd_rows_holds_no_text_without_words(spark):
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, odd_rows()), small_corpus(spark)).collect()
+    sizes = [len(row.text.encode().split()) for row in mixed]
+    assert min(sizes) > 0
+    assert sum(sizes) == pytest.approx(1.5 * sum(len((row[1] or "").encode().split()) for row in odd_rows()), abs=3)
+
+
 def test_an_empty_corpus_runs_through(spark):
     corpus = small_corpus(spark)
     assert corpus_pipeline.run(spark, corpus | {"documents": corpus["documents"].limit(0)}).isEmpty()
