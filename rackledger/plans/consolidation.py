@@ -174,7 +174,8 @@ def _empty_hosts(hosts: DataFrame, hosts_per_pod: int) -> DataFrame:
     """The accepted proposals.
 
     A cluster that fits one pod is finished in one pass. The others are dealt afresh, with what is left of their
-    reserves, for as long as that empties a host. When it no longer does, each remaining host asks every pod for room.
+    reserves, for as long as that empties a host. When it no longer does, the hosts that the room of their whole
+    cluster does not rule out ask every pod.
     """
     accepted = []
     for number in count():
@@ -187,7 +188,10 @@ def _empty_hosts(hosts: DataFrame, hosts_per_pod: int) -> DataFrame:
         if candidates.isEmpty():
             break
         if accepted[-1].isEmpty():
-            accepted.append(_within_reserves(_propose_across_pods(candidates, unfinished)))
+            hopeful = materialize(_not_ruled_out(candidates, unfinished))
+            if hopeful.isEmpty():
+                break
+            accepted.append(_within_reserves(_propose_across_pods(hopeful, unfinished, hosts_per_pod)))
             if accepted[-1].isEmpty():
                 break
         hosts = store_table(_carry_out(accepted[-1], unfinished.drop("pod", "pods")), "hosts")
@@ -198,13 +202,56 @@ def _propose(hosts: DataFrame, *pod: str) -> DataFrame:
     return materialize(hosts.groupBy(*pod).applyInArrow(packing.plan_pod, from_arrow_schema(packing.PROPOSALS)))
 
 
-def _propose_across_pods(candidates: DataFrame, hosts: DataFrame) -> DataFrame:
+def _has_room() -> Column:
+    return F.least(*RESOURCES) >= 0
+
+
+def _not_ruled_out(candidates: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The candidates, less those with a VM that provably fits nowhere. No host is paired with another for this.
+
+    The hosts with room form classes by the number of binary digits of their CPUs and load left, so a cluster of any
+    size has a few thousand at most. A VM fits no host of a class if it exceeds the class's best in some resource,
+    and no host at all if one of its services already runs on every host with room.
+    """
+    targets = hosts.where(_has_room())
+    classes = targets.groupBy("cluster_name", F.length(F.bin("vcpus")), F.length(F.bin("load")))
+    best = classes.agg(F.struct(*[F.max(name).alias(name) for name in RESOURCES]).alias("room"))
+    rooms = best.groupBy("cluster_name").agg(F.collect_list("room").alias("rooms"))
+
+    def may_fit(vm: Column) -> Column:
+        return F.exists("rooms", lambda room: reduce(and_, [vm[name] <= room[name] for name in RESOURCES]))
+
+    def instances(rows: DataFrame) -> DataFrame:
+        return rows.select("cluster_name", "host_name", F.explode("services").alias("service"))
+
+    spread = instances(targets).groupBy("cluster_name", "service").count()
+    everywhere = skew_join(spread, targets.groupBy("cluster_name").count(), ["cluster_name", "count"], "left_semi")
+    pinned = skew_join(instances(candidates), everywhere, ["cluster_name", "service"], "left_semi")
+    free = candidates.join(pinned.select("host_name").distinct(), "host_name", "left_anti")
+    return skew_join(free, rooms, "cluster_name").where(F.forall("guests", may_fit)).drop("rooms")
+
+
+def _offers(candidates: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
+    """Hosts that fit each VM of each candidate. A task tries one block of candidates on one pod."""
+
+    def each_of(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    blocks = candidates.groupBy("cluster_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    own_block = F.pmod(F.xxhash64("host_name"), "blocks").alias("block")
+    asking = skew_join(candidates, blocks, "cluster_name", "inner").select(
+        "cluster_name", own_block, each_of("pods").alias("pod"), "host_name", "guests"
+    )
+    asked = skew_join(hosts.where(_has_room()), blocks, "cluster_name", "inner").select(
+        "cluster_name", each_of("blocks").alias("block"), "pod", "host_name", "services", *RESOURCES
+    )
+    sides = [side.toDF(*side.columns).groupBy("cluster_name", "block", "pod") for side in (asking, asked)]
+    return sides[0].cogroup(sides[1]).applyInArrow(packing.offer_hosts, from_arrow_schema(packing.OFFERS))
+
+
+def _propose_across_pods(candidates: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
     """Pack each candidate with hosts from its whole cluster that fit its VMs. The least loaded wins a shared host."""
-    home, every_pod = F.col("pod").alias("home"), F.explode(F.sequence(F.lit(0), F.col("pods") - 1))
-    asking = candidates.select("cluster_name", home, every_pod.alias("pod"), "host_name", "guests")
-    asked = hosts.select("cluster_name", every_pod.alias("home"), "pod", "host_name", "services", *RESOURCES)
-    sides = [side.toDF(*side.columns).groupBy("cluster_name", "home", "pod") for side in (asking, asked)]
-    offers = sides[0].cogroup(sides[1]).applyInArrow(packing.offer_hosts, from_arrow_schema(packing.OFFERS))
+    offers = _offers(candidates, hosts, block_size)
     choice = F.row_number().over(Window.partitionBy("candidate", "guest").orderBy(F.xxhash64("candidate", "host_name")))
     chosen = offers.withColumn("choice", choice).where("choice <= guests")
     members = chosen.select("candidate", F.explode(F.array("candidate", "host_name")).alias("host_name")).distinct()

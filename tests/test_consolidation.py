@@ -3,8 +3,9 @@
 import pytest
 
 from rackledger.estate.entities_sql import HOSTS, SERVICE_ROWS, VMS
+from rackledger.plans import consolidation
 from rackledger.plans.consolidation import PlacementLimits, vm_consolidation_plan
-from tests.support import assert_rows, estate, run_sql
+from tests.support import assert_rows, estate, frame, run_sql
 
 pytestmark = pytest.mark.side_by_side
 
@@ -101,6 +102,28 @@ def test_a_host_is_freed_whose_vms_fit_only_into_two_hosts_of_other_pods(spark):
     assert moves == {"wide": "has-cpus", "deep": "has-memory"}
 
 
+def test_only_hosts_whose_vms_may_fit_somewhere_ask_other_pods(spark):
+    room = "memory bigint, vcpus bigint, load bigint, services array<string>"
+    hosts = [
+        ("c", "has-memory", 900, 2, 50, ["everywhere", "rare"]),
+        ("c", "has-cpus", 10, 64, 50, ["everywhere"]),
+        ("c", "overloaded", 900, 64, -1, []),
+        ("other", "roomy", 900, 64, 50, []),
+    ]
+    needs = {
+        "fits two hosts exactly": [(900, 2, 50, []), (10, 64, 0, ["rare"])],
+        "needs memory and cpus": [(1, 1, 1, []), (11, 3, 1, [])],
+        "too busy": [(1, 1, 51, [])],
+        "pinned": [(1, 1, 1, ["everywhere"])],
+    }
+    asking = [("c", name, [service for vm in vms for service in vm[3]], vms) for name, vms in needs.items()]
+    asking += [("full", "empty", [], []), ("full", "stuck", [], [(0, 0, 0, [])])]
+    named = "cluster_name string, host_name string"
+    candidates = frame(spark, f"{named}, services array<string>, guests array<struct<{room}>>", asking)
+    hopeful = consolidation._not_ruled_out(candidates, frame(spark, f"{named}, {room}", hosts))
+    assert_rows(hopeful.select("host_name"), [("fits two hosts exactly",), ("empty",)])
+
+
 @pytest.mark.parametrize("tables", ["messy_folder", "empty_folder"])
 def test_odd_estates_get_a_consistent_plan(spark, folders, tables):
     moves = vm_consolidation_plan(spark, folders[tables]).collect()
