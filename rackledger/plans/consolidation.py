@@ -6,7 +6,7 @@ from itertools import count
 from operator import and_
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,7 +16,8 @@ from rackledger.estate.services import service_servers
 from rackledger.estate.vms import current_vms, is_running
 from rackledger.functions.identifiers import host_key
 from rackledger.functions.numbers import or_zero
-from rackledger.operators.ordered import per_group, sum_before
+from rackledger.operators.graph import end_pass
+from rackledger.operators.ordered import Groups, per_group, sum_before
 from rackledger.operators.relational import stack, zero_fill
 from rackledger.operators.skew import skew_join
 from rackledger.plans import packing
@@ -29,6 +30,9 @@ cloudpickle.register_pickle_by_value(packing)
 
 _MIN_HOSTS = 2
 _LOAD_PER_CORE = 1000
+# One task tries this many candidates on this many pods. Neither number changes a plan.
+_CANDIDATES_PER_BLOCK = 256
+_PODS_PER_BAND = 32
 
 
 @dataclass(frozen=True)
@@ -178,28 +182,32 @@ def _empty_hosts(hosts: DataFrame, hosts_per_pod: int) -> DataFrame:
     cluster does not rule out ask every pod.
     """
     accepted = []
+    # Every row knows its cluster's size from `spare_hosts`, so dealing needs no count and no join.
+    pods = F.ceil((F.col("spare_hosts") + _MIN_HOSTS) / hosts_per_pod)
     for number in count():
-        pods = hosts.groupBy("cluster_name").agg(F.ceil(F.count("*") / hosts_per_pod).alias("pods"))
-        pod = F.pmod(F.xxhash64("host_name", F.lit(number)), "pods")
-        dealt = materialize(skew_join(hosts, pods, "cluster_name").withColumn("pod", pod))
-        accepted.append(_within_reserves(_propose(dealt, "cluster_name", "pod")))
+        dealt = hosts.withColumns({"pods": pods, "pod": F.pmod(F.xxhash64("host_name", F.lit(number)), pods)})
         unfinished = dealt.where("pods > 1")
         candidates = unfinished.where("guests IS NOT NULL AND spare_hosts > 0 AND host_memory_mb <= headroom_mb")
-        if candidates.isEmpty():
-            break
-        if accepted[-1].isEmpty():
-            hopeful = materialize(_not_ruled_out(candidates, unfinished))
-            if hopeful.isEmpty():
-                break
-            accepted.append(_within_reserves(_propose_across_pods(hopeful, unfinished, hosts_per_pod)))
-            if accepted[-1].isEmpty():
-                break
+        proposals, proposed = _propose(dealt, "cluster_name", "pod")
+        if not proposed and not candidates.isEmpty():
+            hopeful = store_table(_not_ruled_out(candidates, unfinished), "candidates")
+            if not hopeful.isEmpty():
+                proposals, proposed = _propose_across_pods(hopeful, unfinished)
+        accepted.append(_within_reserves(proposals, proposed))
+        # A cluster's first proposal is always within its reserves, so a pass with a proposal empties a host.
+        if not proposed or candidates.isEmpty():
+            return stack(*accepted)
         hosts = store_table(_carry_out(accepted[-1], unfinished.drop("pod", "pods")), "hosts")
-    return stack(*accepted)
 
 
-def _propose(hosts: DataFrame, *pod: str) -> DataFrame:
-    return materialize(hosts.groupBy(*pod).applyInArrow(packing.plan_pod, from_arrow_schema(packing.PROPOSALS)))
+def _propose(hosts: DataFrame, *pod: str) -> tuple[DataFrame, int]:
+    """The proposals of all pods, and their number."""
+    return end_pass(_spread(hosts, *pod).applyInArrow(packing.plan_pod, from_arrow_schema(packing.PROPOSALS)), 0)
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows over all cores. Packing is much work on few bytes, which Spark would leave to a task or two."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
 
 
 def _has_room() -> Column:
@@ -231,45 +239,54 @@ def _not_ruled_out(candidates: DataFrame, hosts: DataFrame) -> DataFrame:
     return skew_join(free, rooms, "cluster_name").where(F.forall("guests", may_fit)).drop("rooms")
 
 
-def _offers(candidates: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
-    """Hosts that fit each VM of each candidate. A task tries one block of candidates on one pod."""
+def _offers(candidates: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Hosts that fit each VM of each candidate. A task tries one block of candidates on one band of pods."""
 
-    def each_of(number: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+    def each_of(number: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), number - 1))
 
-    blocks = candidates.groupBy("cluster_name").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = candidates.groupBy("cluster_name").agg(F.ceil(F.count("*") / _CANDIDATES_PER_BLOCK).alias("blocks"))
     own_block = F.pmod(F.xxhash64("host_name"), "blocks").alias("block")
+    own_band = F.floor(F.col("pod") / _PODS_PER_BAND).alias("band")
     asking = skew_join(candidates, blocks, "cluster_name", "inner").select(
-        "cluster_name", own_block, each_of("pods").alias("pod"), "host_name", "guests"
+        "cluster_name", own_block, each_of(F.ceil(F.col("pods") / _PODS_PER_BAND)).alias("band"), "host_name", "guests"
     )
     asked = skew_join(hosts.where(_has_room()), blocks, "cluster_name", "inner").select(
-        "cluster_name", each_of("blocks").alias("block"), "pod", "host_name", "services", *RESOURCES
+        "cluster_name", each_of(F.col("blocks")).alias("block"), own_band, "pod", "host_name", "services", *RESOURCES
     )
-    sides = [side.toDF(*side.columns).groupBy("cluster_name", "block", "pod") for side in (asking, asked)]
+    sides = [_spread(side.toDF(*side.columns), "cluster_name", "block", "band") for side in (asking, asked)]
     return sides[0].cogroup(sides[1]).applyInArrow(packing.offer_hosts, from_arrow_schema(packing.OFFERS))
 
 
-def _propose_across_pods(candidates: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
-    """Pack each candidate with hosts from its whole cluster that fit its VMs. The least loaded wins a shared host."""
-    offers = _offers(candidates, hosts, block_size)
-    choice = F.row_number().over(Window.partitionBy("candidate", "guest").orderBy(F.xxhash64("candidate", "host_name")))
+def _propose_across_pods(candidates: DataFrame, hosts: DataFrame) -> tuple[DataFrame, int]:
+    """Pack each candidate with hosts from its whole cluster that fit its VMs. The least loaded wins a shared host.
+
+    Returns the winning proposals, and the number of all that were made.
+    """
+    offers = _offers(candidates, hosts)
+    choice = F.row_number().over(Window.partitionBy("candidate", "guest").orderBy("lot"))
     chosen = offers.withColumn("choice", choice).where("choice <= guests")
     members = chosen.select("candidate", F.explode(F.array("candidate", "host_name")).alias("host_name")).distinct()
     own_guests = F.when(F.col("host_name") == F.col("candidate"), F.col("guests"))
-    proposals = _propose(skew_join(members, hosts, "host_name", "inner").withColumn("guests", own_guests), "candidate")
+    gathered = skew_join(members, hosts, "host_name", "inner").withColumn("guests", own_guests)
+    proposals, proposed = _propose(gathered, "candidate")
 
     involved = F.explode(F.array_append("moves.to_host", F.col("host_name"))).alias("involved")
     claims = proposals.select("host_name", "used_mb", involved)
     winners = claims.groupBy("involved").agg(F.min_by("host_name", F.struct("used_mb", "host_name")).alias("winner"))
     outbid = skew_join(claims, winners, "involved").where("winner <> host_name")
-    return materialize(proposals.join(outbid.select("host_name"), "host_name", "left_anti"))
+    return materialize(proposals.join(outbid.select("host_name"), "host_name", "left_anti")), proposed
 
 
-def _within_reserves(proposals: DataFrame) -> DataFrame:
+def _within_reserves(proposals: DataFrame, at_most: int) -> DataFrame:
     """Accept each cluster's proposals, least loaded host first, while its headroom and spare hosts last."""
     scans = {"freed_mb": sum_before("host_memory_mb"), "freed_hosts": sum_before(F.lit(1))}
-    summed = per_group(proposals, ["cluster_name"], lambda rows, each: each.scan(rows, ["used_mb", "host_name"], scans))
-    return materialize(summed.where("freed_mb + host_memory_mb <= headroom_mb AND freed_hosts < spare_hosts"))
+
+    def add_up(rows: DataFrame, clusters: Groups) -> DataFrame:
+        return clusters.scan(rows, ["used_mb", "host_name"], scans)
+
+    summed = per_group(proposals, ["cluster_name"], add_up, largest=at_most)
+    return store_table(summed.where("freed_mb + host_memory_mb <= headroom_mb AND freed_hosts < spare_hosts"), "moves")
 
 
 def _carry_out(accepted: DataFrame, hosts: DataFrame) -> DataFrame:

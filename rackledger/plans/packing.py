@@ -4,12 +4,17 @@ A host's row holds what it has left of the `RESOURCES`, its `services` and, if i
 each of its VMs needs, and its `services`.
 """
 
+from collections import defaultdict
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 # What a VM needs and a host offers: megabytes of memory, virtual CPUs, and thousandths of a core of measured load.
 RESOURCES = ("memory", "vcpus", "load")
+_LOT_SEED = 42
 _MOVE = pa.struct(
     {"vm_name": pa.string(), "is_rest": pa.bool_(), "to_host": pa.string(), "services": pa.list_(pa.string())}
     | dict.fromkeys(RESOURCES, pa.int64())
@@ -19,7 +24,9 @@ PROPOSALS = pa.schema(
     | dict.fromkeys(("host_memory_mb", "used_mb", "headroom_mb", "spare_hosts"), pa.int64())
     | {"moves": pa.list_(_MOVE)}
 )
-OFFERS = pa.schema({"candidate": pa.string(), "guest": pa.int64(), "guests": pa.int64(), "host_name": pa.string()})
+OFFERS = pa.schema(
+    {"candidate": pa.string(), "guest": pa.int64(), "guests": pa.int64(), "host_name": pa.string(), "lot": pa.int64()}
+)
 
 
 def plan_pod(pod: pa.Table) -> pa.Table:
@@ -42,28 +49,75 @@ def plan_pod(pod: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(proposals, PROPOSALS)
 
 
-def offer_hosts(candidates: pa.Table, pod: pa.Table) -> pa.Table:
-    """For each guest of each candidate, hosts of the pod that fit it.
+def offer_hosts(candidates: pa.Table, hosts: pa.Table) -> pa.Table:
+    """For each guest of each candidate, some of the hosts that fit it, each with the `lot` that it drew.
 
-    As many as the candidate has guests are enough: the other guests cannot use them all up.
+    As many as the candidate has guests are enough: the other guests cannot use them all up. Each `pod` puts forward
+    that many, and of all those only that many with the lowest lots leave the task.
     """
-    hosts, offers = _hosts(pod), []
+    if not (len(candidates) and len(hosts)):
+        return OFFERS.empty_table()
+    hosts = hosts.sort_by([("pod", "ascending"), ("host_name", "ascending")])
+    names, pods = [name.encode() for name in hosts["host_name"].to_pylist()], hosts["pod"].to_numpy()
+    room, pod_starts = {kind: hosts[kind].to_numpy() for kind in RESOURCES}, pods.searchsorted(pods)
+    running = defaultdict(list)
+    for host, service in _instances(hosts, candidates["guests"]):
+        running[service].append(host)
+
+    checksums, offers = {}, []
     for candidate in candidates.to_pylist():
-        name, guests = candidate["host_name"], candidate["guests"]
-        # Each candidate tries the hosts in an order of its own, so that few compete for the same ones.
-        hosts.sort(key=lambda host: crc32(f"{host['host_name']} {name}".encode()))
-        for number, vm in enumerate(guests):
-            fitting = [host["host_name"] for host in hosts if host["host_name"] != name and _fits(vm, host)]
-            offers += [dict(zip(OFFERS.names, (name, number, len(guests), host))) for host in fitting[: len(guests)]]
-    return pa.Table.from_pylist(offers, OFFERS)
+        name, guests = candidate["host_name"].encode(), candidate["guests"]
+        fits = np.tile(pc.not_equal(hosts["host_name"], candidate["host_name"]).to_numpy(), (len(guests), 1))
+        for kind in RESOURCES:
+            fits &= np.less_equal.outer([vm[kind] for vm in guests], room[kind])
+        for fitting, vm in zip(fits, guests):
+            fitting[[host for service in vm["services"] for host in running[service]]] = False
+
+        # Each candidate tries a pod's hosts in an order of its own, so that few compete for the same ones: by the
+        # checksum of both names. A CRC is linear, so the hosts' part is computed once per length of name.
+        blank = bytes(len(name))
+        if blank not in checksums:
+            checksums[blank] = np.array([crc32(host + b" " + blank) ^ crc32(blank) for host in names])
+        order = (pods << 32 | checksums[blank] ^ crc32(name)).argsort(kind="stable")
+        fits = fits.take(order, axis=1)
+        earlier = fits.cumsum(axis=1, dtype=np.int32) - fits
+        fits &= earlier - earlier.take(pod_starts, axis=1) < len(guests)
+
+        wanted = np.flatnonzero(fits.any(axis=0))
+        lots = _lots(name, [names[host] for host in order[wanted].tolist()])
+        wanted, lots = wanted[lots.argsort()], np.sort(lots)
+        fits = fits.take(wanted, axis=1)
+        guest, place = (fits & (fits.cumsum(axis=1) <= len(guests))).nonzero()
+        asker, size = (pa.repeat(value, len(guest)) for value in (candidate["host_name"], len(guests)))
+        offered = hosts["host_name"].take(order[wanted[place]])
+        offers.append(pa.table([asker, guest, size, offered, lots[place]], schema=OFFERS))
+    return pa.concat_tables(offers).combine_chunks()
+
+
+def _lots(candidate: bytes, hosts: list[bytes]) -> np.ndarray:
+    seed = xxhash.xxh64_intdigest(candidate, _LOT_SEED)
+    return np.array([xxhash.xxh64_intdigest(host, seed) for host in hosts], np.uint64).view(np.int64)
+
+
+def _instances(hosts: pa.Table, guests: pa.ChunkedArray) -> list[tuple[int, str]]:
+    """Each host's position with each service that it shares with any of the guests. No other can hinder a move."""
+    listed = hosts["services"].combine_chunks()
+    services = pc.list_flatten(listed)
+    is_shared = pc.is_in(services, pc.list_flatten(guests.combine_chunks().flatten().field("services")))
+    positions = pc.list_parent_indices(listed).filter(is_shared)
+    return list(zip(positions.to_numpy().tolist(), services.filter(is_shared).to_pylist()))
 
 
 def _hosts(pod: pa.Table) -> list[dict]:
-    return [row | {"services": frozenset(row["services"])} for row in pod.to_pylist()]
+    hosts = [row | {"services": set()} for row in pod.drop_columns("services").to_pylist()]
+    for host, service in _instances(pod, pod["guests"]):
+        hosts[host]["services"].add(service)
+    return hosts
 
 
 def _fits(vm: dict, host: dict) -> bool:
-    return all(host[kind] >= vm[kind] for kind in RESOURCES) and host["services"].isdisjoint(vm["services"])
+    has_room = host["memory"] >= vm["memory"] and host["vcpus"] >= vm["vcpus"] and host["load"] >= vm["load"]
+    return has_room and host["services"].isdisjoint(vm["services"])
 
 
 def _place(vms: list[dict], hosts: dict[str, dict]) -> list[dict] | None:

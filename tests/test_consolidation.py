@@ -1,6 +1,10 @@
 """The promises of the consolidation plan, checked by carrying it out."""
 
+import random
+from zlib import crc32
+
 import pytest
+from pyspark.sql import functions as F
 
 from rackledger.estate.entities_sql import HOSTS, SERVICE_ROWS, VMS
 from rackledger.plans import consolidation
@@ -124,6 +128,37 @@ def test_only_hosts_whose_vms_may_fit_somewhere_ask_other_pods(spark):
     assert_rows(hopeful.select("host_name"), [("fits two hosts exactly",), ("empty",)])
 
 
+def test_a_vm_gets_only_the_best_offers_however_many_pods_fit_it(spark):
+    draw = random.Random(6)
+
+    def sized(most):
+        return (*[draw.randrange(most) for _ in range(3)], draw.sample("abcdefgh", 1))
+
+    hosts = [("c", f"h{n}", n % 20, *sized(12)) for n in range(200)]
+    asking = [("c", f"h{n}", 20, [sized(8) for _ in range(n % 4)]) for n in (3, 4, 42, 107)]
+    room, named = "memory long, vcpus long, load long, services array<string>", "cluster_name string, host_name string"
+    candidates = frame(spark, f"{named}, pods long, guests array<struct<{room}>>", asking)
+    pairs = frame(spark, "a string, b string", [(asker[1], host[1]) for asker in asking for host in hosts])
+    lots = {(a, b): lot for a, b, lot in pairs.select("*", F.xxhash64("a", "b")).collect()}
+    expected = []
+    for _, name, pods, guests in asking:
+        tried = sorted(hosts, key=lambda host: crc32(f"{host[1]} {name}".encode()))
+        for number, vm in enumerate(guests):
+            roomy = [host for host in tried if all(left >= need for left, need in zip(host[3:6], vm))]
+            fitting = [host for host in roomy if host[1] != name and host[6] != vm[3]]
+            by_pod = [[host[1] for host in fitting if host[2] == pod][: len(guests)] for pod in range(pods)]
+            best = sorted((lots[name, host], host) for offered in by_pod for host in offered)[: len(guests)]
+            expected += [(name, number, len(guests), host, lot) for lot, host in best]
+    assert_rows(consolidation._offers(candidates, frame(spark, f"{named}, pod long, {room}", hosts)), expected)
+
+
+def test_a_host_is_never_offered_to_its_own_vms(spark):
+    room, named = "memory long, vcpus long, load long, services array<string>", "cluster_name string, host_name string"
+    candidates = frame(spark, f"{named}, pods long, guests array<struct<{room}>>", [("c", "a", 2, [(1, 1, 1, [])] * 2)])
+    hosts = frame(spark, f"{named}, pod long, {room}", [("c", "a", 0, 9, 9, 9, []), ("c", "b", 1, 9, 9, 9, [])])
+    assert_rows(consolidation._offers(candidates, hosts).select("guest", "host_name"), [(0, "b"), (1, "b")])
+
+
 @pytest.mark.parametrize("tables", ["messy_folder", "empty_folder"])
 def test_odd_estates_get_a_consistent_plan(spark, folders, tables):
     moves = vm_consolidation_plan(spark, folders[tables]).collect()
