@@ -82,6 +82,10 @@ class Groups:
         """
         return rows.withColumns({name: _scanned(scan, self.keys, order, F.lit(None)) for name, scan in scans.items()})
 
+    def with_total(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
+        """Add to every row its group's sum of `value`."""
+        return rows.withColumn(name, F.sum(value).over(Window.partitionBy(*self.keys)))
+
     def with_percentile(self, rows: DataFrame, name: str, value: str, percent: int, min_rows: int = 1) -> DataFrame:
         """Add to every row its group's k-th smallest `value`, k being `percent` of the group's size rounded up.
 
@@ -111,6 +115,12 @@ class _HotGroups(Groups):
         results = {name: _scanned(scan, ["_slice"], order, F.col("_carried")[name]) for name, scan in scans.items()}
         return sliced.join(carried, "_slice").withColumns(results).drop("_slice", "_carried")
 
+    def with_total(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
+        grouped = rows.withColumn("_group", F.struct(*self.keys))
+        # One row per hot group.
+        totals = F.broadcast(grouped.groupBy("_group").agg(F.sum(value).alias(name)))
+        return grouped.join(totals, "_group").drop("_group")
+
     def with_percentile(self, rows: DataFrame, name: str, value: str, percent: int, min_rows: int = 1) -> DataFrame:
         histogram = rows.groupBy(*self.keys, value).agg(F.count("*").alias("_rows"))
         ranked = self.scan(histogram, [value], {"_below": sum_before("_rows"), "_size": sum_overall("_rows")})

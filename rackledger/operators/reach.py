@@ -2,7 +2,8 @@
 
 A walk around a spanning forest gives every node a range of positions that holds exactly its subtree. What a group
 reaches is then a few ranges: a chain, a tree or the dependents of a hub are one range whatever their size. Only the
-edges outside the forest have to be followed, and each pass follows all that leave a group's ranges.
+edges outside the forest have to be followed, and each pass follows all that leave a group's ranges. A group that
+gains nothing in a pass is finished, and takes no part in the later ones.
 """
 
 from itertools import count
@@ -15,7 +16,7 @@ from rackledger.functions.text import ColumnOrName, as_column
 from rackledger.operators.graph import chain_lengths, end_pass, smallest_reachable
 from rackledger.operators.ordered import Groups, max_before, min_after, per_group
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import skew_join
+from rackledger.operators.skew import hot_group_rows, skew_join
 from rackledger.sources.storage import materialize, store_table
 
 # Ranges meet the edges inside them in cells whose widths are powers of 2 ** _LEVEL_BITS.
@@ -32,15 +33,26 @@ def count_reached(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     size = ranges.count() + edges.count()
     exits = store_table(_exits(edges, ranges, size), "exits")
     found = skew_join(seeds, ranges, "node").select("group", "low", "high", F.lit(True).alias("is_new"))
+    finished = []
     for number in count():
         covered, growing = end_pass(_merged(found, "group", size), number, F.col("is_new"))
+        finished.append(covered.where("gains = 0"))
         if not growing:
             break
         sources = covered.where("is_new").select("group", F.struct("low", "high").alias("source"))
-        onward = _merged(_leaving(sources.select("source").distinct(), exits), "source", size)
-        reached = skew_join(sources, onward, "source", "inner").drop("source")
-        found = stack(covered.withColumn("is_new", F.lit(False)), reached)
-    return covered.groupBy("group").agg(F.expr("sum(high - low + 1) div 2").alias("reached"))
+        onward = _merged(_leaving(sources.select("source").distinct(), exits, size), "source", size).drop("gains")
+        reached = skew_join(sources, _stored_if_large(onward, size), "source", "inner").drop("source")
+        found = stack(covered.where("gains > 0").drop("gains").withColumn("is_new", F.lit(False)), reached)
+    return stack(*finished).groupBy("group").agg(F.expr("sum(high - low + 1) div 2").alias("reached"))
+
+
+def _stored_if_large(rows: DataFrame, size: int) -> DataFrame:
+    """In a large graph, store a step of a pass.
+
+    The search for hot groups then repeats no join, and once few rows are left Spark sees that it need not shuffle
+    what they are joined to.
+    """
+    return store_table(rows, "step") if size > hot_group_rows(rows.sparkSession) else rows
 
 
 def _spanning_forest(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -88,20 +100,21 @@ def _exits(edges: DataFrame, ranges: DataFrame, size: int) -> DataFrame:
     return leveled.withColumn("cell", F.expr("shiftright(position, level)"))
 
 
-def _leaving(sources: DataFrame, exits: DataFrame) -> DataFrame:
+def _leaving(sources: DataFrame, exits: DataFrame, size: int) -> DataFrame:
     """The ranges outside each `source` range to which an edge leads from inside it."""
     level = F.expr(f"int((length(bin(source.high - source.low)) - 1) div {_LEVEL_BITS} * {_LEVEL_BITS})")
     cells = F.expr("sequence(shiftright(source.low, level), shiftright(source.high, level))")
-    asking = sources.withColumn("level", level).withColumn("cell", F.explode(cells))
+    asking = _stored_if_large(sources.withColumn("level", level).withColumn("cell", F.explode(cells)), size)
     inside = skew_join(exits, asking, ["level", "cell"], "inner").where("position BETWEEN source.low AND source.high")
     outside = inside.where("low < source.low OR high > source.high")
-    return outside.select("source", "low", "high", F.lit(True).alias("is_new"))
+    return _stored_if_large(outside.select("source", "low", "high", F.lit(True).alias("is_new")), size)
 
 
 def _merged(ranges: DataFrame, key: str, size: int) -> DataFrame:
     """Join the ranges of each `key` that overlap or touch. A result `is_new` unless it came in whole as not new.
 
-    A key never has more ranges than the `size` of the graph, its nodes and edges together.
+    `gains` counts the key's new results. A key never has more ranges than the `size` of the graph, its nodes and
+    edges together.
     """
 
     def merge(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -111,7 +124,8 @@ def _merged(ranges: DataFrame, key: str, size: int) -> DataFrame:
         runs = groups.scan(reaching.withColumn("opening", opening), order, {"opened": max_before("opening")})
         known_length = F.max(F.when(~F.col("is_new"), F.col("high") - F.col("low")))
         is_new = ~F.equal_null(known_length, F.max("high") - F.min("low"))
-        merged = runs.groupBy(key, F.coalesce("opening", "opened").alias("start"))
-        return merged.agg(F.max("high").alias("high"), is_new.alias("is_new")).withColumnRenamed("start", "low")
+        grouped = runs.groupBy(key, F.coalesce("opening", "opened").alias("start"))
+        merged = grouped.agg(F.max("high").alias("high"), is_new.alias("is_new")).withColumnRenamed("start", "low")
+        return groups.with_total(merged, "gains", F.col("is_new").cast("int"))
 
     return per_group(ranges, [key], merge, distinct=True, largest=size)

@@ -135,6 +135,16 @@ def test_count_reached_stores_no_pairs_for_chains_a_loop_and_many_hubs(spark, st
     assert max(stored_sizes) < 2 * len(edges)
 
 
+def test_count_reached_does_not_store_finished_groups_again(spark, stored_sizes):
+    # The hub owns every step in the forest, so the way along the steps takes one pass each.
+    edges = [("hub", f"step{n}") for n in range(6)] + [(f"step{n}", f"step{n + 1}") for n in range(5)]
+    shallow = [f"g{n}" for n in range(500)]
+    seeds = frame(spark, "group string, node string", [("deep", "step0"), *[(group, "step5") for group in shallow]])
+    reached = reach.count_reached(seeds, frame(spark, "src string, dst string", edges))
+    assert_rows(reached, [("deep", 6), *[(group, 1) for group in shallow]])
+    assert sum(size >= len(shallow) for size in stored_sizes) == 2
+
+
 def test_a_chain_of_thousands_of_links_is_ordered(spark):
     chain = spark.range(5000).selectExpr("id + 1 AS src", "id AS dst")
     assert graph.longest_path_lengths(chain).where("length = node").count() == 5000
