@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import ColumnOrName
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import fingerprint, hot_group_rows, hot_groups, shuffle_partitions
+from rackledger.operators.skew import deal, fingerprint, hot_group_rows, measure_groups, shuffle_partitions
 from rackledger.sources.storage import materialize
 
 Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
@@ -149,11 +149,13 @@ def per_group(
     `work` receives the `Groups` that suits its rows, without repeats if `distinct`. The ordinary groups are shuffled
     once, after which anything that `work` does within groups stays in place. The hot ones are stored once. Finding
     them reads the keys an extra time, so `rows` is read twice, or three times with a hot group, whatever `work` does.
-    That search is spared if the caller knows the `largest` that a group can be, and that is not hot.
+    That search also counts the rows, so that more rows get more tasks instead of larger ones. It is spared if the
+    caller knows the `largest` that a group can be, and that is not hot.
     """
-    hot = hot_groups(rows, keys) if largest is None or largest > hot_group_rows(rows.sparkSession) else []
-    is_hot = fingerprint(keys).isin(hot)
-    ordinary, oversized = rows.where(~is_hot).repartition(*keys), rows.where(is_hot)
+    may_be_hot = largest is None or largest > hot_group_rows(rows.sparkSession)
+    hot, count = measure_groups(rows, keys) if may_be_hot else ({}, 0)
+    is_hot, hot_count = fingerprint(keys).isin(list(hot)), sum(hot.values())
+    ordinary, oversized = deal(rows.where(~is_hot), count - hot_count, *keys), rows.where(is_hot)
     if distinct:
         ordinary, oversized = ordinary.distinct(), oversized.distinct()
     result = work(ordinary, Groups(keys))

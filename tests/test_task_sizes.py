@@ -1,13 +1,15 @@
 """More rows make more tasks, not larger ones."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from rackledger.operators import skew
+from rackledger.operators import ordered, skew
 from rackledger.plans import catalog
 from rackledger.sources.tables import read_table
-from tests.support import settings
+from tests.support import assert_rows, settings
 
 LIMIT = 2_000
+ROWS = 30 * LIMIT
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +33,14 @@ def test_the_readers_of_a_deployed_view_size_their_tasks_for_the_readings(spark,
         assert skew.shuffle_partitions(reader) * LIMIT >= readings
         assert reader.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "8m"
     assert skew.shuffle_partitions(spark) == 8
+
+
+def largest_task(rows, column):
+    return rows.groupBy(F.spark_partition_id()).agg(F.count(column).alias("rows")).agg(F.max("rows")).first()[0]
+
+
+def test_percentiles_of_many_small_groups_are_taken_in_small_tasks(spark):
+    rows = spark.range(ROWS).selectExpr("id div 5 AS k", "id % 5 AS v")
+    medians = ordered.per_group(rows, ["k"], lambda part, groups: groups.with_percentile(part, "p", "v", 50))
+    assert_rows(medians.groupBy("p").count(), [(2, ROWS)])
+    assert largest_task(medians, "p") < 2 * LIMIT
