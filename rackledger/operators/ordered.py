@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.numbers import or_zero
 from rackledger.functions.text import ColumnOrName
 from rackledger.operators.relational import stack
-from rackledger.operators.skew import deal, fingerprint, hot_group_rows, measure_groups, shuffle_partitions
+from rackledger.operators.skew import deal, fingerprint, hot_group_rows, measure_groups, shuffle_partitions, tasks_for
 from rackledger.sources.storage import materialize
 
 Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
@@ -101,19 +101,25 @@ class Groups:
 class _HotGroups(Groups):
     """The same operations on the few groups, at most one per shuffle partition, that no task should hold whole."""
 
+    def __init__(self, keys: Sequence[str], count: int):
+        super().__init__(keys)
+        self.count = count
+
     def scan(self, rows: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        slices = max(shuffle_partitions(rows.sparkSession), tasks_for(rows.sparkSession, self.count))
         # Range boundaries come from a sample; storing the slices fixes them for both readers and for any retry.
-        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        ranged = rows.repartitionByRange(slices, *self.keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.struct(*self.keys, F.spark_partition_id().alias("_number"))))
         summaries = sliced.groupBy(*self.keys, "_slice").agg(
             *[scan.aggregate(scan.value).alias(name) for name, scan in scans.items()]
         )
         group = Window.partitionBy(*self.keys)
         across = [scan.aggregate(name).over(scan.frame(group, ["_slice"])).alias(name) for name, scan in scans.items()]
-        # One row per slice of a hot group: fewer than twice the number of shuffle partitions.
+        # One row per slice of a hot group: fewer than twice the number of ranges.
         carried = F.broadcast(summaries.select("_slice", F.struct(*across).alias("_carried")))
         results = {name: _scanned(scan, ["_slice"], order, F.col("_carried")[name]) for name, scan in scans.items()}
-        return sliced.join(carried, "_slice").withColumns(results).drop("_slice", "_carried")
+        dealt = deal(sliced, self.count, "_slice")
+        return dealt.join(carried, "_slice").withColumns(results).drop("_slice", "_carried")
 
     def with_total(self, rows: DataFrame, name: str, value: ColumnOrName) -> DataFrame:
         grouped = rows.withColumn("_group", F.struct(*self.keys))
@@ -159,7 +165,7 @@ def per_group(
     if distinct:
         ordinary, oversized = ordinary.distinct(), oversized.distinct()
     result = work(ordinary, Groups(keys))
-    return result.unionByName(work(materialize(oversized), _HotGroups(keys))) if hot else result
+    return result.unionByName(work(materialize(oversized), _HotGroups(keys, hot_count))) if hot else result
 
 
 def as_of_join(events: DataFrame, history: DataFrame, keys: Sequence[str], time: str, sequence: str) -> DataFrame:

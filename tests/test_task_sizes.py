@@ -44,3 +44,11 @@ def test_percentiles_of_many_small_groups_are_taken_in_small_tasks(spark):
     medians = ordered.per_group(rows, ["k"], lambda part, groups: groups.with_percentile(part, "p", "v", 50))
     assert_rows(medians.groupBy("p").count(), [(2, ROWS)])
     assert largest_task(medians, "p") < 2 * LIMIT
+
+
+def test_an_as_of_join_on_a_hot_key_runs_in_small_tasks(spark):
+    events = spark.range(ROWS).selectExpr("'hot' AS k", "id AS t", "id AS n")
+    joined = ordered.as_of_join(events, events.where("t % 1000 = 0"), ["k"], "t", "n")
+    assert joined.where("as_of.t = t - t % 1000").count() == ROWS
+    # Slices are dealt by hash, so a task may get a few.
+    assert largest_task(joined, "as_of") < 6 * LIMIT
