@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.skew import deal
+
 
 def one_edit_pairs(names: DataFrame, known: DataFrame) -> DataFrame:
     """Every pair of a name and a known name that differ by one inserted, deleted or replaced code point.
@@ -16,11 +18,17 @@ def one_edit_pairs(names: DataFrame, known: DataFrame) -> DataFrame:
     asked = _edit_places(names, name, _around(name, 1), _around(name, 0), F.xxhash64(F.concat(*_sides(name, 1))))
     at_end = F.col("_place") == F.length(other)
     offered = _edit_places(known, other, F.when(at_end, F.xxhash64(other)).otherwise(_around(other, 1)))
+    count = 3 * _count_places(names, name) + _count_places(known, other)
+    asked, offered = (deal(side, count, "_surroundings") for side in (asked, offered))
     # Spark's size estimate ignores the explode, so left alone it would broadcast many times more than it expects.
     candidates = asked.join(offered.hint("merge"), "_surroundings").select(name, other).distinct()
     return candidates.where(F.levenshtein(name, other, 1) == 1)
 
 
+def _count_places(names: DataFrame, name: str) -> int:
+    return names.agg(F.sum(F.length(name) + 1)).first()[0] or 0
+
+
 def _edit_places(names: DataFrame, name: str, *surroundings: Column) -> DataFrame:
     places = names.select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("_place"))
     return places.select(name, F.explode(F.array(*surroundings)).alias("_surroundings"))

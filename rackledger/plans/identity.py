@@ -11,7 +11,7 @@ from rackledger.functions.text import fold, name_key
 from rackledger.functions.times import SECONDS_PER_DAY, seconds
 from rackledger.operators.ordered import as_of_join
 from rackledger.operators.relational import keep_first, stack, without_match
-from rackledger.operators.skew import skew_join
+from rackledger.operators.skew import measured_join, skew_join
 from rackledger.operators.spelling import one_edit_pairs
 from rackledger.sources.storage import materialize, store_table
 from rackledger.sources.tables import Source, read_table, read_tables
@@ -77,9 +77,9 @@ def machine_identity_resolution(spark: SparkSession, source: Source, order_lead_
 
     # Only the few names that several machines have had need addresses and times.
     needs_choice = F.isnull("object_id") & (or_zero("namesakes") > 1)
-    settled = skew_join(mentions, directory, "spelling").where(~needs_choice)
+    settled = measured_join(mentions, directory, "spelling").where(~needs_choice)
     timed = stack(records, _mentions("sustainability", readings, "meter", "meter", seen_at=F.col("measured_at")))
-    contested = skew_join(timed, directory, "spelling", "inner").where(needs_choice)
+    contested = store_table(measured_join(timed, directory, "spelling", "inner").where(needs_choice), "contested")
     linked = stack(settled, _with_likely_holders(contested, records, tenures)).withColumn("link", _first_link())
     return linked.select(
         "source_table",

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rackledger.operators import ordered, skew
+from rackledger.operators import ordered, skew, spelling
 from rackledger.plans import catalog
 from rackledger.sources.tables import read_table
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
 
 LIMIT = 2_000
 ROWS = 30 * LIMIT
@@ -52,3 +52,17 @@ def test_an_as_of_join_on_a_hot_key_runs_in_small_tasks(spark):
     assert joined.where("as_of.t = t - t % 1000").count() == ROWS
     # Slices are dealt by hash, so a task may get a few.
     assert largest_task(joined, "as_of") < 6 * LIMIT
+
+
+@pytest.mark.parametrize(("how", "kept"), [("left", ROWS), ("inner", ROWS * 3 // 4)])
+def test_a_measured_join_spreads_hot_and_null_keys_over_small_tasks(spark, how, kept):
+    rows = spark.range(ROWS).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 4 = 1 THEN id END AS k")
+    joined = skew.measured_join(rows, spark.range(ROWS).selectExpr("id AS k", "-id AS found"), "k", how)
+    assert_rows(joined.selectExpr("count(*)", "count(DISTINCT id)", "count_if(found <=> -k)"), [(kept, kept, kept)])
+    assert largest_task(joined, F.coalesce("found", "id")) < 6 * LIMIT
+
+
+def test_edit_positions_are_joined_in_as_many_tasks_as_they_need(spark):
+    names = spark.range(2_000).select(F.format_string("name%05d", "id").alias("name"))
+    plan = physical_plan(spelling.one_edit_pairs(names, names.toDF("known")))
+    assert plan.count(f", {skew.tasks_for(spark, 4 * 10 * 2_000)}), REPARTITION_BY_NUM") == 2
